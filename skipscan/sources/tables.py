@@ -1,0 +1,32 @@
+"""Parquet tables, and the small lists of settings and results that pass between Python and Spark."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from skipscan.errors import DumpError
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table stored as ``<name>.parquet``, a file or a folder, in ``data_dir``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few rows of texts, numbers and flags that needs no Python worker to be read."""
+    row_type = T.StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(row_type))))
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a list that steers a job. Refuses, rather than shortens, one that is implausibly long."""
+    found = rows.take(limit + 1)
+    if len(found) > limit:
+        raise DumpError(f"more than {limit:,} {what}; split the work into several runs")
+    return found
