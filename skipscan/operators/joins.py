@@ -66,7 +66,7 @@ def salted_join(
     if not hot_hashes:
         return rows.join(lookup, list(on), how)
     salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    key_hash = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType) for name in on))
+    key_hash = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
     is_hot = F.expr(f"_salt IN ({', '.join(map(str, hot_hashes))})")
     # With the partition in the hash, even rows that are copies of one another part ways.
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *cols(rows.columns)), F.lit(salts))
