@@ -23,3 +23,7 @@ class OutputExists(DumpError):
 
 class UnusableLines(DumpError):
     """A strict read met lines that cannot serve as keys."""
+
+
+class UnfinishedDump(DumpError):
+    """A folder that is to be read as a dump has not been written to the end."""

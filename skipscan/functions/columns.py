@@ -41,11 +41,15 @@ def type_of(schema: T.StructType, name: str) -> T.DataType:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
+
+
+def matches_whole(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
 def all_present(names: Iterable[str]) -> Column:

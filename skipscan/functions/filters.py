@@ -13,20 +13,20 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal, localcontext
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skipscan.errors import BadFilter
 from skipscan.functions.columns import all_of, col
 from skipscan.functions.literals import literal
-from skipscan.functions.times import DATE_OR_CLOCK, TIME_TYPES
+from skipscan.functions.times import DATE_OR_CLOCK
+from skipscan.functions.types import CALENDAR_TYPES, FLOAT_TYPES
 
 # The comparison operators, in the order in which a text is searched for them.
 OPERATORS = {">=": operator.ge, "<=": operator.le, "==": operator.eq, ">": operator.gt, "<": operator.lt}
 NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 PADDING = " \t"
-CALENDAR_TYPES = (T.DateType, *TIME_TYPES)
 
 _INTEGER_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 # Far beyond what any column type can tell apart, and still within what Decimal can hold.
@@ -35,36 +35,75 @@ _LARGEST_EXPONENT = 10**9
 
 @dataclass(frozen=True)
 class Filter:
+    """A comparison of one column with a number or a UTC time."""
+
     column: str
     op: str
     value: Decimal | datetime
 
-    def condition(self, schema: T.StructType) -> Column:
-        """The test on rows of ``schema``. Refuses a column that is absent or cannot be compared with the value."""
+    def __str__(self) -> str:
+        return f"{self.column} {self.op} {self.value}"
+
+    def column_type(self, schema: T.StructType) -> T.DataType:
+        """The type of the filtered column. Refuses a column that is absent or cannot be compared with the value."""
         if self.column not in schema.names:
             raise BadFilter(f"cannot filter on {self.column!r}; the columns at hand are {schema.names}")
-        column, data_type, compare = col(self.column), schema[self.column].dataType, OPERATORS[self.op]
-        if isinstance(self.value, datetime):
-            if isinstance(data_type, T.TimestampType):
-                return compare(column, literal(self.value.replace(tzinfo=timezone.utc), data_type))
-            if isinstance(data_type, CALENDAR_TYPES):
-                return compare(column.cast("timestamp_ntz"), literal(self.value, T.TimestampNTZType()))
-        elif isinstance(data_type, (T.DoubleType, T.FloatType)):
+        data_type = schema[self.column].dataType
+        if not isinstance(data_type, CALENDAR_TYPES if isinstance(self.value, datetime) else T.NumericType):
+            raise BadFilter(f"cannot compare {self.column!r}, of type {data_type.simpleString()}, with {self.value}")
+        return data_type
+
+    def condition(self, schema: T.StructType) -> Column:
+        """The test on rows of ``schema``."""
+        data_type, column, compare = self.column_type(schema), col(self.column), OPERATORS[self.op]
+        if isinstance(data_type, T.TimestampType):
+            return compare(column, literal(self.value.replace(tzinfo=timezone.utc), data_type))
+        if isinstance(data_type, CALENDAR_TYPES):
+            return compare(column.cast("timestamp_ntz"), literal(self.value, T.TimestampNTZType()))
+        if isinstance(data_type, FLOAT_TYPES):
             number = float(self.value)
             # Parquet's own filters tell -0.0 from 0.0 and would lose rows; adding zero keeps that test in Spark.
             return compare(column if number else column + 0.0, number) & ~F.isnan(column)
-        elif isinstance(data_type, (T.IntegralType, T.DecimalType)):
-            return _exact_condition(column, data_type, self.op, self.value)
-        raise BadFilter(f"cannot compare {self.column!r}, of type {data_type.simpleString()}, with {self.value}")
+        limits = self.limits(data_type)
+        if limits is None:
+            return F.lit(False)
+        return all_of(OPERATORS[op](column, literal(limit, data_type)) for op, limit in limits.items())
+
+    def limits(self, data_type: T.DataType) -> dict[str, object] | None:
+        """The ``>=`` and ``<=`` limits, as values of the type, that every passing value meets; None if none can pass.
+
+        For integers and decimals they say the same as the filter: ``n > 3.5`` is ``n >= 4``. For dates and times they
+        may also let the limit itself through.
+        """
+        if isinstance(self.value, datetime):
+            first = last = self.value.date() if isinstance(data_type, T.DateType) else self.value
+        else:
+            first, last = _passing_range(self.op, self.value, data_type)
+        if first > last:
+            return None
+        return {">": {">=": first}, "<": {"<=": last}, "=": {">=": first, "<=": last}}[self.op[0]]
+
+
+Filters = Iterable[str | Filter]
+
+
+def checked_filters(filters: Filters, schema: T.StructType) -> list[Filter]:
+    """Read the filters that are texts, and refuse any that does not fit the schema."""
+    parsed = [given if isinstance(given, Filter) else parse_filter(given) for given in filters]
+    for each in parsed:
+        each.column_type(schema)
+    return parsed
 
 
-def filter_condition(filters: Iterable[str | Filter], schema: T.StructType) -> Column:
+def filter_condition(filters: Filters, schema: T.StructType) -> Column:
     """The condition that all filters hold."""
-    return all_of(as_filter(given).condition(schema) for given in filters)
+    return all_of(each.condition(schema) for each in checked_filters(filters, schema))
 
 
-def as_filter(given: str | Filter) -> Filter:
-    return given if isinstance(given, Filter) else parse_filter(given)
+def apply_filters(rows: DataFrame, filters: Filters) -> DataFrame:
+    """The rows that pass all filters."""
+    filters = list(filters)
+    return rows.where(filter_condition(filters, rows.schema)) if filters else rows
 
 
 def parse_filter(text: str | None, padding: str = PADDING) -> Filter:
@@ -91,8 +130,8 @@ def split_filter(text: str | None, padding: str = PADDING) -> tuple[str, str, st
     return column.strip(padding), op, spelled.strip(padding)
 
 
-def _exact_condition(column: Column, data_type: T.DataType, op: str, number: Decimal) -> Column:
-    """Restate a comparison as a closed range of values that the column can hold: ``n > 3.5`` is ``n >= 4``."""
+def _passing_range(op: str, number: Decimal, data_type: T.DataType) -> tuple[int, int] | tuple[Decimal, Decimal]:
+    """The first and the last value of an integer or decimal type that pass; the first is greater if none does."""
     with localcontext(prec=80):
         if isinstance(data_type, T.DecimalType):
             unit = Decimal(1).scaleb(-data_type.scale)
@@ -105,8 +144,4 @@ def _exact_condition(column: Column, data_type: T.DataType, op: str, number: Dec
         below, above = number.quantize(unit, ROUND_FLOOR), number.quantize(unit, ROUND_CEILING)
         first = max(lowest, {">=": above, "==": above, ">": below + unit}.get(op, lowest))
         last = min(highest, {"<=": below, "==": below, "<": above - unit}.get(op, highest))
-    if first > last:
-        return F.lit(False)
-    if first == last:
-        return column == literal(native(first), data_type)
-    return column >= literal(native(first), data_type) if op[0] == ">" else column <= literal(native(last), data_type)
+    return native(first), native(last)

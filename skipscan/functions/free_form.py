@@ -7,13 +7,16 @@ machine's zone: a filter means the same on every run, or it is refused.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import types as T
 
 from skipscan.errors import BadFilter
-from skipscan.functions.filters import CALENDAR_TYPES, Filter, split_filter
+from skipscan.functions.filters import Filter, parse_filter, split_filter
+from skipscan.functions.times import DATE_OR_CLOCK
+from skipscan.functions.types import CALENDAR_TYPES
 
 try:
     from dateutil import parser as date_parser
@@ -34,6 +37,8 @@ def free_form_filters(text: str, schema: T.StructType, day_first: bool = False)
         raise BadFilter(f"cannot filter on {column!r}; the columns at hand are {schema.names}")
     if not isinstance(schema[column].dataType, CALENDAR_TYPES):
         return [Filter(column, op, _number(spelled))]
+    if re.fullmatch(DATE_OR_CLOCK, spelled):
+        return [parse_filter(text)]
     start, end = _period(spelled, day_first)
     if end is None:
         return [Filter(column, op, start)]

@@ -5,26 +5,39 @@ it returns ``7`` and ``"7"`` alike. Two changes to the line before it is parsed
 
 * every string, name or value, gets a mark after its opening quote, so that a *raw value* shows what kind it is;
 * the line goes into an array ahead of an unmarked sentinel, which is reached only if the line is exactly one value.
+
+Most lines are *plain*: exactly as a dump writes them, with simple values. One pattern recognises these, and their raw
+values are cut out of the text without parsing it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.functions.columns import any_of, with_costly_columns
-from skipscan.functions.times import DATE_ONLY, ISO_TIME, TIME_TYPES, as_time_type, matches_whole, parse_time
+from skipscan.functions.columns import any_of, matches_whole, with_costly_columns
+from skipscan.functions.times import DATE_ONLY, ISO_TIME, as_time_type, parse_time
+from skipscan.functions.types import FLOAT_TYPES, TIME_TYPES
 
 OK = "ok"
 
 _MARK = "s"
 _SENTINEL = "end"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
+_PLAIN_VALUE = r'(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|"[\w .:+-]++"|true|false)'
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": _NO_LIMIT,
+    "maxNestingDepth": _NO_LIMIT,
+}
+_RAW_MAP = T.MapType(T.StringType(), T.StringType())
 
 
 @dataclass(frozen=True)
@@ -44,41 +57,50 @@ def decode_lines(
     The other statuses, of which the first that applies is given, are ``blank``, ``not_object``, ``missing_key`` and
     ``bad_type``. A member named in ``needed_when`` is read only from the rows where its condition holds.
     """
-    fields = line_format.schema.fields
-    raw_type = T.StructType([T.StructField(_MARK + field.name, T.StringType()) for field in fields])
-    parsed = _with_object(lines, raw_type.add(_SENTINEL, T.StringType()))
-    raw = {field.name: F.col("_object")[_MARK + field.name] for field in fields}
+    schema = line_format.schema
+    raw = {name: F.col("_object")[_MARK + name] for name in schema.names}
     lacks = {name: value.isNull() for name, value in raw.items()}
     for name, is_needed in (needed_when or {}).items():
         raw[name], lacks[name] = F.when(is_needed, raw[name]), is_needed & lacks[name]
 
-    values = [_typed_value(raw[field.name], field, line_format.time_spelling).alias(field.name) for field in fields]
+    values = [_typed_value(raw[field.name], field, line_format.time_spelling).alias(field.name) for field in schema]
     record = F.col("record")
     status = (
-        F.when(F.trim("line") == "", "blank")
-        .when(F.col("_object").isNull(), "not_object")
+        F.when(F.col("_object").isNull(), F.when(F.trim("line") == "", "blank").otherwise("not_object"))
         .when(any_of(lacks[name] for name in raw if name not in line_format.optional), "missing_key")
         .when(any_of(raw[name].isNotNull() & record[name].isNull() for name in raw), "bad_type")
         .otherwise(OK)
     )
-    typed = with_costly_columns(parsed, {"record": F.struct(*values)}).withColumn("status", status)
-    return typed.withColumn("record", F.when(F.col("status") == OK, record)).drop("_object")
+    typed = with_costly_columns(_with_raw_record(lines, schema.names), {"record": F.struct(*values)})
+    return typed.withColumn("status", status).withColumn("record", F.when(is_usable(), record)).drop("_object")
 
 
-def with_members(lines: DataFrame) -> DataFrame:
-    """Add ``members``: the top-level ``(name, raw)`` pairs of each ``line``, or null if it is no JSON object.
+def is_usable() -> Column:
+    """True for the rows of :func:`decode_lines` that have a record."""
+    return F.col("status") == OK
 
-    Of a repeated name only the last pair is listed. Read ``raw`` with :func:`value_kind` and :func:`text_value`.
-    """
-    parsed = _with_object(lines, T.MapType(T.StringType(), T.StringType()))
-    last_first = {"_names": F.reverse(F.map_keys("_object")), "_values": F.reverse(F.map_values("_object"))}
 
-    def member(name: Column) -> Column:
-        raw = F.get("_values", F.array_position("_names", name).cast("int") - 1)
-        return F.struct(text_value(name).alias("name"), raw.alias("raw"))
+def with_member_names(lines: DataFrame) -> DataFrame:
+    """Add ``names``: the sorted, distinct top-level names of each ``line``, or null if it is no JSON object."""
+    names = F.transform(F.sort_array(F.array_distinct(F.map_keys("_object"))), text_value)
+    return _with_raw_map(lines).withColumn("names", names).drop("_object")
+
 
-    members = F.transform(F.array_distinct("_names"), member)
-    return with_costly_columns(parsed, last_first).withColumn("members", members).drop("_object", *last_first)
+def explode_members(lines: DataFrame) -> DataFrame:
+    """One row, with ``name`` and ``raw`` added, per top-level member of each ``line`` that is a JSON object.
+
+    Of a repeated name only the last member is listed. Read ``raw`` with :func:`value_kind` and :func:`text_value`.
+    """
+    names = F.map_keys("_object")
+    last_first = F.when(F.size(F.array_distinct(names)) < F.size(names), F.reverse(names))
+    last_position = F.size("_last_first") - F.array_position("_last_first", F.col("name"))
+    return (
+        with_costly_columns(_with_raw_map(lines), {"_last_first": last_first})
+        .select("*", F.posexplode("_object").alias("_position", "name", "raw"))
+        .where(F.col("_last_first").isNull() | (F.col("_position") == last_position))
+        .withColumn("name", text_value(F.col("name")))
+        .drop("_object", "_last_first", "_position")
+    )
 
 
 def value_kind(raw: Column) -> Column:
@@ -99,13 +121,46 @@ def text_value(raw: Column) -> Column:
     return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(2)))
 
 
-def _with_object(lines: DataFrame, object_type: T.DataType) -> DataFrame:
-    """Add ``_object``: the line's raw values by marked name, or null unless the line is exactly one JSON object."""
+def _with_raw_map(lines: DataFrame) -> DataFrame:
+    """Add ``_object``: all raw values by marked name, or null unless the line is exactly one JSON object."""
+    parsed = with_costly_columns(lines, {"_pair": _parse_with_sentinel(_RAW_MAP)})
+    return parsed.withColumn("_object", _ahead_of_sentinel(F.col("_pair"))).drop("_pair")
+
+
+def _with_raw_record(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like :func:`_with_raw_map`, but for the given names only, so that plain lines need no parsing."""
+    raw_names = [*(_MARK + name for name in names), _SENTINEL]
+    raw_type = T.StructType([T.StructField(name, T.StringType()) for name in raw_names])
+    plain = F.when(_is_plain(names), F.struct(*map(_cut_out, names), F.lit(None)).cast(raw_type))
+    return (
+        lines.withColumn("_plain", plain)
+        .withColumn("_pair", F.when(F.col("_plain").isNull(), _parse_with_sentinel(raw_type)))
+        .withColumn("_object", F.coalesce("_plain", _ahead_of_sentinel(F.col("_pair"))))
+        .drop("_plain", "_pair")
+    )
+
+
+def _is_plain(names: Sequence[str]) -> Column:
+    if not all(re.fullmatch(r"\w+", name, re.ASCII) for name in names):
+        return F.lit(False)
+    members = ",".join(f'"{name}":{_PLAIN_VALUE}' for name in sorted(names))
+    return matches_whole(F.col("line"), rf"\{{{members}\}}")
+
+
+def _cut_out(name: str) -> Column:
+    """A member's raw value from a plain line, in which no value holds a comma, a brace or an inner quote."""
+    value = F.substring_index(F.substring_index("line", f'"{name}":', -1), ",", 1)
+    return F.replace(F.rtrim(value, F.lit('"}')), F.lit('"'), F.lit(_MARK))
+
+
+def _parse_with_sentinel(object_type: T.DataType) -> Column:
     marked = F.regexp_replace("line", _STRING, f'"{_MARK}$1')
     wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_SENTINEL}":0}}]'))
-    parsed = with_costly_columns(lines, {"_pair": F.from_json(wrapped, T.ArrayType(object_type), _STRICT)})
-    is_one_value = F.get("_pair", 1)[_SENTINEL].isNotNull()
-    return parsed.withColumn("_object", F.when(is_one_value, F.get("_pair", 0))).drop("_pair")
+    return F.from_json(wrapped, T.ArrayType(object_type), _STRICT)
+
+
+def _ahead_of_sentinel(pair: Column) -> Column:
+    return F.when(F.get(pair, 1)[_SENTINEL].isNotNull(), F.get(pair, 0))
 
 
 def _typed_value(raw: Column, field: T.StructField, time_spelling: str) -> Column:
@@ -121,7 +176,7 @@ def _typed_value(raw: Column, field: T.StructField, time_spelling: str) -> Colum
         return text_value(raw)
     if isinstance(data_type, T.BooleanType):
         return F.when(raw.isin("true", "false"), raw == "true")
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+    if isinstance(data_type, FLOAT_TYPES):
         non_finite = text_value(raw).isin("NaN", "Infinity", "-Infinity")
         return F.when(non_finite, text_value(raw)).otherwise(raw).try_cast(data_type)
     # Raw fractions have only a double's digits and raw nested values are marked, so these are read from the line.

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skipscan.functions.columns import col
-from skipscan.functions.times import TIME_TYPES, time_text, without_zone
+from skipscan.functions.times import time_text, without_zone
+from skipscan.functions.types import EXACT_NUMBER_TYPES, FLOAT_TYPES, TIME_TYPES
 
+_NEEDS_ESCAPE = r'[^ -~]|["\\]'
 _SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
@@ -27,14 +29,16 @@ def json_line(schema: T.StructType, whole_seconds: bool = False) -> Column:
 
 
 def _json_value(value: Column, data_type: T.DataType, whole_seconds: bool) -> Column:
-    if isinstance(data_type, (T.IntegralType, T.DecimalType, T.BooleanType)):
+    if isinstance(data_type, (*EXACT_NUMBER_TYPES, T.BooleanType)):
         return value.cast("string")
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+    if isinstance(data_type, FLOAT_TYPES):
         return _float_text(value.cast("string"))
     if isinstance(data_type, T.DateType):
         return _quoted(value.cast("string"))
     if isinstance(data_type, TIME_TYPES):
         return _quoted(time_text(without_zone(value, data_type), whole_seconds))
+    if isinstance(data_type, T.StringType):
+        return F.when(value.rlike(_NEEDS_ESCAPE), _escaped_text(value, whole_seconds)).otherwise(_quoted(value))
     return F.when(value.isNotNull(), _escaped_text(value, whole_seconds))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skipscan.functions.types import FLOAT_TYPES
+
 
 def array_literal(values: Sequence, data_type: T.DataType) -> Column:
     """A constant array of any length, handed to Spark as one text instead of one expression per value."""
@@ -27,9 +29,18 @@ def array_literal(values: Sequence, data_type: T.DataType) -> Column:
 
 def literal(value: object, data_type: T.DataType) -> Column:
     """A constant of exactly a column's type, so that comparing the two needs no cast and reaches the scan."""
+    if value is not None and isinstance(data_type, (T.NumericType, T.DateType, T.TimestampNTZType)):
+        return F.lit(str(value)).cast(data_type.simpleString())
     return array_literal([value], data_type)[0]
 
 
+def in_range(value: Column, first: object, last: object, data_type: T.DataType) -> Column:
+    """True from ``first`` to ``last``, both included."""
+    if isinstance(data_type, FLOAT_TYPES):
+        value += 0  # Parquet orders -0.0 and NaN differently from Spark, so this test must not be pushed down.
+    return value.between(literal(first, data_type), literal(last, data_type))
+
+
 def range_number(value: Column, starts: Sequence, data_type: T.DataType) -> Column:
     """The position of the last of the ascending ``starts`` that is not above ``value``, or 0 if all are.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TIME_TYPES = (T.TimestampNTZType, T.TimestampType)
+from skipscan.functions.columns import int_div, matches_whole
 
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _ZONE = r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])"
@@ -25,13 +25,9 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def matches_whole(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
 def to_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
+    return int_div(time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_micros(micros: Column) -> Column:
@@ -64,8 +60,10 @@ def time_text(time: Column, whole_seconds: bool = False) -> Column:
 
 def parse_time(text: Column, spelling: str = ISO_TIME) -> Column:
     """The UTC time that the whole text stands for; null if it is spelled otherwise or names no real day."""
-    has_offset = F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
-    local_time = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
-    shifted = local_time - F.substring(text, -6, 6).cast("interval hour to minute")
-    time = F.when(has_offset, shifted).otherwise(text.try_cast("timestamp_ntz"))
+    time = text.try_cast("timestamp_ntz")
+    if _ZONE in spelling:
+        offset = F.substring(text, -6, 6)
+        local_time = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
+        has_offset = (offset.startswith("+") | offset.startswith("-")) & offset.contains(":")
+        time = F.when(has_offset, local_time - offset.cast("interval hour to minute")).otherwise(time)
     return F.when(matches_whole(text, spelling), time)

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skipscan.functions.columns import col, subschema
-from skipscan.functions.json_encode import json_line
 from skipscan.jobs.source import TableSource
-from skipscan.operators.distinct import dump_columns, first_column
-from skipscan.sources.files import Location, folder_name, require_absent
-from skipscan.sources.jsonl import Dump, read_lines, write_subfolders
-from skipscan.sources.tables import small_table
+from skipscan.operators.distinct import dump_values, first_column
+from skipscan.plans.indexes import Index
+from skipscan.sources.files import Location, folder_name
+from skipscan.sources.jsonl import Dump, read_lines, write_side_by_side
+from skipscan.sources.small_tables import small_table
 
 
 def dump_leading_columns(sources: Sequence[TableSource], output_dir: str) -> DataFrame:
-    """Enumerate every column that leads an index into a subfolder ``<table>.<column>``.
+    """Enumerate every column that leads an index into a subfolder ``<table>.<column>``, ready to be widened.
 
     Reports, per column, the lines written (``n_values``) and the rows left out for being null (``n_null_rows``).
     """
@@ -26,11 +26,14 @@ def dump_leading_columns(sources: Sequence[TableSource], output_dir: str) -> Dat
     values = {}
     reports = [small_table(root.spark, [], "chunk_dir string, table_name string, column_name string, n_null_rows long")]
     for source in sources:
+        entries = []
         for name in sorted({index.positions.get(1) for index in source.indexes} & set(source.schema.names)):
             subfolder = f"{folder_name(source.name)}.{folder_name(name)}"
             values[subfolder] = first_column(source.rows, name)
-            reports.append(source.rows.agg(*map(F.lit, (subfolder, source.name, name)), F.count_if(col(name).isNull())))
-    _write_side_by_side(values, root)
+            entries.append(F.struct(*map(F.lit, (subfolder, source.name, name)), F.count_if(col(name).isNull())))
+        if entries:
+            reports.append(source.rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries")))
+    write_side_by_side(values, root)
 
     written = read_lines(root.spark, root.path).groupBy("chunk_dir").count()
     report = reduce(DataFrame.union, reports).join(written, "chunk_dir", "left")
@@ -45,17 +48,11 @@ def walk_indexes(source: TableSource, output_dir: str, columns: Sequence[str] |
     schema = subschema(source.schema, columns or source.schema.names)
     walkable = (index for index in source.indexes if set(index.columns) <= set(schema.names))
     root = Location(source.spark, output_dir)
-    _write_side_by_side({folder_name(index.name): dump_columns(source.rows, index.columns) for index in walkable}, root)
+    write_side_by_side({folder_name(index.name): _walk(source.rows, index) for index in walkable}, root)
     return Dump(root, schema)
 
 
-def _write_side_by_side(rows_by_subfolder: Mapping[str, DataFrame], root: Location) -> None:
-    """Write dumps of different shapes in one Spark job, so that small ones do not leave the cluster idle."""
-    require_absent(root)
-    root.make_folder()
-    lines = [
-        rows.select(F.lit(number).alias("folder_no"), json_line(rows.schema).alias("line"))
-        for number, rows in enumerate(rows_by_subfolder.values())
-    ]
-    if lines:
-        write_subfolders(reduce(DataFrame.union, lines), root, dict(enumerate(rows_by_subfolder)))
+def _walk(rows: DataFrame, index: Index) -> DataFrame:
+    """The tuples of the index's last step. A column that the index names twice is dumped once."""
+    held = list(dict.fromkeys(index.columns[:-1] or index.columns))
+    return dump_values(rows, held, [name for name in index.columns[-1:] if name not in held])

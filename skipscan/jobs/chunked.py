@@ -3,80 +3,77 @@
 from __future__ import annotations
 
 import hashlib
-import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from skipscan.errors import OutputExists
-from skipscan.functions.json_encode import json_line
+from skipscan.errors import DumpError
 from skipscan.operators.chunks import ChunkPlan
-from skipscan.sources.files import MARKER, Location, is_finished, require_absent
-from skipscan.sources.jsonl import gather_by_folder, write_subfolders
+from skipscan.sources.files import Location, claim, finished_note, is_finished
+from skipscan.sources.jsonl import FOLDER_NO, Dump, write_subfolders
 
 log = logging.getLogger(__name__)
 
-_JOB_FILE = "_job.json"
-
 
 @dataclass(frozen=True)
 class Pace:
     """How a run works through the chunks.
 
-    ``resume`` continues in an existing folder. ``max_chunks`` stops the run after that many chunks.
-    ``chunks_per_pass`` is how many are written by one Spark job, and so how many a crash can cost; every pass reads
-    its key range of the source, so the default is a single one.
+    Attributes:
+        resume: continue in a folder that the same job started, keeping its finished chunks.
+        max_chunks: stop after this many chunks, leaving the rest to a later run.
+        chunks_per_pass: how many chunks one Spark job writes, and so how many a crash can cost. Every pass reads its
+            key range of the source. By default the source decides.
     """
 
     resume: bool = False
     max_chunks: int | None = None
     chunks_per_pass: int | None = None
 
+    def __post_init__(self) -> None:
+        if any(number is not None and number < 1 for number in (self.max_chunks, self.chunks_per_pass)):
+            raise DumpError("a run and a pass must each take at least one chunk")
+
 
 def write_chunks(
     rows_within: Callable[[Column], DataFrame],
     plan: ChunkPlan,
-    root: Location,
+    dump: Dump,
     description: Mapping[str, object],
     pace: Pace = Pace(),
     whole_seconds: bool = False,
 ) -> None:
-    """Write each unfinished chunk of the plan. ``rows_within`` gives the rows that meet a range on the sort column.
+    """Write each unfinished chunk of the plan, and mark the dump as finished once all are.
 
-    ``description`` is stored with the dump, and a run that resumes it must give the same one.
+    ``rows_within`` gives the rows that meet a range on the sort column. ``description`` is stored with the dump, and a
+    run that resumes it must give the same one.
     """
-    _claim(root, {**description, "whole_seconds": whole_seconds, **_describe(plan)}, pace.resume)
-    names, finished = plan.folder_names, finished_chunks(root)
-    run_no = max(finished.values(), default=0) + 1
-    pending = [number for number, name in enumerate(names) if name not in finished][: pace.max_chunks]
-    for numbers in _passes(pending, pace.chunks_per_pass):
-        rows = rows_within(plan.spanning(numbers[0], numbers[-1]))
-        lines = rows.select(plan.chunk_id().alias("folder_no"), json_line(rows.schema, whole_seconds).alias("line"))
+    root, names = dump.folder, plan.folder_names
+    claim(root, {**description, "whole_seconds": whole_seconds, **_describe(plan)}, pace.resume)
+    finished = finished_chunks(root)
+    note = {"run": max(finished.values(), default=0) + 1}
+    pending = [number for number, name in enumerate(names) if name not in finished]
+    taken = pending[: pace.max_chunks]
+    for numbers in _passes(taken, pace.chunks_per_pass):
+        rows = rows_within(plan.spanning(numbers[0], numbers[-1])).withColumn(FOLDER_NO, plan.chunk_id())
         folders = {number: names[number] for number in numbers}
-        write_subfolders(gather_by_folder(lines, len(folders)), root, folders, json.dumps({"run": run_no}), pace.resume)
+        write_subfolders(rows, root, folders, whole_seconds=whole_seconds, note=note)
         log.info("%s: finished chunks %d to %d of %d", root, numbers[0], numbers[-1], len(names))
+    if taken == pending and not is_finished(root):
+        dump.finish()
 
 
 def finished_chunks(root: Location) -> dict[str, int]:
     """The finished chunk folders, each with the number of the run, from 1, that finished it."""
-    finished = (name for name in root.subfolders() if is_finished(root / name))
-    return {name: json.loads((root / name / MARKER).read_text() or "{}").get("run", 1) for name in finished}
+    notes = {name: finished_note(root / name) for name in root.subfolders()}
+    return {name: note.get("run", 1) for name, note in notes.items() if note is not None}
 
 
 def _describe(plan: ChunkPlan) -> dict[str, object]:
     digest = hashlib.sha256(repr(plan.bounds).encode()).hexdigest()
-    return {"sort_column": plan.column, "chunk_size": plan.chunk_size, "n_chunks": len(plan.bounds), "bounds": digest}
-
-
-def _claim(root: Location, description: Mapping[str, object], resume: bool) -> None:
-    text, job_file = json.dumps(description, indent=2, sort_keys=True), root / _JOB_FILE
-    if not (resume and root.exists()):
-        require_absent(root)
-        job_file.write_text(text)
-    elif not job_file.exists() or job_file.read_text() != text:
-        raise OutputExists(f"{root} was started with other keys or options, so it cannot be resumed with these")
+    return {"sort_column": plan.column, "n_chunks": len(plan.bounds), "bounds": digest}
 
 
 def _passes(pending: Sequence[int], longest: int | None) -> Iterator[list[int]]:

@@ -5,6 +5,7 @@ The saved texts are settings, not data: they are compiled to native conditions,
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
@@ -18,17 +19,17 @@ from pyspark.sql import types as T
 from skipscan.errors import BadFilter
 from skipscan.functions.columns import all_of, any_of, col, cols, subschema
 from skipscan.functions.filters import parse_filter
-from skipscan.functions.json_encode import json_line
 from skipscan.operators.distinct import is_reachable
 from skipscan.sources.files import Location, folder_name, require_absent
-from skipscan.sources.jsonl import Dump, gather_by_folder, write_subfolders
-from skipscan.sources.tables import collect_at_most, small_table
+from skipscan.sources.jsonl import FOLDER_NO, Dump, write_subfolders
+from skipscan.sources.small_tables import collect_at_most, small_table
 
 log = logging.getLogger(__name__)
 
 MAX_SAVED_FILTERS = 100_000
 # Beyond about this many aggregates, Spark no longer generates code for a scan.
 CONDITIONS_PER_SCAN = 64
+REFUSED_FILE = "_refused.json"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def count_saved_filters(saved: DataFrame, source: DataFrame, key: str) -> DataFr
 def run_saved_extracts(saved: DataFrame, source: DataFrame, columns: Sequence[str], output_dir: str) -> Extracts:
     """Dump the columns once per extract, under all its filters, into a subfolder named after it.
 
-    An extract with an invalid filter is refused and reported; the others still run.
+    An extract with an invalid filter is refused, and listed with the reason in ``_refused.json``; the others still run.
     """
     root, schema = Location(source.sparkSession, output_dir), subschema(source.schema, columns)
     require_absent(root)
@@ -69,14 +70,15 @@ def run_saved_extracts(saved: DataFrame, source: DataFrame, columns: Sequence[st
             conditions[entry.extract_name].append(_condition(entry.filter_text, source.schema))
         except BadFilter as error:
             refused.setdefault(entry.extract_name, str(error))
-    for name, reason in refused.items():
-        log.warning("extract %r is refused: %s", name, reason)
-
-    running = sorted(conditions.keys() - refused.keys())
-    tuples = _passing_groups(source.where(is_reachable(columns)), columns, [all_of(conditions[name]) for name in running])
-    lines = tuples.select(F.col("_number").alias("folder_no"), json_line(schema).alias("line"))
-    write_subfolders(gather_by_folder(lines, len(running)), root, dict(enumerate(map(folder_name, running))))
-    return Extracts(Dump(root, schema), refused)
+    (root / REFUSED_FILE).write_text(json.dumps(refused, indent=2, sort_keys=True))
+    if refused:
+        log.warning("%d extracts are refused; see %s", len(refused), root / REFUSED_FILE)
+
+    running = {name: all_of(conditions[name]) for name in sorted(conditions.keys() - refused.keys())}
+    groups = _passing_groups(source.where(is_reachable(columns)), columns, list(running.values()))
+    tuples = groups.select(*cols(columns), F.col("_number").alias(FOLDER_NO))
+    write_subfolders(tuples, root, dict(enumerate(map(folder_name, running))))
+    return Extracts(Dump(root, schema).finish(), refused)
 
 
 def _entries(saved: DataFrame) -> list[Row]:

@@ -1,13 +1,13 @@
 """Keeping a stored copy current from extracts that may overlap, arrive out of order or be replayed.
 
-A merge reads only the stored months that the extract touches, takes one shuffle, and writes only what changes.
+A merge reads only the stored months that the extract touches, compares in one shuffle, and writes only what changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skipscan.functions.columns import cols, project
@@ -27,8 +27,11 @@ def merge_new_tuples(table: StoredTable, extract: DataFrame, labels: Mapping[str
 
 def upsert_latest(table: KeyedTable, extract: DataFrame, version_columns: Sequence[str]) -> None:
     """Store each key's newest row, by the version columns, unless the table has one that is at least as new."""
-    offered = project(extract, table.schema.names)
-    rows = offered.withColumn("_stored", F.lit(False)).union(table.rows_near(offered).withColumn("_stored", F.lit(True)))
-    newest = F.max_by(F.struct(*cols(table.values), "_stored"), F.struct(*cols(version_columns), "_stored"))
-    winners = rows.groupBy(cols(table.keys)).agg(newest.alias("_winner")).select(*cols(table.keys), "_winner.*")
-    table.commit(winners.where(~F.col("_stored")).drop("_stored"))
+    offered = project(extract, table.schema.names).withColumn("_stored", F.lit(False))
+    stored = project(table.rows_near(offered), [*table.keys, *version_columns]).withColumn("_stored", F.lit(True))
+    # Spark keeps only each task's newest row per key before the shuffle, so a hot key is harmless. With the key's
+    # hash in front, its sorts rarely need to look beyond their first column.
+    same_key = Window.partitionBy(F.hash(*cols(table.keys)), *cols(table.keys))
+    newest_first = same_key.orderBy([column.desc() for column in cols([*version_columns, "_stored"])])
+    ranked = offered.unionByName(stored, allowMissingColumns=True).withColumn("_age", F.row_number().over(newest_first))
+    table.commit(ranked.where((F.col("_age") == 1) & ~F.col("_stored")).drop("_age", "_stored"))

@@ -12,17 +12,16 @@ from pyspark.sql import types as T
 from skipscan.errors import BadColumn, DumpError
 from skipscan.functions.columns import col, project, type_of
 from skipscan.functions.json_decode import LineFormat, decode_lines
-from skipscan.functions.json_encode import json_line
 from skipscan.functions.literals import array_literal, range_number
 from skipscan.jobs.chunked import write_chunks
 from skipscan.operators.chunks import Chunking, ChunkPlan
 from skipscan.operators.compare import reconcile
-from skipscan.sources.files import MARKER, Location, folder_name, is_finished, publish, require_absent, set_aside
-from skipscan.sources.jsonl import MAX_SUBFOLDERS, Dump, gather_by_folder, read_lines, write_subfolders
+from skipscan.sources.files import Location, finished_note, folder_name, publish, require_absent, set_aside
+from skipscan.sources.jsonl import FOLDER_NO, MAX_SUBFOLDERS, Dump, read_lines, write_subfolders
 from skipscan.sources.key_files import usable_records
 from skipscan.sources.scratch import materialize, scratch_scope
+from skipscan.sources.small_tables import collect_at_most, small_table
 from skipscan.sources.stored import MONTH, stage_parquet
-from skipscan.sources.tables import collect_at_most, small_table
 
 
 def compact_dumps(
@@ -42,7 +41,7 @@ def compact_dumps(
     with scratch_scope(spark):
         tuples = usable_records(read_lines(spark, *input_dirs), line_format, quarantine_dir).select("record.*")
         plan = ChunkPlan.of(tuples, sort_column, chunking)
-        write_chunks(tuples.distinct().where, plan, dump.folder, {"compacted": list(input_dirs)})
+        write_chunks(tuples.distinct().where, plan, dump, {"compacted": list(input_dirs)})
     return dump
 
 
@@ -64,18 +63,17 @@ def repair_dump(dump_dir: str, expected: DataFrame, line_format: LineFormat, sor
         folders = [folder for folder in _folder_summaries(stored, sort_column, subfolders) if folder.n_sound]
         names = [folder.chunk_dir for folder in folders]
 
-        own_number = range_number(F.col("chunk_dir"), names, T.StringType()).alias("folder_no")
+        own_number = range_number(F.col("chunk_dir"), names, T.StringType()).alias(FOLDER_NO)
         present = stored.where(F.col("record").isNotNull()).select("record.*", own_number)
         owner = _owning_folder(folders, col(sort_column), type_of(schema, sort_column))
-        wanted = project(expected, schema.names).withColumn("folder_no", owner)
-        differing = {number for (number,) in reconcile(present, wanted).select("folder_no").distinct().collect()}
+        wanted = project(expected, schema.names).withColumn(FOLDER_NO, owner)
+        differing = {number for (number,) in reconcile(present, wanted).select(FOLDER_NO).distinct().collect()}
         faulty = [number in differing or folder.n_sound < folder.n_lines for number, folder in enumerate(folders)]
 
         rewritten = {number: name for number, name in enumerate(names) if faulty[number]}
         if rewritten:
-            tuples = wanted.where(F.get(array_literal(faulty, T.BooleanType()), "folder_no")).distinct()
-            lines = tuples.select("folder_no", json_line(schema).alias("line"))
-            write_subfolders(gather_by_folder(lines, len(rewritten)), root, rewritten, replace=True)
+            tuples = wanted.where(F.get(array_literal(faulty, T.BooleanType()), FOLDER_NO)).distinct()
+            write_subfolders(tuples, root, rewritten)
     for name in set(subfolders) - set(names):
         set_aside(root / name)
 
@@ -104,7 +102,8 @@ def _owning_folder(folders: Sequence[Row], key: Column, key_type: T.DataType) ->
     for number, folder in enumerate(folders):
         owners.setdefault(folder.start, number)
     starts = sorted(owners)
-    return F.get(array_literal([owners[start] for start in starts], T.IntegerType()), range_number(key, starts, key_type))
+    numbers = array_literal([owners[start] for start in starts], T.IntegerType())
+    return F.get(numbers, range_number(key, starts, key_type))
 
 
 def load_dump(
@@ -117,20 +116,25 @@ def load_dump(
     to ``_quarantine`` in the dump's partition.
     """
     lines = read_lines(spark, dump_dir)
-    files = hashlib.sha256("\n".join(sorted(lines.inputFiles())).encode()).hexdigest()
+    note = {"files": _files_digest(lines)}
     table = Location(spark, table_dir)
     partition = table / f"dump_name={folder_name(name)}"
-    if not is_finished(partition) or (partition / MARKER).read_text() != files:
+    if finished_note(partition) != note:
         with scratch_scope(spark), table.temporary_child("_writing") as staging:
             records = usable_records(lines, line_format, (staging / "quarantine").path)
             stage_parquet(records.select("chunk_dir", "record.*"), (staging / "rows").path, time_column)
             (staging / "quarantine").move_to(staging / "rows" / "_quarantine")
             set_aside(partition)
-            publish(staging / "rows", partition, files)
+            publish(staging / "rows", partition, note)
     schema = T.StructType([T.StructField("chunk_dir", T.StringType()), *line_format.schema.fields])
     return spark.read.schema(schema.add("dump_name", "string").add(MONTH, "integer")).parquet(table.path)
 
 
+def _files_digest(lines: DataFrame) -> str:
+    """Tells one state of a dump from another: its files are written once, and rewritten ones get new names."""
+    return hashlib.sha256("\n".join(sorted(lines.inputFiles())).encode()).hexdigest()
+
+
 def _require_sortable(line_format: LineFormat, sort_column: str) -> None:
     if sort_column not in line_format.schema.names or sort_column in line_format.optional:
         raise BadColumn(f"the sort column {sort_column!r} must be a member that every sound line has")

@@ -14,34 +14,47 @@ from pyspark.sql import types as T
 
 from skipscan.errors import BadColumn
 from skipscan.functions.columns import col, subschema, type_of
+from skipscan.functions.filters import Filter, apply_filters
+from skipscan.functions.types import RANGE_TYPES
 from skipscan.operators.chunks import Chunking, ChunkPlan
 from skipscan.operators.distinct import first_column
 from skipscan.operators.key_list import KeyList
 from skipscan.plans.indexes import Index, indexes_of
 from skipscan.plans.intervals import Axis, Split
-from skipscan.sources.database import RANGE_TYPES, DatabaseTable
+from skipscan.sources.database import NO_ROWS, DatabaseTable
 from skipscan.sources.scratch import materialize
 
 
 class Source(Protocol):
+    """What a dump job needs from a table. ``chunks_per_pass`` is the pace that suits it; None means all at once."""
+
+    name: str
     spark: SparkSession
     schema: T.StructType
     indexes: list[Index]
+    chunks_per_pass: int | None
 
-    def distinct_values(self, column: str, intervals: int) -> DataFrame:
-        """The distinct non-null values of a column. ``intervals`` may shape the scan but never the result."""
+    def check_held(self, held: Sequence[str]) -> None:
+        """Refuse columns by which the table cannot be looked up."""
 
-    def rows_for(self, keys: KeyList, new_column: str, plan: ChunkPlan) -> DataFrame:
-        """Rows with the held columns and the new one, among which are all that match the keys."""
+    def distinct_values(self, column: str, filters: Sequence[Filter], intervals: int) -> DataFrame:
+        """The distinct non-null values of a column that pass. ``intervals`` may shape the scan, never the result."""
+
+    def rows_for(self, keys: KeyList, new_column: str, filters: Sequence[Filter], plan: ChunkPlan) -> DataFrame:
+        """Rows with the held columns and the new one that pass the filters, among them all that match the keys."""
 
 
 @dataclass(frozen=True)
 class TableSource:
-    """A table that Spark can scan by itself. Without an index ``listing``, the index rule must be switched off."""
+    """A table that Spark can scan by itself. Without an index ``listing``, the index rule must be switched off.
+
+    Unless its files are ordered by the sort column, every pass scans all of it, so there is one pass by default.
+    """
 
     name: str
     rows: DataFrame
     listing: DataFrame | None = None
+    chunks_per_pass: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -55,28 +68,39 @@ class TableSource:
     def indexes(self) -> list[Index]:
         return [] if self.listing is None else indexes_of(self.listing, self.name)
 
-    def distinct_values(self, column: str, intervals: int) -> DataFrame:
+    def check_held(self, held: Sequence[str]) -> None:
+        subschema(self.schema, held)
+
+    def distinct_values(self, column: str, filters: Sequence[Filter], intervals: int) -> DataFrame:
         """File splits already divide the scan, so no intervals are cut."""
-        return first_column(self.rows, column)
+        return first_column(self.rows, column, filters)
 
-    def rows_for(self, keys: KeyList, new_column: str, plan: ChunkPlan) -> DataFrame:
-        return self.rows
+    def rows_for(self, keys: KeyList, new_column: str, filters: Sequence[Filter], plan: ChunkPlan) -> DataFrame:
+        return apply_filters(self.rows, filters)
 
 
 @dataclass(frozen=True)
 class DatabaseSource:
     """A database table, asked for the distinct tuples of key ranges and never for one key at a time.
 
-    Neighbouring intervals share a statement where there would be more than ``max_statements``. A chunk with more than
-    ``keys_per_statement`` values is fetched by several. ``max_connections`` limits how many statements run at once.
+    Attributes:
+        max_statements: neighbouring intervals of a first column share a statement where there would be more.
+        keys_per_statement: a chunk with more values than this is fetched by several statements.
+        max_connections: how many statements may run at once; by default as many as Spark has cores.
+        conditions: SQL conditions that every statement gets; see :meth:`pinned`.
     """
 
     table: DatabaseTable
     max_statements: int = 10_000
     keys_per_statement: int = 10_000
     max_connections: int | None = None
+    chunks_per_pass: int | None = 16
     conditions: Sequence[str] = ()
 
+    @property
+    def name(self) -> str:
+        return self.table.name
+
     @property
     def spark(self) -> SparkSession:
         return self.table.spark
@@ -87,7 +111,7 @@ class DatabaseSource:
 
     @cached_property
     def indexes(self) -> list[Index]:
-        return indexes_of(self.table.index_listing(), self.table.name)
+        return indexes_of(self.table.index_listing(), self.name)
 
     def pinned(self, counter_column: str) -> DatabaseSource:
         """This source without the rows that are inserted from now on, told by a column that rises with every insert.
@@ -96,28 +120,32 @@ class DatabaseSource:
         A tuple deleted meanwhile may or may not appear.
         """
         (mark,) = self.table.extremes(counter_column).agg(F.max(col(counter_column))).first()
-        condition = "1 = 0" if mark is None else self.table.comparison(counter_column, "<=", mark)
+        condition = NO_ROWS if mark is None else self.table.comparison(counter_column, "<=", mark)
         return replace(self, conditions=[*self.conditions, condition])
 
-    def split(self, column: str, intervals: int) -> Split:
+    def check_held(self, held: Sequence[str]) -> None:
+        if any(isinstance(field.dataType, T.StringType) for field in subschema(self.schema, held)):
+            raise BadColumn("text cannot be a held column of a database dump: its collation would decide what matches")
+
+    def split(self, column: str, intervals: int, filters: Sequence[Filter] = ()) -> Split:
         """The intervals in which the column is scanned, from the range that the database reports."""
-        return Split.of(self.table.extremes(column), column, min(intervals, self.max_statements))
-
-    def distinct_values(self, column: str, intervals: int) -> DataFrame:
-        if Axis.find(type_of(self.schema, column)) is None:
-            return self._fetch([column], [[]]).where(col(column).isNotNull())
-        starts = [row.range_start for row in self.split(column, intervals).intervals(self.spark).select("range_start").collect()]
-        statements = [
-            [self.table.comparison(column, op, value) for op, value in ((">=", start), ("<", end)) if value is not None]
-            for start, end in zip_longest(starts, starts[1:])
-        ]
-        return self._fetch([column], statements)
-
-    def rows_for(self, keys: KeyList, new_column: str, plan: ChunkPlan) -> DataFrame:
-        """Fetch, once, the smallest box around each range of the keys, so that filters narrow the statements too."""
+        extremes = self.table.extremes(column, self.table.conditions_for(filters))
+        return Split.of(extremes, column, min(intervals, self.max_statements))
+
+    def distinct_values(self, column: str, filters: Sequence[Filter], intervals: int) -> DataFrame:
+        """One statement per half-open interval or, for a type that has no intervals, a single one."""
+        statements = [[]]
+        if Axis.find(type_of(self.schema, column)) is not None:
+            ranges = self.split(column, intervals, filters).intervals(self.spark)
+            starts = [start for (start,) in ranges.select("range_start").collect()]
+            lower = [self.table.comparison(column, ">=", start) for start in starts]
+            upper = [self.table.comparison(column, "<", start) for start in starts[1:]]
+            statements = [list(filter(None, sides)) for sides in zip_longest(lower, upper)]
+        return self._fetch([column], statements, filters).where(col(column).isNotNull())
+
+    def rows_for(self, keys: KeyList, new_column: str, filters: Sequence[Filter], plan: ChunkPlan) -> DataFrame:
+        """Fetch the smallest box around each range of the keys. The rows are stored, so no statement runs twice."""
         held = subschema(self.schema, keys.columns)
-        if any(isinstance(field.dataType, T.StringType) for field in held):
-            raise BadColumn("text cannot be a held column of a database dump: its collation would decide what matches")
         bounded = [field.name for field in held if isinstance(field.dataType, RANGE_TYPES)]
         statements = [[]]
         if bounded:
@@ -129,7 +157,7 @@ class DatabaseSource:
                 [self.table.comparison(name, op, value) for (name, op, _), value in zip(sides, box)]
                 for _, *box in sorted(boxes.collect())
             ]
-        return materialize(self._fetch([*keys.columns, new_column], statements))
+        return materialize(self._fetch([*keys.columns, new_column], statements, filters))
 
     def _statement_ranges(self, keys: KeyList, new_column: str, bounded: list[str], plan: ChunkPlan) -> ChunkPlan:
         """The chunks themselves where they suit the database; else ranges of the column that leads the index."""
@@ -138,8 +166,9 @@ class DatabaseSource:
         if plan.column in suitable and plan.chunk_size <= self.keys_per_statement:
             return plan
         column = plan.column if plan.column in suitable else suitable[0]
-        return ChunkPlan.of(keys.rows, column, Chunking(every=min(plan.chunk_size, self.keys_per_statement)))
+        return ChunkPlan.of_keys(keys, column, Chunking(every=self.keys_per_statement))
 
-    def _fetch(self, columns: Sequence[str], statements: Sequence[Sequence[str]]) -> DataFrame:
-        rows = self.table.distinct_rows(columns, [[*tests, *self.conditions] for tests in statements])
-        return rows.coalesce(self.max_connections) if self.max_connections else rows
+    def _fetch(self, columns: Sequence[str], statements: list[list[str]], filters: Sequence[Filter]) -> DataFrame:
+        shared = [*self.conditions, *self.table.conditions_for(filters)]
+        rows = self.table.distinct_rows(columns, [[*tests, *shared] for tests in statements])
+        return apply_filters(rows.coalesce(self.max_connections) if self.max_connections else rows, filters)

@@ -1,6 +1,7 @@
 """The dump jobs: enumerate a first column, add a column, or do all steps in one call.
 
-Every job checks its arguments before it writes anything, and writes only to a folder that does not exist yet.
+Every job checks its arguments before it writes anything, and writes only to a folder that does not exist yet, unless
+it is told to resume its own.
 """
 
 from __future__ import annotations
@@ -12,17 +13,17 @@ from pyspark.sql import Column, DataFrame
 
 from skipscan.errors import BadColumn
 from skipscan.functions.columns import all_present, subschema
-from skipscan.functions.filters import Filter, as_filter, filter_condition
+from skipscan.functions.filters import Filters, apply_filters, checked_filters
 from skipscan.jobs.chunked import Pace, write_chunks
 from skipscan.jobs.source import Source
 from skipscan.operators.chunks import Chunking, ChunkPlan
-from skipscan.operators.distinct import dump_columns
+from skipscan.operators.distinct import dump_columns, require_column_list
 from skipscan.operators.key_list import KeyList, require_not_held
 from skipscan.plans.indexes import require_index
 from skipscan.plans.intervals import DEFAULT_INTERVALS
-from skipscan.sources.files import Location, is_finished, require_absent, set_aside
-from skipscan.sources.jsonl import Dump, read_lines, write_jsonl
-from skipscan.sources.key_files import first_record_columns, key_format, usable_records
+from skipscan.sources.files import Location, claim, is_finished, require_absent, set_aside
+from skipscan.sources.jsonl import Dump, write_jsonl
+from skipscan.sources.key_files import KeyFolder
 from skipscan.sources.scratch import materialize, scratch_scope
 
 
@@ -31,26 +32,34 @@ def run_first_column(
     column: str,
     output_dir: str,
     *,
+    filters: Filters = (),
     force_index: bool = True,
     intervals: int = DEFAULT_INTERVALS,
     whole_seconds: bool = False,
 ) -> Dump:
-    """Write one line per distinct non-null value of a column, which must lead an index while ``force_index`` is on."""
-    subschema(source.schema, [column])
-    if force_index:
-        require_index(source.indexes, [], column)
+    """Write one line per distinct non-null value of a column.
+
+    Args:
+        filters: conditions on the column that a value must meet.
+        force_index: refuse the run unless the column leads an index.
+        intervals: how many key ranges a database is to be asked for, at most.
+        whole_seconds: cut the fractions of times when printing. Such lines no longer match their rows as keys.
+    """
+    filters = checked_filters(filters, subschema(source.schema, [column]))
+    _check_step(source, [], column, force_index)
     require_absent(Location(source.spark, output_dir))
-    return write_jsonl(source.distinct_values(column, intervals), output_dir, whole_seconds)
+    return write_jsonl(source.distinct_values(column, filters, intervals), output_dir, whole_seconds)
 
 
 def run_add_column(
     source: Source,
-    keys: Dump | str,
+    input_dir: str,
     new_column: str,
     output_dir: str,
     *,
     held: Sequence[str] | None = None,
-    filters: Sequence[str | Filter] = (),
+    filters: Filters = (),
+    value_filters: Filters = (),
     sort_column: str | None = None,
     chunking: Chunking = Chunking(),
     force_index: bool = True,
@@ -61,42 +70,40 @@ def run_add_column(
     """Widen each key line by every distinct value of ``new_column`` that the source has for it, into chunk folders.
 
     Args:
-        keys: the result of an earlier run, or the path of a folder of key lines.
-        held: the columns of the key lines; by default those of their first record.
+        input_dir: the folder of key lines, with or without subfolders; usually the output of the run before.
+        held: the columns of the key lines; by default those of the run before, or of the first record.
         filters: conditions on held columns that a key must meet.
+        value_filters: conditions on the new column that a value must meet.
         sort_column: the held column by which chunks are cut; may be left out if there is only one.
         force_index: refuse the run unless an index starts with the held columns and has the new one next.
         quarantine_dir: a new folder for unusable key lines. Without it they fail the run, except that a line with
             a null key is skipped, since every step may write such lines.
         whole_seconds: cut the fractions of times when printing. Such lines no longer match their rows as keys.
     """
-    if isinstance(keys, Dump):
-        held = held or keys.schema.names
-    held = list(held or first_record_columns(source.spark, keys))
-    schema = subschema(source.schema, [*held, new_column])
-    require_not_held(held, [new_column])
-    filters = [as_filter(given) for given in filters]
-    passes_filters = filter_condition(filters, subschema(schema, held))
-    sort_column = _sort_column(held, sort_column)
-    if force_index:
-        require_index(source.indexes, held, new_column)
-    root = Location(source.spark, output_dir)
+    spark = source.spark
+    keys = KeyFolder.open(spark, input_dir, source.schema, held)
+    _check_step(source, keys.columns, new_column, force_index)
+    filters = checked_filters(filters, subschema(source.schema, keys.columns))
+    value_filters = checked_filters(value_filters, subschema(source.schema, [new_column]))
+    sort_column = _sort_column(keys.columns, sort_column)
     if not pace.resume:
         for path in filter(None, [output_dir, quarantine_dir]):
-            require_absent(Location(source.spark, path))
+            require_absent(Location(spark, path))
 
-    with scratch_scope(source.spark):
-        key_rows = _read_keys(source, keys, held, quarantine_dir)
-        key_list = KeyList.of(key_rows.where(all_present(held) & filter_condition(filters, key_rows.schema)))
-        plan = ChunkPlan.of(key_list.rows, sort_column, chunking)
+    dump = Dump(Location(spark, output_dir), subschema(source.schema, [*keys.columns, new_column]))
+    with scratch_scope(spark):
+        key_list = KeyList.of(apply_filters(keys.rows(quarantine_dir).where(all_present(keys.columns)), filters))
+        plan = ChunkPlan.of_keys(key_list, sort_column, chunking)
 
         def widened(in_range: Column) -> DataFrame:
             part = key_list.where(in_range)
-            return part.widened(source.rows_for(part, new_column, plan).where(passes_filters & in_range), [new_column])
+            rows = source.rows_for(part, new_column, [*filters, *value_filters], plan)
+            return part.widened(rows.where(in_range), [new_column])
 
-        description = {"held": sorted(held), "new_column": new_column, "keys": key_list.checksum}
-        write_chunks(widened, plan, root, description, pace, whole_seconds)
-    return Dump(root, schema)
+        description = {**_describe(source, dump.schema.names, value_filters), "keys": key_list.checksum}
+        pace = replace(pace, chunks_per_pass=pace.chunks_per_pass or source.chunks_per_pass)
+        write_chunks(widened, plan, dump, description, pace, whole_seconds)
+    return dump
 
 
 def run_chain(
@@ -104,7 +111,7 @@ def run_chain(
     columns: Sequence[str],
     output_dir: str,
     *,
-    filters: Sequence[str | Filter] = (),
+    filters: Filters = (),
     chunking: Chunking = Chunking(),
     force_index: bool = True,
     intervals: int = DEFAULT_INTERVALS,
@@ -114,35 +121,43 @@ def run_chain(
     """Dump the columns with one run each, into ``step-1``, ``step-2`` and so on below ``output_dir``.
 
     Each run takes its keys from the folder of the run before, and chunks are cut by the first column. A filter takes
-    effect in the first run that holds its column, so none may name the last. Returns the last run's folder.
+    effect from the run that adds its column on, so that no step writes lines which the next would drop. With
+    ``resume``, finished steps and chunks are kept. Returns the last run's folder.
     """
-    filters = [as_filter(given) for given in filters]
-    filter_condition(filters, subschema(subschema(source.schema, columns), columns[:-1]))
+    require_column_list(columns)
+    filters = checked_filters(filters, subschema(source.schema, columns))
     for position, column in enumerate(columns):
-        require_not_held(columns[:position], [column])
-        if force_index:
-            require_index(source.indexes, columns[:position], column)
+        _check_step(source, columns[:position], column, force_index)
     root = Location(source.spark, output_dir)
-    if not resume:
-        require_absent(root)
-
-    dump = Dump(root / "step-1", subschema(source.schema, columns[:1]))
-    if not is_finished(dump.folder):
-        set_aside(dump.folder)
-        run_first_column(source, columns[0], dump.folder.path, force_index=force_index, intervals=intervals)
-    after_step(dump)
-    for position, column in enumerate(columns[1:], 1):
-        dump = run_add_column(
-            source,
-            dump,
-            column,
-            (root / f"step-{position + 1}").path,
-            filters=[given for given in filters if given.column in columns[:position]],
-            sort_column=columns[0],
-            chunking=chunking,
-            force_index=force_index,
-            pace=Pace(resume=resume),
-        )
+    claim(root, _describe(source, columns, filters), resume)
+
+    def run_step(position: int, folder: Location) -> None:
+        held, column = columns[:position], columns[position]
+        on_held, on_column = ([each for each in filters if each.column in names] for names in (held, [column]))
+        if held:
+            run_add_column(
+                source,
+                (root / f"step-{position}").path,
+                column,
+                folder.path,
+                held=held,
+                filters=on_held,
+                value_filters=on_column,
+                sort_column=held[0],
+                chunking=chunking,
+                force_index=force_index,
+                pace=Pace(resume=resume),
+            )
+        else:
+            set_aside(folder)
+            run_first_column(
+                source, column, folder.path, filters=on_column, force_index=force_index, intervals=intervals
+            )
+
+    for position in range(len(columns)):
+        dump = Dump(root / f"step-{position + 1}", subschema(source.schema, columns[: position + 1]))
+        if not is_finished(dump.folder):
+            run_step(position, dump.folder)
         after_step(dump)
     return dump
 
@@ -152,19 +167,27 @@ def run_dump(
     columns: Sequence[str],
     output_dir: str,
     *,
-    filters: Sequence[str | Filter] = (),
+    filters: Filters = (),
     chunking: Chunking = Chunking(),
     whole_seconds: bool = False,
 ) -> Dump:
     """Write the lines that :func:`run_chain` ends with from a single scan: the way to dump a table that Spark reads."""
     tuples = dump_columns(table, columns, filters)
-    root = Location(table.sparkSession, output_dir)
-    require_absent(root)
+    dump = Dump(Location(table.sparkSession, output_dir), subschema(table.schema, columns))
+    require_absent(dump.folder)
     with scratch_scope(table.sparkSession):
         stored = materialize(tuples)
         plan = ChunkPlan.of(stored, columns[0], chunking)
-        write_chunks(stored.where, plan, root, {"columns": list(columns)}, whole_seconds=whole_seconds)
-    return Dump(root, tuples.schema)
+        write_chunks(stored.where, plan, dump, {"columns": list(columns)}, whole_seconds=whole_seconds)
+    return dump
+
+
+def _check_step(source: Source, held: Sequence[str], new_column: str, force_index: bool) -> None:
+    require_not_held(held, [new_column])
+    subschema(source.schema, [new_column])
+    source.check_held(held)
+    if force_index:
+        require_index(source.indexes, held, new_column)
 
 
 def _sort_column(held: Sequence[str], chosen: str | None) -> str:
@@ -175,10 +198,5 @@ def _sort_column(held: Sequence[str], chosen: str | None) -> str:
     return chosen
 
 
-def _read_keys(source: Source, keys: Dump | str, held: Sequence[str], quarantine_dir: str | None) -> DataFrame:
-    if isinstance(keys, Dump):
-        return Dump(keys.folder, subschema(keys.schema, held)).rows()
-    line_format = key_format(source.schema, held)
-    if quarantine_dir is None:
-        line_format = replace(line_format, optional=held)
-    return usable_records(read_lines(source.spark, keys), line_format, quarantine_dir).select("record.*")
+def _describe(source: Source, columns: Sequence[str], filters: Filters) -> dict[str, object]:
+    return {"table": source.name, "columns": list(columns), "filters": sorted(map(str, filters))}

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from skipscan.errors import BadColumn, DumpError
 from skipscan.functions.columns import col, int_div, type_of
-from skipscan.functions.literals import literal, range_number
+from skipscan.functions.literals import in_range, range_number
 from skipscan.operators.distinct import first_column
+from skipscan.operators.key_list import KeyList
 from skipscan.operators.ordering import with_rank
 from skipscan.sources.jsonl import MAX_SUBFOLDERS
 
@@ -50,7 +51,10 @@ def key_chunks(rows: DataFrame, column: str, chunking: Chunking) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChunkPlan:
-    """The first and last sort value of each chunk: all that is needed to place a row, without a join."""
+    """The first and last sort value of each chunk: all that is needed to place a row, without a join.
+
+    It has one entry per folder that the run will write, and no chunk has more than ``chunk_size`` values.
+    """
 
     column: str
     data_type: T.DataType
@@ -68,6 +72,13 @@ class ChunkPlan:
         chunks = sorted(keys.groupBy("chunk_id").agg(F.min("key"), F.max("key")).collect())
         return cls(column, data_type, chunking.size_for(n_keys), [(first, last) for _, first, last in chunks])
 
+    @classmethod
+    def of_keys(cls, keys: KeyList, column: str, chunking: Chunking) -> ChunkPlan:
+        """As :meth:`of`, but without sorting a list whose measures show that it fits into one chunk."""
+        if chunking.chunks_for(keys.n_keys) == 1 and column in keys.extremes:
+            return cls(column, type_of(keys.rows.schema, column), keys.n_keys, [keys.extremes[column]])
+        return cls.of(keys.rows, column, chunking)
+
     @property
     def folder_names(self) -> list[str]:
         """Zero-padded chunk numbers, so that text order is key order."""
@@ -79,11 +90,9 @@ class ChunkPlan:
 
     def spanning(self, first_chunk: int, last_chunk: int) -> Column:
         """True for the rows of these two chunks and of all between them; a range that can be pushed to a scan."""
-        lowest, highest = self.bounds[first_chunk][0], self.bounds[last_chunk][1]
-        value = col(self.column)
-        if isinstance(self.data_type, (T.DoubleType, T.FloatType)):
-            value += 0  # Parquet orders -0.0 and NaN differently from Spark, so this test must not be pushed down.
-        return value.between(literal(lowest, self.data_type), literal(highest, self.data_type))
+        if (first_chunk, last_chunk) == (0, len(self.bounds) - 1):
+            return F.lit(True)
+        return in_range(col(self.column), self.bounds[first_chunk][0], self.bounds[last_chunk][1], self.data_type)
 
 
 def _name_width(n_chunks: int) -> int:

@@ -7,24 +7,24 @@ it is held, so the first column is never null and of several columns only the la
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skipscan.errors import BadColumn
 from skipscan.functions.columns import all_present, col, cols, project, type_of
-from skipscan.functions.filters import Filter, filter_condition
+from skipscan.functions.filters import Filters, apply_filters, checked_filters
 from skipscan.functions.times import cut_to_second, time_text, without_zone
 from skipscan.operators.key_list import KeyList, require_not_held
 
 
-def first_column(source: DataFrame, column: str) -> DataFrame:
+def first_column(source: DataFrame, column: str, filters: Filters = ()) -> DataFrame:
     """The distinct non-null values of a column."""
-    return dump_columns(source, [column])
+    return dump_columns(source, [column], filters)
 
 
-def add_column(keys: DataFrame, source: DataFrame, *new_columns: str, filters: Sequence[str | Filter] = ()) -> DataFrame:
+def add_column(keys: DataFrame, source: DataFrame, *new_columns: str, filters: Filters = ()) -> DataFrame:
     """Widen each row of ``keys`` by every distinct value, null included, that the source has for it.
 
     Keys are matched on all their columns. A key listed twice gives its rows twice; an unmatched one gives none.
@@ -32,9 +32,9 @@ def add_column(keys: DataFrame, source: DataFrame, *new_columns: str, filters: S
     added together, as one value, so any of them may be null.
     """
     require_not_held(keys.columns, new_columns)
-    kept = keys.where(filter_condition(filters, keys.schema))
-    narrowed = project(source, [*keys.columns, *new_columns]).where(filter_condition(filters, source.schema))
-    return KeyList.of(kept).widened(narrowed, new_columns)
+    filters = checked_filters(filters, keys.schema)
+    narrowed = apply_filters(project(source, [*keys.columns, *new_columns]), filters)
+    return KeyList.of(apply_filters(keys, filters)).widened(narrowed, new_columns)
 
 
 def add_columns_in_turn(keys: DataFrame, source: DataFrame, new_columns: Sequence[str]) -> DataFrame:
@@ -42,15 +42,24 @@ def add_columns_in_turn(keys: DataFrame, source: DataFrame, new_columns: Sequenc
     return add_column(keys, source.where(all_present(new_columns[:-1])), *new_columns)
 
 
-def dump_columns(source: DataFrame, columns: Sequence[str], filters: Iterable[str | Filter] = ()) -> DataFrame:
+def dump_columns(source: DataFrame, columns: Sequence[str], filters: Filters = ()) -> DataFrame:
     """What enumerating the first column and adding the others one by one gives, in one scan and one shuffle.
 
     Filters may name any column of the source.
     """
-    if not columns:
-        raise BadColumn("a dump needs at least one column")
-    passing = source.where(filter_condition(filters, source.schema))
-    return project(passing, columns).where(is_reachable(columns)).distinct()
+    require_column_list(columns)
+    return project(apply_filters(source, filters), columns).where(is_reachable(columns)).distinct()
+
+
+def dump_values(source: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Dump the keys and add several ``values`` columns together, so that any of these may be null."""
+    require_column_list([*keys, *values])
+    return project(source, [*keys, *values]).where(all_present(keys)).distinct()
+
+
+def require_column_list(columns: Sequence[str]) -> None:
+    if not columns or len(set(columns)) < len(columns):
+        raise BadColumn(f"a dump needs one or more columns, each named once, not {list(columns)}")
 
 
 def is_reachable(columns: Sequence[str]) -> Column:

@@ -20,7 +20,7 @@ HOT_SHARE = 0.002
 MAX_SALTS = 2_000
 
 _SAMPLE_FRACTION = 0.05
-_FIELD_BYTES = 16
+_WORD_BYTES = 8
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,17 +28,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     Either side may be evaluated twice, so materialize one that is costly to compute.
     """
-    if fits_broadcast(rows.sparkSession, lookup.agg(total_bytes(lookup.schema)).first()[0]):
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, hot_key_hashes(rows, on), how)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is listed if that takes no shuffle; else all rows. A cheap first cut before an aggregation."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else rows
+
+
 def total_bytes(schema: T.StructType) -> Column:
-    """An aggregate that measures, generously, how much memory the rows take."""
-    row_bytes = F.lit(_FIELD_BYTES * len(schema)).cast("long")
+    """An aggregate that measures how much memory the rows take: a word per row and field, plus all longer values."""
+    row_bytes = F.lit(_WORD_BYTES * (1 + len(schema))).cast("long")
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(col(field.name)))
+            row_bytes += F.zeroifnull(F.octet_length(col(field.name)) + _WORD_BYTES)
         elif not isinstance(field.dataType, T.AtomicType):
             row_bytes += 4 * F.zeroifnull(F.octet_length(col(field.name).cast("string")))
     return F.zeroifnull(F.sum(row_bytes))
@@ -50,6 +55,10 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(number) * 1024 ** " kmgtp".index(unit)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The hashes of the most frequent keys, at most ``1 / HOT_SHARE`` of them.
 
@@ -65,7 +74,7 @@ def salted_join(
     """Spread the rows of hot keys over many tasks, and give each of these tasks a copy of the keys' lookup rows."""
     if not hot_hashes:
         return rows.join(lookup, list(on), how)
-    salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = min(MAX_SALTS, 4 * shuffle_width(rows.sparkSession))
     key_hash = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
     is_hot = F.expr(f"_salt IN ({', '.join(map(str, hot_hashes))})")
     # With the partition in the hash, even rows that are copies of one another part ways.
@@ -75,3 +84,7 @@ def salted_join(
     spread = rows.withColumn("_salt", key_hash).withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
     copied = lookup.withColumn("_salt", key_hash).withColumn("_salt", every_salt)
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    return fits_broadcast(lookup.sparkSession, lookup.agg(total_bytes(lookup.schema)).first()[0])

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skipscan.errors import BadColumn
-from skipscan.functions.columns import cols, project
-from skipscan.operators.joins import fits_broadcast, hot_key_hashes, salted_join, total_bytes
+from skipscan.functions.columns import all_of, col, cols, project
+from skipscan.functions.literals import in_range
+from skipscan.functions.types import RANGE_TYPES
+from skipscan.operators.joins import fits_broadcast, hot_key_hashes, salted_join, shuffle_width, total_bytes
 from skipscan.sources.scratch import materialize
 
 LISTED = "_listed"
@@ -20,20 +23,32 @@ _COPIES_PER_PIECE = 1_000
 
 @dataclass(frozen=True)
 class KeyList:
-    """Each distinct key once, with the number of times it was listed, so that repeats cost nothing in a join."""
+    """Each distinct key once, with the number of times it was listed, so that repeats cost nothing in a join.
+
+    The list is measured when it is stored. Its size decides how it is joined, and the smallest and largest value of
+    each column (``extremes``) narrow the scan of the source.
+    """
 
     rows: DataFrame
+    n_keys: int
     n_bytes: int
     most_listed: int
     checksum: int
+    extremes: Mapping[str, tuple]
 
     @classmethod
     def of(cls, keys: DataFrame) -> KeyList:
         """Count, store and measure the rows of ``keys``, all of whose columns belong to the key."""
         rows = materialize(keys.groupBy(cols(keys.columns)).agg(F.count("*").alias(LISTED)))
-        checksum = F.bit_xor(F.xxhash64(*cols(sorted(rows.columns))))
-        n_bytes, most_listed, checksum = rows.agg(total_bytes(rows.schema), F.max(LISTED), checksum).first()
-        return cls(rows, n_bytes, most_listed or 0, checksum or 0)
+        ordered = [field.name for field in keys.schema if isinstance(field.dataType, T.AtomicType)]
+        n_keys, n_bytes, most_listed, checksum, *extremes = rows.agg(
+            F.count("*"),
+            total_bytes(rows.schema),
+            F.max(LISTED),
+            F.bit_xor(F.xxhash64(*cols(sorted(rows.columns)))),
+            *(F.array(F.min(column), F.max(column)) for column in cols(ordered)),
+        ).first()
+        return cls(rows, n_keys, n_bytes, most_listed or 0, checksum or 0, dict(zip(ordered, map(tuple, extremes))))
 
     @property
     def columns(self) -> list[str]:
@@ -46,7 +61,7 @@ class KeyList:
     def matches(self, source: DataFrame, new_columns: Sequence[str]) -> DataFrame:
         """The distinct source tuples of the listed keys and new columns, each with its key's listing count."""
         require_not_held(self.columns, new_columns)
-        tuples = project(source, [*self.columns, *new_columns])
+        tuples = project(source, [*self.columns, *new_columns]).where(self._within_extremes())
         if fits_broadcast(source.sparkSession, self.n_bytes):
             # Joining first keeps the rows of unlisted keys out of the shuffle.
             return tuples.join(F.broadcast(self.rows), self.columns).distinct()
@@ -58,13 +73,17 @@ class KeyList:
         if self.most_listed > _COPIES_PER_PIECE:
             # The copies of a much-listed key are dealt out in pieces, so that no one task has to make them all.
             pieces = rows.withColumn(LISTED, F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_PIECE))))
-            tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            rows = pieces.repartition(tasks, *cols(pieces.columns))
+            rows = pieces.repartition(shuffle_width(source.sparkSession), *cols(pieces.columns))
             copies = F.least(copies, F.lit(_COPIES_PER_PIECE))
         if self.most_listed > 1:
             rows = rows.withColumn(LISTED, F.explode(F.sequence(F.lit(1), copies)))
         return rows.drop(LISTED)
 
+    def _within_extremes(self) -> Column:
+        types = {name: self.rows.schema[name].dataType for name in self.extremes}
+        bounded = (name for name, data_type in types.items() if isinstance(data_type, RANGE_TYPES))
+        return all_of(in_range(col(name), *self.extremes[name], types[name]) for name in bounded)
+
 
 def require_not_held(held: Sequence[str], new_columns: Sequence[str]) -> None:
     for name in new_columns:

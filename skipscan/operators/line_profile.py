@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skipscan.functions.json_decode import text_value, value_kind, with_members
+from skipscan.functions.json_decode import explode_members, text_value, value_kind, with_member_names
 from skipscan.functions.times import parse_time
 from skipscan.operators.joins import lookup_join
 from skipscan.sources.scratch import materialize
@@ -16,9 +16,9 @@ from skipscan.sources.scratch import materialize
 
 def detect_times(lines: DataFrame) -> DataFrame:
     """Every top-level text value, with the UTC ``time_value`` it stands for if it is a full ISO date or time."""
+    may_hold_text = F.col("line").rlike(r':\s*+"')
     return (
-        with_members(lines)
-        .select("line_id", F.inline("members"))
+        explode_members(lines.where(may_hold_text))
         .select("line_id", F.col("name").alias("member_name"), text_value(F.col("raw")).alias("text_value"))
         .where(F.col("text_value").isNotNull())
         .withColumn("time_value", parse_time(F.col("text_value")))
@@ -28,8 +28,7 @@ def detect_times(lines: DataFrame) -> DataFrame:
 def member_kinds(lines: DataFrame) -> DataFrame:
     """Per folder, how often each member has each kind of value, and the first line in which it does."""
     return (
-        with_members(lines)
-        .select("folder", "line_id", F.inline("members"))
+        explode_members(lines)
         .groupBy("folder", F.col("name").alias("member_name"), value_kind(F.col("raw")).alias("value_kind"))
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
     )
@@ -38,8 +37,8 @@ def member_kinds(lines: DataFrame) -> DataFrame:
 def column_drift(lines: DataFrame) -> DataFrame:
     """Per file, how many lines are no record, or lack or exceed the columns of their folder's first record."""
     shapes = materialize(
-        with_members(lines)
-        .groupBy("folder", "file_name", F.sort_array("members.name").alias("names"))
+        with_member_names(lines)
+        .groupBy("folder", "file_name", "names")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
     )
     records = shapes.where(F.col("names").isNotNull())

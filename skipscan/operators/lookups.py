@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skipscan.functions.columns import all_present, cols, project
-from skipscan.functions.filters import Filter, filter_condition
-from skipscan.operators.joins import lookup_join
+from skipscan.functions.filters import Filters, apply_filters
+from skipscan.operators.joins import lookup_join, narrowed_to
 from skipscan.sources.scratch import materialize
 
 
-def fetch_rows(
-    source: DataFrame, keys: DataFrame, columns: Sequence[str], filters: Iterable[str | Filter] = ()
-) -> DataFrame:
+def fetch_rows(source: DataFrame, keys: DataFrame, columns: Sequence[str], filters: Filters = ()) -> DataFrame:
     """The given columns of each source row that passes the filters and whose key is listed, however often."""
-    passing = project(source.where(filter_condition(filters, source.schema)), [*keys.columns, *columns])
+    passing = project(apply_filters(source, filters), [*keys.columns, *columns])
     return lookup_join(passing, keys.distinct(), keys.columns, "left_semi").select(cols(columns))
 
 
@@ -28,7 +26,7 @@ def unmatched_keys(keys: DataFrame, source: DataFrame) -> DataFrame:
     has, taking the columns from left to right; it is null for a key that holds a null.
     """
     names = keys.columns
-    known = materialize(project(source, names).distinct())
+    known = materialize(narrowed_to(project(source, names), project(keys, names[:1])).distinct())
     listed = keys.groupBy(cols(names)).agg(F.count("*").alias("n_listed"))
     missing = listed.join(known, names, "left_anti").withColumn("unknown_column", F.lit(names[-1]))
     for depth in range(len(names) - 1, 0, -1):

@@ -39,8 +39,8 @@ def with_weight_before(rows: DataFrame, key: str, weight: str, name: str) -> tup
 
 def _sorted_slices(rows: DataFrame, key: str) -> DataFrame:
     """Add ``_slice``, which rises with the key, and ``_serial``, which is consecutive within a slice."""
-    ordered = rows.orderBy(col(key))
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(col(key)).withColumns(places))
 
 
 def _by_slice(values: dict[int, int]) -> Column:

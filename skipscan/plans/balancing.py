@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from skipscan.errors import DumpError
 from skipscan.functions.columns import col, int_div
 from skipscan.functions.literals import array_literal, range_number
+from skipscan.operators.joins import shuffle_width
 from skipscan.operators.ordering import with_weight_before
 from skipscan.plans.estimates import split_points
 from skipscan.plans.intervals import key_loads
@@ -156,7 +157,7 @@ def _middle(first: Column, last: Column) -> Column:
 def widest_gaps(rows: DataFrame, column: str, count: int) -> DataFrame:
     """The ``count`` widest stretches between neighbouring values of an integer key; ties go to the lower one."""
     keys = rows.select(col(column).cast("long").alias("after_key")).where(F.col("after_key").isNotNull())
-    parts = min(MAX_PARTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = min(MAX_PARTS, 4 * shuffle_width(rows.sparkSession))
     cuts = sorted({row.split_at for row in split_points(keys, "after_key", parts).collect()})
     starts = [-(2**63), *cuts]
 
@@ -170,13 +171,14 @@ def widest_gaps(rows: DataFrame, column: str, count: int) -> DataFrame:
 
     following = F.lead("after_key").over(Window.partitionBy("slice").orderBy("after_key"))
     widest_first = [F.desc("n_missing"), F.asc("after_key")]
+    gap_rank = F.row_number().over(Window.orderBy(widest_first))
     return (
         sliced.withColumn("before_key", F.coalesce(following, F.get(known_starts, F.col("slice") + 1)))
         .withColumn("n_missing", F.col("before_key") - F.col("after_key") - 1)
         .where(F.col("n_missing") > 0)
         .orderBy(widest_first)
         .limit(count)
-        .select(F.row_number().over(Window.orderBy(widest_first)).alias("gap_rank"), "after_key", "before_key", "n_missing")
+        .select(gap_rank.alias("gap_rank"), "after_key", "before_key", "n_missing")
     )
 
 

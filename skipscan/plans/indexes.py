@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skipscan.errors import NoFittingIndex
-from skipscan.sources.tables import collect_at_most
-
-LISTING_SCHEMA = "table_name string, key_name string, seq_in_index int, column_name string"
+from skipscan.functions.columns import with_costly_columns
+from skipscan.sources.small_tables import collect_at_most
 
 # Databases allow a table some dozens of indexes with some dozens of columns each.
 _MAX_POSITIONS_PER_TABLE = 100_000
@@ -66,37 +65,32 @@ def list_indexes(listing: DataFrame) -> DataFrame:
     )
 
 
+def index_walks(listing: DataFrame) -> DataFrame:
+    """Each index with the ``names`` that a dump can walk: all before its first expression or missing position."""
+    names = F.transform("positions", lambda entry, at: F.when(entry["seq_in_index"] == at + 1, entry["column_name"]))
+    is_blocked = F.array_append(F.transform("names", lambda name: name.isNull()), True)
+    walkable = F.slice("names", 1, F.array_position(is_blocked, True).cast("int") - 1)
+    indexes = _by_index(listing.where(F.col("seq_in_index") >= 1)).withColumn("names", names)
+    walks = with_costly_columns(indexes, {"walkable": walkable})
+    return walks.select("table_name", "key_name", F.col("walkable").alias("names")).where(F.size("names") > 0)
+
+
 def index_steps(listing: DataFrame) -> DataFrame:
-    """Every step that the index rule allows: ``new_column`` after the ``held`` columns, along ``route``.
+    """Every step that the index rule allows: ``new_column`` after the ``held`` columns.
 
-    ``held`` is sorted, so that "the same columns in any order" is an equality that can be joined on. An index can be
-    walked only as far as its first expression or missing position; ``depth`` is that length.
+    ``held`` is sorted, so that "the same columns in any order" is an equality that can be joined on.
     """
-    names = F.transform("positions", lambda entry, at: F.when(entry["seq_in_index"] == at + 1, entry["column_name"]))
-    is_blocked = F.array_append(F.transform("names", lambda name: name.isNull()), True)
-    return (
-        _by_index(listing.where(F.col("seq_in_index") >= 1))
-        .withColumn("names", names)
-        .withColumn("names", F.slice("names", 1, F.array_position(is_blocked, True).cast("int") - 1))
-        .select("table_name", "key_name", "names", F.posexplode("names").alias("n_held", "new_column"))
-        .select(
-            "table_name",
-            "key_name",
-            F.sort_array(F.slice("names", 1, F.col("n_held"))).alias("held"),
-            "new_column",
-            F.slice("names", 1, F.col("n_held") + 1).alias("route"),
-            F.size("names").alias("depth"),
-        )
-    )
+    steps = index_walks(listing).select("*", F.posexplode("names").alias("n_held", "new_column"))
+    held = F.sort_array(F.slice("names", 1, F.col("n_held")))
+    return steps.select("table_name", "key_name", held.alias("held"), "new_column")
 
 
 def leading_columns(listing: DataFrame) -> DataFrame:
     """The columns that a dump may start from, with how many indexes each leads and how deep the best one goes."""
     return (
-        index_steps(listing)
-        .where(F.size("held") == 0)
-        .groupBy("table_name", F.col("new_column").alias("column_name"))
-        .agg(F.count("*").cast("int").alias("n_indexes"), F.max("depth").alias("max_depth"))
+        index_walks(listing)
+        .groupBy("table_name", F.get("names", 0).alias("column_name"))
+        .agg(F.count("*").cast("int").alias("n_indexes"), F.max(F.size("names")).alias("max_depth"))
     )
 
 

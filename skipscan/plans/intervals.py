@@ -87,7 +87,7 @@ class Split:
         return int_div(position.cast(_WIDE) - self.lo, F.lit(Decimal(self.step)))
 
     def bounds(self, interval_id: Column) -> list[Column]:
-        """An interval's ``range_start``, its included ``range_last`` (at most ``hi``) and its excluded ``range_end``."""
+        """An interval's ``range_start``, included ``range_last`` (at most ``hi``) and excluded ``range_end``."""
         step = F.lit(Decimal(self.step))
         start = interval_id * step + self.lo
         positions = {

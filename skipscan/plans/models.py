@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, time, timedelta
+from decimal import Decimal
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
@@ -12,13 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.functions.columns import all_present, col, cols, subschema
-from skipscan.functions.filters import CALENDAR_TYPES
+from skipscan.functions.columns import all_present, any_of, col, cols, subschema
+from skipscan.functions.filters import Filter, apply_filters, filter_condition
 from skipscan.functions.times import month_start, to_micros
+from skipscan.functions.types import CALENDAR_TYPES
 from skipscan.operators.joins import lookup_join
 from skipscan.plans.intervals import key_loads
 from skipscan.sources.scratch import materialize
 
+# Ids beyond 2^53 lose digits as doubles; a predicted range is widened by this share of the id to make up for it.
+_FLOAT_SLACK = 1e-15
 _FEATURE_SLOTS = 512
 # Each attribute value's effect is shrunk as if this many average keys had that value too.
 _PRIOR_KEYS = 2.0
@@ -34,7 +39,8 @@ def id_by_time_models(rows: DataFrame, id_column: str, time_column: str) -> Data
     points = rows.where(all_present([id_column, time_column]))
     points = points.select(month.alias("month_start"), seconds.alias("x"), col(id_column).cast("double").alias("y"))
     slope = F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x")).otherwise(0.0)
-    lines = points.groupBy("month_start").agg(slope.alias("slope"), (F.avg("y") - slope * F.avg("x")).alias("intercept"))
+    intercept = F.avg("y") - slope * F.avg("x")
+    lines = points.groupBy("month_start").agg(slope.alias("slope"), intercept.alias("intercept"))
     error = F.abs(F.col("y") - F.col("intercept") - F.col("slope") * F.col("x"))
     return (
         lookup_join(points, materialize(lines), ["month_start"])
@@ -48,6 +54,30 @@ def id_by_time_models(rows: DataFrame, id_column: str, time_column: str) -> Data
     )
 
 
+def id_ranges(models: DataFrame, start: datetime, end: datetime) -> list[tuple[Decimal, Decimal]]:
+    """Closed id ranges, one per month, that hold every row of the window ``[start, end)`` that the models have seen."""
+    ranges = []
+    for model in sorted(models.collect()):
+        first = datetime.combine(model.month_start, time())
+        overlap = max(start, first), min(end, (first + timedelta(days=31)).replace(day=1))
+        if overlap[0] < overlap[1]:
+            ids = [model.intercept + model.slope * (moment - first).total_seconds() for moment in overlap]
+            margin = model.margin + _FLOAT_SLACK * max(map(abs, ids))
+            ranges.append((Decimal(min(ids) - margin), Decimal(max(ids) + margin)))
+    return ranges
+
+
+def rows_in_window(
+    rows: DataFrame, models: DataFrame, id_column: str, time_column: str, start: datetime, end: datetime
+) -> DataFrame:
+    """The rows whose time lies in ``[start, end)``, from a scan of only the id ranges that the models point to."""
+    in_ranges = any_of(
+        filter_condition([Filter(id_column, ">=", first), Filter(id_column, "<=", last)], rows.schema)
+        for first, last in id_ranges(models, start, end)
+    )
+    return apply_filters(rows.where(in_ranges), [Filter(time_column, ">=", start), Filter(time_column, "<", end)])
+
+
 def with_actual_rows(keys: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Add ``actual_rows``, the number of source rows that each of the unique keys has."""
     loads = key_loads(source, key).toDF(key, "actual_rows")
@@ -89,7 +119,8 @@ class LoadModel:
         if self.stages is None:
             return keys.withColumn("predicted_rows", F.lit(0.0))
         scored = self.stages.transform(keys.withColumns(_features(keys, self.attributes)))
-        return scored.select(*cols(keys.columns), F.greatest(F.expm1("_prediction"), F.lit(0.0)).alias("predicted_rows"))
+        predicted_rows = F.greatest(F.expm1("_prediction"), F.lit(0.0))
+        return scored.select(*cols(keys.columns), predicted_rows.alias("predicted_rows"))
 
 
 def _features(keys: DataFrame, attributes: Sequence[str]) -> dict[str, Column]:

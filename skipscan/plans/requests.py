@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skipscan.functions.columns import with_costly_columns
+from skipscan.functions.columns import matches_whole, with_costly_columns
 from skipscan.functions.filters import NUMBER, OPERATORS, PADDING
-from skipscan.functions.times import DATE_OR_CLOCK, matches_whole, parse_time
+from skipscan.functions.times import DATE_OR_CLOCK, parse_time
 from skipscan.operators.joins import lookup_join
-from skipscan.plans.indexes import index_steps
+from skipscan.plans.indexes import index_steps, index_walks
 from skipscan.sources.scratch import materialize
 
+_STEP = ["table_name", "held", "new_column"]
+
 
 def read_filters(requests: DataFrame) -> DataFrame:
-    """Every filter text as ``subject``, ``op`` and typed literal, or with the ``status`` that says why it is refused."""
+    """Every filter text as ``subject``, ``op`` and typed literal, or with a ``status`` that says why it is refused."""
     text, op, spelled = F.col("text"), F.col("op"), F.col("spelled")
     texts = requests.select("request_id", "held_columns", F.posexplode("filters").alias("position", "text"))
     texts = with_costly_columns(texts, {"op": F.coalesce(*(F.when(text.contains(sign), sign) for sign in OPERATORS))})
@@ -46,27 +48,24 @@ def read_filters(requests: DataFrame) -> DataFrame:
 
 def next_columns(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """For each request, the columns that the index rule lets it add, and the indexes that offer them."""
-    holding = requests.select("request_id", "table_name", _name_set(F.col("held_columns")).alias("held"))
-    offered = lookup_join(holding, _offers(listing), ["table_name", "held"])
+    offers = _offers(listing, F.min("key_name").alias("first_index"))
+    offered = lookup_join(_steps_asked(requests).drop("new_column"), offers, ["table_name", "held"])
     return offered.select("request_id", F.col("new_column").alias("next_column"), "n_indexes", "first_index")
 
 
 def validate(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """Whether each request meets the index rule, has a column to sort on, and is the first to ask for its folder."""
-    held, new_column, sort_column = F.col("held"), F.col("new_column"), F.col("sort_column")
-    asked = requests.withColumn("held", _name_set(F.col("held_columns")))
-    asked = asked.select("request_id", "table_name", "held", "new_column", "sort_column", "force_index")
-    fitted = lookup_join(asked, _offers(listing).drop("first_index"), ["table_name", "held", "new_column"], "left")
+    fitted = lookup_join(_steps_asked(requests, "sort_column", "force_index"), _offers(listing), _STEP, "left")
     # Joining back by the winning request, not by the folder, keeps a much-wanted folder from becoming a hot key.
     first_claims = requests.groupBy("output_dir").agg(F.min("request_id").alias("request_id"))
     first_claims = first_claims.select("request_id", F.lit(True).alias("is_first"))
 
-    is_new = new_column.isNotNull() & ~F.array_contains(held, new_column)
+    held, sort_column = F.col("held"), F.col("sort_column")
     only_column = F.when(sort_column.isNull() & (F.size(held) == 1), F.get(held, 0))
     checked = fitted.join(first_claims, "request_id", "left").select(
         "request_id",
         F.zeroifnull("n_indexes").alias("n_fitting"),
-        (is_new & (F.col("n_indexes").isNotNull() | F.col("force_index").eqNullSafe(False))).alias("index_ok"),
+        (_adds_a_column() & (F.col("n_indexes").isNotNull() | _waives_rule())).alias("index_ok"),
         F.when(F.array_contains(held, sort_column), sort_column).otherwise(only_column).alias("sort_on"),
         F.col("is_first").isNotNull().alias("folder_free"),
         "held",
@@ -75,40 +74,72 @@ def validate(requests: DataFrame, listing: DataFrame) -> DataFrame:
     return checked.withColumn("accepted", F.col("index_ok") & F.col("folder_free") & can_sort).drop("held")
 
 
+def missing_indexes(requests: DataFrame, listing: DataFrame) -> DataFrame:
+    """The steps on listed tables that are asked for but that no index supports, as the index that would.
+
+    ``n_refused`` counts the requests that the index rule turns away; ``n_unindexed`` counts those that switch the rule
+    off and so make the database scan the table.
+    """
+    asked = _steps_asked(requests, "force_index").where(_adds_a_column())
+    demand = asked.groupBy(_STEP).agg(
+        F.count_if(~_waives_rule()).alias("n_refused"),
+        F.count_if(_waives_rule()).alias("n_unindexed"),
+        F.min("request_id").alias("first_request_id"),
+    )
+    unsupported = materialize(demand.join(index_steps(listing).select(_STEP).distinct(), _STEP, "left_anti"))
+    on_listed_tables = lookup_join(unsupported, listing.select("table_name").distinct(), ["table_name"], "left_semi")
+    column_list = F.array_join(F.array_append("held", F.col("new_column")), ",").alias("column_list")
+    return on_listed_tables.select("table_name", column_list, "n_refused", "n_unindexed", "first_request_id")
+
+
 def shortest_routes(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """For each request, the shortest start of an index that holds all its columns; nulls if there is none.
 
-    Equal requests and equal routes are each handled once. A set of columns then meets only the routes that hold its
-    rarest column, instead of all routes of its table.
+    Equal requests and equal indexes are each handled once. A set of columns then meets only the indexes that hold its
+    rarest column, instead of all indexes of its table.
     """
     wanted = _name_set(F.array_append(F.coalesce("held_columns", F.array()), F.col("new_column")))
     asked = requests.select("request_id", "table_name", wanted.alias("wanted"))
 
-    routes = index_steps(listing).groupBy("table_name", "route").agg(F.min("key_name").alias("key_name"))
-    by_column = materialize(routes.withColumn("column", F.explode(F.array_distinct("route"))))
-    frequencies = by_column.groupBy("table_name", "column").count()
+    walks = materialize(index_walks(listing).groupBy("table_name", "names").agg(F.min("key_name").alias("key_name")))
+    by_column = walks.withColumn("column", F.explode(F.array_distinct("names")))
+    frequencies = materialize(by_column.groupBy("table_name", "column").count())
     members = asked.select("table_name", "wanted").distinct().withColumn("column", F.explode("wanted"))
     rarest = (
         lookup_join(members, frequencies, ["table_name", "column"], "left")
         .groupBy("table_name", "wanted")
         .agg(F.min(F.struct("count", "column"))["column"].alias("column"))
     )
-    shortest = F.min(F.struct(F.size("route").alias("n_steps"), "key_name", F.array_join("route", ",").alias("route")))
+    n_steps = F.array_max(F.transform("wanted", lambda name: F.array_position("names", name))).cast("int")
+    route = F.array_join(F.slice("names", 1, F.col("n_steps")), ",")
     best = (
         rarest.join(by_column, ["table_name", "column"])
-        .where(F.size(F.array_except("wanted", "route")) == 0)
+        .where(F.size(F.array_except("wanted", "names")) == 0)
+        .withColumn("n_steps", n_steps)
         .groupBy("table_name", "wanted")
-        .agg(shortest.alias("best"))
+        .agg(F.min(F.struct("n_steps", "key_name", route.alias("route"))).alias("best"))
     )
     n_extra = F.col("best.n_steps") - F.size("wanted")
     routed = lookup_join(asked, materialize(best), ["table_name", "wanted"], "left")
     return routed.select("request_id", "best.key_name", "best.n_steps", "best.route", n_extra.alias("n_extra"))
 
 
-def _offers(listing: DataFrame) -> DataFrame:
-    """One row per table, set of held columns and column that may follow them."""
-    steps = index_steps(listing).groupBy("table_name", "held", "new_column")
-    return materialize(steps.agg(F.count("*").cast("int").alias("n_indexes"), F.min("key_name").alias("first_index")))
+def _steps_asked(requests: DataFrame, *others: str) -> DataFrame:
+    return requests.withColumn("held", _name_set(F.col("held_columns"))).select("request_id", *_STEP, *others)
+
+
+def _offers(listing: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row, with ``n_indexes``, per table, set of held columns and column that may follow them."""
+    n_indexes = F.count("*").cast("int").alias("n_indexes")
+    return materialize(index_steps(listing).groupBy(_STEP).agg(n_indexes, *aggregates))
+
+
+def _adds_a_column() -> Column:
+    return F.col("new_column").isNotNull() & ~F.array_contains("held", F.col("new_column"))
+
+
+def _waives_rule() -> Column:
+    return F.col("force_index").eqNullSafe(False)
 
 
 def _name_set(names: Column) -> Column:

@@ -11,51 +11,71 @@ from pyspark.sql import functions as F
 from skipscan.functions.columns import col, cols, project
 from skipscan.operators.chunks import Chunking, with_chunk_id
 from skipscan.operators.distinct import dump_columns, is_reachable
-from skipscan.operators.key_list import LISTED, KeyList
+from skipscan.operators.joins import narrowed_to
 from skipscan.plans.balancing import key_span
 from skipscan.plans.indexes import Index
 from skipscan.sources.scratch import materialize, scratch_scope
-from skipscan.sources.tables import small_table
+from skipscan.sources.small_tables import small_table
 
 
 def index_step_sizes(source: DataFrame, indexes: Iterable[Index]) -> DataFrame:
     """For each position of each index: the lines that its step writes, and the rows lost to null keys by then.
 
-    A prefix that several indexes share is counted once; one that names a column the source lacks is left out.
+    The source is scanned once per index at most, and a prefix that several indexes share is counted once. A prefix
+    that names a column the source lacks is left out.
     """
-    steps_by_prefix: dict[tuple[str, ...], list[tuple[str, int]]] = {}
+    steps: dict[tuple[str, ...], list[tuple[str, int]]] = {}
     for index in indexes:
         for length, position in enumerate(index.positions, 1):
             prefix = tuple(index.columns[:length])
             if set(prefix) <= set(source.columns):
-                steps_by_prefix.setdefault(prefix, []).append((index.name, position))
-
-    def sized(prefix: Sequence[str], steps: list[tuple[str, int]]) -> DataFrame:
-        reachable = is_reachable(prefix)
-        labels = F.array(*(F.struct(F.lit(name), F.lit(position)) for name, position in steps))
-        tuples = source.groupBy(cols(dict.fromkeys(prefix))).agg(F.count("*").alias("_rows"))
-        totals = tuples.agg(F.count_if(reachable), F.zeroifnull(F.sum(F.when(~reachable, F.col("_rows")))))
-        return totals.select(F.inline(labels), "*")
-
-    schema = "key_name string, seq_in_index int, n_lines bigint, n_rows_lost bigint"
-    sizes = (sized(prefix, steps) for prefix, steps in steps_by_prefix.items())
-    return reduce(DataFrame.union, sizes, small_table(source.sparkSession, [], schema))
+                steps.setdefault(prefix, []).append((index.name, position))
+
+    sizes = [small_table(source.sparkSession, [], "key_name string, seq_in_index int, n_lines long, n_rows_lost long")]
+    while steps:
+        longest = max(steps, key=len)
+        labels = {len(prefix): steps.pop(prefix) for prefix in list(steps) if prefix == longest[: len(prefix)]}
+        rows = [
+            F.struct(F.lit(name), F.lit(position), F.zeroifnull(f"_lines_{length}"), F.zeroifnull(f"_lost_{length}"))
+            for length in labels
+            for name, position in labels[length]
+        ]
+        sizes.append(_prefix_sizes(source, longest, labels).select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.union, sizes)
+
+
+def _prefix_sizes(source: DataFrame, columns: Sequence[str], lengths: Iterable[int]) -> DataFrame:
+    """One row with ``_lines_N`` and ``_lost_N`` for each length N. Each prefix is rolled up from the next longer."""
+    level, totals = source.withColumn("_rows", F.lit(1)), ["_rows"]
+    for length in sorted(lengths, reverse=True):
+        reachable = is_reachable(columns[:length])
+        counts = {f"_lines_{length}": reachable.cast("int"), f"_lost_{length}": F.when(~reachable, F.col("_rows"))}
+        tuples = level.groupBy(cols(dict.fromkeys(columns[:length])))
+        level = tuples.agg(*(F.sum(name).alias(name) for name in totals)).withColumns(counts)
+        totals += counts
+    return level.agg(*(F.sum(name).alias(name) for name in totals))
 
 
 def cheapest_order(source: DataFrame, candidates: Iterable[str]) -> DataFrame:
     """Order columns greedily: each step takes the one that leaves the fewest distinct tuples, null counting as one.
 
-    The source is read once; every step works on the distinct tuples of all candidates. Ties go to the first name.
+    The source is read once; every step works on the distinct tuples of all candidates. A candidate's count never falls
+    as more columns are chosen, so it is counted again only if its last count could still win. Ties go to the first
+    name.
     """
-    remaining, steps = sorted(set(candidates)), []
+    counts, steps = dict.fromkeys(sorted(candidates), 0), []
     with scratch_scope(source.sparkSession):
-        tuples = materialize(project(source, remaining).distinct())
-        while remaining:
-            chosen = [name for _, name, _ in steps]
-            trials = (project(tuples, [*chosen, name]).distinct().agg(F.count("*"), F.lit(name)) for name in remaining)
-            n_tuples, name = min(reduce(DataFrame.union, trials).collect())
-            steps.append((len(steps) + 1, name, n_tuples))
-            remaining.remove(name)
+        tuples = materialize(project(source, counts).distinct())
+        up_to_date = set()
+        while counts:
+            best = min(counts, key=counts.get)
+            if best in up_to_date:
+                steps.append((len(steps) + 1, best, counts.pop(best)))
+                up_to_date.clear()
+            else:
+                trial = project(tuples, [*(name for _, name, _ in steps), best])
+                counts[best] = (trial.distinct() if len(counts) > 1 else trial).count()
+                up_to_date.add(best)
     return small_table(source.sparkSession, steps, "step_no int, column_name string, n_tuples bigint")
 
 
@@ -75,10 +95,16 @@ def preview_chunks(
     keys: DataFrame, source: DataFrame, new_column: str, sort_column: str, chunking: Chunking
 ) -> DataFrame:
     """The key bounds, input rows and output lines that each chunk of an add-column run would have."""
-    listed = KeyList.of(keys.where(col(sort_column).isNotNull()))
-    key, count, nothing = col(sort_column).alias("key"), F.col(LISTED), F.lit(0)
-    inputs = listed.rows.select(key, count.alias("n_input_rows"), nothing.alias("n_output_lines"))
-    outputs = listed.matches(source, [new_column]).select(key, nothing, count)
+    keys = keys.where(col(sort_column).isNotNull())
+    columns = [*keys.columns, new_column]
+    tuples = dump_columns(narrowed_to(project(source, columns), keys), columns)
+    fanouts = tuples.groupBy(cols(keys.columns)).agg(F.count("*").alias("_fanout"))
+    listed = keys.groupBy(cols(keys.columns)).agg(F.count("*").alias("_listed"))
+    by_key = listed.join(fanouts, keys.columns, "left").select(
+        col(sort_column).alias("key"),
+        F.col("_listed").alias("n_input_rows"),
+        (F.col("_listed") * F.zeroifnull("_fanout")).alias("n_output_lines"),
+    )
     sums = [F.sum(name).alias(name) for name in ("n_input_rows", "n_output_lines")]
-    chunked, _ = with_chunk_id(inputs.union(outputs).groupBy("key").agg(*sums), "key", chunking)
+    chunked, _ = with_chunk_id(by_key.groupBy("key").agg(*sums), "key", chunking)
     return chunked.groupBy("chunk_id").agg(*key_span("key"), *sums)

@@ -5,24 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skipscan.functions.columns import all_present
-from skipscan.functions.filters import filter_condition
-from skipscan.functions.times import cut_to_second
 from skipscan.jobs import maintenance
 from skipscan.operators import compare
 from skipscan.operators.chunks import Chunking
-from skipscan.queries.inputs import (
-    ARCHIVE_FORMAT,
-    CHUNK_DIR_SQL,
-    MOMENT,
-    MOMENT_LINE_SQL,
-    PAIR,
-    TYPED_ARCHIVE_LINES_SQL,
-    archived_run,
-    new_path,
-    unpack_lines,
-)
-from skipscan.sources.tables import read_table
+from skipscan.queries.inputs import ARCHIVE_FORMAT, new_path, unpack_chunks, unpack_lines
+from skipscan.queries.shared_sql import CHUNK_DIR_SQL, MOMENT_LINE_SQL, TYPED_ARCHIVE_LINES_SQL
+from skipscan.queries.tables import MOMENT, read_table
+from skipscan.sources.files import folder_label
 
 # The archived lines, and the tuples that the February dump ought to hold.
 _FEBRUARY_SQL = f"""
@@ -46,8 +35,8 @@ AUDIT_CHUNK_FOLDERS_SQL = f"""
     SELECT * EXCLUDE number,
            EXISTS (FROM folders AS o WHERE o.run_name = f.run_name AND o.chunk_dir < f.chunk_dir
                                        AND f.first_key <= o.last_key) AS overlaps_earlier,
-           coalesce(number > 0, false)
-               AND NOT EXISTS (FROM folders AS o WHERE o.run_name = f.run_name AND o.number = f.number - 1) AS follows_gap
+           coalesce(number > 0, false) AND NOT EXISTS (
+               FROM folders AS o WHERE o.run_name = f.run_name AND o.number = f.number - 1) AS follows_gap
     FROM folders AS f
 """
 
@@ -81,10 +70,10 @@ RECONCILE_DUMP_SQL = f"""{_FEBRUARY_SQL},
 
 def compact_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all archived dumps into one without repeats, in sixteen fresh chunks."""
-    archive = unpack_lines(read_table(spark, data_dir, "archive_lines"), F.array("run_name", "chunk_dir"))
+    lines = read_table(spark, data_dir, "archive_lines")
     dump = maintenance.compact_dumps(
         spark,
-        [archive],
+        [unpack_lines(lines, run=F.col("run_name"), chunk=F.col("chunk_dir"))],
         new_path(spark, "compacted"),
         ARCHIVE_FORMAT,
         "device_id",
@@ -106,7 +95,8 @@ COMPACT_DUMPS_SQL = f"""
 def repair_dump_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite those folders of the February dump that differ from the readings, and report on all of them."""
     expected = _expected_in_february(spark, data_dir)
-    return maintenance.repair_dump(_february_folders(spark, data_dir), expected, ARCHIVE_FORMAT, "device_id")
+    report = maintenance.repair_dump(_february_folders(spark, data_dir), expected, ARCHIVE_FORMAT, "device_id")
+    return report.withColumn("chunk_dir", folder_label(F.col("chunk_dir")))
 
 
 REPAIR_DUMP_CHUNKS_SQL = f"""{_FEBRUARY_SQL},
@@ -128,23 +118,27 @@ REPAIR_DUMP_CHUNKS_SQL = f"""{_FEBRUARY_SQL},
 
 def load_dump_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the February dump into a typed table partitioned by month, and then once more, which changes nothing."""
-    arguments = (_february_folders(spark, data_dir), new_path(spark, "table"), "february", ARCHIVE_FORMAT, "measured_at")
-    maintenance.load_dump(spark, *arguments)
-    return maintenance.load_dump(spark, *arguments).select("chunk_dir", *MOMENT)
+    dump_dir, table_dir = _february_folders(spark, data_dir), new_path(spark, "table")
+    for _ in range(2):
+        table = maintenance.load_dump(spark, dump_dir, table_dir, "february", ARCHIVE_FORMAT, "measured_at")
+    return table.select(folder_label(F.col("chunk_dir")).alias("chunk_dir"), *MOMENT)
 
 
 LOAD_DUMP_TABLE_SQL = f"{_FEBRUARY_SQL} SELECT chunk_dir, device_id, channel, measured_at FROM lines WHERE is_sound"
 
 
+def _archived(spark: SparkSession, data_dir: str, run_name: str) -> DataFrame:
+    return read_table(spark, data_dir, "archive_lines").where(F.col("run_name") == run_name)
+
+
 def _dumped(spark: SparkSession, data_dir: str, run_name: str) -> DataFrame:
-    return compare.sound_tuples(archived_run(spark, data_dir, run_name), ARCHIVE_FORMAT)
+    return compare.sound_tuples(_archived(spark, data_dir, run_name), ARCHIVE_FORMAT)
 
 
 def _february_folders(spark: SparkSession, data_dir: str) -> str:
-    return unpack_lines(archived_run(spark, data_dir, "february"), F.array("chunk_dir"))
+    return unpack_chunks(_archived(spark, data_dir, "february"))
 
 
 def _expected_in_february(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "readings")
-    received = readings.where(filter_condition(["received_at < 2024-03-01"], readings.schema) & all_present(PAIR))
-    return received.select(*PAIR, cut_to_second(F.col("measured_at")).alias("measured_at"))
+    return compare.expected_tuples(readings, MOMENT, ["received_at < 2024-03-01"], whole_seconds=True)

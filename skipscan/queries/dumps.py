@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skipscan.operators import distinct, lookups
 from skipscan.operators.prefilter import KeyFilter
-from skipscan.queries.inputs import PAIR, SERIES, new_path
-from skipscan.sources.tables import read_table
+from skipscan.queries.inputs import new_path
+from skipscan.queries.tables import PAIR, SERIES, read_table
 
 
 def dump_columns(spark: SparkSession, data_dir: str) -> DataFrame:

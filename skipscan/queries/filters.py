@@ -9,9 +9,9 @@ from skipscan.functions.free_form import free_form_filters
 from skipscan.jobs.extracts import count_saved_filters, run_saved_extracts
 from skipscan.operators.distinct import dump_columns
 from skipscan.plans.requests import read_filters
-from skipscan.queries.inputs import MOMENT, PAIR, new_path
+from skipscan.queries.inputs import new_path
+from skipscan.queries.tables import MOMENT, PAIR, read_table
 from skipscan.sources.files import folder_label
-from skipscan.sources.tables import read_table
 
 _LITERAL_VALUES_SQL = r"""
     CASE WHEN regexp_full_match(spelled, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?') THEN spelled::DOUBLE END AS number_value,
@@ -54,7 +54,8 @@ _PASSING_READINGS_SQL = f"""
            OR time_value IS NOT NULL AND subject IN ('measured_at', 'billed_on', 'received_at')),
     compared AS (
         SELECT filter_id, extract_name, op, reading_id, device_id, channel,
-               CASE subject WHEN 'reading_id' THEN reading_id - number_value WHEN 'device_id' THEN device_id - number_value
+               CASE subject WHEN 'reading_id' THEN reading_id - number_value
+                    WHEN 'device_id' THEN device_id - number_value
                     WHEN 'channel' THEN channel - number_value WHEN 'reading_value' THEN reading_value - number_value
                     WHEN 'charge' THEN charge - TRY_CAST(spelled AS DECIMAL(30, 12))
                     WHEN 'measured_at' THEN epoch_us(measured_at) - epoch_us(time_value)
@@ -63,8 +64,9 @@ _PASSING_READINGS_SQL = f"""
         FROM valid, readings),
     passing AS (
         SELECT * FROM compared
-        WHERE NOT isnan(excess) AND CASE op WHEN '>=' THEN excess >= 0 WHEN '<=' THEN excess <= 0 WHEN '==' THEN excess = 0
-                                            WHEN '>' THEN excess > 0 ELSE excess < 0 END)"""
+        WHERE NOT isnan(excess)
+          AND CASE op WHEN '>=' THEN excess >= 0 WHEN '<=' THEN excess <= 0 WHEN '==' THEN excess = 0
+                      WHEN '>' THEN excess > 0 ELSE excess < 0 END)"""
 
 
 def saved_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:

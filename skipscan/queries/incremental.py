@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skipscan.functions.columns import all_present, subschema
-from skipscan.functions.filters import filter_condition
+from skipscan.functions.filters import apply_filters
 from skipscan.jobs.incremental import merge_new_tuples, upsert_latest
 from skipscan.operators import increments
 from skipscan.operators.compare import sound_tuples
-from skipscan.queries.inputs import ARCHIVE_FORMAT, MOMENT, PAIR, TYPED_ARCHIVE_LINES_SQL, new_path
+from skipscan.queries.inputs import ARCHIVE_FORMAT, new_path
+from skipscan.queries.shared_sql import TYPED_ARCHIVE_LINES_SQL
+from skipscan.queries.tables import MOMENT, PAIR, read_table
 from skipscan.sources.stored import KeyedTable, StoredTable
-from skipscan.sources.tables import read_table
 
 
 def incremental_dump_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def incremental_dump_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = subschema(readings.schema, MOMENT).add("load_no", "integer")
     table = StoredTable(spark, new_path(spark, "moments"), schema, time_column="measured_at")
     for load_no in (1, 2, 3, 3):
-        extract = readings.where(filter_condition(loads[load_no], readings.schema)).select(MOMENT)
+        extract = apply_filters(readings, loads[load_no]).select(MOMENT)
         merge_new_tuples(table, extract, {"load_no": load_no})
     return table.read()
 
@@ -46,14 +47,15 @@ def upsert_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = subschema(readings.schema, [*MOMENT, "reading_id", "reading_value", "received_at"])
     table = KeyedTable(spark, new_path(spark, "latest"), schema, MOMENT, time_column="measured_at")
     for batch in (early, middle, late, middle):
-        upsert_latest(table, readings.where(filter_condition(batch, readings.schema)), ["received_at", "reading_id"])
+        upsert_latest(table, apply_filters(readings, batch), ["received_at", "reading_id"])
     return table.read()
 
 
 UPSERT_LATEST_VALUES_SQL = """
     SELECT device_id, channel, measured_at, reading_id, reading_value, received_at FROM readings
     WHERE device_id IS NOT NULL AND channel IS NOT NULL AND measured_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY device_id, channel, measured_at ORDER BY received_at DESC, reading_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY device_id, channel, measured_at
+                               ORDER BY received_at DESC, reading_id DESC) = 1
 """
 
 
@@ -66,9 +68,10 @@ def dump_since_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUMP_SINCE_MARKS_SQL = f"""
+    WITH marks AS (SELECT device_id, channel, max(measured_at) AS mark_at
+                   FROM ({TYPED_ARCHIVE_LINES_SQL}) WHERE is_sound GROUP BY ALL)
     SELECT DISTINCT r.device_id, r.channel, measured_at, mark_at
-    FROM readings AS r LEFT JOIN (SELECT device_id, channel, max(measured_at) AS mark_at
-                                  FROM ({TYPED_ARCHIVE_LINES_SQL}) WHERE is_sound GROUP BY ALL) USING (device_id, channel)
+    FROM readings AS r LEFT JOIN marks USING (device_id, channel)
     WHERE r.device_id IS NOT NULL AND r.channel IS NOT NULL AND measured_at IS NOT NULL
       AND (mark_at IS NULL OR date_trunc('second', measured_at) > mark_at)
 """

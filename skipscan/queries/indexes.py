@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skipscan.plans import indexes, requests
-from skipscan.sources.tables import read_table
+from skipscan.queries.tables import read_table
 
 # Each index position that a walk can reach, with the names up to it; and each request with its set of held names.
 _STEPS_AND_REQUESTS_SQL = """
@@ -36,7 +36,8 @@ def leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEADING_COLUMNS_SQL = f"""{_STEPS_AND_REQUESTS_SQL}
-    SELECT table_name, names[1] AS column_name, count(DISTINCT key_name)::INT AS n_indexes, max(seq_in_index) AS max_depth
+    SELECT table_name, names[1] AS column_name, count(DISTINCT key_name)::INT AS n_indexes,
+           max(seq_in_index) AS max_depth
     FROM steps GROUP BY 1, 2
 """
 
@@ -70,6 +71,22 @@ VALIDATE_REQUESTS_SQL = f"""{_STEPS_AND_REQUESTS_SQL}
 """
 
 
+def missing_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexes that submitted requests call for but their tables lack, with how many requests each would serve."""
+    return requests.missing_indexes(*_queue(spark, data_dir))
+
+
+MISSING_INDEXES_SQL = f"""{_STEPS_AND_REQUESTS_SQL}
+    SELECT table_name, array_to_string(list_append(held, new_column), ',') AS column_list,
+           count(*) FILTER (coalesce(force_index, true)) AS n_refused, count(*) FILTER (NOT force_index) AS n_unindexed,
+           min(request_id) AS first_request_id
+    FROM asked ANTI JOIN (SELECT *, column_name AS new_column FROM steps) USING (table_name, held, new_column)
+    WHERE new_column IS NOT NULL AND NOT list_contains(held, new_column)
+      AND table_name IN (SELECT table_name FROM fleet_indexes)
+    GROUP BY table_name, held, new_column
+"""
+
+
 def plan_dump_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest index walk that reaches all columns of each request, with the detours it needs."""
     return requests.shortest_routes(*_queue(spark, data_dir))

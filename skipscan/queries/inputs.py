@@ -1,4 +1,4 @@
-"""The metering database's tables in the forms that jobs take: sources, folders of text files, and streams."""
+"""The metering database's tables in the forms that jobs take: sources, and folders of text files."""
 
 from __future__ import annotations
 
@@ -10,14 +10,11 @@ from skipscan.functions.json_decode import LineFormat
 from skipscan.functions.literals import range_number
 from skipscan.functions.times import WHOLE_SECONDS
 from skipscan.jobs.source import TableSource
-from skipscan.sources.files import folder_name
-from skipscan.sources.jsonl import MAX_SUBFOLDERS, write_subfolders
+from skipscan.queries.tables import read_table
+from skipscan.sources.files import NO_MARKER, folder_name
+from skipscan.sources.jsonl import FOLDER_NO, MAX_SUBFOLDERS, write_text_subfolders
 from skipscan.sources.scratch import scratch_folder
-from skipscan.sources.tables import collect_at_most, read_table
-
-PAIR = ["device_id", "channel"]
-MOMENT = [*PAIR, "measured_at"]
-SERIES = [*MOMENT, "reading_value"]
+from skipscan.sources.small_tables import collect_at_most
 
 MOMENT_SCHEMA = (
     T.StructType().add("device_id", T.LongType()).add("channel", T.LongType()).add("measured_at", T.TimestampNTZType())
@@ -37,72 +34,21 @@ def new_path(spark: SparkSession, label: str) -> str:
 def key_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Restore one folder of ``key_lines`` as text files."""
     lines = read_table(spark, data_dir, "key_lines").where(F.col("folder") == folder)
-    return unpack_lines(lines, F.split("file_name", "/"))
+    return unpack_lines(lines, subfolder=F.regexp_extract("file_name", "(.*)/", 1), file=F.col("file_name"))
 
 
-def archived_run(spark: SparkSession, data_dir: str, run_name: str) -> DataFrame:
-    return read_table(spark, data_dir, "archive_lines").where(F.col("run_name") == run_name)
+def unpack_lines(lines: DataFrame, **levels: Column) -> str:
+    """Write each ``line``, unchanged, to a new folder that has one level of subfolders per further argument."""
+    path = new_path(lines.sparkSession, "lines")
+    placed = lines.select("line", *(F.url_encode(value).alias(name) for name, value in levels.items()))
+    placed.write.options(**NO_MARKER).partitionBy(*levels).text(path)
+    return path
 
 
-def unpack_lines(lines: DataFrame, subfolder: Column) -> str:
-    """Write each ``line``, unchanged, to a new folder; ``subfolder`` lists the names on its path below that."""
-    lines = lines.select(subfolder.alias("path"), "line")
-    paths = sorted(row.path for row in collect_at_most(lines.select("path").distinct(), MAX_SUBFOLDERS, "subfolders"))
-    number = range_number(F.col("path"), paths, T.ArrayType(T.StringType()))
-    root = scratch_folder(lines.sparkSession, "lines")
-    names = ["/".join(map(folder_name, path)) for path in paths]
-    write_subfolders(lines.withColumn("folder_no", number), root, dict(enumerate(names)))
+def unpack_chunks(lines: DataFrame) -> str:
+    """Write each ``line``, unchanged, to a new folder whose subfolders bear just the name of its ``chunk_dir``."""
+    names = sorted(name for (name,) in collect_at_most(lines.select("chunk_dir").distinct(), MAX_SUBFOLDERS, "chunks"))
+    root = scratch_folder(lines.sparkSession, "chunks")
+    numbered = lines.withColumn(FOLDER_NO, range_number(F.col("chunk_dir"), names, T.StringType()))
+    write_text_subfolders(numbered, root, dict(enumerate(map(folder_name, names))))
     return root.path
-
-
-def _members_sql(table: str) -> str:
-    return f"""
-        SELECT line_id, member.key AS name, member.type AS type, CAST(member.value AS VARCHAR) AS raw,
-               CASE WHEN member.type = 'VARCHAR' THEN member.value ->> '$' END AS text
-        FROM (SELECT line_id, CASE WHEN json_valid(line) THEN line ELSE 'null' END AS doc FROM {table}),
-             json_each(doc) AS member
-        WHERE json_type(doc) = 'OBJECT'
-        QUALIFY member.id = max(member.id) OVER (PARTITION BY line_id, member.key)"""
-
-
-def _integer_sql(name: str) -> str:
-    return f"max(TRY_CAST(raw AS BIGINT)) FILTER (name = '{name}' AND regexp_full_match(raw, '-?[0-9]+')) AS {name}"
-
-
-# The top-level members of the key lines that are JSON objects, with the time that a text stands for.
-KEY_MEMBERS_SQL = rf"""
-    SELECT *, CASE WHEN NOT starts_with(text, '0000') AND regexp_full_match(text,
-                  '\d{{4}}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
-              THEN TRY_CAST(regexp_replace(text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
-                   - CASE WHEN regexp_matches(text, '[+-]\d\d:\d\d$')
-                          THEN to_minutes(CAST(text[-6] || '1' AS INT) * (text[-5:-4]::INT * 60 + text[-2:]::INT))
-                          ELSE INTERVAL 0 MINUTE END
-              END AS time_value
-    FROM ({_members_sql("key_lines")})"""
-
-# Every key line with its typed members, each null where it is absent or of the wrong kind.
-TYPED_KEY_LINES_SQL = f"""
-    SELECT line_id, folder, line, {_integer_sql("device_id")}, {_integer_sql("channel")},
-           max(time_value) FILTER (name = 'measured_at') AS measured_at,
-           coalesce(list(name) FILTER (type <> 'NULL'), []) AS filled
-    FROM key_lines LEFT JOIN ({KEY_MEMBERS_SQL}) USING (line_id)
-    GROUP BY line_id, folder, line"""
-
-# Every archived line with its typed members and whether it is sound.
-TYPED_ARCHIVE_LINES_SQL = rf"""
-    SELECT *, device_id IS NOT NULL AND channel IS NOT NULL AND (measured_at IS NOT NULL OR NOT has_time) AS is_sound
-    FROM (
-        SELECT line_id, run_name, chunk_dir, {_integer_sql("device_id")}, {_integer_sql("channel")},
-               max(TRY_CAST(text AS TIMESTAMP)) FILTER (name = 'measured_at' AND NOT starts_with(text, '0000')
-                   AND regexp_full_match(text, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d')) AS measured_at,
-               count(*) FILTER (name = 'measured_at' AND type <> 'NULL') > 0 AS has_time
-        FROM archive_lines LEFT JOIN ({_members_sql("archive_lines")}) USING (line_id)
-        GROUP BY line_id, run_name, chunk_dir)"""
-
-# The line for a row's channel, device_id and measured_at, the time in whole seconds.
-MOMENT_LINE_SQL = """
-    '{"channel":' || channel || ',"device_id":' || device_id || ',"measured_at":'
-    || coalesce('"' || strftime(measured_at, '%Y-%m-%dT%H:%M:%S') || '"', 'null') || '}'"""
-
-# A row's chunk_id, zero-padded to the width of the highest.
-CHUNK_DIR_SQL = "lpad(chunk_id::VARCHAR, length((max(chunk_id) OVER ())::VARCHAR)::INT, '0')"

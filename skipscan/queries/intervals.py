@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipscan.plans import balancing, estimates, intervals
-from skipscan.sources.tables import read_table
+from skipscan.queries.tables import read_table
 
 
 def _split_sql(table: str, key: str, target: int) -> str:
     """SQL that defines ``split`` (lo, hi, step) and ``intervals``, each with its start and its loads."""
     return f"""
     WITH loads AS (SELECT ({key})::HUGEINT AS key, count(*) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY 1),
-    split AS (SELECT min(key) AS lo, max(key) AS hi, greatest(1, (hi - lo + {target - 1}) // {target}) AS step FROM loads),
+    split AS (SELECT min(key) AS lo, max(key) AS hi, greatest(1, (hi - lo + {target - 1}) // {target}) AS step
+              FROM loads),
     intervals AS (
         SELECT interval_id, lo + interval_id * step AS start, step, hi, count(n) AS n_keys,
                coalesce(sum(n), 0)::BIGINT AS n_rows, coalesce(max(n), 0) AS max_key_rows
@@ -27,12 +28,13 @@ def _split_sql(table: str, key: str, target: int) -> str:
 
 def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each candidate split column, and the step and interval count that the default target gives."""
-    candidates = {"readings": ["reading_id", "device_id", "channel"], "devices": ["account_id"], "alarms": ["fingerprint"]}
-    ranges = [
-        intervals.column_ranges(read_table(spark, data_dir, table), columns).select(F.lit(table).alias("table_name"), "*")
-        for table, columns in candidates.items()
-    ]
-    return reduce(DataFrame.union, ranges)
+    candidates = {
+        "readings": ["reading_id", "device_id", "channel"],
+        "devices": ["account_id"],
+        "alarms": ["fingerprint"],
+    }
+    ranges = {name: intervals.column_ranges(read_table(spark, data_dir, name), candidates[name]) for name in candidates}
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in ranges.items()))
 
 
 COLUMN_RANGES_SQL = """
@@ -91,8 +93,8 @@ def time_key_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TIME_KEY_INTERVALS_SQL = f"""{_split_sql("alarms", "epoch_us(raised_at)", 500)}
-    SELECT interval_id, make_timestamp(start::BIGINT) AS range_start, make_timestamp((start + step)::BIGINT) AS range_end,
-           n_keys, n_rows
+    SELECT interval_id, make_timestamp(start::BIGINT) AS range_start,
+           make_timestamp((start + step)::BIGINT) AS range_end, n_keys, n_rows
     FROM intervals
 """
 
@@ -137,7 +139,8 @@ SPLIT_HEAVY_INTERVALS_SQL = """
     WITH RECURSIVE loads AS (SELECT device_id, count(*) AS n FROM readings WHERE device_id IS NOT NULL GROUP BY 1),
     budget AS (SELECT (sum(n) + 199) // 200 AS most FROM loads),
     ranges AS (
-        SELECT min(device_id)::HUGEINT AS a, max(device_id)::HUGEINT AS b, 0 AS depth, count(*) AS n_keys, sum(n) AS n_rows
+        SELECT min(device_id)::HUGEINT AS a, max(device_id)::HUGEINT AS b, 0 AS depth,
+               count(*) AS n_keys, sum(n) AS n_rows
         FROM loads HAVING count(*) > 0
         UNION ALL
         SELECT CASE WHEN device_id <= a + (b - a) // 2 THEN a ELSE a + (b - a) // 2 + 1 END,

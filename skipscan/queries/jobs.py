@@ -10,21 +10,12 @@ from pyspark.sql import functions as F
 from skipscan.errors import NoFittingIndex
 from skipscan.jobs.catalogue import dump_leading_columns, walk_indexes
 from skipscan.jobs.source import TableSource
-from skipscan.jobs.steps import run_add_column, run_chain, run_first_column
+from skipscan.jobs.steps import run_add_column, run_chain, run_dump, run_first_column
 from skipscan.operators.chunks import Chunking
-from skipscan.queries.inputs import (
-    CHUNK_DIR_SQL,
-    MOMENT,
-    MOMENT_LINE_SQL,
-    PAIR,
-    SERIES,
-    TYPED_KEY_LINES_SQL,
-    indexed_source,
-    key_folder,
-    new_path,
-)
+from skipscan.queries.inputs import indexed_source, key_folder, new_path
+from skipscan.queries.shared_sql import CHUNK_DIR_SQL, MOMENT_LINE_SQL, TYPED_KEY_LINES_SQL
+from skipscan.queries.tables import MOMENT, PAIR, SERIES, read_table
 from skipscan.sources.files import folder_label
-from skipscan.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +49,8 @@ ADD_COLUMN_JOB_SQL = f"""
     numbered AS (SELECT device_id, (row_number() OVER (ORDER BY device_id) - 1) // 100000 AS chunk_id
                  FROM (SELECT DISTINCT device_id FROM keys)),
     chunks AS (SELECT device_id, {CHUNK_DIR_SQL} AS chunk_dir FROM numbered)
-    SELECT chunk_dir, '{{"channel":' || coalesce(channel::VARCHAR, 'null') || ',"device_id":' || device_id || '}}' AS line
+    SELECT chunk_dir,
+           '{{"channel":' || coalesce(channel::VARCHAR, 'null') || ',"device_id":' || device_id || '}}' AS line
     FROM keys JOIN chunks USING (device_id) JOIN (SELECT DISTINCT device_id, channel FROM readings) USING (device_id)
 """
 
@@ -117,7 +109,7 @@ ADD_COLUMN_TIME_KEY_JOB_SQL = f"""
 
 
 def chained_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump the values measured after September 2024, although no index starts with the time, by walking one that has it."""
+    """Dump the values measured after September 2024 by walking an index that has the time, since none leads with it."""
     source = indexed_source(spark, data_dir, "readings")
     return run_chain(source, SERIES, new_path(spark, "series"), filters=["measured_at > 2024-10-01"]).rows()
 
@@ -128,6 +120,29 @@ CHAINED_DUMP_JOB_SQL = """
 """
 
 
+def direct_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the values that arrived after September 2024, which no index can find, in one scan and sixteen chunks."""
+    dump = run_dump(
+        read_table(spark, data_dir, "readings"),
+        SERIES,
+        new_path(spark, "series"),
+        filters=["received_at > 2024-10-01"],
+        chunking=Chunking(count=16),
+    )
+    return dump.rows("chunk_dir")
+
+
+DIRECT_DUMP_JOB_SQL = f"""
+    WITH tuples AS (
+        SELECT DISTINCT device_id, channel, measured_at, reading_value FROM readings
+        WHERE device_id IS NOT NULL AND channel IS NOT NULL AND measured_at IS NOT NULL AND received_at > '2024-10-01'),
+    numbered AS (SELECT device_id,
+                        (row_number() OVER (ORDER BY device_id) - 1) // ((count(*) OVER () + 15) // 16) AS chunk_id
+                 FROM (SELECT DISTINCT device_id FROM tuples))
+    SELECT tuples.*, {CHUNK_DIR_SQL} AS chunk_dir FROM tuples JOIN numbered USING (device_id)
+"""
+
+
 def unindexed_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the meters billed on each day, switching the index rule off if it refuses that column order."""
     source, columns = indexed_source(spark, data_dir, "readings"), ["billed_on", "device_id"]
@@ -155,13 +170,11 @@ ADD_COLUMN_TEXT_KEY_SQL = """
 
 def filter_large_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the alarm codes of the fingerprints above 2^53, where a double could no longer tell neighbours apart."""
-    return run_chain(
-        TableSource("alarms", read_table(spark, data_dir, "alarms")),
-        ["fingerprint", "alarm_code"],
-        new_path(spark, "fingerprints"),
-        filters=["fingerprint > 9007199254740992"],
-        force_index=False,
-    ).rows()
+    source = TableSource("alarms", read_table(spark, data_dir, "alarms"))
+    keys_dir, output_dir = new_path(spark, "fingerprints"), new_path(spark, "codes")
+    run_first_column(source, "fingerprint", keys_dir, force_index=False)
+    filters = ["fingerprint > 9007199254740992"]
+    return run_add_column(source, keys_dir, "alarm_code", output_dir, filters=filters, force_index=False).rows()
 
 
 FILTER_LARGE_INTEGER_SQL = "SELECT DISTINCT fingerprint, alarm_code FROM alarms WHERE fingerprint > 9007199254740992"
@@ -206,7 +219,9 @@ WALK_ALL_INDEXES_SQL = """
            CASE WHEN 'alarm_code' IN names THEN alarm_code END AS alarm_code,
            CASE WHEN 'severity' IN names THEN severity END AS severity
     FROM walks JOIN alarms AS a
-      ON (a.fingerprint IS NOT NULL OR 'fingerprint' NOT IN held) AND (a.raised_at IS NOT NULL OR 'raised_at' NOT IN held)
-     AND (a.device_id IS NOT NULL OR 'device_id' NOT IN held) AND (a.alarm_code IS NOT NULL OR 'alarm_code' NOT IN held)
+      ON (a.fingerprint IS NOT NULL OR 'fingerprint' NOT IN held)
+     AND (a.raised_at IS NOT NULL OR 'raised_at' NOT IN held)
+     AND (a.device_id IS NOT NULL OR 'device_id' NOT IN held)
+     AND (a.alarm_code IS NOT NULL OR 'alarm_code' NOT IN held)
      AND (a.severity IS NOT NULL OR 'severity' NOT IN held)
 """

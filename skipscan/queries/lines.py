@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from skipscan.functions.json_decode import LineFormat, decode_lines
 from skipscan.functions.json_encode import json_line
 from skipscan.operators import line_profile
-from skipscan.operators.distinct import add_column, first_column
-from skipscan.queries.inputs import KEY_MEMBERS_SQL, MOMENT_SCHEMA, TYPED_KEY_LINES_SQL, new_path
+from skipscan.operators.distinct import dump_values
+from skipscan.queries.inputs import MOMENT_SCHEMA, new_path
+from skipscan.queries.shared_sql import KEY_MEMBERS_SQL, TYPED_KEY_LINES_SQL
+from skipscan.queries.tables import read_table
 from skipscan.sources.jsonl import write_jsonl
 from skipscan.sources.key_files import account_for_rejects
-from skipscan.sources.tables import read_table
 
 
 def encode_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ ENCODE_JSON_LINES_SQL = r"""
             WHEN unicode(c) BETWEEN 32 AND 126 THEN c
             WHEN unicode(c) IN (8, 9, 10, 12, 13) THEN '\' || 'btn.fr'[unicode(c) - 7]
             WHEN unicode(c) < 65536 THEN printf('\u%04x', unicode(c))
-            ELSE printf('\u%04x\u%04x', 55232 + (unicode(c) >> 10), 56320 + (unicode(c) & 1023)) END), '') || '"' AS json
+            ELSE printf('\u%04x\u%04x', 55232 + (unicode(c) >> 10), 56320 + (unicode(c) & 1023))
+            END), '') || '"' AS json
         FROM texts)
     SELECT '{"alarm_code":' || coalesce(code.json, 'null') || ',"device_id":' || coalesce(device_id::VARCHAR, 'null')
         || ',"fingerprint":' || coalesce(fingerprint::VARCHAR, 'null') || ',"message":' || coalesce(said.json, 'null')
@@ -50,8 +52,7 @@ JSON_ROUND_TRIP_SQL = "SELECT * FROM readings"
 
 def add_column_nested_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's distinct alarm origins and tag lists, written as nested JSON and read back."""
-    alarms = read_table(spark, data_dir, "alarms")
-    widened = add_column(first_column(alarms, "device_id"), alarms, "origin", "tags")
+    widened = dump_values(read_table(spark, data_dir, "alarms"), ["device_id"], ["origin", "tags"])
     return write_jsonl(widened, new_path(spark, "origins")).rows()
 
 
@@ -118,7 +119,8 @@ def line_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINE_COLUMN_DRIFT_SQL = """
     WITH lines AS (
-        SELECT *, CASE WHEN NOT json_valid(line) THEN NULL WHEN json_type(line) = 'OBJECT' THEN json_keys(line) END AS names
+        SELECT *, CASE WHEN NOT json_valid(line) THEN NULL
+                       WHEN json_type(line) = 'OBJECT' THEN json_keys(line) END AS names
         FROM key_lines),
     firsts AS (SELECT folder, arg_min(names, line_id) AS expected FROM lines WHERE names IS NOT NULL GROUP BY folder)
     SELECT folder, file_name, count(*) AS n_lines, count(*) - count(names) AS n_unreadable,

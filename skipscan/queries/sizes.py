@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipscan.operators import chunks
 from skipscan.operators.distinct import dump_columns
 from skipscan.plans import balancing, estimates, models, sizes
-from skipscan.queries.inputs import CHUNK_DIR_SQL, MOMENT, PAIR, SERIES, indexed_source, new_path
+from skipscan.queries.inputs import indexed_source, new_path
+from skipscan.queries.shared_sql import CHUNK_DIR_SQL
+from skipscan.queries.tables import MOMENT, PAIR, SERIES, read_table
 from skipscan.sources.scratch import materialize
-from skipscan.sources.tables import read_table
 
 # Each key of meter and channel with its number of distinct times, null counting as one.
 _FANOUTS_SQL = """
@@ -58,8 +61,8 @@ PACK_CHUNKS_BY_LINES_SQL = f"""
     starts AS (
         SELECT 0::BIGINT AS chunk_id, 0::HUGEINT AS start
         UNION ALL
-        SELECT chunk_id + 1, min(upto - weight) FROM starts JOIN weights ON upto - weight > start AND upto - start > budget
-        GROUP BY chunk_id)
+        SELECT chunk_id + 1, min(upto - weight)
+        FROM starts JOIN weights ON upto - weight > start AND upto - start > budget GROUP BY chunk_id)
     SELECT chunk_id, min(device_id) AS first_key, max(device_id) AS last_key, count(*) AS n_keys,
            sum(weight)::BIGINT AS n_lines
     FROM weights ASOF JOIN starts ON upto > start GROUP BY chunk_id
@@ -93,7 +96,8 @@ INDEX_STEP_SIZES_SQL = """
     prefixes AS (
         SELECT step.key_name, step.seq_in_index, part.seq_in_index AS position, part.column_name,
                count(*) OVER (PARTITION BY step.key_name, step.seq_in_index) AS width
-        FROM listed AS step JOIN listed AS part ON part.key_name = step.key_name AND part.seq_in_index <= step.seq_in_index),
+        FROM listed AS step
+        JOIN listed AS part ON part.key_name = step.key_name AND part.seq_in_index <= step.seq_in_index),
     tuples AS (
         SELECT key_name, seq_in_index, list(cell ORDER BY position) AS tuple,
                bool_and(cell IS NOT NULL OR position = seq_in_index AND width > 1) AS reachable
@@ -140,6 +144,20 @@ def learn_id_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.id_by_time_models(read_table(spark, data_dir, "readings"), "reading_id", "received_at")
 
 
+def fetch_by_learned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings received from mid-May to mid-August 2024, found by the id ranges that the monthly lines predict."""
+    readings, lines = read_table(spark, data_dir, "readings"), learn_id_from_time(spark, data_dir)
+    window = datetime(2024, 5, 15), datetime(2024, 8, 15)
+    found = models.rows_in_window(readings, lines, "reading_id", "received_at", *window)
+    return found.select("reading_id", *SERIES, "received_at")
+
+
+FETCH_BY_LEARNED_IDS_SQL = """
+    SELECT reading_id, device_id, channel, measured_at, reading_value, received_at FROM readings
+    WHERE received_at >= '2024-05-15' AND received_at < '2024-08-15'
+"""
+
+
 def learn_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted readings of the meters whose id is divisible by five, from a model trained on the others."""
     devices, readings = read_table(spark, data_dir, "devices"), read_table(spark, data_dir, "readings")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipscan.functions.columns import subschema
-from skipscan.queries.inputs import MOMENT, PAIR, TYPED_KEY_LINES_SQL, key_folder, new_path
+from skipscan.queries.inputs import key_folder, new_path
+from skipscan.queries.shared_sql import TYPED_KEY_LINES_SQL
+from skipscan.queries.tables import MOMENT, PAIR, read_table
 from skipscan.sources.jsonl import read_jsonl, read_lines
-from skipscan.sources.tables import read_table
 from skipscan.streaming.dumps import start_add_column, start_dump
 from skipscan.streaming.marks import start_key_marks
 from skipscan.streaming.runner import line_stream, table_stream
@@ -49,7 +50,8 @@ def stream_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, output_dir = key_folder(spark, data_dir, "channels"), new_path(spark, "flags")
     lines = line_stream(spark, inbox, _files_per_batch(read_lines(spark, inbox), batches=2))
     quarantine_dir = new_path(spark, "quarantine")
-    start_add_column(lines, readings, PAIR, "is_estimated", output_dir, quarantine_dir, ["channel < 8"]).awaitTermination()
+    query = start_add_column(lines, readings, PAIR, "is_estimated", output_dir, quarantine_dir, ["channel < 8"])
+    query.awaitTermination()
     return read_jsonl(spark, output_dir, subschema(readings.schema, [*PAIR, "is_estimated"]))
 
 
@@ -86,7 +88,8 @@ def _deliver(rows: DataFrame, inbox: str, batches: int = 1) -> DataFrame:
     spark = rows.sparkSession
     files = rows.repartition(batches * spark.sparkContext.defaultParallelism) if batches > 1 else rows
     files.write.mode("append").parquet(inbox)
-    return table_stream(spark, inbox, rows.schema, _files_per_batch(spark.read.schema(rows.schema).parquet(inbox), batches))
+    arrived = spark.read.schema(rows.schema).parquet(inbox)
+    return table_stream(spark, inbox, rows.schema, _files_per_batch(arrived, batches))
 
 
 def _files_per_batch(arrived: DataFrame, batches: int) -> int:

@@ -19,7 +19,11 @@ except ImportError:
     yaml = None
 
 # Connector/J settings that put the session in UTC and stream results instead of buffering them whole.
-_MYSQL_PROPERTIES = {"connectionTimeZone": "+00:00", "forceConnectionTimeZoneToSession": "true", "useCursorFetch": "true"}
+_MYSQL_PROPERTIES = {
+    "connectionTimeZone": "+00:00",
+    "forceConnectionTimeZoneToSession": "true",
+    "useCursorFetch": "true",
+}
 
 
 @dataclass(frozen=True)

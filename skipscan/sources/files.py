@@ -1,16 +1,18 @@
 """Folders on any file system that Spark can reach, and the rules by which jobs write to them.
 
-A folder is written under a hidden name, moved into place, and counts as finished once it holds a ``_SUCCESS`` marker.
-What is in the way is never deleted: it is kept under ``_replaced``. Spark's readers skip all names that start with an
-underscore. One job at a time may write below a given folder.
+A folder counts as finished once it holds a ``_SUCCESS`` marker, in which its writer may leave a JSON note. A folder
+that replaces another is written under a hidden name and then moved into place. What is in the way is never deleted:
+it is kept under ``_replaced``. Spark's readers skip all names that start with an underscore. One job at a time may
+write below a given folder.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import quote, unquote
@@ -23,8 +25,9 @@ from skipscan.errors import OutputExists
 log = logging.getLogger(__name__)
 
 MARKER = "_SUCCESS"
+JOB_FILE = "_job.json"
 REPLACED = "_replaced"
-# Write option for staged folders, whose marker must not appear before they are wholly in place.
+# Write option that leaves the marker to this module: it must not appear before a folder is wholly in place.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _EMPTY_NAME = "~"
@@ -120,35 +123,52 @@ def require_absent(folder: Location) -> None:
         raise OutputExists(f"{folder} exists already")
 
 
+def claim(folder: Location, description: Mapping[str, object], resume: bool) -> None:
+    """Start a new folder for the described job or, with ``resume``, accept one that the very same job started."""
+    text, job_file = json.dumps(description, indent=2, sort_keys=True, default=str), folder / JOB_FILE
+    if not (resume and folder.exists()):
+        require_absent(folder)
+        job_file.write_text(text)
+    elif not job_file.exists() or job_file.read_text() != text:
+        raise OutputExists(f"{folder} was started with other keys or options, so it cannot be resumed with these")
+
+
 def is_finished(folder: Location) -> bool:
     return (folder / MARKER).exists()
 
 
+def mark_finished(folder: Location, note: Mapping[str, object] | None = None) -> None:
+    (folder / MARKER).write_text(json.dumps(note) if note else "")
+
+
+def finished_note(folder: Location) -> dict | None:
+    """The note in a finished folder's marker, which may be empty; None if the folder is not finished."""
+    return json.loads((folder / MARKER).read_text() or "{}") if is_finished(folder) else None
+
+
 def set_aside(folder: Location) -> None:
     """Take a folder out of readers' sight, if it exists, and keep it for inspection."""
     if folder.exists():
         keep = folder.parent / REPLACED
         keep.make_folder()
         folder.move_to(keep.new_child(folder.name))
-        log.warning("set %s aside under %s", folder, keep)
+        log.info("set %s aside under %s", folder, keep)
 
 
-def publish(staged: Location, target: Location, note: str = "") -> None:
+def publish(staged: Location, target: Location, note: Mapping[str, object] | None = None) -> None:
     """Move a staged folder into place and mark it finished. If nothing was staged, the folder stays empty."""
     if staged.exists():
         staged.move_to(target)
-    (target / MARKER).write_text(note)
-
-
-def write_once(target: Location, write: Callable[[str], None], note: str = "") -> bool:
-    """Have ``write`` fill the folder unless an earlier attempt finished it. Returns whether it was called."""
-    if is_finished(target):
-        return False
-    set_aside(target)
-    with target.parent.temporary_child("_writing") as staged:
-        write(staged.path)
-        publish(staged, target, note)
-    return True
+    mark_finished(target, note)
+
+
+def write_once(target: Location, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill the folder, unless an earlier attempt finished it."""
+    if not is_finished(target):
+        with target.parent.temporary_child("_writing") as staged:
+            write(staged.path)
+            set_aside(target)
+            publish(staged, target)
 
 
 def folder_name(label: str) -> str:

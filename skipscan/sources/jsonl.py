@@ -1,4 +1,4 @@
-"""Folders of JSON lines: flat ones, and ones with a subfolder per chunk, extract or index."""
+"""Folders of JSON lines: flat ones, and ones with a subfolder per chunk or extract."""
 
 from __future__ import annotations
 
@@ -6,27 +6,64 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skipscan.errors import DumpError, UnfinishedDump
+from skipscan.functions.columns import cols
 from skipscan.functions.json_encode import json_line
-from skipscan.sources.files import NO_MARKER, Location, containing_folder, publish, require_absent, set_aside
+from skipscan.sources.files import (
+    JOB_FILE,
+    NO_MARKER,
+    Location,
+    containing_folder,
+    finished_note,
+    mark_finished,
+    publish,
+    require_absent,
+    set_aside,
+)
 
 # Subfolders are listed, moved and marked one by one, so a run refuses to handle more than this.
 MAX_SUBFOLDERS = 1_000_000
 READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# The column that tells the writers below which subfolder a row goes to.
+FOLDER_NO = "_folder_no"
 
-_PUBLISHING_THREADS = 8
+# Each task may write to this many subfolders. With more, rows are gathered first, or the files would be tiny.
+_SUBFOLDERS_PER_TASK = 16
+_THREADS = 8
 
 
 @dataclass(frozen=True)
 class Dump:
-    """A written folder of JSON lines, together with the types of its members."""
+    """A written folder of JSON lines, together with the types of its members, in the order in which they were added."""
 
     folder: Location
     schema: T.StructType
 
+    @classmethod
+    def find(cls, folder: Location) -> Dump | None:
+        """The dump that this library finished in a folder; None if the folder is another writer's or is absent."""
+        note = finished_note(folder)
+        if note is None and (folder / JOB_FILE).exists():
+            raise UnfinishedDump(f"the run that writes {folder} has not finished; resume it first")
+        return cls(folder, T.StructType.fromJson(note["schema"])) if note and "schema" in note else None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Dump:
+        dump = cls.find(Location(spark, path))
+        if dump is None:
+            raise DumpError(f"{path} is not a dump that records its columns")
+        return dump
+
+    def finish(self) -> Dump:
+        """Mark the folder as complete, recording the schema for :meth:`open`."""
+        mark_finished(self.folder, {"schema": self.schema.jsonValue()})
+        return self
+
     def rows(self, folder_column: str | None = None) -> DataFrame:
         """The typed rows, with the name of each one's subfolder if a column for it is given."""
         rows = read_jsonl(self.folder.spark, self.folder.path, self.schema)
@@ -57,40 +94,66 @@ def write_jsonl(rows: DataFrame, path: str, whole_seconds: bool = False) -> Dump
     """Write rows to a new folder."""
     folder = Location(rows.sparkSession, path)
     require_absent(folder)
-    rows.select(json_line(rows.schema, whole_seconds)).write.text(folder.path)
-    return Dump(folder, rows.schema)
+    stage_jsonl(rows, folder.path, whole_seconds)
+    return Dump(folder, rows.schema).finish()
 
 
-def stage_jsonl(rows: DataFrame, path: str) -> None:
-    """Write rows to a folder that is marked as finished only when it is published."""
-    rows.select(json_line(rows.schema)).write.options(**NO_MARKER).text(path)
+def stage_jsonl(rows: DataFrame, path: str, whole_seconds: bool = False) -> None:
+    """Write rows to a new folder without marking it as finished."""
+    rows.select(json_line(rows.schema, whole_seconds).alias("line")).write.options(**NO_MARKER).text(path)
 
 
-def gather_by_folder(lines: DataFrame, n_folders: int) -> DataFrame:
-    """Shuffle ``(folder_no, line)`` rows so that a subfolder gets a few large files instead of one per task.
+def write_side_by_side(rows_by_subfolder: Mapping[str, DataFrame], root: Location) -> None:
+    """Write dumps of different shapes below a new folder, several at once, so that small ones leave no cores idle."""
+    require_absent(root)
+    root.make_folder()
 
-    Every subfolder is spread over enough tasks to keep all cores busy, and a heavy one is split further by size.
-    """
-    lanes = -(-lines.sparkSession.sparkContext.defaultParallelism // max(1, n_folders))
-    laned = lines.withColumn("_lane", F.pmod(F.xxhash64("line"), F.lit(lanes)))
-    return laned.hint("rebalance", "folder_no", "_lane").drop("_lane")
+    def write(name: str) -> Dump:
+        return write_jsonl(rows_by_subfolder[name], (root / name).path)
+
+    with ThreadPoolExecutor(_THREADS) as pool:
+        # Each wrapper holds a copy of the job group and other local properties, which threads must not share.
+        for written in [pool.submit(inheritable_thread_target(root.spark)(write), name) for name in rows_by_subfolder]:
+            written.result()
 
 
 def write_subfolders(
-    lines: DataFrame, root: Location, names: Mapping[int, str], note: str = "", replace: bool = False
+    rows: DataFrame,
+    root: Location,
+    names: Mapping[int, str],
+    *,
+    whole_seconds: bool = False,
+    note: Mapping[str, object] | None = None,
+) -> None:
+    """Write rows as JSON lines, in one Spark job, to the subfolders that ``names`` gives for their ``FOLDER_NO``."""
+    schema = rows.drop(FOLDER_NO).schema
+    if len(names) > _SUBFOLDERS_PER_TASK:
+        # Every subfolder gets enough lanes to keep all cores busy, and adaptive execution splits a heavy lane by size.
+        lanes = -(-root.spark.sparkContext.defaultParallelism * _SUBFOLDERS_PER_TASK // len(names))
+        laned = rows.withColumn("_lane", F.pmod(F.hash(*cols(schema.names)), F.lit(lanes)))
+        rows = laned.hint("rebalance", FOLDER_NO, "_lane")
+    write_text_subfolders(rows.select(FOLDER_NO, json_line(schema, whole_seconds).alias("line")), root, names, note)
+
+
+def write_text_subfolders(
+    lines: DataFrame, root: Location, names: Mapping[int, str], note: Mapping[str, object] | None = None
 ) -> None:
-    """Write ``(folder_no, line)`` rows, in one Spark job, to the subfolders that ``names`` gives for their numbers.
+    """Write each ``line`` as it is to the subfolder for its ``FOLDER_NO``.
 
-    A subfolder without lines is created all the same. ``note`` goes into each one's marker. With ``replace``, a
-    subfolder of the same name is set aside once its successor has been written.
+    A subfolder without lines is created all the same, and ``note`` goes into each one's marker. An earlier subfolder
+    of the same name is set aside, but only once its successor has been written.
     """
     with root.temporary_child("_writing") as staging:
-        lines.select("folder_no", "line").write.options(**NO_MARKER).partitionBy("folder_no").text(staging.path)
+        staged = {number: staging / f"{FOLDER_NO}={number}" for number in names}
+        if len(names) == 1:
+            # A partitioned write would sort the rows, although they all go to the same place.
+            lines.select("line").write.options(**NO_MARKER).text(staged[min(names)].path)
+        else:
+            lines.select(FOLDER_NO, "line").write.options(**NO_MARKER).partitionBy(FOLDER_NO).text(staging.path)
 
         def move_into_place(number: int) -> None:
-            if replace:
-                set_aside(root / names[number])
-            publish(staging / f"folder_no={number}", root / names[number], note)
+            set_aside(root / names[number])
+            publish(staged[number], root / names[number], note)
 
-        with ThreadPoolExecutor(_PUBLISHING_THREADS) as pool:
+        with ThreadPoolExecutor(_THREADS) as pool:
             list(pool.map(move_into_place, names))

@@ -3,19 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skipscan.errors import UnusableLines
-from skipscan.functions.columns import subschema
-from skipscan.functions.json_decode import OK, LineFormat, decode_lines, with_members
-from skipscan.sources.files import Location, write_once
-from skipscan.sources.jsonl import read_lines, stage_jsonl
+from skipscan.functions.columns import project, subschema
+from skipscan.functions.json_decode import LineFormat, decode_lines, is_usable, with_member_names
+from skipscan.sources.files import NO_MARKER, Location, write_once
+from skipscan.sources.jsonl import Dump, read_lines
 from skipscan.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class KeyFolder:
+    """A folder of key lines. If it is a ``dump`` of this library it is read directly; else every line is vetted."""
+
+    folder: Location
+    line_format: LineFormat
+    dump: Dump | None
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, table_schema: T.StructType, held: Sequence[str] | None = None
+    ) -> KeyFolder:
+        """Keys for a table. Unless stated, their columns are those that the dump records, or its first record has."""
+        folder = Location(spark, path)
+        dump = Dump.find(folder)
+        held = held or (dump.schema.names if dump else first_record_columns(spark, path))
+        return cls(folder, key_format(table_schema, held), dump)
+
+    @property
+    def columns(self) -> list[str]:
+        return self.line_format.schema.names
+
+    def rows(self, quarantine_dir: str | None) -> DataFrame:
+        """The typed keys. Without a quarantine, lines with a null key are let through, to match nothing."""
+        if quarantine_dir is None and self.dump is not None:
+            return project(self.dump.rows(), self.columns)
+        line_format = self.line_format if quarantine_dir else replace(self.line_format, optional=self.columns)
+        lines = read_lines(self.folder.spark, self.folder.path)
+        return usable_records(lines, line_format, quarantine_dir).select("record.*")
+
+
 def key_format(table_schema: T.StructType, held: Sequence[str]) -> LineFormat:
     """Lines that hold the given columns of a table. Any 64-bit integer is a usable key, if perhaps an unknown one."""
     fields = [
@@ -29,16 +61,15 @@ def first_record_columns(spark: SparkSession, path: str) -> list[str]:
     """The member names of the first JSON object below ``path``, taking files in name order."""
     for file in sorted(read_lines(spark, path).inputFiles()):
         lines = read_lines(spark, Location.from_uri(spark, file).path)
-        record = with_members(lines).where(F.col("members").isNotNull()).select("members.name").first()
-        if record:
-            return record["name"]
+        if record := with_member_names(lines).where(F.col("names").isNotNull()).select("names").first():
+            return record["names"]
     raise UnusableLines(f"{path} holds no JSON object to take the held columns from; state them")
 
 
 def usable_records(lines: DataFrame, line_format: LineFormat, quarantine_dir: str | None) -> DataFrame:
     """The ``chunk_dir`` and ``record`` of each usable line; for the others, see :func:`account_for_rejects`."""
     decoded = account_for_rejects(decode_lines(lines, line_format), quarantine_dir)
-    return decoded.where(F.col("status") == OK).select("chunk_dir", "record")
+    return decoded.where(is_usable()).select("chunk_dir", "record")
 
 
 def account_for_rejects(decoded: DataFrame, quarantine_dir: str | None) -> DataFrame:
@@ -47,11 +78,11 @@ def account_for_rejects(decoded: DataFrame, quarantine_dir: str | None) -> DataF
     Returns the decoded lines without their text, stored so that they are not parsed again. A quarantine that an
     earlier attempt at the same run finished is left as it is.
     """
-    is_rejected = F.col("status") != OK
+    is_rejected = ~is_usable()
     decoded = materialize(decoded.withColumns({name: F.when(is_rejected, F.col(name)) for name in ("file", "line")}))
     rejects = decoded.where(is_rejected).select("file", "line", F.col("status").alias("reason"))
     if quarantine_dir is not None:
-        write_once(Location(decoded.sparkSession, quarantine_dir), lambda path: stage_jsonl(rejects, path))
+        write_once(Location(decoded.sparkSession, quarantine_dir), rejects.write.options(**NO_MARKER).json)
     elif example := rejects.first():
         raise UnusableLines(f"{example.file} has an unusable line ({example.reason}): {example.line!r}")
     return decoded.drop("file", "line")

@@ -1,4 +1,4 @@
-"""Parquet tables, and the small lists of settings and results that pass between Python and Spark."""
+"""The small lists of settings and results that pass between Python and Spark."""
 
 from __future__ import annotations
 
@@ -12,11 +12,6 @@ from pyspark.sql import types as T
 from skipscan.errors import DumpError
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<name>.parquet``, a file or a folder, in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows of texts, numbers and flags that needs no Python worker to be read."""
     row_type = T.StructType.fromDDL(schema)

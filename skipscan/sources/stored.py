@@ -1,6 +1,7 @@
 """Parquet tables that are kept current by adding numbered, write-once commits.
 
-A load writes only what it changes, appears at once or not at all, and never deletes what an earlier one wrote.
+A load writes only what it changes, appears at once or not at all, and never deletes what an earlier one wrote. The
+layout is ``commit_no=N/stored_month=YYYYMM/``, so a load reads only the months that it touches.
 """
 
 from __future__ import annotations
@@ -11,28 +12,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.functions.columns import col, cols
-from skipscan.sources.files import MARKER, NO_MARKER, Location, is_finished, write_once
+from skipscan.errors import BadColumn
+from skipscan.functions.columns import col, cols, type_of
+from skipscan.functions.times import without_zone
+from skipscan.sources.files import NO_MARKER, Location, finished_note, is_finished, publish, set_aside
 
 MONTH = "stored_month"
 
 _COMMIT = "commit_no"
-_SNAPSHOT = "snapshot"
+# Even a small month is written by a few tasks; adaptive execution splits a large one further by size.
+_LANES_PER_MONTH = 4
 
 
-def month_number(time_column: str) -> Column:
-    """``YYYYMM`` as a number; 0 for a null time."""
-    day = col(time_column).cast("date")
+def month_number(schema: T.StructType, time_column: str | None) -> Column:
+    """The UTC month as the number ``YYYYMM``; 0 for a null time, or if there is no time column."""
+    if time_column is None:
+        return F.lit(0)
+    day = without_zone(col(time_column), type_of(schema, time_column)).cast("date")
     return F.zeroifnull(F.year(day) * 100 + F.month(day))
 
 
 def stage_parquet(rows: DataFrame, path: str, time_column: str | None) -> None:
-    """Write evenly sized files, in one subfolder per month if there is a time column."""
-    if time_column is None:
-        rows.write.options(**NO_MARKER).parquet(path)
-    else:
-        by_month = rows.withColumn(MONTH, month_number(time_column)).hint("rebalance", MONTH)
-        by_month.write.options(**NO_MARKER).partitionBy(MONTH).parquet(path)
+    """Write evenly sized files, in one subfolder per month, without marking the folder as finished."""
+    by_month = rows.withColumn(MONTH, month_number(rows.schema, time_column))
+    if time_column is not None:
+        lane = F.pmod(F.hash(*cols(rows.columns)), F.lit(_LANES_PER_MONTH))
+        by_month = by_month.withColumn("_lane", lane).hint("rebalance", MONTH, "_lane").drop("_lane")
+    by_month.write.options(**NO_MARKER).partitionBy(MONTH).parquet(path)
 
 
 class StoredTable:
@@ -44,25 +50,35 @@ class StoredTable:
         self.time_column = time_column
 
     def read(self) -> DataFrame:
-        return self._committed_rows().select(cols(self.schema.names))
+        return self._rows_of(self._live_commits()).select(cols(self.schema.names))
 
     def rows_near(self, batch: DataFrame) -> DataFrame:
         """All committed rows, superseded ones included, of the months that a batch touches."""
-        rows = self._committed_rows()
-        if self.time_column is not None and self._live_commits():
-            months = [month for (month,) in batch.select(month_number(self.time_column)).distinct().collect()]
+        live = self._live_commits()
+        rows = self._rows_of(live)
+        if live and self.time_column is not None:
+            months = batch.agg(F.collect_set(month_number(batch.schema, self.time_column))).first()[0]
             rows = rows.where(F.col(MONTH).isin(months))
         return rows.select(cols(self.schema.names))
 
-    def commit(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Add rows as the next commit or under the given number. Returns False, adding nothing, if that is taken."""
-        return self._write(rows, number, "")
+    def has_commit(self, number: int) -> bool:
+        return is_finished(self._commit_folder(number))
 
-    def _write(self, rows: DataFrame, number: int | None, note: str) -> bool:
+    def commit(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add rows as the next commit, or under a given number that is not taken. Without rows, nothing changes."""
+        self._write(rows, number, is_snapshot=False)
+
+    def _write(self, rows: DataFrame, number: int | None, is_snapshot: bool) -> None:
         if number is None:
             number = max(self._live_commits(), default=-1) + 1
+        if self.has_commit(number):
+            raise ValueError(f"{self.folder} has a commit {number} already")
         typed = rows.select([col(field.name).cast(field.dataType) for field in self.schema])
-        return write_once(self._commit_folder(number), lambda path: stage_parquet(typed, path, self.time_column), note)
+        with self.folder.temporary_child("_writing") as staged:
+            stage_parquet(typed, staged.path, self.time_column)
+            if staged.subfolders():
+                set_aside(self._commit_folder(number))
+                publish(staged, self._commit_folder(number), {"is_snapshot": is_snapshot})
 
     def _commit_folder(self, number: int) -> Location:
         return self.folder / f"{_COMMIT}={number}"
@@ -71,17 +87,18 @@ class StoredTable:
         """The finished commits, newest first, back to the last one that holds the whole table."""
         live = []
         for number in sorted((int(name.partition("=")[2]) for name in self.folder.subfolders()), reverse=True):
-            if is_finished(self._commit_folder(number)):
+            note = finished_note(self._commit_folder(number))
+            if note is not None:
                 live.append(number)
-                if (self._commit_folder(number) / MARKER).read_text() == _SNAPSHOT:
+                if note.get("is_snapshot"):
                     break
         return live
 
-    def _committed_rows(self) -> DataFrame:
+    def _rows_of(self, commits: Sequence[int]) -> DataFrame:
         schema = T.StructType([*self.schema.fields]).add(_COMMIT, "long").add(MONTH, "integer")
-        paths = [self._commit_folder(number).path for number in self._live_commits()]
+        paths = [self._commit_folder(number).path for number in commits]
         reader = self.folder.spark.read.schema(schema)
-        return reader.option("basePath", self.folder.path).parquet(*paths) if paths else reader.parquet()
+        return reader.option("basePath", self.folder.path).parquet(*paths) if paths else reader.parquet().limit(0)
 
 
 class KeyedTable(StoredTable):
@@ -101,23 +118,25 @@ class KeyedTable(StoredTable):
         snapshot_every: int = 16,
     ):
         if time_column is not None and time_column not in keys:
-            raise ValueError("the time column must be part of the key, so that a key never changes its month")
+            raise BadColumn("the time column must be part of the key, so that a key never changes its month")
         super().__init__(spark, path, schema, time_column)
         self.keys = list(keys)
         self.values = [name for name in schema.names if name not in keys]
         self.snapshot_every = snapshot_every
 
     def read(self) -> DataFrame:
-        return self._latest(self._committed_rows())
+        live = self._live_commits()
+        return self._latest(self._rows_of(live)) if len(live) > 1 else super().read()
 
-    def commit(self, rows: DataFrame, number: int | None = None) -> bool:
+    def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace the given rows, one per key."""
         live = self._live_commits()
-        if len(live) < self.snapshot_every:
-            return super().commit(rows, number)
-        versions = self._committed_rows().drop(MONTH).unionByName(rows.withColumn(_COMMIT, F.lit(live[0] + 1)))
-        return self._write(self._latest(versions), number, _SNAPSHOT)
+        is_snapshot = len(live) >= self.snapshot_every
+        if is_snapshot:
+            newest = rows.withColumn(_COMMIT, F.lit(live[0] + 1))
+            rows = self._latest(self._rows_of(live).drop(MONTH).unionByName(newest))
+        self._write(rows, number, is_snapshot)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        latest = versions.groupBy(cols(self.keys)).agg(*(F.max_by(col(name), _COMMIT).alias(name) for name in self.values))
-        return latest.select(cols(self.schema.names))
+        latest = [F.max_by(col(name), _COMMIT).alias(name) for name in self.values]
+        return versions.groupBy(cols(self.keys)).agg(*latest).select(cols(self.schema.names))

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skipscan.functions.columns import cols, project
-from skipscan.functions.filters import Filter, filter_condition
+from skipscan.functions.filters import Filters, apply_filters, checked_filters
 from skipscan.operators.distinct import add_column, dump_columns, is_reachable
 from skipscan.operators.key_list import require_not_held
 from skipscan.sources.files import Location
 from skipscan.sources.key_files import key_format, usable_records
-from skipscan.sources.scratch import materialize, scratch_scope
-from skipscan.streaming.runner import append_lines, batch_folder, start
+from skipscan.sources.scratch import materialize
+from skipscan.streaming.runner import batch_folder, start_appending
 
 
 def start_dump(
     rows: DataFrame,
     columns: Sequence[str],
     output_dir: str,
-    filters: Sequence[str | Filter] = (),
+    filters: Filters = (),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each distinct tuple of a stream of rows when it is first seen. With one column, this is the first step.
@@ -30,7 +30,7 @@ def start_dump(
     A tuple is new if the first and the last batch that held it are the same. Unlike ``dropDuplicates``, an aggregation
     that finds this collapses repeats before the shuffle, so a hot key does not send all its rows to one task.
     """
-    tuples = project(rows.where(filter_condition(filters, rows.schema)), columns).where(is_reachable(columns))
+    tuples = project(apply_filters(rows, filters), columns).where(is_reachable(columns))
     unseen = (
         tuples.withColumn("_batch_time", F.current_timestamp())
         .groupBy(cols(columns))
@@ -38,8 +38,7 @@ def start_dump(
         .where("_is_new")
         .drop("_is_new")
     )
-    output = Location(rows.sparkSession, output_dir)
-    return start(unseen, output, lambda batch, batch_id: append_lines(batch, output, batch_id), interval)
+    return start_appending(unseen, Location(rows.sparkSession, output_dir), interval)
 
 
 def start_add_column(
@@ -49,7 +48,7 @@ def start_add_column(
     new_column: str,
     output_dir: str,
     quarantine_dir: str,
-    filters: Sequence[str | Filter] = (),
+    filters: Filters = (),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Widen a stream of key lines, so that a step can start while the one before it is still writing.
@@ -58,13 +57,12 @@ def start_add_column(
     """
     spark, line_format = source.sparkSession, key_format(source.schema, held)
     require_not_held(held, [new_column])
-    filter_condition(filters, line_format.schema)
+    filters = checked_filters(filters, line_format.schema)
     tuples = materialize(dump_columns(source, [*held, new_column], filters))
-    output, quarantine = Location(spark, output_dir), Location(spark, quarantine_dir)
 
-    def widen(batch: DataFrame, batch_id: int) -> bool:
-        with scratch_scope(spark):
-            keys = usable_records(batch, line_format, batch_folder(quarantine, batch_id).path).select("record.*")
-            return append_lines(add_column(keys, tuples, new_column, filters=filters), output, batch_id)
+    def widen(batch: DataFrame, batch_id: int) -> DataFrame:
+        quarantine = batch_folder(Location(spark, quarantine_dir), batch_id)
+        keys = usable_records(batch, line_format, quarantine.path).select("record.*")
+        return add_column(keys, tuples, new_column, filters=filters)
 
-    return start(lines, output, widen, interval)
+    return start_appending(lines, Location(spark, output_dir), interval, widen)

@@ -21,10 +21,11 @@ def start_key_marks(
     A batch upserts only the keys it changed, as the commit with the batch's own number, so a batch that is delivered
     again after a failure is counted once.
     """
-    marks = (
-        rows.where(all_present(keys))
-        .groupBy(cols(keys))
-        .agg(F.max(col(time_column)).alias("mark_at"), F.max(col(id_column)).alias("last_id"), F.count("*").alias("n_rows"))
+    by_key = rows.where(all_present(keys)).groupBy(cols(keys))
+    marks = by_key.agg(
+        F.max(col(time_column)).alias("mark_at"),
+        F.max(col(id_column)).alias("last_id"),
+        F.count("*").alias("n_rows"),
     )
     table = KeyedTable(rows.sparkSession, table_dir, marks.schema, keys)
-    return start(marks, table.folder, table.commit, interval), table
+    return start(marks, table.folder, table.commit, table.has_commit, interval), table

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from skipscan.sources.files import Location, write_once
+from skipscan.sources.files import Location, is_finished, write_once
 from skipscan.sources.jsonl import READ_OPTIONS, stage_jsonl, with_origin
+from skipscan.sources.scratch import scratch_scope
 
 # No key is ever forgotten, so state goes to disk rather than the heap, unless the session has chosen otherwise.
 _STATE_SETTINGS = {
@@ -18,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -32,18 +35,24 @@ def line_stream(spark: SparkSession, path: str, files_per_batch: int = 1_000) ->
 
 
 def start(
-    updates: DataFrame, output: Location, write_batch: Callable[[DataFrame, int], bool], interval: str | None
+    updates: DataFrame,
+    output: Location,
+    write_batch: Callable[[DataFrame, int], None],
+    is_written: Callable[[int], bool],
+    interval: str | None,
 ) -> StreamingQuery:
     """Run ``write_batch`` every ``interval`` or, without one, until what has arrived so far is used up.
 
     Progress is saved inside the output folder, so starting again on that folder continues where the stream stopped.
-    ``write_batch`` returns False for a batch that an earlier attempt has written.
+    Spark may then deliver the last batch again, which is why ``is_written`` is asked first.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not write_batch(batch, batch_id):
+        if is_written(batch_id):
             # The output is there, but the stream's state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
+        else:
+            write_batch(batch, batch_id)
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", (output / "_progress").path)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -51,13 +60,23 @@ def start(
         return writer.foreachBatch(handle).start()
 
 
-def batch_folder(output: Location, batch_id: int) -> Location:
-    return output / f"batch-{batch_id:010d}"
+def start_appending(
+    updates: DataFrame,
+    output: Location,
+    interval: str | None,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
+) -> StreamingQuery:
+    """Write what ``prepare`` makes of each batch as JSON lines, to a subfolder of its own."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(output.spark):
+            write_once(batch_folder(output, batch_id), partial(stage_jsonl, prepare(batch, batch_id)))
 
+    return start(updates, output, append, lambda batch_id: is_finished(batch_folder(output, batch_id)), interval)
 
-def append_lines(rows: DataFrame, output: Location, batch_id: int) -> bool:
-    """Write a batch's rows as JSON lines to a subfolder of their own, unless that is finished already."""
-    return write_once(batch_folder(output, batch_id), lambda path: stage_jsonl(rows, path))
+
+def batch_folder(output: Location, batch_id: int) -> Location:
+    return output / f"batch-{batch_id:010d}"
 
 
 @contextmanager
