@@ -1 +1,32 @@
-"""Dump the distinct tuples of chosen columns from very large tables, with Spark."""
+"""Dump the distinct tuples of chosen columns from very large tables, with Spark.
+
+The names below are all that an ordinary dump needs. Planning, maintenance and streaming are in the subpackages.
+"""
+
+from skipscan.errors import DumpError
+from skipscan.jobs.chunked import Pace
+from skipscan.jobs.source import DatabaseSource, TableSource
+from skipscan.jobs.steps import run_add_column, run_chain, run_dump, run_first_column
+from skipscan.operators.chunks import Chunking
+from skipscan.operators.distinct import add_column, dump_columns, first_column
+from skipscan.sources.credentials import Credentials
+from skipscan.sources.database import DatabaseTable
+from skipscan.sources.jsonl import Dump
+
+__all__ = [
+    "Chunking",
+    "Credentials",
+    "DatabaseSource",
+    "DatabaseTable",
+    "Dump",
+    "DumpError",
+    "Pace",
+    "TableSource",
+    "add_column",
+    "dump_columns",
+    "first_column",
+    "run_add_column",
+    "run_chain",
+    "run_dump",
+    "run_first_column",
+]

@@ -1,10 +1,11 @@
 """Strict reading of JSON lines that may be damaged or come from elsewhere.
 
-``from_json`` on its own is too forgiving to vet keys: it ignores whatever follows the first value, and asked for text
-it returns ``7`` and ``"7"`` alike. Two changes to the line before it is parsed close both gaps:
+``from_json`` on its own is too forgiving to vet keys: asked for text it returns ``7`` and ``"7"`` alike, it ignores
+whatever follows the first value, and it reads on past some errors. So:
 
 * every string, name or value, gets a mark after its opening quote, so that a *raw value* shows what kind it is;
-* the line goes into an array ahead of an unmarked sentinel, which is reached only if the line is exactly one value.
+* the line goes into an array ahead of an unmarked sentinel, which is reached only if the line is exactly one value;
+* the array is parsed as part of a record, whose corrupt-record field tells of any error that was passed over.
 
 Most lines are *plain*: exactly as a dump writes them, with simple values. One pattern recognises these, and their raw
 values are cut out of the text without parsing it.
@@ -36,6 +37,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "maxNumLen": _NO_LIMIT,
     "maxNestingDepth": _NO_LIMIT,
+    "columnNameOfCorruptRecord": "corrupt",
 }
 _RAW_MAP = T.MapType(T.StringType(), T.StringType())
 
@@ -123,8 +125,8 @@ def text_value(raw: Column) -> Column:
 
 def _with_raw_map(lines: DataFrame) -> DataFrame:
     """Add ``_object``: all raw values by marked name, or null unless the line is exactly one JSON object."""
-    parsed = with_costly_columns(lines, {"_pair": _parse_with_sentinel(_RAW_MAP)})
-    return parsed.withColumn("_object", _ahead_of_sentinel(F.col("_pair"))).drop("_pair")
+    parsed = with_costly_columns(lines, {"_parsed": _parse_with_sentinel(_RAW_MAP)})
+    return parsed.withColumn("_object", _ahead_of_sentinel(F.col("_parsed"))).drop("_parsed")
 
 
 def _with_raw_record(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -134,9 +136,9 @@ def _with_raw_record(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     plain = F.when(_is_plain(names), F.struct(*map(_cut_out, names), F.lit(None)).cast(raw_type))
     return (
         lines.withColumn("_plain", plain)
-        .withColumn("_pair", F.when(F.col("_plain").isNull(), _parse_with_sentinel(raw_type)))
-        .withColumn("_object", F.coalesce("_plain", _ahead_of_sentinel(F.col("_pair"))))
-        .drop("_plain", "_pair")
+        .withColumn("_parsed", F.when(F.col("_plain").isNull(), _parse_with_sentinel(raw_type)))
+        .withColumn("_object", F.coalesce("_plain", _ahead_of_sentinel(F.col("_parsed"))))
+        .drop("_plain", "_parsed")
     )
 
 
@@ -155,12 +157,13 @@ def _cut_out(name: str) -> Column:
 
 def _parse_with_sentinel(object_type: T.DataType) -> Column:
     marked = F.regexp_replace("line", _STRING, f'"{_MARK}$1')
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_SENTINEL}":0}}]'))
-    return F.from_json(wrapped, T.ArrayType(object_type), _STRICT)
+    wrapped = F.concat(F.lit('{"pair":['), marked, F.lit(f',{{"{_SENTINEL}":0}}]}}'))
+    return F.from_json(wrapped, T.StructType().add("pair", T.ArrayType(object_type)).add("corrupt", "string"), _STRICT)
 
 
-def _ahead_of_sentinel(pair: Column) -> Column:
-    return F.when(F.get(pair, 1)[_SENTINEL].isNotNull(), F.get(pair, 0))
+def _ahead_of_sentinel(parsed: Column) -> Column:
+    is_one_value = F.get(parsed["pair"], 1)[_SENTINEL].isNotNull()
+    return F.when(parsed["corrupt"].isNull() & is_one_value, F.get(parsed["pair"], 0))
 
 
 def _typed_value(raw: Column, field: T.StructField, time_spelling: str) -> Column:

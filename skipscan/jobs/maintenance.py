@@ -1,4 +1,4 @@
-"""Looking after finished dumps: merging them, repairing them, and loading them into a typed table."""
+"""Looking after finished dumps: merging, verifying and repairing them, and loading them into a typed table."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from skipscan.errors import BadColumn, DumpError
 from skipscan.functions.columns import col, project, type_of
-from skipscan.functions.json_decode import LineFormat, decode_lines
+from skipscan.functions.json_decode import LineFormat, decode_lines, is_usable
 from skipscan.functions.literals import array_literal, range_number
 from skipscan.jobs.chunked import write_chunks
 from skipscan.operators.chunks import Chunking, ChunkPlan
@@ -45,6 +45,16 @@ def compact_dumps(
     return dump
 
 
+def verify_dump(dump_dir: str, expected: DataFrame, line_format: LineFormat) -> dict[str, int]:
+    """How many tuples are ``missing`` from a dump or ``surplus`` in it, and how many of its lines are ``unsound``."""
+    spark = expected.sparkSession
+    with scratch_scope(spark):
+        decoded = materialize(decode_lines(read_lines(spark, dump_dir), line_format).select("status", "record"))
+        findings = reconcile(decoded.where(is_usable()).select("record.*"), expected)
+        counts = dict(findings.groupBy("finding").count().collect())
+        return {"missing": 0, "surplus": 0, **counts, "unsound": decoded.where(~is_usable()).count()}
+
+
 def repair_dump(dump_dir: str, expected: DataFrame, line_format: LineFormat, sort_column: str) -> DataFrame:
     """Make a chunked dump hold exactly the ``expected`` tuples, rewriting only the folders that need it.
 

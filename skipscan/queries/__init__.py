@@ -1,6 +1,24 @@
 """Ready-made runs for a metering database, which also serve as worked examples of the library.
 
-Each is a function of ``(spark, data_dir)``, where ``data_dir`` holds one Parquet table per name (the README lists
-them). Folders and stored tables are written to scratch space. Where SQL can state a result, a constant beside the
-function does so in DuckDB's dialect, and the tests compare the two.
+Each is a function of ``(spark, data_dir)``, where ``data_dir`` holds the Parquet tables that ``tables.py`` describes.
+Folders and stored tables are written to scratch space. Where SQL can state a result, a constant beside the function
+does so in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skipscan.errors import DumpError
+
+
+def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query for a name such as ``intervals.interval_profile``."""
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"{__name__}.{module}"), function)
+    except (AttributeError, ModuleNotFoundError) as error:
+        raise DumpError(f"there is no query {name!r}; name it as module.function") from error

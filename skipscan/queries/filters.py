@@ -45,7 +45,7 @@ PARSE_FILTERS_SQL = f"""
 # The valid saved filters, and each pair of such a filter and a reading that passes it.
 _PASSING_READINGS_SQL = f"""
     WITH parts AS (
-        SELECT *, {_LITERAL_VALUES_SQL}
+        SELECT *, TRY_CAST(spelled AS DECIMAL(36, 12)) AS exact_value, {_LITERAL_VALUES_SQL}
         FROM (SELECT *, unnest(regexp_extract(filter_text, '^ *([a-z_]+) *(>=|<=|==|>|<) *(.*?) *$',
                                               ['subject', 'op', 'spelled'])) FROM saved_filters)),
     valid AS (
@@ -54,10 +54,10 @@ _PASSING_READINGS_SQL = f"""
            OR time_value IS NOT NULL AND subject IN ('measured_at', 'billed_on', 'received_at')),
     compared AS (
         SELECT filter_id, extract_name, op, reading_id, device_id, channel,
-               CASE subject WHEN 'reading_id' THEN reading_id - number_value
-                    WHEN 'device_id' THEN device_id - number_value
-                    WHEN 'channel' THEN channel - number_value WHEN 'reading_value' THEN reading_value - number_value
-                    WHEN 'charge' THEN charge - TRY_CAST(spelled AS DECIMAL(30, 12))
+               CASE subject WHEN 'reading_id' THEN reading_id - exact_value
+                    WHEN 'device_id' THEN device_id - exact_value
+                    WHEN 'channel' THEN channel - exact_value WHEN 'reading_value' THEN reading_value - number_value
+                    WHEN 'charge' THEN charge - exact_value
                     WHEN 'measured_at' THEN epoch_us(measured_at) - epoch_us(time_value)
                     WHEN 'received_at' THEN epoch_us(received_at) - epoch_us(time_value)
                     WHEN 'billed_on' THEN epoch_us(billed_on::TIMESTAMP) - epoch_us(time_value) END AS excess

@@ -13,7 +13,7 @@ from skipscan.jobs.source import TableSource
 from skipscan.jobs.steps import run_add_column, run_chain, run_dump, run_first_column
 from skipscan.operators.chunks import Chunking
 from skipscan.queries.inputs import indexed_source, key_folder, new_path
-from skipscan.queries.shared_sql import CHUNK_DIR_SQL, MOMENT_LINE_SQL, TYPED_KEY_LINES_SQL
+from skipscan.queries.shared_sql import CHUNK_DIR_SQL, MOMENT_LINE_SQL, TYPED_KEY_LINES_SQL, cells_sql
 from skipscan.queries.tables import MOMENT, PAIR, SERIES, read_table
 from skipscan.sources.files import folder_label
 
@@ -186,15 +186,11 @@ def enumerate_leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_leading_columns(sources, new_path(spark, "leading-columns"))
 
 
-ENUMERATE_LEADING_COLUMNS_SQL = """
-    WITH cells AS (
-        SELECT 'readings' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM readings)
-            UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-        UNION ALL SELECT 'devices', * FROM (SELECT COLUMNS(*)::VARCHAR FROM devices)
-            UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-        UNION ALL SELECT 'alarms', * FROM (SELECT COLUMNS(*)::VARCHAR FROM alarms)
-            UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
-    SELECT table_name, column_name, count(DISTINCT cell) AS n_values, count(*) - count(cell) AS n_null_rows
+ENUMERATE_LEADING_COLUMNS_SQL = f"""
+    WITH cells AS (SELECT 'readings' AS table_name, * FROM ({cells_sql("readings")})
+                   UNION ALL SELECT 'devices', * FROM ({cells_sql("devices")})
+                   UNION ALL SELECT 'alarms', * FROM ({cells_sql("alarms")}))
+    SELECT table_name, column_name, count(DISTINCT cell) AS n_values, count(row_no) - count(cell) AS n_null_rows
     FROM cells SEMI JOIN (SELECT * FROM source_indexes WHERE seq_in_index = 1) USING (table_name, column_name)
     GROUP BY ALL
 """

@@ -10,7 +10,7 @@ from skipscan.functions.json_encode import json_line
 from skipscan.operators import line_profile
 from skipscan.operators.distinct import dump_values
 from skipscan.queries.inputs import MOMENT_SCHEMA, new_path
-from skipscan.queries.shared_sql import KEY_MEMBERS_SQL, TYPED_KEY_LINES_SQL
+from skipscan.queries.shared_sql import JSON_OBJECT_SQL, KEY_MEMBERS_SQL, TYPED_KEY_LINES_SQL
 from skipscan.queries.tables import read_table
 from skipscan.sources.jsonl import write_jsonl
 from skipscan.sources.key_files import account_for_rejects
@@ -76,7 +76,7 @@ PARSE_KEY_LINES_SQL = f"""
         FROM ({TYPED_KEY_LINES_SQL})),
     judged AS (
         SELECT *, CASE WHEN trim(line, ' ') = '' THEN 'blank'
-                       WHEN NOT json_valid(line) THEN 'not_object' WHEN json_type(line) <> 'OBJECT' THEN 'not_object'
+                       WHEN ({JSON_OBJECT_SQL}) IS NULL THEN 'not_object'
                        WHEN NOT list_has_all(filled, needed) THEN 'missing_key'
                        WHEN device_id IS NULL OR len(needed) > 1 AND channel IS NULL
                             OR len(needed) > 2 AND measured_at IS NULL THEN 'bad_type' ELSE 'ok' END AS status
@@ -117,11 +117,8 @@ def line_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_profile.column_drift(read_table(spark, data_dir, "key_lines"))
 
 
-LINE_COLUMN_DRIFT_SQL = """
-    WITH lines AS (
-        SELECT *, CASE WHEN NOT json_valid(line) THEN NULL
-                       WHEN json_type(line) = 'OBJECT' THEN json_keys(line) END AS names
-        FROM key_lines),
+LINE_COLUMN_DRIFT_SQL = f"""
+    WITH lines AS (SELECT *, json_keys({JSON_OBJECT_SQL}) AS names FROM key_lines),
     firsts AS (SELECT folder, arg_min(names, line_id) AS expected FROM lines WHERE names IS NOT NULL GROUP BY folder)
     SELECT folder, file_name, count(*) AS n_lines, count(*) - count(names) AS n_unreadable,
            count(*) FILTER (NOT list_has_all(names, expected)) AS n_lacking,

@@ -3,14 +3,18 @@
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_TIME = rf"\d{{4}}-\d\d-\d\d([T ]{_CLOCK}(\.\d{{1,6}})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?"
 
+# A row's line if it is a JSON object, else null. DuckDB alone would also accept trailing commas, NaN and Infinity.
+JSON_OBJECT_SQL = r"""
+    CASE WHEN NOT json_valid(line) THEN NULL
+         WHEN regexp_matches(regexp_replace(line, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[]}]|nan|inf') THEN NULL
+         WHEN json_type(line) = 'OBJECT' THEN line END"""
+
 
 def _members_sql(table: str) -> str:
     return f"""
         SELECT line_id, member.key AS name, member.type AS type, CAST(member.value AS VARCHAR) AS raw,
                CASE WHEN member.type = 'VARCHAR' THEN member.value ->> '$' END AS text
-        FROM (SELECT line_id, CASE WHEN json_valid(line) THEN line ELSE 'null' END AS doc FROM {table}),
-             json_each(doc) AS member
-        WHERE json_type(doc) = 'OBJECT'
+        FROM (SELECT line_id, {JSON_OBJECT_SQL} AS doc FROM {table}), json_each(doc) AS member
         QUALIFY member.id = max(member.id) OVER (PARTITION BY line_id, member.key)"""
 
 
@@ -54,3 +58,12 @@ MOMENT_LINE_SQL = """
 
 # A row's chunk_id, zero-padded to the width of the highest.
 CHUNK_DIR_SQL = "lpad(chunk_id::VARCHAR, length((max(chunk_id) OVER ())::VARCHAR)::INT, '0')"
+
+
+def cells_sql(table: str) -> str:
+    """Each ``cell`` of a table as text, with its ``row_no`` and ``column_name``, and each column's name on its own."""
+    source = "(SELECT * REPLACE (reading_value + 0.0 AS reading_value) FROM readings)" if table == "readings" else table
+    return f"""
+        SELECT * FROM (SELECT row_number() OVER () AS row_no, COLUMNS(*)::VARCHAR FROM {source})
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE row_no)))
+        UNION ALL SELECT NULL, column_name, NULL FROM (DESCRIBE {table})"""

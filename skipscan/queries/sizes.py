@@ -11,7 +11,7 @@ from skipscan.operators import chunks
 from skipscan.operators.distinct import dump_columns
 from skipscan.plans import balancing, estimates, models, sizes
 from skipscan.queries.inputs import indexed_source, new_path
-from skipscan.queries.shared_sql import CHUNK_DIR_SQL
+from skipscan.queries.shared_sql import CHUNK_DIR_SQL, cells_sql
 from skipscan.queries.tables import MOMENT, PAIR, SERIES, read_table
 from skipscan.sources.scratch import materialize
 
@@ -88,10 +88,8 @@ def index_step_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.index_step_sizes(source.rows, source.indexes)
 
 
-INDEX_STEP_SIZES_SQL = """
-    WITH cells AS (
-        SELECT * FROM (SELECT reading_id AS id, COLUMNS(*)::VARCHAR FROM readings)
-        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE id)))),
+INDEX_STEP_SIZES_SQL = f"""
+    WITH cells AS ({cells_sql("readings")}),
     listed AS (SELECT * FROM source_indexes WHERE table_name = 'readings'),
     prefixes AS (
         SELECT step.key_name, step.seq_in_index, part.seq_in_index AS position, part.column_name,
@@ -99,11 +97,12 @@ INDEX_STEP_SIZES_SQL = """
         FROM listed AS step
         JOIN listed AS part ON part.key_name = step.key_name AND part.seq_in_index <= step.seq_in_index),
     tuples AS (
-        SELECT key_name, seq_in_index, list(cell ORDER BY position) AS tuple,
+        SELECT key_name, seq_in_index, row_no, list(cell ORDER BY position) AS tuple,
                bool_and(cell IS NOT NULL OR position = seq_in_index AND width > 1) AS reachable
-        FROM prefixes JOIN cells USING (column_name) GROUP BY key_name, seq_in_index, width, id HAVING count(*) = width)
+        FROM prefixes JOIN cells USING (column_name)
+        GROUP BY key_name, seq_in_index, width, row_no HAVING count(*) = width)
     SELECT key_name, seq_in_index, count(DISTINCT tuple) FILTER (reachable) AS n_lines,
-           count(*) FILTER (NOT reachable) AS n_rows_lost
+           count(row_no) FILTER (NOT reachable) AS n_rows_lost
     FROM tuples GROUP BY ALL
 """
 

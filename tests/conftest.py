@@ -6,19 +6,23 @@ from pathlib import Path
 import pytest
 
 from skipscan.session import build_session
-from tests.support import session_settings
+from tests.odd_tables import VARIANTS, write_tables
+from tests.support import session_settings, write_parquet
+
+FILES_PER_TABLE = 2
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that a result which depends on the zone shows up as wrong."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -27,6 +31,35 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def data_dirs(spark, data_root, tmp_path_factory):
+    """The folder of each version of the metering database."""
+    built = {name: write_tables(tmp_path_factory.mktemp(name), rows()) for name, rows in VARIANTS.items()}
+    return {"sample": str(data_root / "sf0.001"), **built}
+
+
+@pytest.fixture(params=["sample", *VARIANTS])
+def data_dir(request, data_dirs):
+    """Each version in turn. The odd one takes the paths of large inputs, so that both kinds of plan are covered."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
+    return data_dirs[request.param]
+
+
+@pytest.fixture(scope="session")
+def table(spark, tmp_path_factory):
+    """Make a DataFrame of tuples, or of the values of a single column, that is scanned from several Parquet files."""
+
+    def make(rows, schema):
+        folder = tmp_path_factory.mktemp("table")
+        rows = [row if isinstance(row, tuple) else (row,) for row in rows]
+        for number in range(FILES_PER_TABLE):
+            write_parquet(folder / f"part-{number}.parquet", rows[number::FILES_PER_TABLE], schema)
+        return spark.read.schema(schema).parquet(str(folder))
+
+    return make
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: nothing is broadcast, and shuffles keep all their partitions."""

@@ -1,10 +1,43 @@
-"""Helpers for comparing results with plain Python values and with SQL."""
+"""Helpers for building small tables and for comparing results with plain Python values and with SQL."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+
+def write_parquet(path, rows, schema):
+    """Write tuples to one Parquet file; ``schema`` is a Spark column list."""
+    fields = to_arrow_schema(T.StructType.fromDDL(schema))
+    pq.write_table(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields), path)
+
+
+def write_lines(path, *lines):
+    """Write a text file and return the folder that holds it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path.parent)
+
+
+def lines_in(folder):
+    """The sorted lines of the part files that lie directly in a folder."""
+    return sorted(line for file in Path(folder).glob("part-*") for line in file.read_text().splitlines())
+
+
+def chunks_in(folder):
+    """The lines of each visible subfolder."""
+    return {chunk.name: lines_in(chunk) for chunk in sorted(Path(folder).glob("[!_.]*/"))}
+
+
+def snapshot(folder):
+    """Every file below a folder with its bytes, to show later that nothing was touched."""
+    return {file: file.read_bytes() for file in Path(folder).rglob("*") if file.is_file()}
 
 
 def bag(rows):
@@ -22,6 +55,12 @@ def _hashable(value):
     return "NaN" if value != value else value
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def tables_in(data_dir):
     """A DuckDB connection with a view for each Parquet table in the folder."""
@@ -41,7 +80,8 @@ def assert_matches_sql(result, data_dir, sql):
     with tables_in(data_dir) as connection:
         expected = connection.sql(sql)
         assert sorted(expected.columns) == sorted(result.columns)
-        assert bag(result) == bag(expected.select(*result.columns).fetchall())
+        found, wanted = bag(result), bag(expected.select(*result.columns).fetchall())
+    assert found == wanted, f"surplus {list(found - wanted)[:5]!s:.1000}, missing {list(wanted - found)[:5]!s:.1000}"
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Each ready-made query against the SQL that states its result."""
+"""Each ready-made query against the SQL that states its result, on sample, odd, all-null and empty tables."""
 
 import importlib
 import inspect
@@ -18,10 +18,6 @@ def _queries_with_sql():
                 yield pytest.param(query, sql, id=name)
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-
-
-@each_query
-def test_on_sample_tables(spark, data_root, query, sql):
-    data_dir = str(data_root / "sf0.001")
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
