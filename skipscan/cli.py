@@ -244,6 +244,7 @@ def _parser() -> ArgumentParser:
         _option("-a", "--column-to-add", required=True, help="the column by which the keys are widened"),
         repeated("--value-filter", meaning="a condition on the added column"),
         _option("--held", nargs="+", help="the columns of the key lines, if not those of their first record"),
+        _option("-p", dest="max_connections", type=int, help="short for --max-connections"),
         _option("--max-chunks", type=int, help="stop after this many chunks"),
         _option("--chunks-per-pass", type=int, help="how many chunks are written at once, and so are lost in a crash"),
     )

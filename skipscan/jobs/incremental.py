@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from skipscan.functions.columns import cols, project
 from skipscan.operators.compare import reconcile
-from skipscan.sources.stored import KeyedTable, StoredTable
+from skipscan.operators.joins import fits_broadcast
+from skipscan.sources.stored import KeyedTable, StoredTable, month_number
+
+_HASH_ROW_BYTES = 16
 
 
 def merge_new_tuples(table: StoredTable, extract: DataFrame, labels: Mapping[str, object] | None = None) -> None:
@@ -20,18 +23,41 @@ def merge_new_tuples(table: StoredTable, extract: DataFrame, labels: Mapping[str
 
     ``labels`` are the values that the added rows get in the table's other columns, such as the number of the load.
     """
-    stored = project(table.rows_near(extract), extract.columns)
-    lacking = reconcile(stored, extract).where(F.col("finding") == "missing")
+    offered = table.typed(extract)
+    stored = project(rivals(table, offered), offered.columns)
+    lacking = reconcile(stored, offered).where(F.col("finding") == "missing")
     table.commit(lacking.withColumns({name: F.lit(value) for name, value in (labels or {}).items()}))
 
 
 def upsert_latest(table: KeyedTable, extract: DataFrame, version_columns: Sequence[str]) -> None:
     """Store each key's newest row, by the version columns, unless the table has one that is at least as new."""
-    offered = project(extract, table.schema.names).withColumn("_stored", F.lit(False))
-    stored = project(table.rows_near(offered), [*table.keys, *version_columns]).withColumn("_stored", F.lit(True))
+    offered = table.typed(extract).withColumn("_stored", F.lit(False))
+    stored = project(rivals(table, project(offered, table.keys)), [*table.keys, *version_columns])
+    both = offered.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
     # Spark keeps only each task's newest row per key before the shuffle, so a hot key is harmless. With the key's
     # hash in front, its sorts rarely need to look beyond their first column.
     same_key = Window.partitionBy(F.hash(*cols(table.keys)), *cols(table.keys))
     newest_first = same_key.orderBy([column.desc() for column in cols([*version_columns, "_stored"])])
-    ranked = offered.unionByName(stored, allowMissingColumns=True).withColumn("_age", F.row_number().over(newest_first))
-    table.commit(ranked.where((F.col("_age") == 1) & ~F.col("_stored")).drop("_age", "_stored"))
+    ranked = both.withColumn("_age", F.row_number().over(newest_first))
+    table.commit(ranked.where((F.col("_age") == 1) & ~F.col("_stored")))
+
+
+def rivals(table: StoredTable, keys: DataFrame) -> DataFrame:
+    """Stored rows, among them all that have one of the keys, which must include the table's time column.
+
+    A few late rows can touch every month of the history. So the keys of the thinnest months, as many as the session
+    allows, are broadcast, and these months' other rows are dropped in the scan instead of being shuffled.
+    """
+    if table.is_empty():
+        return table.read()
+    month = month_number(keys.schema, table.time_column).alias("_month")
+    thin, thick, n_bytes = [], [], 0
+    for number, n_rows in sorted(keys.groupBy(month).count().collect(), key=lambda row: row["count"]):
+        n_bytes += n_rows * _HASH_ROW_BYTES
+        (thin if fits_broadcast(keys.sparkSession, n_bytes) else thick).append(number)
+    if not thin:
+        return table.rows_in(thick)
+    key_hash = F.xxhash64(*cols(keys.columns)).alias("_hash")
+    late_keys = F.broadcast(keys.where(month.isin(thin)).select(key_hash))
+    hit = table.rows_in(thin).select("*", key_hash).join(late_keys, "_hash", "left_semi").drop("_hash")
+    return table.rows_in(thick).union(hit)

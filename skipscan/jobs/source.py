@@ -8,17 +8,18 @@ from functools import cached_property
 from itertools import zip_longest
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skipscan.errors import BadColumn
-from skipscan.functions.columns import col, subschema, type_of
+from skipscan.functions.columns import col, int_div, project, subschema, type_of
 from skipscan.functions.filters import Filter, apply_filters
 from skipscan.functions.types import RANGE_TYPES
-from skipscan.operators.chunks import Chunking, ChunkPlan
+from skipscan.operators.chunks import ChunkPlan
 from skipscan.operators.distinct import first_column
 from skipscan.operators.key_list import KeyList
+from skipscan.operators.ordering import with_rank
 from skipscan.plans.indexes import Index, indexes_of
 from skipscan.plans.intervals import Axis, Split
 from skipscan.sources.database import NO_ROWS, DatabaseTable
@@ -84,8 +85,8 @@ class DatabaseSource:
     """A database table, asked for the distinct tuples of key ranges and never for one key at a time.
 
     Attributes:
-        max_statements: neighbouring intervals of a first column share a statement where there would be more.
-        keys_per_statement: a chunk with more values than this is fetched by several statements.
+        max_statements: neighbouring ranges share a statement where one scan would otherwise have more than this.
+        keys_per_statement: a chunk with more keys than this is fetched by several statements.
         max_connections: how many statements may run at once; by default as many as Spark has cores.
         conditions: SQL conditions that every statement gets; see :meth:`pinned`.
     """
@@ -144,29 +145,33 @@ class DatabaseSource:
         return self._fetch([column], statements, filters).where(col(column).isNotNull())
 
     def rows_for(self, keys: KeyList, new_column: str, filters: Sequence[Filter], plan: ChunkPlan) -> DataFrame:
-        """Fetch the smallest box around each range of the keys. The rows are stored, so no statement runs twice."""
-        held = subschema(self.schema, keys.columns)
-        bounded = [field.name for field in held if isinstance(field.dataType, RANGE_TYPES)]
+        """One statement per range of the keys. The rows are stored, so that no statement has to run twice."""
+        columns = self._seekable(keys.columns, new_column)
         statements = [[]]
-        if bounded:
-            ranges = self._statement_ranges(keys, new_column, bounded, plan)
-            sides = [(name, op, extreme) for name in bounded for op, extreme in ((">=", F.min), ("<=", F.max))]
-            boxes = keys.rows.groupBy(ranges.chunk_id().alias("_range"))
-            boxes = boxes.agg(*(extreme(col(name)) for name, _, extreme in sides))
+        if columns:
             statements = [
-                [self.table.comparison(name, op, value) for (name, op, _), value in zip(sides, box)]
-                for _, *box in sorted(boxes.collect())
+                [self.table.key_comparison(columns, ">=", first), self.table.key_comparison(columns, "<=", last)]
+                for first, last in self._key_ranges(keys, columns, plan)
             ]
         return materialize(self._fetch([*keys.columns, new_column], statements, filters))
 
-    def _statement_ranges(self, keys: KeyList, new_column: str, bounded: list[str], plan: ChunkPlan) -> ChunkPlan:
-        """The chunks themselves where they suit the database; else ranges of the column that leads the index."""
-        leading = [index.columns[0] for index in self.indexes if index.allows(keys.columns, new_column)]
-        suitable = [name for name in leading if name in bounded] or bounded
-        if plan.column in suitable and plan.chunk_size <= self.keys_per_statement:
-            return plan
-        column = plan.column if plan.column in suitable else suitable[0]
-        return ChunkPlan.of_keys(keys, column, Chunking(every=self.keys_per_statement))
+    def _seekable(self, held: Sequence[str], new_column: str) -> list[str]:
+        """The held columns that can bound a statement, in the order of an index that fits the step, if there is one."""
+        fitting = (index.columns[: len(held)] for index in self.indexes if index.allows(held, new_column))
+        return [name for name in next(fitting, held) if isinstance(type_of(self.schema, name), RANGE_TYPES)]
+
+    def _key_ranges(self, keys: KeyList, columns: Sequence[str], plan: ChunkPlan) -> list[tuple[Row, Row]]:
+        """The first and last key of each statement.
+
+        Ranges are cut between whole keys, so the keys below one hot leading value are shared out like any others. If
+        the chunks follow the index too, no range reaches from one chunk into the next.
+        """
+        distinct_keys = project(keys.rows, columns).distinct().select(F.struct("*").alias("_key"))
+        ranked, n_keys = with_rank(distinct_keys, "_key", "_rank")
+        size = max(self.keys_per_statement, -(-n_keys // self.max_statements))
+        chunk = plan.chunk_id() if plan.column == columns[0] else F.lit(0)
+        ranges = ranked.select("*", "_key.*").groupBy(chunk.alias("_chunk"), int_div(F.col("_rank"), size))
+        return sorted((first, last) for _, _, first, last in ranges.agg(F.min("_key"), F.max("_key")).collect())
 
     def _fetch(self, columns: Sequence[str], statements: list[list[str]], filters: Sequence[Filter]) -> DataFrame:
         shared = [*self.conditions, *self.table.conditions_for(filters)]

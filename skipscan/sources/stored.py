@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.errors import BadColumn
-from skipscan.functions.columns import col, cols, type_of
+from skipscan.errors import BadColumn, OutputExists
+from skipscan.functions.columns import col, cols, project, type_of
 from skipscan.functions.times import without_zone
 from skipscan.sources.files import NO_MARKER, Location, finished_note, is_finished, publish, set_aside
 
@@ -52,14 +52,16 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._rows_of(self._live_commits()).select(cols(self.schema.names))
 
-    def rows_near(self, batch: DataFrame) -> DataFrame:
-        """All committed rows, superseded ones included, of the months that a batch touches."""
-        live = self._live_commits()
-        rows = self._rows_of(live)
-        if live and self.time_column is not None:
-            months = batch.agg(F.collect_set(month_number(batch.schema, self.time_column))).first()[0]
-            rows = rows.where(F.col(MONTH).isin(months))
-        return rows.select(cols(self.schema.names))
+    def rows_in(self, months: Sequence[int]) -> DataFrame:
+        """All committed rows of these months, superseded ones included."""
+        return self._rows_of(self._live_commits()).where(F.col(MONTH).isin(months)).select(cols(self.schema.names))
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's columns that the rows have, in the table's order and types."""
+        return rows.select([col(each.name).cast(each.dataType) for each in self.schema if each.name in rows.columns])
+
+    def is_empty(self) -> bool:
+        return not self._live_commits()
 
     def has_commit(self, number: int) -> bool:
         return is_finished(self._commit_folder(number))
@@ -72,10 +74,9 @@ class StoredTable:
         if number is None:
             number = max(self._live_commits(), default=-1) + 1
         if self.has_commit(number):
-            raise ValueError(f"{self.folder} has a commit {number} already")
-        typed = rows.select([col(field.name).cast(field.dataType) for field in self.schema])
+            raise OutputExists(f"{self.folder} has a commit {number} already")
         with self.folder.temporary_child("_writing") as staged:
-            stage_parquet(typed, staged.path, self.time_column)
+            stage_parquet(self.typed(project(rows, self.schema.names)), staged.path, self.time_column)
             if staged.subfolders():
                 set_aside(self._commit_folder(number))
                 publish(staged, self._commit_folder(number), {"is_snapshot": is_snapshot})
@@ -133,7 +134,7 @@ class KeyedTable(StoredTable):
         live = self._live_commits()
         is_snapshot = len(live) >= self.snapshot_every
         if is_snapshot:
-            newest = rows.withColumn(_COMMIT, F.lit(live[0] + 1))
+            newest = self.typed(rows).withColumn(_COMMIT, F.lit(live[0] + 1))
             rows = self._latest(self._rows_of(live).drop(MONTH).unionByName(newest))
         self._write(rows, number, is_snapshot)
 

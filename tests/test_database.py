@@ -2,9 +2,11 @@
 
 import json
 import uuid
+from contextlib import closing
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
@@ -22,28 +24,32 @@ NOON = datetime(2024, 5, 6, 12, 0, 0, 250)
 ROWS = [(1, -7, NOON), (2, -7, NOON), (3, -7, None), (4, None, NOON), (5, 0, datetime(1969, 12, 31)), (6, 9, NOON)]
 
 
+def insert(database, number, device, at):
+    device, at = "NULL" if device is None else device, "NULL" if at is None else f"'{at}'"
+    database.execute(f'INSERT INTO "Event log" ("id", "device", "at") VALUES ({number}, {device}, {at})')
+
+
 @pytest.fixture
 def database(spark, tmp_path):
-    """A new database with the table ``Event log``: a function that runs a statement, and the credentials file."""
+    """A new database with the table ``Event log``. It can ``execute`` a statement, and has a ``credentials`` file."""
     java, url = spark._jvm.java, f"jdbc:derby:memory:{uuid.uuid4().hex}"
     java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    connection = java.sql.DriverManager.getConnection(f"{url};create=true")
-    execute = connection.createStatement().execute
-    execute("""
-        CREATE TABLE "Event log" ("id" INT, "device" BIGINT, "at" TIMESTAMP, "day" DATE DEFAULT '2024-05-06',
-                                  "price" DECIMAL(6, 2) DEFAULT 1.5, "code" VARCHAR(9) DEFAULT 'ok')""")
-    execute('CREATE INDEX "ix" ON "Event log" ("device", "at")')
-    for row in ROWS:
-        values = ("NULL" if value is None else f"'{value}'" if value is row[2] else str(value) for value in row)
-        execute(f'INSERT INTO "Event log" ("id", "device", "at") VALUES ({", ".join(values)})')
-    (tmp_path / "database.json").write_text(json.dumps({"url": url}))
-    yield execute, str(tmp_path / "database.json")
-    connection.close()
+    credentials = tmp_path / "database.json"
+    credentials.write_text(json.dumps({"url": url}))
+    with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        database = SimpleNamespace(execute=connection.createStatement().execute, credentials=str(credentials))
+        database.execute("""
+            CREATE TABLE "Event log" ("id" INT, "device" BIGINT, "at" TIMESTAMP, "day" DATE DEFAULT '2024-05-06',
+                                      "price" DECIMAL(6, 2) DEFAULT 1.5, "code" VARCHAR(9) DEFAULT 'ok')""")
+        database.execute('CREATE INDEX "ix" ON "Event log" ("device", "at")')
+        for row in ROWS:
+            insert(database, *row)
+        yield database
 
 
 @pytest.fixture
 def source(spark, database):
-    return DatabaseSource(DatabaseTable(spark, Credentials.from_file(spark, database[1]), "Event log"))
+    return DatabaseSource(DatabaseTable(spark, Credentials.from_file(spark, database.credentials), "Event log"))
 
 
 @pytest.fixture
@@ -100,6 +106,18 @@ def test_statements_follow_the_index_even_if_chunks_do_not(source, statements, t
     assert len(statements) == 1
 
 
+def test_the_keys_of_a_hot_meter_are_shared_out(database, source, statements, tmp_path):
+    for number in range(10, 22):
+        insert(database, number, 0, datetime(2000 + number, 1, 1))
+    pairs = run_chain(source, ["device", "at"], str(tmp_path / "pairs"), intervals=1).folder.path
+    statements.clear()
+    narrow = replace(source, keys_per_statement=4)
+    dump = run_add_column(narrow, pairs, "id", str(tmp_path / "out"), sort_column="device", force_index=False)
+    assert sorted(row.id for row in dump.rows().collect()) == [1, 2, 5, 6, *range(10, 22)]
+    fetched = [source.table.distinct_rows(["device", "at"], [[sent]]).dropna().count() for sent in list(statements)]
+    assert fetched == [4, 4, 4, 3]
+
+
 @pytest.mark.parametrize(
     ("filters", "sent", "expected"),
     [
@@ -115,11 +133,9 @@ def test_filters_narrow_the_statements(source, statements, tmp_path, filters, se
 
 
 def test_a_pinned_dump_ignores_inserts_and_survives_deletes(database, source, tmp_path):
-    execute, _ = database
-
     def traffic(step):
-        execute("""INSERT INTO "Event log" ("id", "device", "at") VALUES (99, 9, '2025-01-01 00:00:00')""")
-        execute('DELETE FROM "Event log" WHERE "device" = -7')
+        insert(database, 99, 9, datetime(2025, 1, 1))
+        database.execute('DELETE FROM "Event log" WHERE "device" = -7')
 
     dump = run_chain(source.pinned("id"), ["device", "at"], str(tmp_path / "out"), intervals=2, after_step=traffic)
     assert bag(dump.rows()) == bag([(0, datetime(1969, 12, 31)), (9, NOON)])
@@ -132,8 +148,8 @@ def test_text_keys_are_refused_before_anything_is_written(source, tmp_path):
 
 
 def test_the_command_line_takes_a_credentials_file(spark, database, tmp_path):
-    arguments = ["chain", "-c", database[1], "-t", "Event log", "--columns", "device", "at", "-p", "2", "--pin", "id"]
-    assert main([*arguments, "-f", "at < 1970", "-o", str(tmp_path / "out")], spark) == 0
+    arguments = ["chain", "-c", database.credentials, "-t", "Event log", "--columns", "device", "at", "-p", "2"]
+    assert main([*arguments, "--pin", "id", "-f", "at < 1970", "-o", str(tmp_path / "out")], spark) == 0
     assert chunks_in(tmp_path / "out" / "step-2") == {"0": ['{"at":"1969-12-31T00:00:00","device":0}']}
 
 

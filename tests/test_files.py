@@ -1,6 +1,5 @@
 """Folder names, publishing, and scratch space."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skipscan.errors import DumpError
 from skipscan.sources.files import Location, folder_label, folder_name, write_once
-from skipscan.sources.jsonl import FOLDER_NO, Dump, write_subfolders
+from skipscan.sources.jsonl import FOLDER_NO, Dump, stage_jsonl, write_subfolders
 from skipscan.sources.scratch import materialize, scratch_folder, scratch_scope
 from skipscan.sources.small_tables import collect_at_most
 from tests.support import bag, snapshot, write_lines
@@ -24,7 +23,8 @@ def test_any_label_makes_a_visible_folder_and_comes_back(table, tmp_path):
 
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     def fail(path):
-        write_lines(Path(path) / "part-0", "half")
+        stage_jsonl(spark.range(3), path)
+        assert snapshot(tmp_path)
         raise OSError("disk full")
 
     with pytest.raises(OSError, match="disk full"):

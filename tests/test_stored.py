@@ -6,9 +6,9 @@ from itertools import permutations
 import pytest
 from pyspark.sql import types as T
 
-from skipscan.jobs.incremental import merge_new_tuples, upsert_latest
+from skipscan.jobs.incremental import merge_new_tuples, rivals, upsert_latest
 from skipscan.sources.stored import KeyedTable, StoredTable, stage_parquet
-from tests.support import bag, plan_of, snapshot
+from tests.support import bag, session_settings, snapshot
 
 MAY, JUNE = datetime(2024, 5, 31, 23, 59), datetime(2024, 6, 1)
 VERSIONED = "k int, t timestamp_ntz, version int, v string"
@@ -43,12 +43,16 @@ def test_the_newest_row_wins_in_any_order(spark, table, tmp_path, batches):
     assert snapshot(tmp_path) == files
 
 
-def test_a_load_reads_only_its_own_months(spark, table, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), T.StructType.fromDDL("t timestamp_ntz"), "t")
-    stored.commit(table([MAY, JUNE, None], "t timestamp_ntz"))
-    near = stored.rows_near(table([JUNE], "t timestamp_ntz"))
-    assert bag(near) == bag([(JUNE,)])
-    assert "202406" in next(line for line in plan_of(near).splitlines() if line.startswith("PartitionFilters"))
+@pytest.mark.parametrize(("limit", "n_rivals"), [("-1", 200), ("100", 101), ("1m", 51)])
+def test_a_late_row_does_not_drag_its_whole_month_into_the_shuffle(spark, table, tmp_path, limit, n_rivals):
+    schema = "k int, t timestamp_ntz"
+    stored = StoredTable(spark, str(tmp_path), T.StructType.fromDDL(schema), "t")
+    stored.commit(table([(key, time) for key in range(100) for time in (MAY, JUNE, None)], schema))
+    keys = [(0, MAY), *((key, JUNE) for key in range(50))]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        found = bag(rivals(stored, table(keys, schema)))
+    assert found.total() == n_rivals
+    assert bag(keys) <= found
 
 
 def test_a_commit_without_its_marker_does_not_count(spark, table, tmp_path):
