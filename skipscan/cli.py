@@ -22,12 +22,15 @@ from skipscan.jobs.chunked import Pace
 from skipscan.jobs.source import DatabaseSource, Source, TableSource
 from skipscan.operators.chunks import Chunking
 from skipscan.operators.compare import expected_tuples
+from skipscan.plans.estimates import estimate_step_sizes
 from skipscan.plans.intervals import DEFAULT_INTERVALS
 from skipscan.queries import find_query
 from skipscan.session import build_session
 from skipscan.sources.credentials import Credentials
 from skipscan.sources.database import DatabaseTable
 from skipscan.sources.jsonl import Dump, write_jsonl
+from skipscan.streaming.dumps import start_dump
+from skipscan.streaming.runner import table_stream
 
 DIFFERENT = 1
 REFUSED = 2
@@ -119,6 +122,19 @@ def dump(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def estimate(spark: SparkSession, args: Namespace) -> None:
+    """Print about how many lines each step of a dump of a Parquet table would write."""
+    for step in sorted(estimate_step_sizes(spark.read.parquet(args.parquet), args.columns).collect()):
+        print(f"step {step.step_no} ({step.column_name}): about {step.est_lines:,} lines")
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Append the unseen tuples of the Parquet files that have landed in a folder since the last run."""
+    schema = spark.read.parquet(args.parquet).schema
+    rows, filters = table_stream(spark, args.parquet, schema), _filters(args.filter, schema)
+    start_dump(rows, args.columns, args.output_directory, filters, args.every).awaitTermination()
+
+
 def verify(spark: SparkSession, args: Namespace) -> int:
     """Count a dump's missing and surplus tuples, compared with a Parquet table, and its unsound lines."""
     line_format = _line_format(spark, args.input_directory, args.schema)
@@ -251,6 +267,13 @@ def _parser() -> ArgumentParser:
     pin = _option("--pin", metavar="COLUMN", help="a rising id by which to leave out rows inserted during the run")
     command(chain, source, columns, output, filters, chunks, intervals, rule, resume, pin)
     command(dump, parquet, columns, output, filters, chunks, seconds)
+    command(estimate, parquet, columns)
+    command(
+        follow,
+        *(parquet, columns, filters),
+        _option("-o", "--output-directory", required=True, help="a new folder, or the one of the run before"),
+        _option("--every", metavar="INTERVAL", help="keep running, and look for files this often, as in '5 minutes'"),
+    )
     command(verify, parquet, folder, filters, seconds, schema)
     command(repair, parquet, folder, filters, seconds, schema, sort_column)
     folders = _option("-i", "--input-directories", nargs="+", required=True, help="the dumps to merge")

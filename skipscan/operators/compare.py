@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skipscan.functions.columns import col, cols, matches_whole, project
-from skipscan.functions.filters import Filters, apply_filters
+from skipscan.functions.columns import col, cols, matches_whole
+from skipscan.functions.filters import Filters
 from skipscan.functions.json_decode import LineFormat, decode_lines, is_usable
 from skipscan.functions.times import as_time_type, cut_to_second, without_zone
 from skipscan.functions.types import TIME_TYPES
-from skipscan.operators.distinct import is_reachable
+from skipscan.operators.distinct import reachable_tuples
 
 
 def sound_tuples(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -28,7 +28,7 @@ def expected_tuples(
     source: DataFrame, columns: Sequence[str], filters: Filters = (), whole_seconds: bool = False
 ) -> DataFrame:
     """The tuples that a dump with these arguments ought to hold. Repeats are left for the comparison to collapse."""
-    tuples = project(apply_filters(source, filters), columns).where(is_reachable(columns))
+    tuples = reachable_tuples(source, columns, filters)
     times = {field.name: field.dataType for field in tuples.schema if isinstance(field.dataType, TIME_TYPES)}
     cut = {name: as_time_type(cut_to_second(without_zone(col(name), kind)), kind) for name, kind in times.items()}
     return tuples.withColumns(cut) if whole_seconds else tuples

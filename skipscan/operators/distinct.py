@@ -47,8 +47,13 @@ def dump_columns(source: DataFrame, columns: Sequence[str], filters: Filters = (
 
     Filters may name any column of the source.
     """
+    return reachable_tuples(source, columns, filters).distinct()
+
+
+def reachable_tuples(source: DataFrame, columns: Sequence[str], filters: Filters = ()) -> DataFrame:
+    """The tuples of :func:`dump_columns`, once per source row, for callers that collapse repeats themselves."""
     require_column_list(columns)
-    return project(apply_filters(source, filters), columns).where(is_reachable(columns)).distinct()
+    return project(apply_filters(source, filters), columns).where(is_reachable(columns))
 
 
 def dump_values(source: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.functions.columns import all_present, col, cols, type_of
+from skipscan.functions.columns import all_present, col, cols, subschema, type_of
 from skipscan.functions.literals import array_literal
 from skipscan.functions.times import month_start
 from skipscan.operators.distinct import is_reachable
@@ -23,7 +23,7 @@ _QUANTILE_SKETCH_SIZE = 16_384
 def estimate_step_sizes(source: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``est_lines`` for each step of a dump of these columns, all from one scan."""
     steps = []
-    for step_no, name in enumerate(columns, 1):
+    for step_no, name in enumerate(subschema(source.schema, columns).names, 1):
         prefix = columns[:step_no]
         sketch = _tuple_sketch(prefix, is_reachable(prefix))
         lines = F.hll_sketch_estimate(sketch).alias("est_lines")

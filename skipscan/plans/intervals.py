@@ -23,29 +23,37 @@ from skipscan.functions.times import from_micros, to_micros
 DEFAULT_INTERVALS = 1_000_000
 
 _LARGEST = 2**63 - 1
-_WIDE = "decimal(21,0)"
+# Enough digits for an unsigned 64-bit key, which JDBC reads as a decimal, and one more for differences.
+_DIGITS = 20
+_WIDE = f"decimal({_DIGITS + 1},0)"
 
 
 @dataclass(frozen=True)
 class Axis:
-    """The conversion between the values of a type and 64-bit positions."""
+    """The conversion between the values of a type and whole positions, of which none is above ``largest``."""
 
     position: Callable[[Column], Column]
     value: Callable[[Column], Column]
+    largest: int = _LARGEST
 
     @classmethod
     def find(cls, data_type: T.DataType) -> Axis | None:
         if isinstance(data_type, T.IntegralType):
-            return cls(lambda value: value.cast("long"), lambda position: position)
+            return cls(lambda value: value.cast("long"), lambda position: position.cast("long"))
         if isinstance(data_type, T.DateType):
             return cls(F.unix_date, lambda position: F.date_from_unix_date(position.cast("int")))
         if isinstance(data_type, T.TimestampNTZType):
-            return cls(to_micros, from_micros)
+            return cls(to_micros, lambda position: from_micros(position.cast("long")))
         if isinstance(data_type, T.TimestampType):
-            return cls(F.unix_micros, F.timestamp_micros)
-        if isinstance(data_type, T.DecimalType) and data_type.precision <= 18:
-            units, unit = 10**data_type.scale, Decimal(1).scaleb(-data_type.scale)
-            return cls(lambda value: (value * units).cast("long"), lambda position: position * F.lit(unit))
+            return cls(F.unix_micros, lambda position: F.timestamp_micros(position.cast("long")))
+        if isinstance(data_type, T.DecimalType) and data_type.precision <= _DIGITS:
+            scale = data_type.scale
+            return cls(
+                lambda value: (value * _wide(10**scale)).cast(_WIDE),
+                # A product could lose places, so the point is moved in the text.
+                lambda position: F.concat(position, F.lit(f"e-{scale}")).cast(T.DecimalType(_DIGITS + 1, scale)),
+                largest=10**_DIGITS,
+            )
         return None
 
     @classmethod
@@ -74,6 +82,7 @@ class Split:
         lo, hi = rows.agg(axis.position(F.min(col(column))), axis.position(F.max(col(column)))).first()
         if lo is None:
             return cls(axis, 0, -1, 1)
+        lo, hi = int(lo), int(hi)
         return cls(axis, lo, hi, max(1, -((lo - hi) // target)))
 
     @property
@@ -81,21 +90,21 @@ class Split:
         return (self.hi - self.lo) // self.step + 1
 
     def interval_of(self, value: Column) -> Column:
-        position = self.axis.position(value).cast("long")
-        if self.hi - self.lo <= _LARGEST:
-            return int_div(position - self.lo, self.step)
-        return int_div(position.cast(_WIDE) - self.lo, F.lit(Decimal(self.step)))
+        position = self.axis.position(value)
+        if max(abs(self.lo), abs(self.hi), self.hi - self.lo) <= _LARGEST:
+            return int_div(position.cast("long") - self.lo, self.step)
+        return int_div(position.cast(_WIDE) - _wide(self.lo), _wide(self.step))
 
     def bounds(self, interval_id: Column) -> list[Column]:
         """An interval's ``range_start``, included ``range_last`` (at most ``hi``) and excluded ``range_end``."""
-        step = F.lit(Decimal(self.step))
-        start = interval_id * step + self.lo
+        step = _wide(self.step)
+        start = interval_id * step + _wide(self.lo)
         positions = {
             "range_start": start,
-            "range_last": F.least(start + step - 1, F.lit(self.hi)),
-            "range_end": F.least(start + step, F.lit(_LARGEST)),
+            "range_last": F.least(start + step - 1, _wide(self.hi)),
+            "range_end": F.least(start + step, _wide(self.axis.largest)),
         }
-        return [self.axis.value(position.cast("long")).alias(name) for name, position in positions.items()]
+        return [self.axis.value(position).alias(name) for name, position in positions.items()]
 
     def intervals(self, spark: SparkSession) -> DataFrame:
         return spark.range(self.count).select(F.col("id").alias("interval_id"), *self.bounds(F.col("id")))
@@ -164,3 +173,7 @@ def intervals_to_scan(
     overlaps = filter_condition([Filter("max_time", ">=", start), Filter("min_time", "<", end)], zones.schema)
     must_scan = F.coalesce(overlaps, F.lit(False)).alias("must_scan")
     return zones.select("interval_id", "n_rows", "min_time", "max_time", must_scan, "n_passing")
+
+
+def _wide(number: int) -> Column:
+    return F.lit(Decimal(number))

@@ -18,12 +18,17 @@ try:
 except ImportError:
     yaml = None
 
-# Connector/J settings that put the session in UTC and stream results instead of buffering them whole.
+# Connector/J settings that put the session in UTC, stream results instead of buffering them whole, and read TINYINT(1)
+# and YEAR as the integers they are.
 _MYSQL_PROPERTIES = {
     "connectionTimeZone": "+00:00",
     "forceConnectionTimeZoneToSession": "true",
     "useCursorFetch": "true",
+    "tinyInt1isBit": "false",
+    "yearIsDateType": "false",
 }
+# Other names that MySQL's Python clients accept for these settings.
+_ALIASES = {"db": "database", "passwd": "password", "username": "user"}
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,7 @@ class Credentials:
     def from_settings(cls, settings: Mapping[str, object]) -> Credentials:
         """Take a JDBC ``url``, or a MySQL ``host``, ``port`` and ``database``. All else is a connection property."""
         properties = {
-            name: str(value).lower() if isinstance(value, bool) else str(value)
+            _ALIASES.get(name, name): str(value).lower() if isinstance(value, bool) else str(value)
             for name, value in settings.items()
             if value is not None
         }

@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipscan.errors import OutputExists
@@ -143,7 +143,10 @@ def mark_finished(folder: Location, note: Mapping[str, object] | None = None) ->
 
 def finished_note(folder: Location) -> dict | None:
     """The note in a finished folder's marker, which may be empty; None if the folder is not finished."""
-    return json.loads((folder / MARKER).read_text() or "{}") if is_finished(folder) else None
+    if not is_finished(folder):
+        return None
+    text = (folder / MARKER).read_text()
+    return json.loads(text) if text.startswith("{") else {}
 
 
 def set_aside(folder: Location) -> None:
@@ -171,6 +174,16 @@ def write_once(target: Location, write: Callable[[str], None]) -> None:
             publish(staged, target)
 
 
+def gather_by_folder(rows: DataFrame, folder_column: str, lanes: int) -> DataFrame:
+    """Shuffle rows so that a partitioned write gives each subfolder a few large files instead of one per task.
+
+    A subfolder's rows keep to one of several lanes, by the task they come from, so even copies of one row do not meet.
+    Adaptive execution splits a heavy lane further by size.
+    """
+    laned = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    return laned.hint("rebalance", folder_column, "_lane").drop("_lane")
+
+
 def folder_name(label: str) -> str:
     """A visible, single-level folder name for any text; :func:`folder_label` gives the text back."""
     escaped = quote(label, safe="")

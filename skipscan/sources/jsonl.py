@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skipscan.errors import DumpError, UnfinishedDump
-from skipscan.functions.columns import cols
 from skipscan.functions.json_encode import json_line
 from skipscan.sources.files import (
     JOB_FILE,
@@ -20,6 +19,7 @@ from skipscan.sources.files import (
     Location,
     containing_folder,
     finished_note,
+    gather_by_folder,
     mark_finished,
     publish,
     require_absent,
@@ -34,6 +34,7 @@ FOLDER_NO = "_folder_no"
 
 # Each task may write to this many subfolders. With more, rows are gathered first, or the files would be tiny.
 _SUBFOLDERS_PER_TASK = 16
+_LEAST_LANES = 4
 _THREADS = 8
 
 
@@ -128,10 +129,8 @@ def write_subfolders(
     """Write rows as JSON lines, in one Spark job, to the subfolders that ``names`` gives for their ``FOLDER_NO``."""
     schema = rows.drop(FOLDER_NO).schema
     if len(names) > _SUBFOLDERS_PER_TASK:
-        # Every subfolder gets enough lanes to keep all cores busy, and adaptive execution splits a heavy lane by size.
-        lanes = -(-root.spark.sparkContext.defaultParallelism * _SUBFOLDERS_PER_TASK // len(names))
-        laned = rows.withColumn("_lane", F.pmod(F.hash(*cols(schema.names)), F.lit(lanes)))
-        rows = laned.hint("rebalance", FOLDER_NO, "_lane")
+        cores = root.spark.sparkContext.defaultParallelism
+        rows = gather_by_folder(rows, FOLDER_NO, lanes=max(_LEAST_LANES, cores // len(names)))
     write_text_subfolders(rows.select(FOLDER_NO, json_line(schema, whole_seconds).alias("line")), root, names, note)
 
 

@@ -15,13 +15,12 @@ from pyspark.sql import types as T
 from skipscan.errors import BadColumn, OutputExists
 from skipscan.functions.columns import col, cols, project, type_of
 from skipscan.functions.times import without_zone
-from skipscan.sources.files import NO_MARKER, Location, finished_note, is_finished, publish, set_aside
+from skipscan.sources.files import NO_MARKER, Location, finished_note, gather_by_folder, is_finished, publish, set_aside
 
 MONTH = "stored_month"
 
 _COMMIT = "commit_no"
-# Even a small month is written by a few tasks; adaptive execution splits a large one further by size.
-_LANES_PER_MONTH = 4
+_LANES_PER_MONTH = 16
 
 
 def month_number(schema: T.StructType, time_column: str | None) -> Column:
@@ -36,8 +35,7 @@ def stage_parquet(rows: DataFrame, path: str, time_column: str | None) -> None:
     """Write evenly sized files, in one subfolder per month, without marking the folder as finished."""
     by_month = rows.withColumn(MONTH, month_number(rows.schema, time_column))
     if time_column is not None:
-        lane = F.pmod(F.hash(*cols(rows.columns)), F.lit(_LANES_PER_MONTH))
-        by_month = by_month.withColumn("_lane", lane).hint("rebalance", MONTH, "_lane").drop("_lane")
+        by_month = gather_by_folder(by_month, MONTH, _LANES_PER_MONTH)
     by_month.write.options(**NO_MARKER).partitionBy(MONTH).parquet(path)
 
 

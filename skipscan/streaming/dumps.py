@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skipscan.functions.columns import cols, project
-from skipscan.functions.filters import Filters, apply_filters, checked_filters
-from skipscan.operators.distinct import add_column, dump_columns, is_reachable
+from skipscan.functions.columns import cols
+from skipscan.functions.filters import Filters, checked_filters
+from skipscan.operators.distinct import add_column, dump_columns, reachable_tuples
 from skipscan.operators.key_list import require_not_held
 from skipscan.sources.files import Location
 from skipscan.sources.key_files import key_format, usable_records
 from skipscan.sources.scratch import materialize
-from skipscan.streaming.runner import batch_folder, start_appending
+from skipscan.streaming.runner import batch_folder, claim_stream, start_appending
 
 
 def start_dump(
@@ -30,7 +30,9 @@ def start_dump(
     A tuple is new if the first and the last batch that held it are the same. Unlike ``dropDuplicates``, an aggregation
     that finds this collapses repeats before the shuffle, so a hot key does not send all its rows to one task.
     """
-    tuples = project(apply_filters(rows, filters), columns).where(is_reachable(columns))
+    filters, output = checked_filters(filters, rows.schema), Location(rows.sparkSession, output_dir)
+    tuples = reachable_tuples(rows, columns, filters)
+    claim_stream(output, {"columns": list(columns), "filters": sorted(map(str, filters))})
     unseen = (
         tuples.withColumn("_batch_time", F.current_timestamp())
         .groupBy(cols(columns))
@@ -38,7 +40,7 @@ def start_dump(
         .where("_is_new")
         .drop("_is_new")
     )
-    return start_appending(unseen, Location(rows.sparkSession, output_dir), interval)
+    return start_appending(unseen, output, interval)
 
 
 def start_add_column(
@@ -57,12 +59,14 @@ def start_add_column(
     """
     spark, line_format = source.sparkSession, key_format(source.schema, held)
     require_not_held(held, [new_column])
-    filters = checked_filters(filters, line_format.schema)
-    tuples = materialize(dump_columns(source, [*held, new_column], filters))
+    filters, output = checked_filters(filters, line_format.schema), Location(spark, output_dir)
+    tuples = dump_columns(source, [*held, new_column], filters)
+    claim_stream(output, {"columns": tuples.columns, "filters": sorted(map(str, filters))})
+    stored = materialize(tuples)
 
     def widen(batch: DataFrame, batch_id: int) -> DataFrame:
         quarantine = batch_folder(Location(spark, quarantine_dir), batch_id)
         keys = usable_records(batch, line_format, quarantine.path).select("record.*")
-        return add_column(keys, tuples, new_column, filters=filters)
+        return add_column(keys, stored, new_column, filters=filters)
 
-    return start_appending(lines, Location(spark, output_dir), interval, widen)
+    return start_appending(lines, output, interval, widen)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skipscan.functions.columns import all_present, col, cols
 from skipscan.sources.stored import KeyedTable
-from skipscan.streaming.runner import start
+from skipscan.streaming.runner import claim_stream, start
 
 
 def start_key_marks(
@@ -28,4 +28,5 @@ def start_key_marks(
         F.count("*").alias("n_rows"),
     )
     table = KeyedTable(rows.sparkSession, table_dir, marks.schema, keys)
+    claim_stream(table.folder, {"keys": list(keys), "time_column": time_column, "id_column": id_column})
     return start(marks, table.folder, table.commit, table.has_commit, interval), table

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from skipscan.sources.files import Location, is_finished, write_once
+from skipscan.sources.files import Location, claim, is_finished, require_absent, write_once
 from skipscan.sources.jsonl import READ_OPTIONS, stage_jsonl, with_origin
 from skipscan.sources.scratch import scratch_scope
 
+_PROGRESS = "_progress"
 # No key is ever forgotten, so state goes to disk rather than the heap, unless the session has chosen otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +35,13 @@ def line_stream(spark: SparkSession, path: str, files_per_batch: int = 1_000) ->
     return with_origin(spark.readStream.options(**READ_OPTIONS, maxFilesPerTrigger=files_per_batch).text(path))
 
 
+def claim_stream(output: Location, description: Mapping[str, object]) -> None:
+    """Accept a new output folder, or one that a stream with the very same description has been writing."""
+    if not (output / _PROGRESS).exists():
+        require_absent(output)
+    claim(output / _PROGRESS, description, resume=True)
+
+
 def start(
     updates: DataFrame,
     output: Location,
@@ -54,7 +62,7 @@ def start(
         else:
             write_batch(batch, batch_id)
 
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", (output / "_progress").path)
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", (output / _PROGRESS).path)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _state_on_disk(updates.sparkSession):
         return writer.foreachBatch(handle).start()

@@ -64,6 +64,22 @@ def test_a_dump_from_elsewhere_is_compacted_and_loaded(spark, run, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "table"))) == bag([("0", 1, date(2024, 6, 1), "june", 202406)])
 
 
+def test_estimate(run, capsys):
+    assert run("estimate", TABLE, "--columns device day") == 0
+    assert capsys.readouterr().out == "step 1 (device): about 3 lines\nstep 2 (day): about 4 lines\n"
+
+
+def test_follow_continues_only_its_own_folder(run, tmp_path):
+    follow = "follow --parquet {dir}/inbox --columns device"
+    (tmp_path / "inbox").mkdir()
+    for devices in ([1], [1, 2]):
+        write_parquet(tmp_path / "inbox" / f"{len(devices)}.parquet", zip(devices), "device long")
+        assert run(follow, "-o {dir}/devices") == 0
+    assert list(chunks_in(tmp_path / "devices").values()) == [['{"device":1}'], ['{"device":2}']]
+    assert run(follow, "-o {dir}/devices -f 'device > 1'") == REFUSED
+    assert run(follow, "-o {dir}/inbox") == REFUSED
+
+
 def test_ready_made_query(run, data_root, tmp_path):
     assert run("query intervals.column_ranges -o {dir}/ranges -d", str(data_root / "sf0.001")) == 0
     assert len(lines_in(tmp_path / "ranges")) == 5

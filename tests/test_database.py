@@ -155,7 +155,7 @@ def test_the_command_line_takes_a_credentials_file(spark, database, tmp_path):
 
 def test_mysql_settings_become_a_url_in_utc(spark, tmp_path):
     # Host, user and password are made up for the test.
-    write_lines(tmp_path / "login.yaml", "host: db.example", "database: meters", "user: reader", "password: 1234")
+    write_lines(tmp_path / "login.yaml", "host: db.example", "db: meters", "user: reader", "password: 1234")
     credentials = Credentials.from_file(spark, str(tmp_path / "login.yaml"))
     assert credentials.url == "jdbc:mysql://db.example:3306/meters"
     expected = {"user": "reader", "password": "1234", "connectionTimeZone": "+00:00"}

@@ -80,11 +80,14 @@ def test_equal_intervals_cover_every_key_once(table, keys, target):
         ("date", [date(1969, 12, 30), date(1970, 1, 1), date(1970, 1, 3)]),
         ("timestamp_ntz", [datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 4)]),
         ("decimal(6,2)", [Decimal("-0.05"), Decimal("0.10"), Decimal("0.25")]),
+        ("decimal(20,0)", [Decimal(1), Decimal(2**63), Decimal(2**64 - 1)]),
+        ("decimal(20,20)", [Decimal("1e-20"), Decimal("4e-20"), Decimal("7e-20")]),
     ],
 )
 def test_other_types_are_cut_like_integers(spark, table, data_type, starts):
     split = Split.of(table([starts[0], starts[-1]], f"k {data_type}"), "k", 2)
     assert bag(split.intervals(spark).select("interval_id", "range_start")) == bag(enumerate(starts))
+    assert bag(table(starts, f"k {data_type}").select(split.interval_of(F.col("k")), "k")) == bag(enumerate(starts))
 
 
 def test_text_has_no_intervals(table):
