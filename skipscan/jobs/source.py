@@ -120,7 +120,7 @@ class DatabaseSource:
         A dump of it holds every tuple whose row is there from start to end, and none that was not there at the start.
         A tuple deleted meanwhile may or may not appear.
         """
-        (mark,) = self.table.extremes(counter_column).agg(F.max(col(counter_column))).first()
+        (mark,) = self.table.extremes(counter_column, ends=["MAX"]).first()
         condition = NO_ROWS if mark is None else self.table.comparison(counter_column, "<=", mark)
         return replace(self, conditions=[*self.conditions, condition])
 

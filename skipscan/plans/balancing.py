@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skipscan.errors import DumpError
 from skipscan.functions.columns import col, int_div
 from skipscan.functions.literals import array_literal, range_number
-from skipscan.operators.joins import shuffle_width
 from skipscan.operators.ordering import with_weight_before
-from skipscan.plans.estimates import split_points
 from skipscan.plans.intervals import key_loads
 from skipscan.sources.scratch import materialize
 
-# The most ranges that a plan may aim for. What is collected or broadcast below is bounded by this, not by the data.
+# The most ranges that a plan may aim for. What planning collects is bounded by this, not by the data.
 MAX_PARTS = 100_000
 # Chunk packing looks at keys of this much weight at a time, and hence at no more than this many keys.
 PACKING_WINDOW = 1_000_000
-HALVINGS_PER_PASS = 16
 
 
 def balanced_intervals(rows: DataFrame, column: str, parts: int) -> DataFrame:
@@ -41,7 +36,7 @@ def pack_chunks(lines: DataFrame, column: str, parts: int, window: int = PACKING
 
     A key that is heavier than that budget stands alone. There are at most ``2 * parts`` chunks.
     """
-    _require_parts(parts)
+    require_parts(parts)
     loads, total = with_weight_before(key_loads(lines, column), "key", "n_rows", "before")
     loads = materialize(loads.withColumn("after", F.col("before") + F.col("n_rows")))
     starts = _chunk_starts(loads, total, -(-total // parts), window)
@@ -72,116 +67,6 @@ def _chunk_starts(loads: DataFrame, total: int, budget: int, window: int) -> lis
     return starts
 
 
-def split_heavy_ranges(rows: DataFrame, column: str, parts: int, halvings: int = HALVINGS_PER_PASS) -> DataFrame:
-    """Halve an integer key's range until each piece holds a single key or at most a ``parts``-th of the rows.
-
-    A pass goes ``halvings`` levels down at once, and only the keys of ranges still too heavy take part in the next.
-    """
-    _require_parts(parts)
-    loads = materialize(key_loads(rows, column).withColumn("key", F.col("key").cast("long")))
-    lo, hi, n_keys, total = loads.agg(*key_span("key"), F.zeroifnull(F.sum("n_rows"))).first()
-    budget = -(-total // parts)
-    keys = loads.withColumns({"range_first": F.lit(lo).cast("long"), "range_last": F.lit(hi).cast("long")})
-    if n_keys <= 1 or total <= budget:
-        whole = keys.groupBy("range_first", "range_last", F.lit(0).alias("depth"))
-        return whole.agg(F.count("*").alias("n_keys"), F.sum("n_rows").alias("n_rows"))
-
-    too_heavy = (F.col("n_rows") > budget) & (F.col("n_keys") > 1)
-    finished = []
-    for depth in range(0, (hi - lo).bit_length(), halvings):
-        halves = materialize(_halves_of_heavy_ranges(keys, depth, halvings, too_heavy))
-        finished.append(halves.where(~too_heavy))
-        unfinished = halves.where(too_heavy & (F.col("depth") == depth + halvings))
-        # Ranges of one depth are disjoint, so fewer than ``parts`` of them can exceed the budget.
-        ranges = sorted(unfinished.select("range_first", "range_last").collect())
-        if not ranges:
-            break
-        keys = _keys_in_ranges(loads, ranges)
-    return reduce(DataFrame.union, finished)
-
-
-def _halves_of_heavy_ranges(keys: DataFrame, depth: int, levels: int, too_heavy: Column) -> DataFrame:
-    """Both halves, where not empty, of every too heavy range in the next ``levels`` levels.
-
-    The ranges above a too heavy one are too heavy as well, so all levels can be judged at once.
-    """
-
-    def descend(path: Column, _: Column) -> Column:
-        first, last = F.element_at(path, -1)["range_first"], F.element_at(path, -1)["range_last"]
-        middle = _middle(first, last)
-        half = F.when(F.col("key") <= middle, _range(first, middle)).otherwise(_range(middle + 1, last))
-        return F.array_append(path, half)
-
-    first, last = F.col("range_first"), F.col("range_last")
-    middle = _middle(first, last)
-    start = F.array(_range(first, last)).cast("array<struct<range_first:bigint,range_last:bigint>>")
-    path = F.aggregate(F.array_repeat(F.lit(0), levels - 1), start, descend)
-    is_low = F.col("key") <= middle
-    low = F.struct(first, middle, F.col("low_keys"), F.col("low_rows"))
-    high = F.struct(middle + 1, last, F.col("n_keys") - F.col("low_keys"), F.col("n_rows") - F.col("low_rows"))
-    half_type = "struct<range_first:bigint,range_last:bigint,n_keys:bigint,n_rows:bigint>"
-    return (
-        keys.select("key", "n_rows", F.posexplode(path).alias("level", "range"))
-        .select("key", "n_rows", "level", "range.*")
-        .groupBy("level", first, last)
-        .agg(
-            F.count("*").alias("n_keys"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count_if(is_low).alias("low_keys"),
-            F.sum(F.when(is_low, F.col("n_rows")).otherwise(0)).alias("low_rows"),
-        )
-        .where(too_heavy)
-        .select("level", F.inline(F.array(low.cast(half_type), high.cast(half_type))))
-        .where(F.col("n_keys") > 0)
-        .select(first, last, (F.col("level") + depth + 1).alias("depth"), "n_keys", "n_rows")
-    )
-
-
-def _keys_in_ranges(loads: DataFrame, ranges: list[tuple[int, int]]) -> DataFrame:
-    firsts, lasts = zip(*ranges)
-    placed = loads.withColumn("number", range_number(F.col("key"), firsts, T.LongType()))
-    bounds = {"range_first": firsts, "range_last": lasts}
-    placed = placed.withColumns({n: F.get(array_literal(ends, T.LongType()), "number") for n, ends in bounds.items()})
-    return placed.where(F.col("key").between(F.col("range_first"), F.col("range_last")))
-
-
-def _range(first: Column, last: Column) -> Column:
-    return F.struct(first.alias("range_first"), last.alias("range_last"))
-
-
-def _middle(first: Column, last: Column) -> Column:
-    """The mean of two 64-bit integers, rounded down, without overflow."""
-    return first.bitwiseAND(last) + F.shiftright(first.bitwiseXOR(last), 1)
-
-
-def widest_gaps(rows: DataFrame, column: str, count: int) -> DataFrame:
-    """The ``count`` widest stretches between neighbouring values of an integer key; ties go to the lower one."""
-    keys = rows.select(col(column).cast("long").alias("after_key")).where(F.col("after_key").isNotNull())
-    parts = min(MAX_PARTS, 4 * shuffle_width(rows.sparkSession))
-    cuts = sorted({row.split_at for row in split_points(keys, "after_key", parts).collect()})
-    starts = [-(2**63), *cuts]
-
-    # Every cut is itself a key, so it is the neighbour of the last key in the slice before it. A key that repeats
-    # often enough to overload a slice is always a cut; of the cuts' rows, just one each is shuffled.
-    known_starts = array_literal(starts, T.LongType())
-    sliced = keys.withColumn("slice", F.explode(F.array(range_number(F.col("after_key"), starts, T.LongType()))))
-    between_cuts = sliced.where((F.col("slice") == 0) | (F.col("after_key") != F.get(known_starts, "slice")))
-    at_cuts = rows.sparkSession.range(1, len(starts), 1, 1).select(F.col("id").cast("int").alias("slice"))
-    sliced = between_cuts.unionByName(at_cuts.withColumn("after_key", F.get(known_starts, "slice")))
-
-    following = F.lead("after_key").over(Window.partitionBy("slice").orderBy("after_key"))
-    widest_first = [F.desc("n_missing"), F.asc("after_key")]
-    gap_rank = F.row_number().over(Window.orderBy(widest_first))
-    return (
-        sliced.withColumn("before_key", F.coalesce(following, F.get(known_starts, F.col("slice") + 1)))
-        .withColumn("n_missing", F.col("before_key") - F.col("after_key") - 1)
-        .where(F.col("n_missing") > 0)
-        .orderBy(widest_first)
-        .limit(count)
-        .select(gap_rank.alias("gap_rank"), "after_key", "before_key", "n_missing")
-    )
-
-
-def _require_parts(parts: int) -> None:
+def require_parts(parts: int) -> None:
     if not 1 <= parts <= MAX_PARTS:
         raise DumpError(f"the number of parts must lie between 1 and {MAX_PARTS:,}")

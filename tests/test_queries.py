@@ -3,11 +3,12 @@
 import importlib
 import inspect
 import pkgutil
+import re
 
 import pytest
 
 import skipscan.queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 
 def _queries_with_sql():
@@ -20,4 +21,6 @@ def _queries_with_sql():
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, sql)
+    assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop", plan_of(result))

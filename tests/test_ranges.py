@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 from skipscan.errors import BadColumn
 from skipscan.functions.literals import range_number
 from skipscan.operators.chunks import Chunking, ChunkPlan, key_chunks
-from skipscan.plans.balancing import balanced_intervals, pack_chunks, split_heavy_ranges, widest_gaps
+from skipscan.plans.balancing import balanced_intervals, pack_chunks
+from skipscan.plans.gaps import widest_gaps
+from skipscan.plans.halving import split_heavy_ranges
 from skipscan.plans.intervals import Split, interval_loads
 from tests.odd_tables import HIGHEST, LOWEST
 from tests.support import bag, plan_of
