@@ -10,7 +10,7 @@ from skipscan.operators import compare
 from skipscan.operators.chunks import Chunking
 from skipscan.queries.inputs import ARCHIVE_FORMAT, new_path, unpack_chunks, unpack_lines
 from skipscan.queries.shared_sql import CHUNK_DIR_SQL, MOMENT_LINE_SQL, TYPED_ARCHIVE_LINES_SQL
-from skipscan.queries.tables import MOMENT, read_table
+from skipscan.queries.tables import MOMENT, read_line_table, read_table
 from skipscan.sources.files import folder_label
 
 # The archived lines, and the tuples that the February dump ought to hold.
@@ -22,7 +22,7 @@ _FEBRUARY_SQL = f"""
 
 def audit_chunk_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived chunk folder with its damaged and repeated lines, overlaps and missing neighbours."""
-    return compare.audit_chunks(read_table(spark, data_dir, "archive_lines"), ARCHIVE_FORMAT, "device_id")
+    return compare.audit_chunks(read_line_table(spark, data_dir, "archive_lines"), ARCHIVE_FORMAT, "device_id")
 
 
 AUDIT_CHUNK_FOLDERS_SQL = f"""
@@ -127,16 +127,13 @@ def load_dump_table(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_DUMP_TABLE_SQL = f"{_FEBRUARY_SQL} SELECT chunk_dir, device_id, channel, measured_at FROM lines WHERE is_sound"
 
 
-def _archived(spark: SparkSession, data_dir: str, run_name: str) -> DataFrame:
-    return read_table(spark, data_dir, "archive_lines").where(F.col("run_name") == run_name)
-
-
 def _dumped(spark: SparkSession, data_dir: str, run_name: str) -> DataFrame:
-    return compare.sound_tuples(_archived(spark, data_dir, run_name), ARCHIVE_FORMAT)
+    lines = read_line_table(spark, data_dir, "archive_lines").where(F.col("run_name") == run_name)
+    return compare.sound_tuples(lines, ARCHIVE_FORMAT)
 
 
 def _february_folders(spark: SparkSession, data_dir: str) -> str:
-    return unpack_chunks(_archived(spark, data_dir, "february"))
+    return unpack_chunks(read_table(spark, data_dir, "archive_lines").where(F.col("run_name") == "february"))
 
 
 def _expected_in_february(spark: SparkSession, data_dir: str) -> DataFrame:

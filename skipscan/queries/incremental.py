@@ -11,7 +11,7 @@ from skipscan.operators import increments
 from skipscan.operators.compare import sound_tuples
 from skipscan.queries.inputs import ARCHIVE_FORMAT, new_path
 from skipscan.queries.shared_sql import TYPED_ARCHIVE_LINES_SQL
-from skipscan.queries.tables import MOMENT, PAIR, read_table
+from skipscan.queries.tables import MOMENT, PAIR, read_line_table, read_table
 from skipscan.sources.stored import KeyedTable, StoredTable
 
 
@@ -61,7 +61,7 @@ UPSERT_LATEST_VALUES_SQL = """
 
 def dump_since_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the archived dumps: for each key, the times after the last one that they hold."""
-    dumped = sound_tuples(read_table(spark, data_dir, "archive_lines"), ARCHIVE_FORMAT)
+    dumped = sound_tuples(read_line_table(spark, data_dir, "archive_lines"), ARCHIVE_FORMAT)
     marks = increments.high_water_marks(dumped, PAIR, "measured_at")
     readings = read_table(spark, data_dir, "readings")
     return increments.dump_after_marks(readings, marks, PAIR, "measured_at", whole_seconds=True)

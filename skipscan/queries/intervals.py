@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skipscan.plans import balancing, estimates, intervals
+from skipscan.plans import balancing, estimates, gaps, halving, intervals
 from skipscan.queries.tables import read_table
 
 
@@ -132,7 +132,7 @@ BALANCED_INTERVALS_SQL = """
 
 def split_heavy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of meter ids, halved until each holds one meter or at most a 200th of the readings."""
-    return balancing.split_heavy_ranges(read_table(spark, data_dir, "readings"), "device_id", 200)
+    return halving.split_heavy_ranges(read_table(spark, data_dir, "readings"), "device_id", 200)
 
 
 SPLIT_HEAVY_INTERVALS_SQL = """
@@ -154,7 +154,7 @@ SPLIT_HEAVY_INTERVALS_SQL = """
 
 def widest_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred widest stretches of unused reading ids, which a range scan can skip."""
-    return balancing.widest_gaps(read_table(spark, data_dir, "readings"), "reading_id", 100)
+    return gaps.widest_gaps(read_table(spark, data_dir, "readings"), "reading_id", 100)
 
 
 WIDEST_KEY_GAPS_SQL = """

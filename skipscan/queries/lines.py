@@ -11,7 +11,7 @@ from skipscan.operators import line_profile
 from skipscan.operators.distinct import dump_values
 from skipscan.queries.inputs import MOMENT_SCHEMA, new_path
 from skipscan.queries.shared_sql import JSON_OBJECT_SQL, KEY_MEMBERS_SQL, TYPED_KEY_LINES_SQL
-from skipscan.queries.tables import read_table
+from skipscan.queries.tables import read_line_table, read_table
 from skipscan.sources.jsonl import write_jsonl
 from skipscan.sources.key_files import account_for_rejects
 
@@ -62,7 +62,7 @@ ADD_COLUMN_NESTED_VALUE_SQL = "SELECT DISTINCT device_id, origin, tags FROM alar
 def parse_key_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every key line as a typed key or a reason. Rejected lines go to a quarantine or, if ``strict``, fail the run."""
     folder = F.col("folder")
-    lines = read_table(spark, data_dir, "key_lines").withColumn("file", F.concat_ws("/", folder, "file_name"))
+    lines = read_line_table(spark, data_dir, "key_lines").withColumn("file", F.concat_ws("/", folder, "file_name"))
     needed_when = {"channel": folder.isin("channels", "moments"), "measured_at": folder == "moments"}
     decoded = decode_lines(lines, LineFormat(MOMENT_SCHEMA), needed_when).drop("folder", "file_name")
     quarantine_dir = None if strict else new_path(spark, "quarantine")
@@ -90,7 +90,7 @@ PARSE_KEY_LINES_SQL = f"""
 
 def detect_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level text in the key files, converted where it is an ISO time."""
-    return line_profile.detect_times(read_table(spark, data_dir, "key_lines"))
+    return line_profile.detect_times(read_line_table(spark, data_dir, "key_lines"))
 
 
 DETECT_TIMESTAMPS_SQL = f"""
@@ -100,7 +100,7 @@ DETECT_TIMESTAMPS_SQL = f"""
 
 def infer_line_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of each key folder and the kinds of value they take."""
-    return line_profile.member_kinds(read_table(spark, data_dir, "key_lines"))
+    return line_profile.member_kinds(read_line_table(spark, data_dir, "key_lines"))
 
 
 INFER_LINE_SCHEMA_SQL = f"""
@@ -114,7 +114,7 @@ INFER_LINE_SCHEMA_SQL = f"""
 
 def line_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key file, the lines whose columns differ from those of their folder's first record."""
-    return line_profile.column_drift(read_table(spark, data_dir, "key_lines"))
+    return line_profile.column_drift(read_line_table(spark, data_dir, "key_lines"))
 
 
 LINE_COLUMN_DRIFT_SQL = f"""

@@ -62,6 +62,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def n_bytes(self) -> int:
+        """The size of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def subfolders(self) -> list[str]:
         """The sorted names of the visible subfolders; none if this folder does not exist."""
         entries = self._system.listStatus(self._handle) if self.exists() else []
