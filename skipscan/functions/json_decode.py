@@ -7,8 +7,8 @@ whatever follows the first value, and it reads on past some errors. So:
 * the line goes into an array ahead of an unmarked sentinel, which is reached only if the line is exactly one value;
 * the array is parsed as part of a record, whose corrupt-record field tells of any error that was passed over.
 
-Most lines are *plain*: exactly as a dump writes them, with simple values. One pattern recognises these, and their raw
-values are cut out of the text without parsing it.
+Most lines are *plain*: compact, with none but the expected members, in sorted order and with simple values. One pattern
+recognises these, and their raw values are cut out of the text without parsing it.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ _MARK = "s"
 _SENTINEL = "end"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_VALUE = r'(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|"[\w .:+-]++"|true|false)'
+_MEMBER_END = r'(?:,(?=")|(?=\}))'
 _NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -145,14 +146,15 @@ def _with_raw_record(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def _is_plain(names: Sequence[str]) -> Column:
     if not all(re.fullmatch(r"\w+", name, re.ASCII) for name in names):
         return F.lit(False)
-    members = ",".join(f'"{name}":{_PLAIN_VALUE}' for name in sorted(names))
+    members = "".join(f'(?:"{name}":{_PLAIN_VALUE}{_MEMBER_END})?+' for name in sorted(names))
     return matches_whole(F.col("line"), rf"\{{{members}\}}")
 
 
 def _cut_out(name: str) -> Column:
     """A member's raw value from a plain line, in which no value holds a comma, a brace or an inner quote."""
-    value = F.substring_index(F.substring_index("line", f'"{name}":', -1), ",", 1)
-    return F.replace(F.rtrim(value, F.lit('"}')), F.lit('"'), F.lit(_MARK))
+    line, label = F.col("line"), f'"{name}":'
+    value = F.substring_index(F.substring_index(line, label, -1), ",", 1)
+    return F.when(line.contains(label), F.replace(F.rtrim(value, F.lit('"}')), F.lit('"'), F.lit(_MARK)))
 
 
 def _parse_with_sentinel(object_type: T.DataType) -> Column:

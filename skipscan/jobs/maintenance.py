@@ -16,7 +16,7 @@ from skipscan.functions.literals import array_literal, range_number
 from skipscan.jobs.chunked import write_chunks
 from skipscan.operators.chunks import Chunking, ChunkPlan
 from skipscan.operators.compare import reconcile
-from skipscan.sources.files import Location, finished_note, folder_name, publish, require_absent, set_aside
+from skipscan.sources.files import Location, finished_note, folder_name, label_text, publish, require_absent, set_aside
 from skipscan.sources.jsonl import FOLDER_NO, MAX_SUBFOLDERS, Dump, read_lines, write_subfolders
 from skipscan.sources.key_files import usable_records
 from skipscan.sources.scratch import materialize, scratch_scope
@@ -107,9 +107,9 @@ def _folder_summaries(stored: DataFrame, sort_column: str, subfolders: Sequence[
 
 
 def _owning_folder(folders: Sequence[Row], key: Column, key_type: T.DataType) -> Column:
-    """The number of the folder whose range holds the key. Of folders with the same start, the first gets it."""
+    """The number of the folder whose range holds the key. Of equal starts, the first by name gets it."""
     owners: dict[object, int] = {}
-    for number, folder in enumerate(folders):
+    for number, folder in sorted(enumerate(folders), key=lambda entry: label_text(entry[1].chunk_dir)):
         owners.setdefault(folder.start, number)
     starts = sorted(owners)
     numbers = array_literal([owners[start] for start in starts], T.IntegerType())

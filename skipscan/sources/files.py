@@ -194,6 +194,11 @@ def folder_name(label: str) -> str:
     return re.sub(r"^_|[.~]", lambda found: f"%{ord(found[0]):02X}", escaped) or _EMPTY_NAME
 
 
+def label_text(name: str) -> str:
+    """:func:`folder_label` for a single name."""
+    return "" if name == _EMPTY_NAME else unquote(name)
+
+
 def folder_label(name: Column) -> Column:
     return F.when(name == _EMPTY_NAME, "").otherwise(_percent_decoded(name))
 

@@ -32,7 +32,7 @@ ARRIVALS = [
     datetime(2024, 11, 3, 1, 30),
     datetime(2024, 12, 24, 18),
 ]
-TIMES = [None, datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2000, 1, 1), *ARRIVALS]
+TIMES = [None, datetime.min, datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2000, 1, 1), *ARRIVALS]
 DAYS = [None, date(1969, 12, 31), date(2022, 12, 31), date(2023, 1, 1), date(2024, 4, 1), date(2024, 7, 1)]
 FLOATS = [None, 0.0, -0.0, 0.1, -9999.0, 1e-7, 1e7, 1e16, 2e23, 3.4e38, 5e-324, float("inf"), float("nan")]
 PRICES = [None, Decimal("0"), Decimal("-0.01"), Decimal("11.49"), Decimal("11.50"), Decimal("999999.99")]
@@ -204,14 +204,14 @@ def _key_lines(readings, pick):
 
 
 def _archive_lines(readings):
-    """February's ``02`` is faultless, ``03`` is lost, ``07`` has nothing sound, and ``x.y`` is a copy of ``01``."""
+    """February's ``02`` is faultless, ``03`` is lost, ``07`` has nothing sound, and ``_copy`` repeats ``01``."""
     for run_name, taken in (("january", datetime(2024, 2, 1)), ("february", datetime(2024, 3, 1))):
         for device, channel, time, *_, received, _, _ in readings:
             if received < taken and None not in (device, channel):
                 chunk = min(5, max(0, device // 10))
-                spelled = f'"{time:%Y-%m-%dT%H:%M:%S}"' if time else "null"
+                spelled = f'"{time.replace(microsecond=0).isoformat()}"' if time else "null"
                 line = f'{{"channel":{channel},"device_id":{device},"measured_at":{spelled}}}'
-                folders = {1: ["01", "x.y"], 2: ["02", "02"], 3: []}.get(chunk, [f"{chunk:02d}"])
+                folders = {1: ["01", "_copy"], 2: ["02", "02"], 3: []}.get(chunk, [f"{chunk:02d}"])
                 yield from ((run_name, folder, line) for folder in folders)
         yield from ((run_name, "00", line) for line in ODD_LINES)
         yield run_name, "07", "{"
