@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from skipscan.errors import BadColumn
 
+_TRACKED_ITEMS = 10_000
+
 
 def col(name: str) -> Column:
     """The column with exactly this name, which may hold dots, spaces or backticks."""
@@ -62,6 +64,14 @@ def int_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def most_frequent(value: Column, count: int) -> Column:
+    """An aggregate that lists the most frequent ``(item, count)`` pairs, most frequent first, from a small summary.
+
+    A count is never too low, and too high by at most about 0.02% of all rows.
+    """
+    return F.call_function("approx_top_k", value, F.lit(count), F.lit(max(count, _TRACKED_ITEMS)))
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are evaluated once per row, however often later filters mention them.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skipscan.functions.columns import all_present, col, cols, project
 from skipscan.functions.times import cut_to_second
-from skipscan.operators.joins import lookup_join
+from skipscan.operators.joins import distinct_join
 from skipscan.sources.scratch import materialize
 
 
@@ -28,9 +28,8 @@ def dump_after_marks(
     """
     tuples = project(source, [*keys, time_column]).where(all_present([*keys, time_column]))
     time = cut_to_second(col(time_column)) if whole_seconds else col(time_column)
-    # Most rows lie before their mark, so they are dropped ahead of the shuffle that removes repeats.
-    marked = lookup_join(tuples, materialize(project(marks, [*keys, "mark_at"])), keys, "left")
-    return marked.where(F.col("mark_at").isNull() | (time > F.col("mark_at"))).distinct()
+    marked = distinct_join(tuples, materialize(project(marks, [*keys, "mark_at"])), keys, "left")
+    return marked.where(F.col("mark_at").isNull() | (time > F.col("mark_at")))
 
 
 def late_arrivals(

@@ -7,18 +7,20 @@ large table is not shuffled at all. Beyond that both sides are shuffled, with th
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.functions.columns import col, cols
+from skipscan.functions.columns import col, cols, most_frequent
+from skipscan.functions.literals import array_literal
 
-# A key with this share of the rows is salted. Lesser skew is left to adaptive execution.
-HOT_SHARE = 0.002
-MAX_SALTS = 2_000
+# At most this many keys are salted. What skew remains is mild, and is left to adaptive execution.
+MAX_SALTED_KEYS = 1_000
 
+# A hot key is cut into pieces of about a quarter of an average task.
+_PIECES_PER_TASK = 4
 _SAMPLE_FRACTION = 0.05
 _WORD_BYTES = 8
 
@@ -30,7 +32,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, hot_key_hashes(rows, on), how)
+    return salted_join(rows, lookup, on, salts_for(rows, on), how)
+
+
+def distinct_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
+) -> DataFrame:
+    """:func:`lookup_join` of the distinct rows to a lookup with one row per key, whose size may be known already.
+
+    A broadcast join goes first, so that the rows it drops are never shuffled. A shuffled join goes last, so that
+    repeats have collapsed before it.
+    """
+    if _is_small(lookup, lookup_bytes):
+        return rows.join(F.broadcast(lookup), list(on), how).distinct()
+    return salted_join(rows.distinct(), lookup, on, salts_for(rows, on), how)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -59,32 +74,35 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hashes of the most frequent keys, at most ``1 / HOT_SHARE`` of them.
+def salts_for(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """For the hash of each hot key, the number of pieces that its share of the rows calls for.
 
-    They are found in a sample, which is safe because they steer only where rows are joined, never which are.
+    The shares come from a sample, which is safe because they steer only where rows are joined, never which are.
     """
     hashes = rows.select(F.xxhash64(*cols(on)).alias("hash")).sample(_SAMPLE_FRACTION, seed=1)
-    return hashes.freqItems(["hash"], HOT_SHARE).first()[0]
+    frequent, n_rows = hashes.agg(most_frequent(F.col("hash"), MAX_SALTED_KEYS), F.count("*")).first()
+    n_pieces = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+    salts = {key_hash: -(-count * n_pieces // n_rows) for key_hash, count in frequent}
+    return {key_hash: n_salts for key_hash, n_salts in salts.items() if n_salts > 1}
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot_hashes: Sequence[int], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Mapping[int, int], how: str = "inner"
 ) -> DataFrame:
     """Spread the rows of hot keys over many tasks, and give each of these tasks a copy of the keys' lookup rows."""
-    if not hot_hashes:
+    if not salts:
         return rows.join(lookup, list(on), how)
-    salts = min(MAX_SALTS, 4 * shuffle_width(rows.sparkSession))
+    # Both sides are hashed in the same types, because equal numbers of different widths hash differently.
     key_hash = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
-    is_hot = F.expr(f"_salt IN ({', '.join(map(str, hot_hashes))})")
+    hashes, counts = (array_literal(list(values), T.LongType()) for values in (salts.keys(), salts.values()))
+    n_salts = F.coalesce(F.map_from_arrays(hashes, counts)[key_hash], F.lit(1))
     # With the partition in the hash, even rows that are copies of one another part ways.
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *cols(rows.columns)), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-
-    spread = rows.withColumn("_salt", key_hash).withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
-    copied = lookup.withColumn("_salt", key_hash).withColumn("_salt", every_salt)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *cols(rows.columns)), n_salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _is_small(lookup: DataFrame) -> bool:
-    return fits_broadcast(lookup.sparkSession, lookup.agg(total_bytes(lookup.schema)).first()[0])
+def _is_small(lookup: DataFrame, n_bytes: int | None = None) -> bool:
+    if n_bytes is None:
+        (n_bytes,) = lookup.agg(total_bytes(lookup.schema)).first()
+    return fits_broadcast(lookup.sparkSession, n_bytes)

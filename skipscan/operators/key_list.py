@@ -13,7 +13,7 @@ from skipscan.errors import BadColumn
 from skipscan.functions.columns import all_of, col, cols, project
 from skipscan.functions.literals import in_range
 from skipscan.functions.types import RANGE_TYPES
-from skipscan.operators.joins import fits_broadcast, hot_key_hashes, salted_join, shuffle_width, total_bytes
+from skipscan.operators.joins import distinct_join, shuffle_width, total_bytes
 from skipscan.sources.scratch import materialize
 
 LISTED = "_listed"
@@ -62,10 +62,7 @@ class KeyList:
         """The distinct source tuples of the listed keys and new columns, each with its key's listing count."""
         require_not_held(self.columns, new_columns)
         tuples = project(source, [*self.columns, *new_columns]).where(self._within_extremes())
-        if fits_broadcast(source.sparkSession, self.n_bytes):
-            # Joining first keeps the rows of unlisted keys out of the shuffle.
-            return tuples.join(F.broadcast(self.rows), self.columns).distinct()
-        return salted_join(tuples.distinct(), self.rows, self.columns, hot_key_hashes(tuples, self.columns))
+        return distinct_join(tuples, self.rows, self.columns, lookup_bytes=self.n_bytes)
 
     def widened(self, source: DataFrame, new_columns: Sequence[str]) -> DataFrame:
         """Every match, as many times as its key was listed."""

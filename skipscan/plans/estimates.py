@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.functions.columns import all_present, col, cols, subschema, type_of
+from skipscan.errors import DumpError
+from skipscan.functions.columns import all_present, col, cols, most_frequent, subschema
 from skipscan.functions.literals import array_literal
 from skipscan.functions.times import month_start
 from skipscan.operators.distinct import is_reachable
@@ -18,6 +20,8 @@ from skipscan.plans.intervals import Axis
 _REGISTER_BITS = 15
 # A KLL sketch of this size misplaces a quantile by about 0.02% of the rows at most.
 _QUANTILE_SKETCH_SIZE = 16_384
+# Smaller shares would drown in the error of the frequent-items summary.
+_LEAST_HOT_SHARE = 0.001
 
 
 def estimate_step_sizes(source: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,20 +70,17 @@ def split_points(source: DataFrame, column: str, parts: int) -> DataFrame:
 
 
 def hot_keys(source: DataFrame, column: str, share: float) -> DataFrame:
-    """Exactly the values that hold more than ``share`` of the non-null rows, with their ``n_rows``.
+    """The values that hold more than ``share`` of the non-null rows, with ``est_rows``, from one scan.
 
-    A frequent-items summary of ``2 / share`` entries names the candidates; a second scan counts only those.
+    None is missed, but a value that falls just short may be reported too.
     """
-    keys = source.select(col(column).alias("key")).where(F.col("key").isNotNull())
-    candidates = keys.freqItems(["key"], share / 2).first()[0]
-    is_candidate = F.array_contains(array_literal(candidates, type_of(source.schema, column)), F.col("key"))
-    # All other keys are counted together under null, so the window holds the candidates and one more row.
-    counts = keys.groupBy(F.when(is_candidate, F.col("key")).alias("key")).agg(F.count("*").alias("n_rows"))
-    return (
-        counts.withColumn("is_hot", F.col("n_rows") > share * F.sum("n_rows").over(Window.partitionBy()))
-        .where(F.col("is_hot") & F.col("key").isNotNull())
-        .select(F.col("key").alias(column), "n_rows")
+    if not _LEAST_HOT_SHARE <= share <= 1:
+        raise DumpError(f"the share must lie between {_LEAST_HOT_SHARE} and 1")
+    summary = source.where(col(column).isNotNull()).agg(
+        most_frequent(col(column), math.ceil(2 / share)).alias("frequent"), F.count("*").alias("n_rows")
     )
+    hot = summary.select(F.inline("frequent"), "n_rows").where(F.col("count") > share * F.col("n_rows"))
+    return hot.select(F.col("item").alias(column), F.col("count").alias("est_rows"))
 
 
 def _tuple_sketch(columns: Sequence[str], counted: Column) -> Column:

@@ -120,14 +120,7 @@ def approx_step_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters with more than a hundredth of the readings, which need a scan or chunk of their own."""
-    hot = estimates.hot_keys(read_table(spark, data_dir, "readings"), "device_id", share=0.01)
-    return hot.withColumnRenamed("n_rows", "est_rows")
-
-
-APPROX_HOT_KEYS_SQL = """
-    SELECT device_id, count(*) AS est_rows FROM readings WHERE device_id IS NOT NULL
-    GROUP BY device_id HAVING 100 * count(*) > (SELECT count(device_id) FROM readings)
-"""
+    return estimates.hot_keys(read_table(spark, data_dir, "readings"), "device_id", share=0.01)
 
 
 def approx_dump_growth(spark: SparkSession, data_dir: str) -> DataFrame:

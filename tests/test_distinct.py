@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skipscan.errors import BadColumn, BadFilter
 from skipscan.operators.distinct import add_column, add_columns_in_turn, dump_columns, first_column, trial_dump
-from skipscan.operators.joins import fits_broadcast, lookup_join
+from skipscan.operators.joins import fits_broadcast, lookup_join, salts_for
 from skipscan.operators.key_list import KeyList
 from skipscan.operators.lookups import fetch_rows, unmatched_keys
 from skipscan.operators.prefilter import KeyFilter
@@ -92,6 +92,15 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     assert max(per_task) < 30_000
 
 
+def test_salts_follow_a_keys_share_and_the_clusters_width(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).when(number % 30 == 1, -2).otherwise(number)
+    rows = spark.range(400_000).select(key.alias("k"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        assert sorted(salts_for(rows, ["k"]).values()) == pytest.approx([40, 400], rel=0.2)
+    assert salts_for(spark.range(400_000), ["id"]) == {}
+
+
 def test_fetched_rows_appear_once(table, at_any_size):
     source = table([(1, 10, "a"), (1, 20, "b"), (2, 30, "c"), (None, 40, "d")], "k int, n int, note string")
     assert bag(fetch_rows(source, table([1, 1, None], "k int"), ["note"], ["n > 10"])) == bag([("b",)])

@@ -6,7 +6,9 @@ from math import isfinite, log1p, sqrt
 from statistics import fmean, linear_regression
 
 import pytest
+from pyspark.sql import functions as F
 
+from skipscan.plans.estimates import hot_keys
 from skipscan.queries import dumps, intervals, sizes
 from skipscan.queries.tables import PAIR, SERIES
 from tests.support import bag, run_sql
@@ -60,6 +62,20 @@ def test_split_points_of_more_rows_than_the_sketch_holds(spark, data_root):
     assert_even_split(spark, str(data_root / "sf0.1"))
 
 
+def test_hot_keys_are_exact_while_the_summary_holds_every_key(spark, data_dir):
+    counts = Counter(device for (device,) in run_sql(data_dir, "SELECT device_id FROM readings") if device is not None)
+    expected = [(device, count) for device, count in counts.items() if 100 * count > counts.total()]
+    assert bag(sizes.approx_hot_keys(spark, data_dir)) == bag(expected)
+
+
+def test_hot_keys_among_more_keys_than_the_summary_holds(spark):
+    number = F.col("id")
+    keys = F.when(number % 90 == 0, -1).when(number % 180 == 1, -2).otherwise(number).alias("k")
+    ((key, est_rows),) = hot_keys(spark.range(900_000).select(keys), "k", share=0.01).collect()
+    assert key == -1
+    assert 10_000 <= est_rows <= 10_000 + 0.0003 * 900_000
+
+
 def test_prefilter(spark, data_dir):
     candidates = Counter(run_sql(data_dir, f"SELECT device_id, channel FROM readings WHERE {HAS_PAIR}"))
     wanted = candidates.keys() & run_sql(data_dir, "SELECT device_id, channel FROM wanted_keys")
