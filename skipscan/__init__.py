@@ -5,7 +5,8 @@ The names below are all that an ordinary dump needs. Planning, maintenance and s
 
 from skipscan.errors import DumpError
 from skipscan.jobs.chunked import Pace
-from skipscan.jobs.source import DatabaseSource, TableSource
+from skipscan.jobs.database_source import DatabaseSource
+from skipscan.jobs.source import TableSource
 from skipscan.jobs.steps import run_add_column, run_chain, run_dump, run_first_column
 from skipscan.operators.chunks import Chunking
 from skipscan.operators.distinct import add_column, dump_columns, first_column

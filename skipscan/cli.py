@@ -19,7 +19,8 @@ from skipscan.functions.free_form import free_form_filters
 from skipscan.functions.json_decode import LineFormat
 from skipscan.jobs import maintenance, steps
 from skipscan.jobs.chunked import Pace
-from skipscan.jobs.source import DatabaseSource, Source, TableSource
+from skipscan.jobs.database_source import DatabaseSource
+from skipscan.jobs.source import Source, TableSource
 from skipscan.operators.chunks import Chunking
 from skipscan.operators.compare import expected_tuples
 from skipscan.plans.estimates import estimate_step_sizes
@@ -39,6 +40,7 @@ _SHOWN_ROWS = 100
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or a new one, and return its exit status."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("skipscan").setLevel(logging.INFO)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 
 from skipscan.errors import DumpError
 from skipscan.operators.chunks import ChunkPlan
-from skipscan.sources.files import Location, claim, finished_note, is_finished
+from skipscan.sources.files import Location, claim, finished_note, for_each_folder, is_finished
 from skipscan.sources.jsonl import FOLDER_NO, Dump, write_subfolders
 
 log = logging.getLogger(__name__)
@@ -67,8 +67,9 @@ def write_chunks(
 
 def finished_chunks(root: Location) -> dict[str, int]:
     """The finished chunk folders, each with the number of the run, from 1, that finished it."""
-    notes = {name: finished_note(root / name) for name in root.subfolders()}
-    return {name: note.get("run", 1) for name, note in notes.items() if note is not None}
+    names = root.subfolders()
+    notes = for_each_folder(finished_note, [root / name for name in names])
+    return {name: note.get("run", 1) for name, note in zip(names, notes) if note is not None}
 
 
 def _describe(plan: ChunkPlan) -> dict[str, object]:

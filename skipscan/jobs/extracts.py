@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skipscan.errors import BadFilter
-from skipscan.functions.columns import all_of, any_of, col, cols, subschema
-from skipscan.functions.filters import parse_filter
+from skipscan.functions.columns import any_of, col, cols, subschema
+from skipscan.functions.filters import Filter, checked_filters, filter_condition, parse_filter
 from skipscan.operators.distinct import is_reachable
 from skipscan.sources.files import Location, folder_name, require_absent
 from skipscan.sources.jsonl import FOLDER_NO, Dump, write_subfolders
@@ -42,13 +42,15 @@ class Extracts:
 
 def count_saved_filters(saved: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Whether each filter is valid for the source and, if so, the rows (``n_rows``) and keys (``n_keys``) it keeps."""
-    conditions, numbers = [], []
+    distinct_filters: dict[Filter, int] = {}
+    numbers = []
     for entry in _entries(saved):
         try:
-            conditions.append(_condition(entry.filter_text, source.schema))
-            numbers.append((entry.filter_id, len(conditions) - 1))
+            number = distinct_filters.setdefault(_checked(entry.filter_text, source.schema), len(distinct_filters))
         except BadFilter:
-            numbers.append((entry.filter_id, None))
+            number = None
+        numbers.append((entry.filter_id, number))
+    conditions = [each.condition(source.schema) for each in distinct_filters]
     totals = _passing_groups(source, [key], conditions).groupBy("_number")
     totals = totals.agg(F.sum("_rows").alias("n_rows"), F.count(col(key)).alias("n_keys"))
     is_valid = F.col("_number").isNotNull()
@@ -64,18 +66,19 @@ def run_saved_extracts(saved: DataFrame, source: DataFrame, columns: Sequence[st
     """
     root, schema = Location(source.sparkSession, output_dir), subschema(source.schema, columns)
     require_absent(root)
-    conditions, refused = defaultdict(list), {}
+    filters, refused = defaultdict(list), {}
     for entry in _entries(saved):
         try:
-            conditions[entry.extract_name].append(_condition(entry.filter_text, source.schema))
+            filters[entry.extract_name].append(_checked(entry.filter_text, source.schema))
         except BadFilter as error:
             refused.setdefault(entry.extract_name, str(error))
     (root / REFUSED_FILE).write_text(json.dumps(refused, indent=2, sort_keys=True))
     if refused:
         log.warning("%d extracts are refused; see %s", len(refused), root / REFUSED_FILE)
 
-    running = {name: all_of(conditions[name]) for name in sorted(conditions.keys() - refused.keys())}
-    groups = _passing_groups(source.where(is_reachable(columns)), columns, list(running.values()))
+    running = sorted(filters.keys() - refused.keys())
+    conditions = [filter_condition(dict.fromkeys(filters[name]), source.schema) for name in running]
+    groups = _passing_groups(source.where(is_reachable(columns)), columns, conditions)
     tuples = groups.select(*cols(columns), F.col("_number").alias(FOLDER_NO))
     write_subfolders(tuples, root, dict(enumerate(map(folder_name, running))))
     return Extracts(Dump(root, schema).finish(), refused)
@@ -86,8 +89,10 @@ def _entries(saved: DataFrame) -> list[Row]:
     return sorted(collect_at_most(entries, MAX_SAVED_FILTERS, "saved filters"), key=lambda entry: entry.filter_id)
 
 
-def _condition(text: str | None, schema: T.StructType) -> Column:
-    return parse_filter(text, padding=" ").condition(schema)
+def _checked(text: str | None, schema: T.StructType) -> Filter:
+    """A saved text as a filter that fits the schema. Only spaces may surround its parts."""
+    (checked,) = checked_filters([parse_filter(text, padding=" ")], schema)
+    return checked
 
 
 def _passing_groups(source: DataFrame, columns: Sequence[str], conditions: Sequence[Column]) -> DataFrame:

@@ -1,29 +1,21 @@
-"""The table being dumped, as the jobs see it: a DataFrame, or a table in a SQL database."""
+"""The table being dumped, as the jobs see it. For a table in a SQL database, see ``database_source``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import zip_longest
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from skipscan.errors import BadColumn
-from skipscan.functions.columns import col, int_div, project, subschema, type_of
+from skipscan.functions.columns import subschema
 from skipscan.functions.filters import Filter, apply_filters
-from skipscan.functions.types import RANGE_TYPES
 from skipscan.operators.chunks import ChunkPlan
 from skipscan.operators.distinct import first_column
 from skipscan.operators.key_list import KeyList
-from skipscan.operators.ordering import with_rank
 from skipscan.plans.indexes import Index, indexes_of
-from skipscan.plans.intervals import Axis, Split
-from skipscan.sources.database import NO_ROWS, DatabaseTable
-from skipscan.sources.scratch import materialize
 
 
 class Source(Protocol):
@@ -78,102 +70,3 @@ class TableSource:
 
     def rows_for(self, keys: KeyList, new_column: str, filters: Sequence[Filter], plan: ChunkPlan) -> DataFrame:
         return apply_filters(self.rows, filters)
-
-
-@dataclass(frozen=True)
-class DatabaseSource:
-    """A database table, asked for the distinct tuples of key ranges and never for one key at a time.
-
-    Attributes:
-        max_statements: neighbouring ranges share a statement where one scan would otherwise have more than this.
-        keys_per_statement: a chunk with more keys than this is fetched by several statements.
-        max_connections: how many statements may run at once; by default as many as Spark has cores.
-        conditions: SQL conditions that every statement gets; see :meth:`pinned`.
-    """
-
-    table: DatabaseTable
-    max_statements: int = 10_000
-    keys_per_statement: int = 10_000
-    max_connections: int | None = None
-    chunks_per_pass: int | None = 16
-    conditions: Sequence[str] = ()
-
-    @property
-    def name(self) -> str:
-        return self.table.name
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.table.spark
-
-    @property
-    def schema(self) -> T.StructType:
-        return self.table.schema
-
-    @cached_property
-    def indexes(self) -> list[Index]:
-        return indexes_of(self.table.index_listing(), self.name)
-
-    def pinned(self, counter_column: str) -> DatabaseSource:
-        """This source without the rows that are inserted from now on, told by a column that rises with every insert.
-
-        A dump of it holds every tuple whose row is there from start to end, and none that was not there at the start.
-        A tuple deleted meanwhile may or may not appear.
-        """
-        (mark,) = self.table.extremes(counter_column, ends=["MAX"]).first()
-        condition = NO_ROWS if mark is None else self.table.comparison(counter_column, "<=", mark)
-        return replace(self, conditions=[*self.conditions, condition])
-
-    def check_held(self, held: Sequence[str]) -> None:
-        if any(isinstance(field.dataType, T.StringType) for field in subschema(self.schema, held)):
-            raise BadColumn("text cannot be a held column of a database dump: its collation would decide what matches")
-
-    def split(self, column: str, intervals: int, filters: Sequence[Filter] = ()) -> Split:
-        """The intervals in which the column is scanned, from the range that the database reports."""
-        extremes = self.table.extremes(column, self.table.conditions_for(filters))
-        return Split.of(extremes, column, min(intervals, self.max_statements))
-
-    def distinct_values(self, column: str, filters: Sequence[Filter], intervals: int) -> DataFrame:
-        """One statement per half-open interval or, for a type that has no intervals, a single one."""
-        statements = [[]]
-        if Axis.find(type_of(self.schema, column)) is not None:
-            ranges = self.split(column, intervals, filters).intervals(self.spark)
-            starts = [start for (start,) in ranges.select("range_start").collect()]
-            lower = [self.table.comparison(column, ">=", start) for start in starts]
-            upper = [self.table.comparison(column, "<", start) for start in starts[1:]]
-            statements = [list(filter(None, sides)) for sides in zip_longest(lower, upper)]
-        return self._fetch([column], statements, filters).where(col(column).isNotNull())
-
-    def rows_for(self, keys: KeyList, new_column: str, filters: Sequence[Filter], plan: ChunkPlan) -> DataFrame:
-        """One statement per range of the keys. The rows are stored, so that no statement has to run twice."""
-        columns = self._seekable(keys.columns, new_column)
-        statements = [[]]
-        if columns:
-            statements = [
-                [self.table.key_comparison(columns, ">=", first), self.table.key_comparison(columns, "<=", last)]
-                for first, last in self._key_ranges(keys, columns, plan)
-            ]
-        return materialize(self._fetch([*keys.columns, new_column], statements, filters))
-
-    def _seekable(self, held: Sequence[str], new_column: str) -> list[str]:
-        """The held columns that can bound a statement, in the order of an index that fits the step, if there is one."""
-        fitting = (index.columns[: len(held)] for index in self.indexes if index.allows(held, new_column))
-        return [name for name in next(fitting, held) if isinstance(type_of(self.schema, name), RANGE_TYPES)]
-
-    def _key_ranges(self, keys: KeyList, columns: Sequence[str], plan: ChunkPlan) -> list[tuple[Row, Row]]:
-        """The first and last key of each statement.
-
-        Ranges are cut between whole keys, so the keys below one hot leading value are shared out like any others. If
-        the chunks follow the index too, no range reaches from one chunk into the next.
-        """
-        distinct_keys = project(keys.rows, columns).distinct().select(F.struct("*").alias("_key"))
-        ranked, n_keys = with_rank(distinct_keys, "_key", "_rank")
-        size = max(self.keys_per_statement, -(-n_keys // self.max_statements))
-        chunk = plan.chunk_id() if plan.column == columns[0] else F.lit(0)
-        ranges = ranked.select("*", "_key.*").groupBy(chunk.alias("_chunk"), int_div(F.col("_rank"), size))
-        return sorted((first, last) for _, _, first, last in ranges.agg(F.min("_key"), F.max("_key")).collect())
-
-    def _fetch(self, columns: Sequence[str], statements: list[list[str]], filters: Sequence[Filter]) -> DataFrame:
-        shared = [*self.conditions, *self.table.conditions_for(filters)]
-        rows = self.table.distinct_rows(columns, [[*tests, *shared] for tests in statements])
-        return apply_filters(rows.coalesce(self.max_connections) if self.max_connections else rows, filters)

@@ -48,7 +48,7 @@ def run_first_column(
     filters = checked_filters(filters, subschema(source.schema, [column]))
     _check_step(source, [], column, force_index)
     require_absent(Location(source.spark, output_dir))
-    return write_jsonl(source.distinct_values(column, filters, intervals), output_dir, whole_seconds)
+    return write_jsonl(source.distinct_values(column, filters, intervals), output_dir, whole_seconds, is_distinct=True)
 
 
 def run_add_column(
@@ -90,10 +90,12 @@ def run_add_column(
         for path in filter(None, [output_dir, quarantine_dir]):
             require_absent(Location(spark, path))
 
-    dump = Dump(Location(spark, output_dir), subschema(source.schema, [*keys.columns, new_column]))
     with scratch_scope(spark):
-        key_list = KeyList.of(apply_filters(keys.rows(quarantine_dir).where(all_present(keys.columns)), filters))
+        kept = apply_filters(keys.rows(quarantine_dir).where(all_present(keys.columns)), filters)
+        key_list = KeyList.of(kept, keys.is_distinct)
         plan = ChunkPlan.of_keys(key_list, sort_column, chunking)
+        schema = subschema(source.schema, [*keys.columns, new_column])
+        dump = Dump(Location(spark, output_dir), schema, is_distinct=key_list.most_listed <= 1 and not whole_seconds)
 
         def widened(in_range: Column) -> DataFrame:
             part = key_list.where(in_range)
@@ -173,7 +175,7 @@ def run_dump(
 ) -> Dump:
     """Write the lines that :func:`run_chain` ends with from a single scan: the way to dump a table that Spark reads."""
     tuples = dump_columns(table, columns, filters)
-    dump = Dump(Location(table.sparkSession, output_dir), subschema(table.schema, columns))
+    dump = Dump(Location(table.sparkSession, output_dir), subschema(table.schema, columns), not whole_seconds)
     require_absent(dump.folder)
     with scratch_scope(table.sparkSession):
         stored = materialize(tuples)

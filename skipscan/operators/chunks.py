@@ -63,6 +63,7 @@ class ChunkPlan:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, chunking: Chunking) -> ChunkPlan:
+        """Cut the distinct non-null values of a column into chunks."""
         data_type = type_of(rows.schema, column)
         if not isinstance(data_type, T.AtomicType):
             raise BadColumn(f"cannot cut chunks by {column!r}, which holds lists, maps or records")

@@ -65,6 +65,7 @@ def total_bytes(schema: T.StructType) -> Column:
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether the session allows a broadcast of this size."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
     return n_bytes <= int(number) * 1024 ** " kmgtp".index(unit)

@@ -37,9 +37,12 @@ class KeyList:
     extremes: Mapping[str, tuple]
 
     @classmethod
-    def of(cls, keys: DataFrame) -> KeyList:
+    def of(cls, keys: DataFrame, is_distinct: bool = False) -> KeyList:
         """Count, store and measure the rows of ``keys``, all of whose columns belong to the key."""
-        rows = materialize(keys.groupBy(cols(keys.columns)).agg(F.count("*").alias(LISTED)))
+        if is_distinct:
+            rows = materialize(keys.withColumn(LISTED, F.lit(1).cast("long")))
+        else:
+            rows = materialize(keys.groupBy(cols(keys.columns)).agg(F.count("*").alias(LISTED)))
         ordered = [field.name for field in keys.schema if isinstance(field.dataType, T.AtomicType)]
         n_keys, n_bytes, most_listed, checksum, *extremes = rows.agg(
             F.count("*"),

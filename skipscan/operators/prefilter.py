@@ -27,6 +27,8 @@ _LAYOUT_FILE = "_layout.json"
 
 @dataclass(frozen=True)
 class KeyFilter:
+    """The non-zero ``words`` of a filter of ``n_words`` words, and the columns and types of the keys in it."""
+
     words: DataFrame
     n_words: int
     key_schema: T.StructType

@@ -36,6 +36,7 @@ class Index:
         return list(self.positions.values())
 
     def allows(self, held: Collection[str], new_column: str) -> bool:
+        """Whether the index starts with exactly the held columns, in any order, and has the new one next."""
         *prefix, following = (self.positions.get(position) for position in range(1, len(held) + 2))
         return set(prefix) == set(held) and following == new_column
 
@@ -50,6 +51,7 @@ def indexes_of(listing: DataFrame, table_name: str) -> list[Index]:
 
 
 def require_index(indexes: Iterable[Index], held: Collection[str], new_column: str) -> None:
+    """Refuse a step that none of the indexes allows."""
     if not any(index.allows(held, new_column) for index in indexes):
         start = f"starts with {sorted(held)} and continues" if held else "starts"
         raise NoFittingIndex(f"no index {start} with {new_column!r}")

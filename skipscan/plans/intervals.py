@@ -38,6 +38,7 @@ class Axis:
 
     @classmethod
     def find(cls, data_type: T.DataType) -> Axis | None:
+        """The axis of a type; None for text, floats and other types that cannot be cut into equal steps."""
         if isinstance(data_type, T.IntegralType):
             return cls(lambda value: value.cast("long"), lambda position: position.cast("long"))
         if isinstance(data_type, T.DateType):
@@ -90,6 +91,7 @@ class Split:
         return (self.hi - self.lo) // self.step + 1
 
     def interval_of(self, value: Column) -> Column:
+        """The number of the interval that holds a value. Decimals are used only where 64 bits would overflow."""
         position = self.axis.position(value)
         if max(abs(self.lo), abs(self.hi), self.hi - self.lo) <= _LARGEST:
             return int_div(position.cast("long") - self.lo, self.step)

@@ -33,6 +33,8 @@ _ALIASES = {"db": "database", "passwd": "password", "username": "user"}
 
 @dataclass(frozen=True)
 class Credentials:
+    """A JDBC URL and its connection properties. Neither shows in a ``repr``, since both may hold a password."""
+
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 

@@ -12,7 +12,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import quote, unquote
@@ -31,6 +32,7 @@ REPLACED = "_replaced"
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _EMPTY_NAME = "~"
+_THREADS = 8
 
 
 class Location:
@@ -122,6 +124,12 @@ class Location:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def for_each_folder(action: Callable, folders: Iterable) -> list:
+    """The results of an action on many folders. Several run at once, since each mostly waits for the file system."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        return list(pool.map(action, folders))
+
+
 def require_absent(folder: Location) -> None:
     if folder.exists():
         raise OutputExists(f"{folder} exists already")

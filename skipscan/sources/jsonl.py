@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -19,6 +18,7 @@ from skipscan.sources.files import (
     Location,
     containing_folder,
     finished_note,
+    for_each_folder,
     gather_by_folder,
     mark_finished,
     publish,
@@ -35,15 +35,20 @@ FOLDER_NO = "_folder_no"
 # Each task may write to this many subfolders. With more, rows are gathered first, or the files would be tiny.
 _SUBFOLDERS_PER_TASK = 16
 _LEAST_LANES = 4
-_THREADS = 8
 
 
 @dataclass(frozen=True)
 class Dump:
-    """A written folder of JSON lines, together with the types of its members, in the order in which they were added."""
+    """A written folder of JSON lines.
+
+    Attributes:
+        schema: the types of its members, in the order in which they were added.
+        is_distinct: whether its writer knew that no line occurs twice, which spares the next step a shuffle.
+    """
 
     folder: Location
     schema: T.StructType
+    is_distinct: bool = False
 
     @classmethod
     def find(cls, folder: Location) -> Dump | None:
@@ -51,18 +56,21 @@ class Dump:
         note = finished_note(folder)
         if note is None and (folder / JOB_FILE).exists():
             raise UnfinishedDump(f"the run that writes {folder} has not finished; resume it first")
-        return cls(folder, T.StructType.fromJson(note["schema"])) if note and "schema" in note else None
+        if not note or "schema" not in note:
+            return None
+        return cls(folder, T.StructType.fromJson(note["schema"]), note.get("is_distinct", False))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Dump:
+        """As :meth:`find`, but refusing a folder that is not such a dump."""
         dump = cls.find(Location(spark, path))
         if dump is None:
             raise DumpError(f"{path} is not a dump that records its columns")
         return dump
 
     def finish(self) -> Dump:
-        """Mark the folder as complete, recording the schema for :meth:`open`."""
-        mark_finished(self.folder, {"schema": self.schema.jsonValue()})
+        """Mark the folder as complete, recording what :meth:`open` needs."""
+        mark_finished(self.folder, {"schema": self.schema.jsonValue(), "is_distinct": self.is_distinct})
         return self
 
     def rows(self, folder_column: str | None = None) -> DataFrame:
@@ -91,12 +99,12 @@ def with_origin(text_rows: DataFrame) -> DataFrame:
     return text_rows.select(file.alias("file"), containing_folder().alias("chunk_dir"), F.col("value").alias("line"))
 
 
-def write_jsonl(rows: DataFrame, path: str, whole_seconds: bool = False) -> Dump:
-    """Write rows to a new folder."""
+def write_jsonl(rows: DataFrame, path: str, whole_seconds: bool = False, is_distinct: bool = False) -> Dump:
+    """Write rows to a new folder. ``is_distinct`` is the caller's word that no row occurs twice."""
     folder = Location(rows.sparkSession, path)
     require_absent(folder)
     stage_jsonl(rows, folder.path, whole_seconds)
-    return Dump(folder, rows.schema).finish()
+    return Dump(folder, rows.schema, is_distinct and not whole_seconds).finish()
 
 
 def stage_jsonl(rows: DataFrame, path: str, whole_seconds: bool = False) -> None:
@@ -112,10 +120,9 @@ def write_side_by_side(rows_by_subfolder: Mapping[str, DataFrame], root: Locatio
     def write(name: str) -> Dump:
         return write_jsonl(rows_by_subfolder[name], (root / name).path)
 
-    with ThreadPoolExecutor(_THREADS) as pool:
-        # Each wrapper holds a copy of the job group and other local properties, which threads must not share.
-        for written in [pool.submit(inheritable_thread_target(root.spark)(write), name) for name in rows_by_subfolder]:
-            written.result()
+    # Each writer holds its own copy of the job group and the other local properties, which threads must not share.
+    writers = {name: inheritable_thread_target(root.spark)(write) for name in rows_by_subfolder}
+    for_each_folder(lambda name: writers[name](name), writers)
 
 
 def write_subfolders(
@@ -154,5 +161,4 @@ def write_text_subfolders(
             set_aside(root / names[number])
             publish(staged[number], root / names[number], note)
 
-        with ThreadPoolExecutor(_THREADS) as pool:
-            list(pool.map(move_into_place, names))
+        for_each_folder(move_into_place, names)

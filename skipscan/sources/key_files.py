@@ -39,6 +39,11 @@ class KeyFolder:
     def columns(self) -> list[str]:
         return self.line_format.schema.names
 
+    @property
+    def is_distinct(self) -> bool:
+        """Whether it is known, without looking, that no key occurs twice."""
+        return self.dump is not None and self.dump.is_distinct and set(self.columns) == set(self.dump.schema.names)
+
     def rows(self, quarantine_dir: str | None) -> DataFrame:
         """The typed keys. Without a quarantine, lines with a null key are let through, to match nothing."""
         if quarantine_dir is None and self.dump is not None:

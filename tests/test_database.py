@@ -12,7 +12,7 @@ import pytest
 
 from skipscan.cli import main
 from skipscan.errors import BadColumn, DumpError, NoFittingIndex
-from skipscan.jobs.source import DatabaseSource
+from skipscan.jobs.database_source import DatabaseSource
 from skipscan.jobs.steps import run_add_column, run_chain, run_first_column
 from skipscan.operators.chunks import Chunking
 from skipscan.plans.indexes import Index
@@ -54,12 +54,12 @@ def source(spark, database):
 
 @pytest.fixture
 def statements(monkeypatch):
-    """The conditions of every data statement that is sent."""
+    """The conditions of every statement that fetches data; those that only look for hot keys are left out."""
     sent, distinct_rows = [], DatabaseTable.distinct_rows
 
-    def record(table, columns, conditions):
-        sent.extend(" AND ".join(tests) for tests in conditions)
-        return distinct_rows(table, columns, conditions)
+    def record(table, columns, conditions, more_rows_than=0):
+        sent.extend(" AND ".join(tests) for tests in conditions if not more_rows_than)
+        return distinct_rows(table, columns, conditions, more_rows_than)
 
     monkeypatch.setattr(DatabaseTable, "distinct_rows", record)
     return sent
@@ -118,6 +118,22 @@ def test_the_keys_of_a_hot_meter_are_shared_out(database, source, statements, tm
     assert fetched == [4, 4, 4, 3]
 
 
+@pytest.mark.parametrize(
+    ("settings", "most_per_statement"),
+    [({"hot_key_rows": 5}, 5), ({"hot_key_rows": 1, "max_statements": 4}, 5), ({"hot_key_rows": None}, 25)],
+)
+def test_the_values_of_one_hot_key_are_shared_out(database, source, statements, tmp_path, settings, most_per_statement):
+    times = [None, *(datetime(1970, 1, day) for day in range(1, 21))]
+    for time in times:
+        insert(database, 7, 0, time)
+    keys = run_first_column(source, "device", str(tmp_path / "keys"), intervals=1).folder.path
+    statements.clear()
+    dump = run_add_column(replace(source, hot_key_slices=4, **settings), keys, "at", str(tmp_path / "out"))
+    assert bag(dump.rows()) == bag({*(row[1:] for row in ROWS if row[1] is not None), *((0, time) for time in times)})
+    fetched = [source.table.distinct_rows(["device", "at"], [[sent]]).count() for sent in list(statements)]
+    assert (sum(fetched), max(fetched)) == (25, most_per_statement)
+
+
 @pytest.mark.parametrize(
     ("filters", "sent", "expected"),
     [

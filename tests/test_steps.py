@@ -139,6 +139,18 @@ def test_a_null_key_is_skipped_without_a_quarantine(source, tmp_path, out):
     assert bag(run_add_column(source, keys, "channel", str(out)).rows()) == bag([(2, 5)])
 
 
+def test_repeats_carry_on_from_step_to_step(spark, source, devices_dir, tmp_path):
+    keys = write_lines(tmp_path / "keys" / "a.jsonl", '{"device":2}', '{"device":2}')
+    twice = run_add_column(source, keys, "channel", str(tmp_path / "twice")).folder.path
+    once = run_add_column(source, devices_dir, "channel", str(tmp_path / "once"), filters=["device == 1"]).folder.path
+    assert [Dump.open(spark, path).is_distinct for path in (devices_dir, once, twice)] == [True, True, False]
+
+    widened = run_add_column(source, twice, "at", str(tmp_path / "times"), sort_column="device")
+    assert bag(widened.rows()) == bag([(2, 5, None)] * 2)
+    by_part_of_the_key = run_add_column(source, once, "channel", str(tmp_path / "again"), held=["device"])
+    assert bag(by_part_of_the_key.rows()) == bag([(1, 1), (1, None)] * 2)
+
+
 def test_chain_and_single_scan_write_the_same_lines(source, tmp_path, at_any_size):
     columns, filters = ["device", "channel", "at"], ["device < 5", "at > 2024-05-06 12:00:00"]
     chained = run_chain(source, columns, str(tmp_path / "chain"), filters=filters, chunking=Chunking(every=2))

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import types as T
 
+from skipscan.sources.jsonl import read_lines
 from skipscan.streaming.dumps import start_add_column, start_dump
 from skipscan.streaming.marks import start_key_marks
 from skipscan.streaming.runner import line_stream, table_stream
@@ -79,6 +80,21 @@ def test_key_files_are_widened_as_they_land(spark, table, tmp_path):
     assert [len(lines) for lines in chunks_in(quarantine).values()] == [1, 0]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream = table_stream(spark, str(tmp_path / "inbox"), T.StructType.fromDDL(SCHEMA))
+    query = start_dump(stream, ["k"], str(tmp_path / "out"), interval="100 milliseconds")
+    try:
+        for number, rows in enumerate(DELIVERIES):
+            write_parquet(tmp_path / "delivery.parquet", rows, SCHEMA)
+            (tmp_path / "delivery.parquet").rename(tmp_path / "inbox" / f"{number}.parquet")
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(read_lines(spark, str(tmp_path / "out")).select("line")) == bag(zip(['{"k":1}', '{"k":2}', '{"k":3}']))
+
+
 def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
     (tmp_path / "inbox").mkdir()
