@@ -90,9 +90,12 @@ def salts_for(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Mapping[int, int], how: str = "inner"
 ) -> DataFrame:
-    """Spread the rows of hot keys over many tasks, and give each of these tasks a copy of the keys' lookup rows."""
+    """Spread the rows of hot keys over many tasks, and give each of these tasks a copy of the keys' lookup rows.
+
+    The hints keep Spark from broadcasting the lookup after all because it looks small when compressed.
+    """
     if not salts:
-        return rows.join(lookup, list(on), how)
+        return rows.join(lookup.hint("merge"), list(on), how)
     # Both sides are hashed in the same types, because equal numbers of different widths hash differently.
     key_hash = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
     hashes, counts = (array_literal(list(values), T.LongType()) for values in (salts.keys(), salts.values()))
@@ -100,7 +103,7 @@ def salted_join(
     # With the partition in the hash, even rows that are copies of one another part ways.
     spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *cols(rows.columns)), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _is_small(lookup: DataFrame, n_bytes: int | None = None) -> bool:
