@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skipscan.functions.columns import cols, project
 from skipscan.operators.compare import reconcile
 from skipscan.operators.joins import fits_broadcast
-from skipscan.sources.stored import KeyedTable, StoredTable, month_number
+from skipscan.sources.stored import MONTH, KeyedTable, StoredTable, month_number
 
 _HASH_ROW_BYTES = 16
 
@@ -55,9 +55,11 @@ def rivals(table: StoredTable, keys: DataFrame) -> DataFrame:
     for number, n_rows in sorted(keys.groupBy(month).count().collect(), key=lambda row: row["count"]):
         n_bytes += n_rows * _HASH_ROW_BYTES
         (thin if fits_broadcast(keys.sparkSession, n_bytes) else thick).append(number)
-    if not thin:
-        return table.rows_in(thick)
-    key_hash = F.xxhash64(*cols(keys.columns)).alias("_hash")
-    late_keys = F.broadcast(keys.where(month.isin(thin)).select(key_hash))
-    hit = table.rows_in(thin).select("*", key_hash).join(late_keys, "_hash", "left_semi").drop("_hash")
-    return table.rows_in(thick).union(hit)
+    stored = table.versions()
+    found = stored.where(F.col(MONTH).isin(thick))
+    if thin:
+        key_hash = F.xxhash64(*cols(keys.columns)).alias("_hash")
+        late_keys = F.broadcast(keys.where(month.isin(thin)).select(key_hash))
+        hit = stored.where(F.col(MONTH).isin(thin)).select("*", key_hash).join(late_keys, "_hash", "left_semi")
+        found = found.unionByName(hit.drop("_hash"))
+    return found.drop(MONTH)

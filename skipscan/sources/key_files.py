@@ -30,9 +30,10 @@ class KeyFolder:
         cls, spark: SparkSession, path: str, table_schema: T.StructType, held: Sequence[str] | None = None
     ) -> KeyFolder:
         """Keys for a table. Unless stated, their columns are those that the dump records, or its first record has."""
-        folder = Location(spark, path)
+        # Subfolders are read anyway, and as a pattern "/*" would also match the hidden ones.
+        folder = Location(spark, path.removesuffix("/*"))
         dump = Dump.find(folder)
-        held = held or (dump.schema.names if dump else first_record_columns(spark, path))
+        held = held or (dump.schema.names if dump else first_record_columns(spark, folder.path))
         return cls(folder, key_format(table_schema, held), dump)
 
     @property

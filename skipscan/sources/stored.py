@@ -50,9 +50,9 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._rows_of(self._live_commits()).select(cols(self.schema.names))
 
-    def rows_in(self, months: Sequence[int]) -> DataFrame:
-        """All committed rows of these months, superseded ones included."""
-        return self._rows_of(self._live_commits()).where(F.col(MONTH).isin(months)).select(cols(self.schema.names))
+    def versions(self) -> DataFrame:
+        """All committed rows, superseded ones included, each with the ``MONTH`` that it is stored under."""
+        return self._rows_of(self._live_commits()).drop(_COMMIT)
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Those of the table's columns that the rows have, in the table's order and types."""

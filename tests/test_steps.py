@@ -139,6 +139,12 @@ def test_a_null_key_is_skipped_without_a_quarantine(source, tmp_path, out):
     assert bag(run_add_column(source, keys, "channel", str(out)).rows()) == bag([(2, 5)])
 
 
+def test_a_pattern_for_all_chunks_does_not_bring_back_replaced_ones(source, tmp_path, out):
+    write_lines(tmp_path / "keys" / "0" / "part-0", '{"device":2}')
+    write_lines(tmp_path / "keys" / "_replaced" / "0-old" / "part-0", '{"device":3}')
+    assert bag(run_add_column(source, f"{tmp_path}/keys/*", "channel", str(out)).rows()) == bag([(2, 5)])
+
+
 def test_repeats_carry_on_from_step_to_step(spark, source, devices_dir, tmp_path):
     keys = write_lines(tmp_path / "keys" / "a.jsonl", '{"device":2}', '{"device":2}')
     twice = run_add_column(source, keys, "channel", str(tmp_path / "twice")).folder.path
