@@ -18,9 +18,10 @@ _SLICES_PER_TASK = 4
 def widest_gaps(rows: DataFrame, column: str, count: int) -> DataFrame:
     """The ``count`` widest stretches between neighbouring values of an integer key; ties go to the lower one."""
     gaps = neighbours(rows, column).toDF("after_key", "before_key")
+    after, before = F.col("after_key"), F.col("before_key")
     widest_first = [F.desc("n_missing"), F.asc("after_key")]
     return (
-        gaps.withColumn("n_missing", F.col("before_key") - F.col("after_key") - 1)
+        gaps.withColumn("n_missing", F.when(before > after, before - 1 - after))
         .where(F.col("n_missing") > 0)
         .orderBy(widest_first)
         .limit(count)

@@ -39,7 +39,7 @@ PRICES = [None, Decimal("0"), Decimal("-0.01"), Decimal("11.49"), Decimal("11.50
 FLAGS = [None, True, False]
 TEXTS = [
     *[None, "", " ", "null", "ok", "OK", "ok ", " ok", "ok\t", "2021", "2022-11-30", "NaN", "s"],
-    *["café", "café", "CAFÉ", "\U0001f525", "﻿", " ", "\x00\x1f\x7f", "a\r\nb\b\f"],
+    *["café", "cafe\u0301", "CAFÉ", "\U0001f525", "\ufeff", "\u2028", "\x00\x1f\x7f", "a\r\nb\b\f"],
     *['"quoted"', "back\\slash", "\\u00E9", "a/b", '{"device_id":1}', "é\\" * 5_000],
 ]
 TAGS = [None, [], [None], ["a"], ["a", "b"], ["b", "a"], ["é", ""]]
@@ -133,7 +133,7 @@ def odd_rows():
     fleet = [
         (table, key, position, pick(NAMES), 1, None)
         for table in tables
-        for key in ["PRIMARY", "a", "B", "ä", "￿", "\U0001f525", *map(str, range(12))]
+        for key in ["PRIMARY", "a", "B", "ä", "\uffff", "\U0001f525", *map(str, range(12))]
         for position in pick([[1], [1, 2], [3, 1, 2], [1, 3], [2], range(12, 0, -1)])
     ]
     held = [None, [], [None], *([pick(NAMES) for _ in range(pick([1, 1, 2, 3]))] for _ in range(20))]

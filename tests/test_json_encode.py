@@ -25,7 +25,7 @@ def dumped(records):
 
 def test_texts_are_escaped_like_python_does(table):
     rng = random.Random(3)
-    alphabet = [*map(chr, range(0x180)), *"\\u" * 60, *"ABCDEF" * 10, " ", "￿", "\U0001f525"]
+    alphabet = [*map(chr, range(0x180)), *"\\u" * 60, *"ABCDEF" * 10, " ", "\uffff", "\U0001f525"]
     texts = [*TEXTS, *("".join(rng.choices(alphabet, k=rng.randint(1, 12))) for _ in range(3_000))]
     assert encoded(table(texts, "text string")) == dumped({"text": text} for text in texts)
 

@@ -134,3 +134,7 @@ def test_widest_gaps(table, as_if_large, keys):
     widest = sorted(gaps, key=lambda gap: (-gap[2], gap[0]))[:30]
     expected = [(rank, *gap) for rank, gap in enumerate(widest, 1)]
     assert bag(widest_gaps(table([None, *keys], "k long"), "k", 30)) == bag(expected)
+
+
+def test_the_widest_gap_that_can_be_counted(table):
+    assert bag(widest_gaps(table([LOWEST, LOWEST, 0], "k long"), "k", 1)) == bag([(1, LOWEST, 0, HIGHEST)])
