@@ -38,6 +38,14 @@ def project(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.select(cols(subschema(rows.schema, names).names))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, with as many underscores in front as it takes to differ from every column of the rows."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def type_of(schema: T.StructType, name: str) -> T.DataType:
     return subschema(schema, [name])[0].dataType
 

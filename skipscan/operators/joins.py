@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.functions.columns import col, cols, most_frequent
+from skipscan.functions.columns import col, cols, most_frequent, unused_name
 from skipscan.functions.literals import array_literal
 
 # At most this many keys are salted. What skew remains is mild, and is left to adaptive execution.
@@ -101,9 +101,11 @@ def salted_join(
     hashes, counts = (array_literal(list(values), T.LongType()) for values in (salts.keys(), salts.values()))
     n_salts = F.coalesce(F.map_from_arrays(hashes, counts)[key_hash], F.lit(1))
     # With the partition in the hash, even rows that are copies of one another part ways.
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *cols(rows.columns)), n_salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    hashable = [field.name for field in rows.schema if not re.search(r"map<|variant", field.dataType.simpleString())]
+    salt = unused_name(rows, "_salt")
+    spread = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *cols(hashable)), n_salts))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copied.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def _is_small(lookup: DataFrame, n_bytes: int | None = None) -> bool:

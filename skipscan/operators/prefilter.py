@@ -1,7 +1,8 @@
 """A Bloom filter of a key list, kept as a table so that it can be of any size, be stored, and be used again.
 
 It is a register-blocked filter (Putze, Sanders and Singler, 2007): all bits of a key lie in one 64-bit word. Building
-it is one ``bit_or`` aggregation and probing it one equi-join on the word's number.
+it is one ``bit_or`` aggregation. Within a memory budget every task holds the words as one array and probes it while it
+scans; beyond that, probing is an equi-join on the word's number.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.functions.columns import all_present, col, cols
+from skipscan.functions.columns import all_present, col, cols, int_div, unused_name
 from skipscan.operators.joins import lookup_join
 from skipscan.sources.files import Location, require_absent
 
@@ -23,44 +24,61 @@ KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
 
 _LAYOUT_FILE = "_layout.json"
+_WORD_BYTES = 8
+_WORDS_PER_BLOCK = 4_096
 
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """The non-zero ``words`` of a filter of ``n_words`` words, and the columns and types of the keys in it."""
+    """A filter of ``n_words`` words, packed into numbered ``blocks``, and the columns and types of the keys in it."""
 
-    words: DataFrame
+    blocks: DataFrame
     n_words: int
     key_schema: T.StructType
 
     @classmethod
     def build(cls, keys: DataFrame, path: str) -> KeyFilter:
         """Summarise the keys that hold no null in a new folder."""
-        folder = Location(keys.sparkSession, path)
+        spark = keys.sparkSession
+        folder = Location(spark, path)
         require_absent(folder)
-        hashes = keys.where(all_present(keys.columns)).select(_key_hash(keys.schema).alias("_hash"))
-        n_keys = hashes.agg(F.hll_sketch_estimate(F.hll_sketch_agg("_hash"))).first()[0]
+        hashes = keys.where(all_present(keys.columns)).select(_key_hash(keys.schema).alias("hash"))
+        n_keys = hashes.agg(F.hll_sketch_estimate(F.hll_sketch_agg("hash"))).first()[0]
         n_words = n_keys // KEYS_PER_WORD + 1
-        words = hashes.groupBy(_word_number(n_words).alias("_word")).agg(F.bit_or(_key_bits()).alias("_bits"))
-        words.write.parquet(folder.path)
+        (
+            hashes.select(_word_number(F.col("hash"), n_words).alias("word"), _key_bits(F.col("hash")).alias("bits"))
+            .union(spark.range(n_words).select("id", F.lit(0)))
+            .groupBy("word")
+            .agg(F.bit_or("bits").alias("bits"))
+            .groupBy(int_div(F.col("word"), _WORDS_PER_BLOCK).alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"))
+            .write.parquet(folder.path)
+        )
         (folder / _LAYOUT_FILE).write_text(json.dumps({"n_words": n_words, "key": keys.schema.jsonValue()}))
-        return cls.load(keys.sparkSession, path)
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KeyFilter:
         layout = json.loads((Location(spark, path) / _LAYOUT_FILE).read_text())
-        words = spark.read.schema("_word bigint, _bits bigint").parquet(path)
-        return cls(words, layout["n_words"], T.StructType.fromJson(layout["key"]))
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """All rows whose key is listed, and the rows of a few keys that are not."""
-        probes = (
-            rows.where(all_present(self.key_schema.names))
-            .withColumn("_hash", _key_hash(self.key_schema))
-            .withColumn("_word", _word_number(self.n_words))
+        blocks = spark.read.schema("block bigint, words array<bigint>").parquet(path)
+        return cls(blocks, layout["n_words"], T.StructType.fromJson(layout["key"]))
+
+    def narrow(self, rows: DataFrame, max_task_bytes: int = 64 * 2**20) -> DataFrame:
+        """All rows whose key is listed, and the rows of a few keys that are not.
+
+        A filter within ``max_task_bytes``, at two bytes per key, costs no shuffle.
+        """
+        rows, key_hash = rows.where(all_present(self.key_schema.names)), _key_hash(self.key_schema)
+        word_number = _word_number(key_hash, self.n_words)
+        if self.n_words * _WORD_BYTES <= max_task_bytes:
+            words = self.blocks.agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "words")))["words"]))
+            return rows.where(_holds(F.get(words.scalar(), word_number.cast("int")), key_hash))
+        number, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
+        words = self.blocks.select("block", F.posexplode("words")).select(
+            (F.col("block") * _WORDS_PER_BLOCK + F.col("pos")).alias(number), F.col("col").alias(bits)
         )
-        all_bits_set = _key_bits().bitwiseAND(F.bitwise_not("_bits")) == 0
-        return lookup_join(probes, self.words, ["_word"]).where(all_bits_set).select(cols(rows.columns))
+        probed = lookup_join(rows.withColumn(number, word_number), words, [number])
+        return probed.where(_holds(F.col(bits), key_hash)).select(cols(rows.columns))
 
 
 def _key_hash(key_schema: T.StructType) -> Column:
@@ -68,11 +86,16 @@ def _key_hash(key_schema: T.StructType) -> Column:
     return F.xxhash64(*(col(field.name).try_cast(field.dataType) for field in key_schema))
 
 
-def _word_number(n_words: int) -> Column:
-    return F.pmod(F.xxhash64("_hash"), F.lit(n_words))
+def _word_number(key_hash: Column, n_words: int) -> Column:
+    return F.pmod(F.xxhash64(key_hash), F.lit(n_words))
 
 
-def _key_bits() -> Column:
+def _key_bits(key_hash: Column) -> Column:
     """Each group of six bits of the hash picks one bit of the word."""
-    picks = (F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * group}) & 63))") for group in range(BITS_PER_KEY))
+    places = (F.shiftright(key_hash, 6 * group).bitwiseAND(63).cast("int") for group in range(BITS_PER_KEY))
+    picks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     return reduce(lambda bits, pick: bits.bitwiseOR(pick), picks)
+
+
+def _holds(word: Column, key_hash: Column) -> Column:
+    return _key_bits(key_hash).bitwiseAND(F.bitwise_not(word)) == 0

@@ -125,5 +125,4 @@ UNMATCHED_KEYS_SQL = """
 def approx_key_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the keys that pass a stored Bloom filter of the wanted keys: all of those, and a few more."""
     summary = KeyFilter.build(read_table(spark, data_dir, "wanted_keys").select(PAIR), new_path(spark, "key-filter"))
-    passing = summary.narrow(read_table(spark, data_dir, "readings").select(PAIR))
-    return passing.groupBy(PAIR).agg(F.count("*").alias("n_rows"))
+    return summary.narrow(read_table(spark, data_dir, "readings").groupBy(PAIR).agg(F.count("*").alias("n_rows")))
