@@ -57,6 +57,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with its scheme and percent escapes, for libraries that do not go through Spark."""
+        return self._system.makeQualified(self._handle).toUri().toASCIIString()
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._system.makeQualified(self._handle).getParent().toString())
@@ -84,10 +89,13 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         stream = self._system.create(self._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -24,13 +24,13 @@ _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """An unused path that every executor can reach."""
-    return (_scope.get() or _own_folder(spark)).new_child(label)
+    return (_scope.get() or application_folder(spark)).new_child(label)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the space taken inside the block when it ends. DataFrames that read from there must not outlive it."""
-    with _own_folder(spark).temporary_child("job") as folder:
+    with application_folder(spark).temporary_child("job") as folder:
         outer = _scope.set(folder)
         try:
             yield
@@ -45,7 +45,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _own_folder(spark: SparkSession) -> Location:
+def application_folder(spark: SparkSession) -> Location:
+    """The application's own subfolder, for what must last as long as the application does."""
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _own_folders:
