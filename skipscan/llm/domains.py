@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from skipscan.functions.columns import unused_name, with_costly_columns
 from skipscan.functions.literals import array_literal
-from skipscan.llm.rows import text_or_empty, words_of
+from skipscan.llm.rows import text_or_empty
 from skipscan.llm.training import sample_texts
 from skipscan.sources.scratch import materialize
 
@@ -37,9 +37,9 @@ class DomainModel:
         """
         labels = materialize(labels.select("doc_id", F.col("domain").cast("string").alias("label")))
         pools = [labels.where(F.col("label") == domain) for domain in dict.fromkeys(domains)]
-        words = sample_texts(docs, pools, max_rows).select("label", F.explode(words_of(F.col("text"))).alias("word"))
+        words = sample_texts(docs, pools, max_rows).select("label", F.explode(_word_buckets()).alias("bucket"))
         counts = defaultdict(lambda: [0.5] * _N_BUCKETS)
-        for domain, bucket, count in words.groupBy("label", _bucket(F.col("word"))).count().collect():
+        for domain, bucket, count in words.groupBy("label", "bucket").count().collect():
             counts[domain][bucket] += count
         totals = {domain: sum(counts[domain]) for domain in domains if domain in counts}
         shares = [[math.log(count / total) for count in counts[domain]] for domain, total in totals.items()]
@@ -59,14 +59,16 @@ class DomainModel:
         total = F.aggregate(odds, F.lit(0.0), lambda so_far, each: so_far + each)
 
         rows = docs.drop("n_tokens", "memberships")
-        rows = with_costly_columns(rows, {buckets: F.transform(words_of(text_or_empty()), _bucket)})
+        rows = with_costly_columns(rows, {buckets: _word_buckets()})
         rows = with_costly_columns(rows, {"n_tokens": n_tokens, scores: F.array(*likelihoods).cast("array<double>")})
         rows = with_costly_columns(rows.drop(buckets), {"memberships": F.transform(odds, lambda each: each / total)})
         return rows.drop(scores)
 
 
-def _bucket(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(_N_BUCKETS - 1)
+def _word_buckets() -> Column:
+    """The hash bucket of each run of letters and digits in the text, whatever its case."""
+    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.transform(words, lambda word: F.hash(word).bitwiseAND(_N_BUCKETS - 1))
 
 
 def _summed(table: Sequence[float], buckets: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skipscan.functions.columns import cols, unused_name, with_costly_columns
-from skipscan.llm.rows import document_key, words_of
+from skipscan.llm.rows import document_key
 from skipscan.operators.joins import lookup_join
 from skipscan.operators.prefilter import KeyFilter
 from skipscan.sources.scratch import materialize, scratch_folder
@@ -74,7 +74,8 @@ class LineTemplates:
         """The lines of large leaves, each with the hash of its masked text, ``shape``; and those distinct shapes."""
         lines = docs.select(document_key().alias("doc"), "text")
         lines = lines.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        lines = with_costly_columns(lines, {"tokens": words_of(F.col("line"))}).where(F.size("tokens") > 0)
+        tokens = F.regexp_extract_all("line", F.lit(r"\S+"), 0)
+        lines = with_costly_columns(lines, {"tokens": tokens}).where(F.size("tokens") > 0)
         leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, self.leading_tokens)))
         lines = with_costly_columns(lines, {"leaf": leaf})
 

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from skipscan.functions.columns import cols
 
-# A word is a run of anything but ASCII white space, which is also what ``bytes.split`` finds.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -20,10 +17,6 @@ def text_bytes(column: str = "text") -> Column:
     return text_or_empty(column).cast("binary")
 
 
-def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def document_key() -> Column:
     """A join key that tells documents apart even where ids are null or reused. It sorts by id, with null last."""
     doc_id = F.col("doc_id")
