@@ -47,7 +47,8 @@ class LineTemplates:
         templates = materialize(self._templates(shapes))
         counts = self._counts(lookup_join(lines, templates, ["shape"]))
         spelled = F.zip_with(F.split("masked", " "), "is_constant", lambda token, stays: F.when(stays, token))
-        examples = templates.dropDuplicates(["template"]).join(counts, "template").join(shapes, "shape")
+        examples = templates.dropDuplicates(["template"]).join(counts, "template")
+        examples = examples.join(shapes.select("shape", "masked"), "shape")
         return examples.select(F.array_join(spelled, " ", WILDCARD).alias("template"), "n_documents")
 
     def drop_from(self, docs: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Elem
 
 
 def _is_labelled(element: Element, is_in_content: bool) -> bool:
-    """Whether the tag or a label says "furniture". A header does so only outside the content, where it has the title."""
+    """Whether the tag or a label says "furniture". A header within the content does not: it has the title."""
     labels = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
     words = set(map(str.lower, _LABEL_WORD.findall(labels)))
     is_page_header = not is_in_content and (element.tag == "header" or "header" in words)

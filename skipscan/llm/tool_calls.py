@@ -1,8 +1,8 @@
 """Turning logged chat events, with tool calls and results in any order, into canonical JSON transcripts.
 
 An event has ``conv_id``, ``turn``, ``role`` and ``text``. A call has the role ``tool_call``, and ``call_id``, ``tool``,
-``arguments`` (JSON text) and ``depends_on`` (ids of calls whose results it uses). A result has the role ``tool`` and the
-``call_id`` that it answers; it may have been logged many turns late.
+``arguments`` (JSON text) and ``depends_on`` (ids of calls whose results it uses). A result has the role ``tool`` and
+the ``call_id`` that it answers; it may have been logged many turns late.
 
 Calls and results are linked by hash joins on conversation and id, and ordered by peeling layers off the dependency
 graph, so no task ever holds more than a bounded part of one conversation.
@@ -32,7 +32,7 @@ _ID = ["conversation", "call_id"]
 def format_conversations(events: DataFrame, tools: Mapping[str, Mapping], max_messages: int = 1_000) -> DataFrame:
     """One row per conversation: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems`` and ``transcript``.
 
-    ``tools`` has the JSON Schema of each tool's arguments. A transcript is ``{"messages":[...]}`` in the order of turns.
+    ``tools`` has the JSON Schema of each tool's arguments. A transcript is ``{"messages":[...]}``, ordered by turn.
     Within a turn come its plain messages, the calls that wait for nothing in it, their results, the calls that waited
     for those, and so on; ties go by id and then by content. A conversation of more than ``max_messages`` goes on in
     further rows, whose ``part`` counts up from 0.
