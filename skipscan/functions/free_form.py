@@ -2,7 +2,7 @@
 
 A full date means its midnight, as in any other filter. A year or a month stands for the whole period, so
 ``<= June 2024`` includes the 30th and ``> 2024`` starts with 2025. Nothing is ever filled in from today's date or the
-machine's zone: a filter means the same on every run, or it is refused.
+machine's zone: a filter means the same on every run, or it is refused. So a year needs four digits, and a clock a day.
 """
 
 from __future__ import annotations
@@ -23,11 +23,14 @@ try:
 except ImportError:
     date_parser = None
 
-# A text is read against two defaults that differ in every date field; where the readings differ, it gave no value.
-_DEFAULTS = (datetime(2000, 1, 1), datetime(2004, 3, 2))
+# A text is read against two defaults that differ in date and hour; where the readings differ, it gave no value.
+_DEFAULTS = (datetime(2000, 1, 1), datetime(2004, 3, 2, 1))
+# A month in digits, after or before its year, which a general parser would take for a fraction or a whole date.
+_YEAR_AND_MONTH = re.compile(r"([0-9]{4})(?:[-./ ]([0-9]{1,2})|([0-9]{2}))")
+_MONTH_AND_YEAR = re.compile(r"([0-9]{1,2})[-./ ]([0-9]{4})")
 
 
-def free_form_filters(text: str, schema: T.StructType, day_first: bool = False) -> list[Filter]:
+def free_form_filters(text: str | None, schema: T.StructType, day_first: bool = False) -> list[Filter]:
     """The one or two strict filters that a loosely written one amounts to.
 
     ``day_first`` reads ``03/04/2024`` as the 3rd of April instead of the 4th of March.
@@ -63,22 +66,29 @@ def _period(spelled: str, day_first: bool) -> tuple[datetime, datetime | None]:
         raise BadFilter("free-form dates need the python-dateutil package")
     day_first = day_first and not spelled[:4].isdigit()
     try:
+        if found := _YEAR_AND_MONTH.fullmatch(spelled):
+            return _month(int(found[1]), int(found[2] or found[3]))
+        if found := _MONTH_AND_YEAR.fullmatch(spelled):
+            return _month(int(found[2]), int(found[1]))
         start, other = (date_parser.parse(spelled, default=d, dayfirst=day_first, tzinfos=_zone) for d in _DEFAULTS)
-        if start.year != other.year:
-            raise ValueError("it names no year")
-        if start.month != other.month:
-            if start.day == other.day:
-                raise ValueError("it names a day but no month")
-            end = start.replace(year=start.year + 1)
-        elif start.day != other.day:
-            end = (start + timedelta(days=31)).replace(day=1)
-        else:
+        has_month, has_day = start.month == other.month, start.day == other.day
+        if start.year != other.year or not re.search(rf"(?<![0-9]){start.year:04d}", spelled):
+            raise ValueError("it names no year in four digits")
+        if has_month and has_day:
             return _in_utc(start), None
-        return _in_utc(start), _in_utc(end)
+        if start.hour == other.hour or len(re.findall("[0-9]+", spelled)) > 1 or start.day > 1:
+            raise ValueError("it says more than a month or a year, but names no whole date")
+        if has_month:
+            return _month(start.year, start.month)
+        return datetime(start.year, 1, 1), datetime(start.year + 1, 1, 1)
     except (ValueError, OverflowError) as error:
         raise BadFilter(f"cannot read {spelled!r} as a date: {error}") from error
 
 
+def _month(year: int, month: int) -> tuple[datetime, datetime]:
+    return datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
+
+
 def _zone(name: str | None, offset: int | None) -> timezone:
     if name and offset is None:
         raise ValueError(f"the zone name {name} is ambiguous; give an offset")
