@@ -19,8 +19,9 @@ except ImportError:
     yaml = None
 
 # Connector/J settings that put the session in UTC, stream results instead of buffering them whole, and read TINYINT(1)
-# and YEAR as the integers they are.
+# and YEAR as the integers they are. Spark finds a connector that is given with --jars only if its class is named.
 _MYSQL_PROPERTIES = {
+    "driver": "com.mysql.cj.jdbc.Driver",
     "connectionTimeZone": "+00:00",
     "forceConnectionTimeZoneToSession": "true",
     "useCursorFetch": "true",
@@ -28,7 +29,20 @@ _MYSQL_PROPERTIES = {
     "yearIsDateType": "false",
 }
 # Other names that MySQL's Python clients accept for these settings.
-_ALIASES = {"db": "database", "passwd": "password", "username": "user"}
+_ALIASES = {"db": "database", "passwd": "password", "username": "user", "connect_timeout": "connection_timeout"}
+# Settings of those clients that Connector/J has under another name.
+_RENAMED = {"collation": "connectionCollation", "compress": "useCompression", "tls_versions": "tlsVersions"}
+# Their TLS switches, from the strictest down, with the mode that each stands for.
+_TLS_MODES = {"ssl_verify_identity": "VERIFY_IDENTITY", "ssl_verify_cert": "VERIFY_CA", "ssl_disabled": "DISABLED"}
+# Their settings that make no difference to a dump, whose session is always in UTC.
+_WITHOUT_EFFECT = "autocommit buffered get_warnings raise_on_warnings time_zone use_pure use_unicode".split()
+# What to do instead of using a setting that cannot be carried over.
+_ADVICE = {
+    "ssl_ca": "import the file into a Java key store and give trustCertificateKeyStoreUrl",
+    "ssl_cert": "import certificate and key into a Java key store and give clientCertificateKeyStoreUrl",
+    "ssl_key": "import certificate and key into a Java key store and give clientCertificateKeyStoreUrl",
+    "unix_socket": "give a host and port, which executors can reach",
+}
 
 
 @dataclass(frozen=True)
@@ -40,18 +54,18 @@ class Credentials:
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, object]) -> Credentials:
-        """Take a JDBC ``url``, or a MySQL ``host``, ``port`` and ``database``. All else is a connection property."""
-        properties = {
-            _ALIASES.get(name, name): str(value).lower() if isinstance(value, bool) else str(value)
-            for name, value in settings.items()
-            if value is not None
-        }
+        """Take a JDBC ``url``, or a MySQL ``host``, ``port`` and ``database``. All else is a connection property.
+
+        For MySQL, the settings of its Python clients are translated; one that cannot be honoured is refused.
+        """
+        given = {name: value for name, value in settings.items() if value is not None}
+        properties = {_ALIASES.get(name, name): _spelled(value) for name, value in given.items()}
         if "url" in properties:
             url = properties.pop("url")
         else:
             host, port = properties.pop("host", "localhost"), properties.pop("port", "3306")
             url = f"jdbc:mysql://{host}:{port}/{quote(properties.pop('database', ''))}"
-        return cls(url, {**_MYSQL_PROPERTIES, **properties} if url.startswith("jdbc:mysql:") else properties)
+        return cls(url, _for_connector_j(properties) if url.startswith("jdbc:mysql:") else properties)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Credentials:
@@ -63,6 +77,29 @@ class Credentials:
         return cls.from_settings(settings)
 
 
+def _spelled(value: object) -> str:
+    if isinstance(value, list):
+        return ",".join(map(str, value))
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
+def _for_connector_j(settings: Mapping[str, str]) -> dict[str, str]:
+    """Connector/J ignores names that it does not know, so a check that was asked for would silently not be made."""
+    properties = {_RENAMED.get(name, name): value for name, value in settings.items() if name not in _WITHOUT_EFFECT}
+    modes = [mode for name, mode in _TLS_MODES.items() if properties.pop(name, "0").lower() not in ("0", "false")]
+    if modes and (properties.setdefault("sslMode", modes[0]) != modes[0] or "DISABLED" in modes[1:]):
+        raise DumpError("the TLS settings contradict one another")
+    if properties.get("connection_timeout", "").isdecimal():
+        properties["connectTimeout"] = str(1_000 * int(properties.pop("connection_timeout")))
+    if properties.get("charset", "").lower().startswith("utf8"):
+        del properties["charset"]
+    for name in sorted(properties):
+        if name.islower() and name not in ("driver", "fetchsize", "password", "user"):
+            advice = _ADVICE.get(name, "give the Connector/J property that does the same")
+            raise DumpError(f"the connection setting {name!r} cannot be honoured; {advice}")
+    return {**_MYSQL_PROPERTIES, **properties}
+
+
 def _parse_settings(text: str) -> object:
     """The parsed text, or None. Parser errors are not passed on, because they quote the text, password included."""
     try:
