@@ -20,6 +20,7 @@ from skipscan.functions.times import month_start, to_micros
 from skipscan.functions.types import CALENDAR_TYPES
 from skipscan.operators.joins import lookup_join
 from skipscan.plans.intervals import key_loads
+from skipscan.sources.files import NO_MARKER, Location, write_once
 from skipscan.sources.scratch import materialize
 
 # Ids beyond 2^53 lose digits as doubles; a predicted range is widened by this share of the id to make up for it.
@@ -32,16 +33,23 @@ _PRIOR_KEYS = 2.0
 def id_by_time_models(rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
     """Per month, the least-squares line ``id = intercept + slope * seconds into the month``.
 
-    Every id of the month lies within ``margin`` of the line, which turns a time filter into a safe id range.
+    Every id of the month lies within ``margin`` of the line as it is returned, rounding included, which turns a time
+    filter into a safe id range. ``last_id`` is the month's highest id.
     """
     month = month_start(col(time_column))
     seconds = (to_micros(col(time_column)) - F.unix_date(month) * 86_400_000_000) / 1e6
     points = rows.where(all_present([id_column, time_column]))
-    points = points.select(month.alias("month_start"), seconds.alias("x"), col(id_column).cast("double").alias("y"))
-    slope = F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x")).otherwise(0.0)
-    intercept = F.avg("y") - slope * F.avg("x")
+    points = points.select(month.alias("month_start"), seconds.alias("x"), col(id_column).cast("long").alias("id"))
+    # A double cannot hold a large id, but it holds each half of one, and the slope is linear in the two.
+    high, low = F.shiftright("id", 32).cast("double"), F.col("id").bitwiseAND(2**32 - 1).cast("double")
+    fitted = F.regr_slope(high, "x") * 2.0**32 + F.regr_slope(low, "x")
+    slope = F.when(F.min("x") < F.max("x"), fitted).otherwise(0.0)
+    first = F.min("id").cast("decimal(19,0)")
+    above_first = (F.sum(F.col("id").cast("decimal(19,0)")) - first * F.count("*")).cast("double") / F.count("*")
+    intercept = first.cast("double") + (above_first - slope * F.avg("x"))
     lines = points.groupBy("month_start").agg(slope.alias("slope"), intercept.alias("intercept"))
-    error = F.abs(F.col("y") - F.col("intercept") - F.col("slope") * F.col("x"))
+    rise = F.col("slope") * F.col("x")
+    error = F.abs(high * 2.0**32 - F.col("intercept") + low - rise)
     return (
         lookup_join(points, materialize(lines), ["month_start"])
         .groupBy("month_start")
@@ -49,15 +57,28 @@ def id_by_time_models(rows: DataFrame, id_column: str, time_column: str) -> Data
             F.count("*").alias("n_rows"),
             F.any_value("slope").alias("slope"),
             F.any_value("intercept").alias("intercept"),
-            (F.max(error) + 1).alias("margin"),
+            (F.max(error + _FLOAT_SLACK * (error + F.abs(rise))) + 1).alias("margin"),
+            F.max("id").alias("last_id"),
         )
     )
 
 
+def stored_id_models(rows: DataFrame, id_column: str, time_column: str, path: str) -> DataFrame:
+    """The models kept at ``path``. They are fitted only if there are none yet, so they may be older than the rows."""
+    spark = rows.sparkSession
+    write_once(
+        Location(spark, path),
+        lambda staged: id_by_time_models(rows, id_column, time_column).write.options(**NO_MARKER).parquet(staged),
+    )
+    return spark.read.parquet(path)
+
+
 def id_ranges(models: DataFrame, start: datetime, end: datetime) -> list[tuple[Decimal, Decimal]]:
-    """Closed id ranges, one per month, that hold every row of the window ``[start, end)`` that the models have seen."""
-    ranges = []
-    for model in sorted(models.collect()):
+    """Closed id ranges, one per month and one for all ids above the models' last, for the window ``[start, end)``."""
+    months = sorted(models.collect())
+    last_seen = max((Decimal(model.last_id) for model in months), default=Decimal("-Infinity"))
+    ranges = [(last_seen + 1, Decimal("Infinity"))]
+    for model in months:
         first = datetime.combine(model.month_start, time())
         overlap = max(start, first), min(end, (first + timedelta(days=31)).replace(day=1))
         if overlap[0] < overlap[1]:
@@ -70,7 +91,10 @@ def id_ranges(models: DataFrame, start: datetime, end: datetime) -> list[tuple[D
 def rows_in_window(
     rows: DataFrame, models: DataFrame, id_column: str, time_column: str, start: datetime, end: datetime
 ) -> DataFrame:
-    """The rows whose time lies in ``[start, end)``, from a scan of only the id ranges that the models point to."""
+    """The rows whose time lies in ``[start, end)``, from a scan of only the id ranges that the models point to.
+
+    Rows inserted since the fit are found too, provided that they got higher ids than all before them.
+    """
     in_ranges = any_of(
         filter_condition([Filter(id_column, ">=", first), Filter(id_column, "<=", last)], rows.schema)
         for first, last in id_ranges(models, start, end)

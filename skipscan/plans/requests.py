@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skipscan.functions.columns import matches_whole, with_costly_columns
 from skipscan.functions.filters import NUMBER, OPERATORS, PADDING
 from skipscan.functions.times import DATE_OR_CLOCK, parse_time
-from skipscan.operators.joins import lookup_join, narrowed_to
+from skipscan.operators.joins import lookup_join
 from skipscan.plans.indexes import index_steps, index_walks
 from skipscan.sources.scratch import materialize
 
@@ -95,39 +95,32 @@ def missing_indexes(requests: DataFrame, listing: DataFrame) -> DataFrame:
 def shortest_routes(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """For each request, the shortest start of an index that holds all its columns; nulls if there is none.
 
-    Equal requests are handled once, and a set of columns does not meet all indexes of its table: its lowest, middle and
-    highest name form a signature, and each index is listed under every signature that it could serve.
+    Equal requests are handled once, and each meets only the indexes that hold the rarest of its columns.
     """
     wanted = _name_set(F.array_append(F.coalesce("held_columns", F.array()), F.col("new_column")))
     asked = requests.select("request_id", "table_name", wanted.alias("wanted"))
-
-    n_wanted = F.size("wanted")
-    low, middle, high = (F.get("wanted", place) for place in (0, F.shiftright(n_wanted, 1), n_wanted - 1))
-    signed = asked.select(F.xxhash64("table_name", low, middle, high).alias("signature"), "table_name", "wanted")
-
     n_steps = F.array_max(F.transform("wanted", lambda name: F.array_position("names", name))).cast("int")
     route = F.array_join(F.slice("names", 1, F.col("n_steps")), ",")
     best = (
-        narrowed_to(_by_signature(index_walks(listing)), signed.select("signature"))
-        .join(signed.distinct(), ["signature", "table_name"])
+        route_candidates(asked.drop("request_id").distinct(), index_walks(listing))
         .where(F.size(F.array_except("wanted", "names")) == 0)
         .withColumn("n_steps", n_steps)
         .groupBy("table_name", "wanted")
         .agg(F.min(F.struct("n_steps", "key_name", route.alias("route"))).alias("best"))
     )
-    n_extra = F.col("best.n_steps") - n_wanted
+    n_extra = F.col("best.n_steps") - F.size("wanted")
     routed = lookup_join(asked, materialize(best), ["table_name", "wanted"], "left")
     return routed.select("request_id", "best.key_name", "best.n_steps", "best.route", n_extra.alias("n_extra"))
 
 
-def _by_signature(walks: DataFrame) -> DataFrame:
-    """Each walk once per set of up to three of its names: ``a`` as ``(a, a, a)``, and ``a, b`` as ``(a, b, b)``."""
-    low, middle, high = F.col("low"), F.col("middle"), F.col("high")
-    for name in ("low", "middle", "high"):
-        walks = walks.withColumn(name, F.explode("names"))
-    name_sets = walks.where(((low < middle) & (middle <= high)) | ((low == middle) & (middle == high)))
-    signature = F.xxhash64("table_name", low, middle, high).alias("signature")
-    return name_sets.select(signature, "table_name", "key_name", "names")
+def route_candidates(column_sets: DataFrame, walks: DataFrame) -> DataFrame:
+    """Each set of ``wanted`` columns with every walk of its table that holds the column which the fewest walks hold."""
+    place = ["table_name", "name"]
+    holders = materialize(walks).withColumn("name", F.explode(F.array_distinct("names")))
+    members = column_sets.withColumn("name", F.explode("wanted"))
+    counted = lookup_join(members, holders.groupBy(place).count(), place, "left").fillna({"count": 0})
+    rarest = counted.groupBy("table_name", "wanted").agg(F.min(F.struct("count", "name")).alias("rarest"))
+    return lookup_join(materialize(rarest.select("table_name", "wanted", "rarest.name")), holders, place)
 
 
 def _steps_asked(requests: DataFrame, *others: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from skipscan.plans import balancing, estimates, models, sizes
 from skipscan.queries.inputs import indexed_source, new_path
 from skipscan.queries.shared_sql import CHUNK_DIR_SQL, cells_sql
 from skipscan.queries.tables import MOMENT, PAIR, SERIES, read_table
-from skipscan.sources.scratch import materialize
+from skipscan.sources.scratch import application_folder, materialize
 
 # Each key of meter and channel with its number of distinct times, null counting as one.
 _FANOUTS_SQL = """
@@ -133,12 +134,18 @@ def approx_dump_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_id_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per month that maps insert time to reading id, with the margin that makes an id range safe."""
-    return models.id_by_time_models(read_table(spark, data_dir, "readings"), "reading_id", "received_at")
+    readings = read_table(spark, data_dir, "readings")
+    return models.id_by_time_models(readings, "reading_id", "received_at").drop("last_id")
 
 
-def fetch_by_learned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings received from mid-May to mid-August 2024, found by the id ranges that the monthly lines predict."""
-    readings, lines = read_table(spark, data_dir, "readings"), learn_id_from_time(spark, data_dir)
+def fetch_by_learned_ids(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """The readings received from mid-May to mid-August 2024, found by the id ranges that stored monthly lines predict.
+
+    The lines are fitted by the first call and then kept in ``models_dir``, or else until the application ends.
+    """
+    readings, table_digest = read_table(spark, data_dir, "readings"), sha256(data_dir.encode()).hexdigest()
+    models_dir = models_dir or (application_folder(spark) / f"id-lines-{table_digest}").path
+    lines = models.stored_id_models(readings, "reading_id", "received_at", models_dir)
     window = datetime(2024, 5, 15), datetime(2024, 8, 15)
     found = models.rows_in_window(readings, lines, "reading_id", "received_at", *window)
     return found.select("reading_id", *SERIES, "received_at")

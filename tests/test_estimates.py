@@ -2,6 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import datetime, timedelta
+from fractions import Fraction
 from math import isfinite, log1p, sqrt
 from statistics import fmean, linear_regression
 
@@ -9,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skipscan.plans.estimates import hot_keys
+from skipscan.plans.models import id_by_time_models, rows_in_window, stored_id_models
+from skipscan.plans.requests import route_candidates
 from skipscan.queries import dumps, intervals, sizes
 from skipscan.queries.tables import PAIR, SERIES
 from tests.support import bag, run_sql
@@ -117,6 +121,31 @@ def test_id_lines_are_least_squares_with_a_safe_margin(spark, data_dir):
         assert model[2:] == pytest.approx((slope, intercept, margin), rel=1e-6)
 
 
+def test_the_margin_holds_exactly_for_ids_that_no_double_can_hold(table):
+    points = [(2**62 + 77 + second, datetime(2024, 5, 1) + timedelta(seconds=second)) for second in range(400)]
+    (model,) = id_by_time_models(table(points, "id long, at timestamp_ntz"), "id", "at").collect()
+    predictions = (Fraction(model.intercept) + Fraction(model.slope) * second for second in range(400))
+    assert model.slope == pytest.approx(1)
+    assert model.margin - 2 < max(abs(key - guess) for (key, _), guess in zip(points, predictions)) < model.margin
+
+
+@pytest.mark.parametrize("n_known", [0, 100])
+def test_stored_id_lines_are_reused_and_lose_no_newer_row(table, tmp_path, n_known):
+    points = [(day**2, datetime(2024, 1, 1) + timedelta(days=day)) for day in range(300)]
+    rows, path, window = table(points, "id long, at timestamp_ntz"), str(tmp_path / "lines"), points[80:200]
+    stored_id_models(rows.where(F.col("id") < n_known**2), "id", "at", path)
+    stale = stored_id_models(rows, "id", "at", path)
+    assert sum(model.n_rows for model in stale.collect()) == n_known
+    assert bag(rows_in_window(rows, stale, "id", "at", window[0][1], points[200][1])) == bag(window)
+
+
+def test_a_request_meets_only_the_indexes_with_its_rarest_column(table, as_if_large):
+    columns = [["a", f"b_{number}", "m", "z"] for number in range(300)]
+    walks = table([("t", names) for names in columns], "table_name string, names array<string>")
+    wanted = table([("t", names) for names in [*columns, ["a", "unknown"]]], "table_name string, wanted array<string>")
+    assert bag(route_candidates(wanted, walks).select("wanted", "names")) == bag(zip(columns, columns))
+
+
 def test_every_held_out_meter_gets_a_usable_prediction(spark, data_dir):
     predictions = sizes.learn_key_load(spark, data_dir).collect()
     loads = "SELECT device_id, count(reading_id) FROM devices LEFT JOIN readings USING (device_id) GROUP BY 1"
