@@ -7,7 +7,8 @@ large table is not shuffled at all. Beyond that both sides are shuffled, with th
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,21 @@ MAX_SALTED_KEYS = 1_000
 _PIECES_PER_TASK = 4
 _SAMPLE_FRACTION = 0.05
 _WORD_BYTES = 8
+# Rows count as nearly unique if at least this share of them is distinct.
+_UNIQUE_SHARE = 0.7
+
+
+@dataclass(frozen=True)
+class Spread:
+    """How rows spread over a join key. It steers only where rows are joined, never which are.
+
+    Attributes:
+        salts: for the hash of each hot key, the number of pieces that its share of the rows calls for.
+        is_nearly_unique: whether few rows repeat, and none so often that it would need splitting.
+    """
+
+    salts: Mapping[int, int]
+    is_nearly_unique: bool
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,16 +52,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def distinct_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    lookup_bytes: int | None = None,
+    spread: Callable[[], Spread] | None = None,
 ) -> DataFrame:
-    """:func:`lookup_join` of the distinct rows to a lookup with one row per key, whose size may be known already.
+    """:func:`lookup_join` of the distinct rows to a lookup with one row per key.
 
-    A broadcast join goes first, so that the rows it drops are never shuffled. A shuffled join goes last, so that
-    repeats have collapsed before it.
+    A broadcast join goes first, so that the rows it drops are never shuffled. Nearly unique rows are shuffled once,
+    for the join and the removal of repeats together. Other rows lose their repeats before the join. The lookup's size
+    and the rows' spread are measured here unless the caller can supply them.
     """
     if _is_small(lookup, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(on), how).distinct()
-    return salted_join(rows.distinct(), lookup, on, salts_for(rows, on), how)
+    measured = spread() if spread else measure_spreads(rows, [(on, rows.columns, F.lit(True))])[0]
+    if measured.is_nearly_unique:
+        return salted_join(rows, lookup, on, measured.salts, how, drop_repeats=True)
+    return salted_join(rows.distinct(), lookup, on, measured.salts, how)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -82,30 +107,63 @@ def salts_for(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """
     hashes = rows.select(F.xxhash64(*cols(on)).alias("hash")).sample(_SAMPLE_FRACTION, seed=1)
     frequent, n_rows = hashes.agg(most_frequent(F.col("hash"), MAX_SALTED_KEYS), F.count("*")).first()
-    n_pieces = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
-    salts = {key_hash: -(-count * n_pieces // n_rows) for key_hash, count in frequent}
-    return {key_hash: n_salts for key_hash, n_salts in salts.items() if n_salts > 1}
+    return _pieces(rows.sparkSession, frequent, n_rows)
+
+
+def measure_spreads(rows: DataFrame, joins: Sequence[tuple[Sequence[str], Sequence[str], Column]]) -> list[Spread]:
+    """The spreads for several joins from one scan. Each join is its key, its columns, and which rows take part."""
+    measures = []
+    for on, columns, takes_part in joins:
+        key, whole = (F.when(takes_part, F.xxhash64(*cols(names))) for names in (on, columns))
+        drawn_key, drawn_whole = (F.when(F.col("_is_drawn"), value) for value in (key, whole))
+        parts = {
+            "keys": most_frequent(drawn_key, MAX_SALTED_KEYS),
+            "tuples": most_frequent(drawn_whole, 2),
+            "n_drawn": F.count(drawn_key),
+            "is_varied": F.approx_count_distinct(whole) >= _UNIQUE_SHARE * F.count(whole),
+        }
+        measures.append(F.struct(*(value.alias(name) for name, value in parts.items())))
+    spark, drawn = rows.sparkSession, rows.withColumn("_is_drawn", F.rand(seed=1) < _SAMPLE_FRACTION)
+    return [
+        Spread(_pieces(spark, keys, n_drawn), is_varied and not _pieces(spark, tuples, n_drawn))
+        for keys, tuples, n_drawn, is_varied in drawn.agg(*measures).first()
+    ]
+
+
+def _pieces(spark: SparkSession, frequent: Sequence[tuple[int | None, int]], n_rows: int) -> dict[int, int]:
+    n_pieces = _PIECES_PER_TASK * shuffle_width(spark)
+    pieces = {value: -(-count * n_pieces // n_rows) for value, count in frequent if value is not None}
+    return {value: number for value, number in pieces.items() if number > 1}
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Mapping[int, int], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    salts: Mapping[int, int],
+    how: str = "inner",
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Spread the rows of hot keys over many tasks, and give each of these tasks a copy of the keys' lookup rows.
 
+    With ``drop_repeats``, equal rows get the same salt, so they meet in one task and collapse without another shuffle.
     The hints keep Spark from broadcasting the lookup after all because it looks small when compressed.
     """
     if not salts:
-        return rows.join(lookup.hint("merge"), list(on), how)
+        joined = rows.join(lookup.hint("merge"), list(on), how)
+        return joined.distinct() if drop_repeats else joined
     # Both sides are hashed in the same types, because equal numbers of different widths hash differently.
     key_hash = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
     hashes, counts = (array_literal(list(values), T.LongType()) for values in (salts.keys(), salts.values()))
     n_salts = F.coalesce(F.map_from_arrays(hashes, counts)[key_hash], F.lit(1))
-    # With the partition in the hash, even rows that are copies of one another part ways.
     hashable = [field.name for field in rows.schema if not re.search(r"map<|variant", field.dataType.simpleString())]
+    # With the partition in the hash, even rows that are copies of one another part ways.
+    origin = F.lit(0) if drop_repeats else F.spark_partition_id()
     salt = unused_name(rows, "_salt")
-    spread = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *cols(hashable)), n_salts))
+    salted = rows.withColumn(salt, F.pmod(F.hash(origin, *cols(hashable)), n_salts))
     copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied.hint("merge"), [*on, salt], how).drop(salt)
+    joined = salted.join(copied.hint("merge"), [*on, salt], how)
+    return (joined.distinct() if drop_repeats else joined).drop(salt)
 
 
 def _is_small(lookup: DataFrame, n_bytes: int | None = None) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skipscan.errors import BadColumn, BadFilter
 from skipscan.operators.distinct import add_column, add_columns_in_turn, dump_columns, first_column, trial_dump
-from skipscan.operators.joins import fits_broadcast, lookup_join, salts_for
+from skipscan.operators.joins import distinct_join, fits_broadcast, lookup_join, salts_for
 from skipscan.operators.key_list import KeyList
 from skipscan.operators.lookups import fetch_rows, unmatched_keys
 from skipscan.operators.prefilter import KeyFilter
@@ -92,6 +92,17 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     assert max(per_task) < 30_000
 
 
+@pytest.mark.parametrize(("value", "n_shuffles"), [("id", 2), ("id % 50", 3), ("if(id % 4 = 0, -1, id)", 3)])
+def test_nearly_unique_rows_are_shuffled_once_and_repeats_collapse_first(spark, as_if_large, value, n_shuffles):
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) AS k", f"{value} AS v")
+    rows = rows.union(rows.where("k = 1"))
+    joined = distinct_join(rows, spark.range(40_000).selectExpr("id + 0 AS k"), ["k"])
+    assert plan_of(joined).count("hashpartitioning") == n_shuffles
+    placed = joined.select("k", "v", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in placed) == bag(rows.distinct())
+    assert max(Counter(row[2] for row in placed).values()) < 0.55 * len(placed)
+
+
 def test_salts_follow_a_keys_share_and_the_clusters_width(spark):
     number = F.col("id")
     key = F.when(number % 3 == 0, -1).when(number % 30 == 1, -2).otherwise(number)
@@ -123,10 +134,12 @@ def test_a_trial_depends_on_the_key_alone(spark):
     assert tenth < chosen(5_000, 0.2)
 
 
-def test_a_stored_key_filter_loses_no_key_and_passes_few_others(spark, tmp_path, at_any_size):
+@pytest.mark.parametrize("max_task_bytes", [2**20, 0])
+def test_a_stored_key_filter_loses_no_key_and_passes_few_others(spark, tmp_path, as_if_large, max_task_bytes):
     KeyFilter.build(spark.range(0, 40_000, 2), str(tmp_path / "filter"))
     candidates = spark.range(40_000).select(F.col("id").cast("int"))
-    stored = KeyFilter.load(spark, str(tmp_path / "filter"))
-    passing = Counter(key % 2 for (key,) in stored.narrow(candidates).collect())
+    narrowed = KeyFilter.load(spark, str(tmp_path / "filter")).narrow(candidates, max_task_bytes)
+    passing = Counter(key % 2 for (key,) in narrowed.collect())
     assert passing[0] == 20_000
     assert passing[1] < 200
+    assert ("Join" in plan_of(narrowed)) == (max_task_bytes == 0)
