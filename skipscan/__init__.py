@@ -7,7 +7,7 @@ from skipscan.errors import DumpError
 from skipscan.jobs.chunked import Pace
 from skipscan.jobs.database_source import DatabaseSource
 from skipscan.jobs.source import TableSource
-from skipscan.jobs.steps import run_add_column, run_chain, run_dump, run_first_column
+from skipscan.jobs.steps import run_add_column, run_chain, run_dump, run_fetch_rows, run_first_column
 from skipscan.operators.chunks import Chunking
 from skipscan.operators.distinct import add_column, dump_columns, first_column
 from skipscan.sources.credentials import Credentials
@@ -29,5 +29,6 @@ __all__ = [
     "run_add_column",
     "run_chain",
     "run_dump",
+    "run_fetch_rows",
     "run_first_column",
 ]

@@ -20,6 +20,7 @@ from skipscan.functions.json_decode import LineFormat
 from skipscan.jobs import maintenance, steps
 from skipscan.jobs.chunked import Pace
 from skipscan.jobs.database_source import DatabaseSource
+from skipscan.jobs.recovery import widen_whole_seconds
 from skipscan.jobs.source import Source, TableSource
 from skipscan.operators.chunks import Chunking
 from skipscan.operators.compare import expected_tuples
@@ -80,6 +81,7 @@ def add_column(spark: SparkSession, args: Namespace) -> None:
         args.column_to_add,
         args.output_directory,
         held=args.held,
+        optional_keys=args.optional_keys,
         filters=_filters(args.filter, source.schema),
         value_filters=_filters(args.value_filter, source.schema),
         sort_column=args.sort_column,
@@ -87,17 +89,45 @@ def add_column(spark: SparkSession, args: Namespace) -> None:
         force_index=args.force_index,
         quarantine_dir=args.quarantine,
         whole_seconds=args.whole_seconds,
-        pace=Pace(args.resume, args.max_chunks, args.chunks_per_pass),
+        pace=_pace(args),
+    )
+
+
+def fetch_rows(spark: SparkSession, args: Namespace) -> None:
+    """Write every row of each key line, with any further columns, whether an index has them or not."""
+    source = _source(spark, args)
+    steps.run_fetch_rows(
+        source,
+        args.input_directory,
+        args.columns,
+        args.output_directory,
+        held=args.held,
+        filters=_filters(args.filter, source.schema),
+        sort_column=args.sort_column,
+        chunking=Chunking(every=args.checkpoint_every),
+        force_index=args.force_index,
+        quarantine_dir=args.quarantine,
+        pace=_pace(args),
+    )
+
+
+def recover_times(spark: SparkSession, args: Namespace) -> None:
+    """Widen a dump whose times were cut to whole seconds, with the exact times from a Parquet table."""
+    widen_whole_seconds(
+        spark.read.parquet(args.parquet),
+        args.input_directory,
+        args.held or Dump.open(spark, args.input_directory).schema.names,
+        args.column_to_add,
+        args.output_directory,
+        quarantine_dir=args.quarantine,
+        unmatched_dir=args.unmatched,
+        chunking=Chunking(every=args.checkpoint_every),
     )
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Walk an index with one step per column, and print the folder of the last step."""
     source = _source(spark, args)
-    if args.pin:
-        if not isinstance(source, DatabaseSource):
-            raise DumpError("--pin is for databases; Parquet files do not change under a run")
-        source = source.pinned(args.pin)
     written = steps.run_chain(
         source,
         args.columns,
@@ -106,7 +136,8 @@ def chain(spark: SparkSession, args: Namespace) -> None:
         chunking=Chunking(every=args.checkpoint_every),
         force_index=args.force_index,
         intervals=args.intervals,
-        resume=args.resume,
+        pin=args.pin,
+        pace=_pace(args),
     )
     print(written.folder)
 
@@ -121,6 +152,7 @@ def dump(spark: SparkSession, args: Namespace) -> None:
         filters=_filters(args.filter, table.schema),
         chunking=Chunking(every=args.checkpoint_every),
         whole_seconds=args.whole_seconds,
+        pace=_pace(args),
     )
 
 
@@ -192,6 +224,10 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return DatabaseSource(table, max_connections=args.max_connections)
 
 
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.resume, args.max_chunks, args.chunks_per_pass)
+
+
 def _filters(texts: Sequence[str], schema: T.StructType) -> list[Filter]:
     return [each for text in texts for each in free_form_filters(text, schema)]
 
@@ -241,34 +277,46 @@ def _parser() -> ArgumentParser:
     source = _source_options()
     parquet = _option("--parquet", required=True, help="the path of the Parquet table")
     columns = _option("--columns", nargs="+", required=True, help="the columns to dump, in order")
-    folder = _option("-i", "--input-directory", required=True, help="the folder of JSON lines to read")
+    folder = _option("-i", "--input-directory", "--input_directory", required=True, help="the JSON lines to read")
     output = _option("-o", "--output-directory", required=True, help="the folder to write, which must not exist")
     filters = repeated("-f", "--filter", meaning="a condition such as 'channel >= 1' or 'billed_on < June 2024'")
     rule = _option("--no-force-index", dest="force_index", action="store_false", help="allow steps that no index has")
-    intervals = _option("-p", "--intervals", type=int, default=DEFAULT_INTERVALS, help="key ranges per database scan")
+    intervals = _option(
+        "-p", "--intervals", "--partitions", type=int, default=DEFAULT_INTERVALS, help="key ranges per database scan"
+    )
     sort_column = _option("-s", "--sort-column", help="the column by which chunks are cut")
     chunks = _option("-e", "--checkpoint-every", type=int, default=Chunking.every, help="sort values per chunk folder")
     seconds = flag("--whole-seconds", "times have no fractions in the lines")
-    resume = flag("--resume", "continue a stopped run in its folder")
+    pace = (
+        flag("--resume", "continue a stopped run in its folder"),
+        _option("--max-chunks", type=int, help="stop after this many chunks of a step"),
+        _option("--chunks-per-pass", type=int, help="how many chunks share one read of the source"),
+    )
+    held = _option("--held", nargs="+", help="the columns that every key line has, if the lines do not agree on them")
+    added = _option("-a", "--column-to-add", required=True, help="the column by which the keys are widened")
     quarantine = _option("--quarantine", help="a new folder for unusable lines, which otherwise fail the run")
     schema = _option("--schema", help="the columns, as in 'device_id bigint, channel int', of a dump from elsewhere")
 
     command(list_indexes, source)
-    column = _option("-i", "--column", required=True, help="the column to enumerate")
+    column = _option("-i", "--column", "--index", required=True, help="the column to enumerate")
     command(first_column, source, column, output, filters, intervals, rule, seconds)
     command(
         add_column,
-        *(source, folder, output, filters, sort_column, chunks, rule, seconds, quarantine, resume),
-        _option("-a", "--column-to-add", required=True, help="the column by which the keys are widened"),
+        *(source, folder, added, output, filters, sort_column, chunks, rule, seconds, quarantine, held, *pace),
+        _option("--optional-keys", nargs="+", default=[], help="further keys, on which the lines that have them match"),
         repeated("--value-filter", meaning="a condition on the added column"),
-        _option("--held", nargs="+", help="the columns of the key lines, if not those of their first record"),
-        _option("-p", dest="max_connections", type=int, help="short for --max-connections"),
-        _option("--max-chunks", type=int, help="stop after this many chunks"),
-        _option("--chunks-per-pass", type=int, help="how many chunks are written at once, and so are lost in a crash"),
+        _option("-p", "--partitions", dest="max_connections", type=int, help="the same as --max-connections"),
+    )
+    command(fetch_rows, source, folder, columns, output, filters, sort_column, chunks, rule, quarantine, held, *pace)
+    command(
+        recover_times,
+        *(parquet, folder, held, added, output, chunks),
+        _option("--quarantine", required=True, help="a new folder for unsound lines and lines without a time"),
+        _option("--unmatched", required=True, help="a new folder for the keys that match no row"),
     )
     pin = _option("--pin", metavar="COLUMN", help="a rising id by which to leave out rows inserted during the run")
-    command(chain, source, columns, output, filters, chunks, intervals, rule, resume, pin)
-    command(dump, parquet, columns, output, filters, chunks, seconds)
+    command(chain, source, columns, output, filters, chunks, intervals, rule, pin, *pace)
+    command(dump, parquet, columns, output, filters, chunks, seconds, *pace)
     command(estimate, parquet, columns)
     command(
         follow,

@@ -26,6 +26,7 @@ from skipscan.functions.times import DATE_ONLY, ISO_TIME, as_time_type, parse_ti
 from skipscan.functions.types import FLOAT_TYPES, TIME_TYPES
 
 OK = "ok"
+NULL_KEY = "null_key"
 
 _MARK = "s"
 _SENTINEL = "end"
@@ -83,6 +84,15 @@ def is_usable() -> Column:
     return F.col("status") == OK
 
 
+def reject_nulls(decoded: DataFrame, names: Collection[str]) -> DataFrame:
+    """Give the status ``null_key`` to decoded lines in which an optional member is there, but null."""
+    may_have_null = is_usable() & F.col("line").contains("null")
+    parsed = with_costly_columns(decoded, {"_parsed": F.when(may_have_null, _parse_with_sentinel(_RAW_MAP))})
+    members = _ahead_of_sentinel(F.col("_parsed"))
+    has_null = any_of(F.map_contains_key(members, _MARK + name) & F.col("record")[name].isNull() for name in names)
+    return parsed.withColumn("status", F.when(has_null, NULL_KEY).otherwise(F.col("status"))).drop("_parsed")
+
+
 def with_member_names(lines: DataFrame) -> DataFrame:
     """Add ``names``: the sorted, distinct top-level names of each ``line``, or null if it is no JSON object."""
     names = F.transform(F.sort_array(F.array_distinct(F.map_keys("_object"))), text_value)

@@ -6,6 +6,7 @@ Equal rows give equal bytes, so dumps can be compared, deduplicated and checksum
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,13 +20,20 @@ _NEEDS_ESCAPE = r'[^ -~]|["\\]'
 _SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
-def json_line(schema: T.StructType, whole_seconds: bool = False) -> Column:
-    """The line for the columns of ``schema``. Times keep their fraction unless ``whole_seconds`` cuts it."""
-    pieces = [F.lit("{")]
-    for position, name in enumerate(sorted(schema.names)):
+def json_line(schema: T.StructType, whole_seconds: bool = False, optional: Collection[str] = ()) -> Column:
+    """The line for the columns of ``schema``, without the ``optional`` ones that are null.
+
+    Times keep their fraction unless ``whole_seconds`` cuts it.
+    """
+    members = []
+    for name in sorted(schema.names):
         value = _json_value(col(name), schema[name].dataType, whole_seconds)
-        pieces += [F.lit(("," if position else "") + json.dumps(name) + ":"), F.coalesce(value, F.lit("null"))]
-    return F.concat(*pieces, F.lit("}"))
+        value = value if name in optional else F.coalesce(value, F.lit("null"))
+        members.append(F.concat(F.lit(f"{json.dumps(name)}:"), value))
+    if optional:
+        return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    # Nested like this, the optimizer makes it a single concatenation.
+    return F.concat(F.lit("{"), *members[:1], *(F.concat(F.lit(","), each) for each in members[1:]), F.lit("}"))
 
 
 def _json_value(value: Column, data_type: T.DataType, whole_seconds: bool) -> Column:

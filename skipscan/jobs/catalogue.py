@@ -12,7 +12,7 @@ from skipscan.functions.columns import col, subschema
 from skipscan.jobs.source import TableSource
 from skipscan.operators.distinct import dump_values, first_column
 from skipscan.plans.indexes import Index
-from skipscan.sources.files import Location, folder_name
+from skipscan.sources.files import Location, folder_name, require_absent
 from skipscan.sources.jsonl import Dump, read_lines, write_side_by_side
 from skipscan.sources.small_tables import small_table
 
@@ -23,12 +23,13 @@ def dump_leading_columns(sources: Sequence[TableSource], output_dir: str) -> Dat
     Reports, per column, the lines written (``n_values``) and the rows left out for being null (``n_null_rows``).
     """
     root = Location(sources[0].spark, output_dir)
+    require_absent(root)
     values = {}
     reports = [small_table(root.spark, [], "chunk_dir string, table_name string, column_name string, n_null_rows long")]
     for source in sources:
         entries = []
         for name in sorted({index.positions.get(1) for index in source.indexes} & set(source.schema.names)):
-            subfolder = f"{folder_name(source.name)}.{folder_name(name)}"
+            subfolder = f"{folder_name(source.name, root)}.{folder_name(name, root)}"
             values[subfolder] = first_column(source.rows, name)
             entries.append(F.struct(*map(F.lit, (subfolder, source.name, name)), F.count_if(col(name).isNull())))
         if entries:
@@ -48,7 +49,8 @@ def walk_indexes(source: TableSource, output_dir: str, columns: Sequence[str] |
     schema = subschema(source.schema, columns or source.schema.names)
     walkable = (index for index in source.indexes if set(index.columns) <= set(schema.names))
     root = Location(source.spark, output_dir)
-    write_side_by_side({folder_name(index.name): _walk(source.rows, index) for index in walkable}, root)
+    require_absent(root)
+    write_side_by_side({folder_name(index.name, root): _walk(source.rows, index) for index in walkable}, root)
     return Dump(root, schema)
 
 

@@ -5,17 +5,27 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skipscan.errors import DumpError
+from skipscan.functions.columns import int_div
 from skipscan.operators.chunks import ChunkPlan
-from skipscan.sources.files import Location, claim, finished_note, for_each_folder, is_finished
-from skipscan.sources.jsonl import FOLDER_NO, Dump, write_subfolders
+from skipscan.sources.files import Location, claim, finished_note, for_each_folder, is_finished, publish, set_aside
+from skipscan.sources.jsonl import FOLDER_NO, Dump, stage_subfolders
+from skipscan.sources.scratch import materialize_parts, scratch_scope
+from skipscan.sources.small_tables import in_batches
 
 log = logging.getLogger(__name__)
 
+_WAVES_PER_PASS = 16
+_WAVES_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -24,13 +34,17 @@ class Pace:
     Attributes:
         resume: continue in a folder that the same job started, keeping its finished chunks.
         max_chunks: stop after this many chunks, leaving the rest to a later run.
-        chunks_per_pass: how many chunks one Spark job writes, and so how many a crash can cost. Every pass reads its
-            key range of the source. By default the source decides.
+        chunks_per_pass: how many chunks share one read of their key range of the source, which decides by default.
+            A pass stores its rows once and then finishes its chunks one after another, in key order.
+        before_chunk: called with each chunk's folder and the number of chunks, just before that chunk is put in place.
+        attempt: the number that finished chunks record; by default one more than the highest in their folder.
     """
 
     resume: bool = False
     max_chunks: int | None = None
     chunks_per_pass: int | None = None
+    before_chunk: Callable[[Location, int], None] = lambda folder, n_chunks: None
+    attempt: int | None = None
 
     def __post_init__(self) -> None:
         if any(number is not None and number < 1 for number in (self.max_chunks, self.chunks_per_pass)):
@@ -43,7 +57,6 @@ def write_chunks(
     dump: Dump,
     description: Mapping[str, object],
     pace: Pace = Pace(),
-    whole_seconds: bool = False,
 ) -> None:
     """Write each unfinished chunk of the plan, and mark the dump as finished once all are.
 
@@ -51,20 +64,45 @@ def write_chunks(
     run that resumes it must give the same one.
     """
     root, names = dump.folder, plan.folder_names
-    claim(root, {**description, "whole_seconds": whole_seconds, **_describe(plan)}, pace.resume)
+    claim(root, {**description, "whole_seconds": dump.whole_seconds, **_describe(plan)}, pace.resume)
     finished = finished_chunks(root)
-    note = {"run": max(finished.values(), default=0) + 1}
+    note = {"run": pace.attempt or max(finished.values(), default=0) + 1}
     pending = [number for number, name in enumerate(names) if name not in finished]
     taken = pending[: pace.max_chunks]
     for numbers in _passes(taken, pace.chunks_per_pass):
         rows = rows_within(plan.spanning(numbers[0], numbers[-1])).withColumn(FOLDER_NO, plan.chunk_id())
-        folders = {number: names[number] for number in numbers}
-        write_subfolders(rows, root, folders, whole_seconds=whole_seconds, note=note)
-        log.info("%s: finished chunks %d to %d of %d", root, numbers[0], numbers[-1], len(names))
+        with root.temporary_child("_writing") as staging, closing(_staged(rows, numbers, dump, staging)) as chunks:
+            for number, staged in chunks:
+                pace.before_chunk(root / names[number], len(names))
+                set_aside(root / names[number])
+                publish(staged, root / names[number], note)
+                log.info("%s: finished chunk %d of %d", root, number + 1, len(names))
     if taken == pending and not is_finished(root):
         dump.finish()
 
 
+def _staged(rows: DataFrame, numbers: Sequence[int], dump: Dump, staging: Location) -> Iterator[tuple[int, Location]]:
+    """Each of the consecutive chunks, in order, as soon as its lines are written.
+
+    The rows are computed once and stored by wave. Each wave is then a Spark job of its own that reads only its part,
+    so a failure costs no earlier wave. Some waves run ahead, so that small ones leave no cores idle.
+    """
+    spark, waves = rows.sparkSession, list(in_batches(numbers, -(-len(numbers) // _WAVES_PER_PASS)))
+
+    def stage(part: DataFrame, wave: Sequence[int]) -> dict[int, Location]:
+        return stage_subfolders(part, dump.line(), staging / str(wave[0]), wave)
+
+    with scratch_scope(spark), ThreadPoolExecutor(_WAVES_AT_ONCE) as pool:
+        wave_no = int_div(F.col(FOLDER_NO) - numbers[0], len(waves[0]))
+        parts = materialize_parts(rows, wave_no, len(waves)) if len(waves) > 1 else [rows]
+        jobs = [pool.submit(inheritable_thread_target(spark)(stage), part, wave) for part, wave in zip(parts, waves)]
+        try:
+            for job in jobs:
+                yield from job.result().items()
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def finished_chunks(root: Location) -> dict[str, int]:
     """The finished chunk folders, each with the number of the run, from 1, that finished it."""
     names = root.subfolders()

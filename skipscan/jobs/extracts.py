@@ -8,9 +8,10 @@ from __future__ import annotations
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,16 +20,19 @@ from pyspark.sql import types as T
 from skipscan.errors import BadFilter
 from skipscan.functions.columns import any_of, col, cols, subschema
 from skipscan.functions.filters import Filter, checked_filters, filter_condition, parse_filter
+from skipscan.functions.free_form import free_form_filters
 from skipscan.operators.distinct import is_reachable
 from skipscan.sources.files import Location, folder_name, require_absent
 from skipscan.sources.jsonl import FOLDER_NO, Dump, write_subfolders
-from skipscan.sources.small_tables import collect_at_most, small_table
+from skipscan.sources.scratch import materialize
+from skipscan.sources.small_tables import in_batches, small_table
 
 log = logging.getLogger(__name__)
 
-MAX_SAVED_FILTERS = 100_000
 # Beyond about this many aggregates, Spark no longer generates code for a scan.
 CONDITIONS_PER_SCAN = 64
+# A longer list of filters is worked off in stored batches of this many scans, so that no plan grows with it.
+SCANS_PER_JOB = 8
 REFUSED_FILE = "_refused.json"
 
 
@@ -50,7 +54,7 @@ def count_saved_filters(saved: DataFrame, source: DataFrame, key: str) -> DataFr
         except BadFilter:
             number = None
         numbers.append((entry.filter_id, number))
-    conditions = [each.condition(source.schema) for each in distinct_filters]
+    conditions = (each.condition(source.schema) for each in distinct_filters)
     totals = _passing_groups(source, [key], conditions).groupBy("_number")
     totals = totals.agg(F.sum("_rows").alias("n_rows"), F.count(col(key)).alias("n_keys"))
     is_valid = F.col("_number").isNotNull()
@@ -59,17 +63,22 @@ def count_saved_filters(saved: DataFrame, source: DataFrame, key: str) -> DataFr
     return filters.join(totals, "_number", "left").select("filter_id", is_valid.alias("is_valid"), *counts)
 
 
-def run_saved_extracts(saved: DataFrame, source: DataFrame, columns: Sequence[str], output_dir: str) -> Extracts:
+def run_saved_extracts(
+    saved: DataFrame, source: DataFrame, columns: Sequence[str], output_dir: str, free_form: bool = False
+) -> Extracts:
     """Dump the columns once per extract, under all its filters, into a subfolder named after it.
 
     An extract with an invalid filter is refused, and listed with the reason in ``_refused.json``; the others still run.
+    With ``free_form``, dates may have any common spelling, or name only a month or a year.
     """
     root, schema = Location(source.sparkSession, output_dir), subschema(source.schema, columns)
     require_absent(root)
     filters, refused = defaultdict(list), {}
     for entry in _entries(saved):
         try:
-            filters[entry.extract_name].append(_checked(entry.filter_text, source.schema))
+            text = entry.filter_text
+            read = free_form_filters(text, source.schema) if free_form else [_checked(text, source.schema)]
+            filters[entry.extract_name] += checked_filters(read, source.schema)
         except BadFilter as error:
             refused.setdefault(entry.extract_name, str(error))
     (root / REFUSED_FILE).write_text(json.dumps(refused, indent=2, sort_keys=True))
@@ -77,16 +86,16 @@ def run_saved_extracts(saved: DataFrame, source: DataFrame, columns: Sequence[st
         log.warning("%d extracts are refused; see %s", len(refused), root / REFUSED_FILE)
 
     running = sorted(filters.keys() - refused.keys())
-    conditions = [filter_condition(dict.fromkeys(filters[name]), source.schema) for name in running]
+    conditions = (filter_condition(dict.fromkeys(filters[name]), source.schema) for name in running)
     groups = _passing_groups(source.where(is_reachable(columns)), columns, conditions)
     tuples = groups.select(*cols(columns), F.col("_number").alias(FOLDER_NO))
-    write_subfolders(tuples, root, dict(enumerate(map(folder_name, running))))
+    write_subfolders(tuples, root, {number: folder_name(name, root) for number, name in enumerate(running)})
     return Extracts(Dump(root, schema).finish(), refused)
 
 
 def _entries(saved: DataFrame) -> list[Row]:
     entries = saved.select("filter_id", "extract_name", "filter_text")
-    return sorted(collect_at_most(entries, MAX_SAVED_FILTERS, "saved filters"), key=lambda entry: entry.filter_id)
+    return sorted(entries.collect(), key=lambda entry: entry.filter_id)
 
 
 def _checked(text: str | None, schema: T.StructType) -> Filter:
@@ -95,18 +104,20 @@ def _checked(text: str | None, schema: T.StructType) -> Filter:
     return checked
 
 
-def _passing_groups(source: DataFrame, columns: Sequence[str], conditions: Sequence[Column]) -> DataFrame:
+def _passing_groups(source: DataFrame, columns: Sequence[str], conditions: Iterable[Column]) -> DataFrame:
     """Each tuple of the columns, once per condition (``_number``) that some of its rows (``_rows``) pass.
 
     Rows are counted per tuple before they fan out by condition, so the shuffle does not grow with the conditions.
     """
 
-    def scan(first: int) -> DataFrame:
-        shared = conditions[first : first + CONDITIONS_PER_SCAN] or [F.lit(False)]
+    def scan(first: int, shared: Sequence[Column]) -> DataFrame:
         # Not count_if: it names each condition, and the optimizer restates the filter for every subset of the names.
         passing = F.array(*(F.count(F.when(condition, 1)) for condition in shared))
         counts = source.where(any_of(shared)).groupBy(cols(columns)).agg(passing.alias("_rows"))
         counts = counts.select(*cols(columns), F.posexplode("_rows").alias("_number", "_rows"))
         return counts.where(F.col("_rows") > 0).withColumn("_number", F.col("_number") + first)
 
-    return reduce(DataFrame.union, map(scan, range(0, max(1, len(conditions)), CONDITIONS_PER_SCAN)))
+    scans = map(scan, count(step=CONDITIONS_PER_SCAN), in_batches(conditions, CONDITIONS_PER_SCAN))
+    jobs = (reduce(DataFrame.union, batch) for batch in in_batches(scans, SCANS_PER_JOB))
+    first_job = next(jobs, None) or scan(0, [F.lit(False)])
+    return reduce(DataFrame.union, map(materialize, jobs), first_job)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,16 @@ from skipscan.errors import BadColumn, DumpError
 from skipscan.functions.columns import col, project, type_of
 from skipscan.functions.json_decode import LineFormat, decode_lines, is_usable
 from skipscan.functions.literals import array_literal, range_number
-from skipscan.jobs.chunked import write_chunks
+from skipscan.functions.times import WHOLE_SECONDS
+from skipscan.jobs.chunked import finished_chunks, write_chunks
+from skipscan.jobs.steps import step_folder
 from skipscan.operators.chunks import Chunking, ChunkPlan
 from skipscan.operators.compare import reconcile
 from skipscan.sources.files import Location, finished_note, folder_name, label_text, publish, require_absent, set_aside
-from skipscan.sources.jsonl import FOLDER_NO, MAX_SUBFOLDERS, Dump, read_lines, write_subfolders
+from skipscan.sources.jsonl import FOLDER_NO, Dump, read_lines, write_subfolders
 from skipscan.sources.key_files import usable_records
 from skipscan.sources.scratch import materialize, scratch_scope
-from skipscan.sources.small_tables import collect_at_most, small_table
+from skipscan.sources.small_tables import small_table
 from skipscan.sources.stored import MONTH, stage_parquet
 
 
@@ -37,7 +40,11 @@ def compact_dumps(
     _require_sortable(line_format, sort_column)
     for path in filter(None, [output_dir, quarantine_dir]):
         require_absent(Location(spark, path))
-    dump = Dump(Location(spark, output_dir), line_format.schema)
+    cuts = {each.whole_seconds for path in input_dirs if (each := Dump.find(Location(spark, path)))}
+    if len(cuts) > 1:
+        raise DumpError("dumps with and without the fractions of their times cannot be merged")
+    is_cut = any(cuts) or line_format.time_spelling == WHOLE_SECONDS
+    dump = Dump(Location(spark, output_dir), line_format.schema, whole_seconds=is_cut)
     with scratch_scope(spark):
         tuples = usable_records(read_lines(spark, *input_dirs), line_format, quarantine_dir).select("record.*")
         plan = ChunkPlan.of(tuples, sort_column, chunking)
@@ -45,6 +52,22 @@ def compact_dumps(
     return dump
 
 
+def chain_chunks(spark: SparkSession, chain_dir: str) -> DataFrame:
+    """Each chunk of a finished chain of several steps, from its files: key range, lines and finishing attempt."""
+    root, reports = Location(spark, chain_dir), []
+    for run_no in range(2, len(root.subfolders()) + 1):
+        dump = Dump.open(spark, step_folder(root, run_no).path)
+        key = col(dump.schema.names[0])
+        contents = dump.rows("_chunk").groupBy("_chunk")
+        contents = contents.agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.count("*").alias("n"))
+        attempts = small_table(spark, finished_chunks(dump.folder).items(), "_chunk string, attempt_no int")
+        reports.append(attempts.join(contents, "_chunk", "left").withColumn("run_no", F.lit(run_no)))
+    if not reports:
+        raise DumpError(f"{chain_dir} is not a chain with chunked steps")
+    chunk_id, n_lines = F.col("_chunk").cast("long").alias("chunk_id"), F.zeroifnull("n").alias("n_lines")
+    return reduce(DataFrame.union, reports).select("run_no", chunk_id, "first_key", "last_key", n_lines, "attempt_no")
+
+
 def verify_dump(dump_dir: str, expected: DataFrame, line_format: LineFormat) -> dict[str, int]:
     """How many tuples are ``missing`` from a dump or ``surplus`` in it, and how many of its lines are ``unsound``."""
     spark = expected.sparkSession
@@ -75,7 +98,7 @@ def repair_dump(dump_dir: str, expected: DataFrame, line_format: LineFormat, sor
 
         own_number = range_number(F.col("chunk_dir"), names, T.StringType()).alias(FOLDER_NO)
         present = stored.where(F.col("record").isNotNull()).select("record.*", own_number)
-        owner = _owning_folder(folders, col(sort_column), type_of(schema, sort_column))
+        owner = _owning_folder(root, folders, col(sort_column), type_of(schema, sort_column))
         wanted = project(expected, schema.names).withColumn(FOLDER_NO, owner)
         differing = {number for (number,) in reconcile(present, wanted).select(FOLDER_NO).distinct().collect()}
         faulty = [number in differing or folder.n_sound < folder.n_lines for number, folder in enumerate(folders)]
@@ -100,16 +123,16 @@ def _folder_summaries(stored: DataFrame, sort_column: str, subfolders: Sequence[
         F.count("record").alias("n_sound"),
         F.min(F.col("record")[sort_column]).alias("start"),
     )
-    folders = sorted(collect_at_most(summaries, MAX_SUBFOLDERS, "chunk folders"))
+    folders = sorted(summaries.collect())
     if not {folder.chunk_dir for folder in folders} <= set(subfolders):
         raise DumpError("only a dump whose files all lie directly in chunk folders can be repaired")
     return folders
 
 
-def _owning_folder(folders: Sequence[Row], key: Column, key_type: T.DataType) -> Column:
+def _owning_folder(root: Location, folders: Sequence[Row], key: Column, key_type: T.DataType) -> Column:
     """The number of the folder whose range holds the key. Of equal starts, the first by name gets it."""
     owners: dict[object, int] = {}
-    for number, folder in sorted(enumerate(folders), key=lambda entry: label_text(entry[1].chunk_dir)):
+    for number, folder in sorted(enumerate(folders), key=lambda entry: label_text(entry[1].chunk_dir, root)):
         owners.setdefault(folder.start, number)
     starts = sorted(owners)
     numbers = array_literal([owners[start] for start in starts], T.IntegerType())
@@ -123,12 +146,12 @@ def load_dump(
 
     The table is partitioned by ``dump_name`` and by the month of the time column. Loading the same files again does
     nothing; if they have changed, as after a repair, they replace the rows loaded under that name. Unsound lines go
-    to ``_quarantine`` in the dump's partition.
+    to ``_quarantine`` in the dump's partition. A very long name is shortened; ``folder_label`` restores it.
     """
     lines = read_lines(spark, dump_dir)
     note = {"files": _files_digest(lines)}
     table = Location(spark, table_dir)
-    partition = table / f"dump_name={folder_name(name)}"
+    partition = table / f"dump_name={folder_name(name, table)}"
     if finished_note(partition) != note:
         with scratch_scope(spark), table.temporary_child("_writing") as staging:
             records = usable_records(lines, line_format, (staging / "quarantine").path)

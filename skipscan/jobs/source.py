@@ -18,6 +18,23 @@ from skipscan.operators.key_list import KeyList
 from skipscan.plans.indexes import Index, indexes_of
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """What one pass of a step asks of the table.
+
+    Attributes:
+        is_complete: whether the keys are all that the table has, between the first and the last, under the filters.
+        every_row: whether rows that are equal in the held and new columns are each wanted.
+    """
+
+    keys: KeyList
+    new_columns: Sequence[str]
+    filters: Sequence[Filter]
+    plan: ChunkPlan
+    is_complete: bool = False
+    every_row: bool = False
+
+
 class Source(Protocol):
     """What a dump job needs from a table. ``chunks_per_pass`` is the pace that suits it; None means all at once."""
 
@@ -33,8 +50,8 @@ class Source(Protocol):
     def distinct_values(self, column: str, filters: Sequence[Filter], intervals: int) -> DataFrame:
         """The distinct non-null values of a column that pass. ``intervals`` may shape the scan, never the result."""
 
-    def rows_for(self, keys: KeyList, new_column: str, filters: Sequence[Filter], plan: ChunkPlan) -> DataFrame:
-        """Rows with the held columns and the new one that pass the filters, among them all that match the keys."""
+    def rows_for(self, lookup: Lookup) -> DataFrame:
+        """Rows with the held and the new columns that pass the filters, among them all that match the keys."""
 
 
 @dataclass(frozen=True)
@@ -68,5 +85,5 @@ class TableSource:
         """File splits already divide the scan, so no intervals are cut."""
         return first_column(self.rows, column, filters)
 
-    def rows_for(self, keys: KeyList, new_column: str, filters: Sequence[Filter], plan: ChunkPlan) -> DataFrame:
-        return apply_filters(self.rows, filters)
+    def rows_for(self, lookup: Lookup) -> DataFrame:
+        return apply_filters(self.rows, lookup.filters)

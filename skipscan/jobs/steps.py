@@ -1,4 +1,4 @@
-"""The dump jobs: enumerate a first column, add a column, or do all steps in one call.
+"""The dump jobs: enumerate a first column, add a column, fetch whole rows, or do all steps in one call.
 
 Every job checks its arguments before it writes anything, and writes only to a folder that does not exist yet, unless
 it is told to resume its own.
@@ -7,25 +7,32 @@ it is told to resume its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import cache, reduce
+from itertools import chain
+from operator import xor
 
 from pyspark.sql import Column, DataFrame
 
-from skipscan.errors import BadColumn
+from skipscan.errors import BadColumn, DumpError
 from skipscan.functions.columns import all_present, subschema
-from skipscan.functions.filters import Filters, apply_filters, checked_filters
-from skipscan.jobs.chunked import Pace, write_chunks
-from skipscan.jobs.source import Source
+from skipscan.functions.filters import Filter, Filters, apply_filters, checked_filters, filter_condition
+from skipscan.jobs.chunked import Pace, finished_chunks, write_chunks
+from skipscan.jobs.database_source import DatabaseSource
+from skipscan.jobs.source import Lookup, Source, TableSource
 from skipscan.operators.chunks import Chunking, ChunkPlan
 from skipscan.operators.distinct import dump_columns, require_column_list
+from skipscan.operators.joins import Spread, measure_spreads
 from skipscan.operators.key_list import KeyList, require_not_held
-from skipscan.plans.indexes import require_index
-from skipscan.plans.intervals import DEFAULT_INTERVALS
+from skipscan.plans.indexes import require_index, require_index_start
+from skipscan.plans.intervals import DEFAULT_INTERVALS, Axis
 from skipscan.sources.files import Location, claim, is_finished, require_absent, set_aside
 from skipscan.sources.jsonl import Dump, write_jsonl
 from skipscan.sources.key_files import KeyFolder
 from skipscan.sources.scratch import materialize, scratch_scope
 
+PIN_FILE = "_pin.txt"
+
 
 def run_first_column(
     source: Source,
@@ -42,13 +49,15 @@ def run_first_column(
     Args:
         filters: conditions on the column that a value must meet.
         force_index: refuse the run unless the column leads an index.
-        intervals: how many key ranges a database is to be asked for, at most.
-        whole_seconds: cut the fractions of times when printing. Such lines no longer match their rows as keys.
+        intervals: into about how many key ranges a database is to be cut.
+        whole_seconds: cut the fractions of times when printing. Such lines are refused as keys of a later step.
     """
     filters = checked_filters(filters, subschema(source.schema, [column]))
-    _check_step(source, [], column, force_index)
+    _check_step(source, [], [column], force_index)
     require_absent(Location(source.spark, output_dir))
-    return write_jsonl(source.distinct_values(column, filters, intervals), output_dir, whole_seconds, is_distinct=True)
+    with scratch_scope(source.spark):
+        values = source.distinct_values(column, filters, intervals)
+        return write_jsonl(values, output_dir, whole_seconds, is_distinct=True)
 
 
 def run_add_column(
@@ -58,6 +67,7 @@ def run_add_column(
     output_dir: str,
     *,
     held: Sequence[str] | None = None,
+    optional_keys: Sequence[str] = (),
     filters: Filters = (),
     value_filters: Filters = (),
     sort_column: str | None = None,
@@ -71,41 +81,43 @@ def run_add_column(
 
     Args:
         input_dir: the folder of key lines, with or without subfolders; usually the output of the run before.
-        held: the columns of the key lines; by default those of the run before, or of the first record.
+        held: the columns that every key line has; by default those of the run before, or that all lines agree on.
+        optional_keys: further columns that a line may have. Each line is matched on, and written with, its own.
         filters: conditions on held columns that a key must meet.
         value_filters: conditions on the new column that a value must meet.
         sort_column: the held column by which chunks are cut; may be left out if there is only one.
         force_index: refuse the run unless an index starts with the held columns and has the new one next.
         quarantine_dir: a new folder for unusable key lines. Without it they fail the run, except that a line with
             a null key is skipped, since every step may write such lines.
-        whole_seconds: cut the fractions of times when printing. Such lines no longer match their rows as keys.
+        whole_seconds: cut the fractions of times when printing. Such lines are refused as keys of a later step.
     """
-    spark = source.spark
-    keys = KeyFolder.open(spark, input_dir, source.schema, held)
-    _check_step(source, keys.columns, new_column, force_index)
-    filters = checked_filters(filters, subschema(source.schema, keys.columns))
-    value_filters = checked_filters(value_filters, subschema(source.schema, [new_column]))
-    sort_column = _sort_column(keys.columns, sort_column)
-    if not pace.resume:
-        for path in filter(None, [output_dir, quarantine_dir]):
-            require_absent(Location(spark, path))
-
-    with scratch_scope(spark):
-        kept = apply_filters(keys.rows(quarantine_dir).where(all_present(keys.columns)), filters)
-        key_list = KeyList.of(kept, keys.is_distinct)
-        plan = ChunkPlan.of_keys(key_list, sort_column, chunking)
-        schema = subschema(source.schema, [*keys.columns, new_column])
-        dump = Dump(Location(spark, output_dir), schema, is_distinct=key_list.most_listed <= 1 and not whole_seconds)
-
-        def widened(in_range: Column) -> DataFrame:
-            part = key_list.where(in_range)
-            rows = source.rows_for(part, new_column, [*filters, *value_filters], plan)
-            return part.widened(rows.where(in_range), [new_column])
-
-        description = {**_describe(source, dump.schema.names, value_filters), "keys": key_list.checksum}
-        pace = replace(pace, chunks_per_pass=pace.chunks_per_pass or source.chunks_per_pass)
-        write_chunks(widened, plan, dump, description, pace, whole_seconds)
-    return dump
+    keys = KeyFolder.open(source.spark, input_dir, source.schema, held, optional_keys)
+    step = _Step(source, keys, [new_column], filters, value_filters, sort_column, chunking, force_index)
+    return step.write(output_dir, pace, quarantine_dir, whole_seconds)
+
+
+def run_fetch_rows(
+    source: Source,
+    input_dir: str,
+    columns: Sequence[str],
+    output_dir: str,
+    *,
+    held: Sequence[str] | None = None,
+    filters: Filters = (),
+    sort_column: str | None = None,
+    chunking: Chunking = Chunking(),
+    force_index: bool = True,
+    quarantine_dir: str | None = None,
+    pace: Pace = Pace(),
+) -> Dump:
+    """As :func:`run_add_column`, but write a line with the further ``columns`` for every source row of each key.
+
+    Rows that are equal stay repeated. The index rule only asks for an index that starts with the held columns.
+    """
+    require_column_list(columns)
+    keys = KeyFolder.open(source.spark, input_dir, source.schema, held)
+    step = _Step(source, keys, columns, filters, (), sort_column, chunking, force_index, every_row=True)
+    return step.write(output_dir, pace, quarantine_dir)
 
 
 def run_chain(
@@ -117,39 +129,37 @@ def run_chain(
     chunking: Chunking = Chunking(),
     force_index: bool = True,
     intervals: int = DEFAULT_INTERVALS,
-    resume: bool = False,
-    after_step: Callable[[Dump], None] = lambda dump: None,
+    pin: str | None = None,
+    pace: Pace = Pace(),
 ) -> Dump:
     """Dump the columns with one run each, into ``step-1``, ``step-2`` and so on below ``output_dir``.
 
     Each run takes its keys from the folder of the run before, and chunks are cut by the first column. A filter takes
-    effect from the run that adds its column on, so that no step writes lines which the next would drop. With
-    ``resume``, finished steps and chunks are kept. Returns the last run's folder.
+    effect from the run that adds its column on, so that no step writes lines which the next would drop. A resumed
+    chain keeps its finished steps and chunks. ``pin`` names a rising column of a database by which rows inserted since
+    the first attempt began are left out. Returns the folder of the last run that was started.
     """
     require_column_list(columns)
     filters = checked_filters(filters, subschema(source.schema, columns))
     for position, column in enumerate(columns):
-        _check_step(source, columns[:position], column, force_index)
+        _check_step(source, columns[:position], [column], force_index)
+    if pin and not (isinstance(source, DatabaseSource) and Axis.of(source.schema, pin)):
+        raise DumpError("only a database can be pinned; Parquet files do not change under a run")
     root = Location(source.spark, output_dir)
-    claim(root, _describe(source, columns, filters), resume)
+    claim(root, {**_describe(source.name, columns, filters), "chunking": vars(chunking), "pin": pin}, pace.resume)
+    source = source.pinned(pin, root / PIN_FILE) if pin else source
+    earlier = (finished_chunks(step_folder(root, number + 1)).values() for number in range(1, len(columns)))
+    pace = replace(pace, attempt=max(chain.from_iterable(earlier), default=0) + 1)
+    spreads = cache(lambda: _chain_spreads(source.rows, columns, filters))
 
     def run_step(position: int, folder: Location) -> None:
         held, column = columns[:position], columns[position]
-        on_held, on_column = ([each for each in filters if each.column in names] for names in (held, [column]))
+        on_column = _filters_on([column], filters)
         if held:
-            run_add_column(
-                source,
-                (root / f"step-{position}").path,
-                column,
-                folder.path,
-                held=held,
-                filters=on_held,
-                value_filters=on_column,
-                sort_column=held[0],
-                chunking=chunking,
-                force_index=force_index,
-                pace=Pace(resume=resume),
-            )
+            keys = KeyFolder.open(source.spark, step_folder(root, position).path, source.schema, held)
+            spread = (lambda: spreads()[position - 1]) if isinstance(source, TableSource) else None
+            step = _Step(source, keys, [column], _filters_on(held, filters), on_column, held[0], chunking, force_index)
+            replace(step, is_complete=True, spread=spread).write(folder.path, pace)
         else:
             set_aside(folder)
             run_first_column(
@@ -157,13 +167,19 @@ def run_chain(
             )
 
     for position in range(len(columns)):
-        dump = Dump(root / f"step-{position + 1}", subschema(source.schema, columns[: position + 1]))
+        dump = Dump(step_folder(root, position + 1), subschema(source.schema, columns[: position + 1]))
         if not is_finished(dump.folder):
             run_step(position, dump.folder)
-        after_step(dump)
+        if not is_finished(dump.folder):
+            break
     return dump
 
 
+def step_folder(root: Location, number: int) -> Location:
+    """Where a chain writes the run of this number, counted from 1."""
+    return root / f"step-{number}"
+
+
 def run_dump(
     table: DataFrame,
     columns: Sequence[str],
@@ -172,24 +188,100 @@ def run_dump(
     filters: Filters = (),
     chunking: Chunking = Chunking(),
     whole_seconds: bool = False,
+    pace: Pace = Pace(),
 ) -> Dump:
     """Write the lines that :func:`run_chain` ends with from a single scan: the way to dump a table that Spark reads."""
-    tuples = dump_columns(table, columns, filters)
-    dump = Dump(Location(table.sparkSession, output_dir), subschema(table.schema, columns), not whole_seconds)
-    require_absent(dump.folder)
+    filters = checked_filters(filters, table.schema)
+    tuples, folder = dump_columns(table, columns, filters), Location(table.sparkSession, output_dir)
+    dump = Dump(folder, subschema(table.schema, columns), is_distinct=not whole_seconds, whole_seconds=whole_seconds)
+    if not pace.resume:
+        require_absent(folder)
     with scratch_scope(table.sparkSession):
         stored = materialize(tuples)
         plan = ChunkPlan.of(stored, columns[0], chunking)
-        write_chunks(stored.where, plan, dump, {"columns": list(columns)}, whole_seconds=whole_seconds)
+        write_chunks(stored.where, plan, dump, _describe(None, columns, filters), pace)
     return dump
 
 
-def _check_step(source: Source, held: Sequence[str], new_column: str, force_index: bool) -> None:
-    require_not_held(held, [new_column])
-    subschema(source.schema, [new_column])
+@dataclass(frozen=True)
+class _Step:
+    """One run that looks a folder of keys up in the source; see :func:`run_add_column` and :class:`Lookup`."""
+
+    source: Source
+    keys: KeyFolder
+    new_columns: Sequence[str]
+    filters: Filters
+    value_filters: Filters
+    sort_column: str | None
+    chunking: Chunking
+    force_index: bool
+    every_row: bool = False
+    is_complete: bool = False
+    spread: Callable[[], Spread] | None = None
+
+    def write(
+        self, output_dir: str, pace: Pace, quarantine_dir: str | None = None, whole_seconds: bool = False
+    ) -> Dump:
+        source, keys = self.source, self.keys
+        require_not_held(keys.columns, self.new_columns)
+        _check_step(source, keys.required, self.new_columns, self.force_index and not keys.optional, self.every_row)
+        filters = checked_filters(self.filters, subschema(source.schema, keys.columns))
+        value_filters = checked_filters(self.value_filters, subschema(source.schema, self.new_columns))
+        sort_column = _sort_column(keys.required, self.sort_column)
+        if not pace.resume:
+            for path in filter(None, [output_dir, quarantine_dir]):
+                require_absent(Location(source.spark, path))
+
+        with scratch_scope(source.spark):
+            kept = apply_filters(keys.rows(quarantine_dir).where(all_present(keys.required)), filters)
+            key_lists = KeyList.by_shape(kept, keys.optional, keys.is_distinct)
+            for each in key_lists:
+                _check_step(source, each.columns, self.new_columns, self.force_index, self.every_row)
+            plan = ChunkPlan.of_keys(key_lists, sort_column, self.chunking)
+
+            def lines_within(in_range: Column) -> DataFrame:
+                parts = (self._lines(each, [*filters, *value_filters], plan, in_range) for each in key_lists)
+                return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+
+            held = [name for name in keys.columns if any(name in each.columns for each in key_lists)]
+            has_repeats = self.every_row or whole_seconds or any(each.most_listed > 1 for each in key_lists)
+            schema, optional = subschema(source.schema, [*held, *self.new_columns]), held[len(keys.required) :]
+            dump = Dump(Location(source.spark, output_dir), schema, not has_repeats, whole_seconds, optional)
+            checksum = reduce(xor, (each.checksum for each in key_lists))
+            description = {**_describe(source.name, schema.names, value_filters), "keys": checksum}
+            pace = replace(pace, chunks_per_pass=pace.chunks_per_pass or source.chunks_per_pass)
+            write_chunks(lines_within, plan, dump, {**description, "every_row": self.every_row}, pace)
+        return dump
+
+    def _lines(self, key_list: KeyList, filters: Sequence[Filter], plan: ChunkPlan, in_range: Column) -> DataFrame:
+        part, filters = key_list.where(in_range), _filters_on([*key_list.columns, *self.new_columns], filters)
+        rows = self.source.rows_for(Lookup(part, self.new_columns, filters, plan, self.is_complete, self.every_row))
+        return part.widened(rows.where(in_range), self.new_columns, self.every_row, self.spread)
+
+
+def _check_step(
+    source: Source, held: Sequence[str], new_columns: Sequence[str], force_index: bool, every_row: bool = False
+) -> None:
+    require_not_held(held, new_columns)
+    subschema(source.schema, new_columns)
     source.check_held(held)
-    if force_index:
-        require_index(source.indexes, held, new_column)
+    if force_index and every_row:
+        require_index_start(source.indexes, held)
+    elif force_index:
+        require_index(source.indexes, held, *new_columns)
+
+
+def _chain_spreads(table: DataFrame, columns: Sequence[str], filters: Sequence[Filter]) -> list[Spread]:
+    """How the rows spread over the keys of every step after the first, all from one scan."""
+    joins = []
+    for width in range(1, len(columns)):
+        held, widened = columns[:width], columns[: width + 1]
+        joins.append((held, widened, all_present(held) & filter_condition(_filters_on(widened, filters), table.schema)))
+    return measure_spreads(table, joins)
+
+
+def _filters_on(columns: Sequence[str], filters: Sequence[Filter]) -> list[Filter]:
+    return [each for each in filters if each.column in columns]
 
 
 def _sort_column(held: Sequence[str], chosen: str | None) -> str:
@@ -200,5 +292,5 @@ def _sort_column(held: Sequence[str], chosen: str | None) -> str:
     return chosen
 
 
-def _describe(source: Source, columns: Sequence[str], filters: Filters) -> dict[str, object]:
-    return {"table": source.name, "columns": list(columns), "filters": sorted(map(str, filters))}
+def _describe(table_name: str | None, columns: Sequence[str], filters: Filters) -> dict[str, object]:
+    return {"table": table_name, "columns": list(columns), "filters": sorted(map(str, filters))}

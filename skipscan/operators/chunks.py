@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,6 @@ from skipscan.functions.literals import in_range, range_number
 from skipscan.operators.distinct import first_column
 from skipscan.operators.key_list import KeyList
 from skipscan.operators.ordering import with_rank
-from skipscan.sources.jsonl import MAX_SUBFOLDERS
 
 
 @dataclass(frozen=True)
@@ -68,17 +69,16 @@ class ChunkPlan:
         if not isinstance(data_type, T.AtomicType):
             raise BadColumn(f"cannot cut chunks by {column!r}, which holds lists, maps or records")
         keys, n_keys = with_chunk_id(first_column(rows, column).toDF("key"), "key", chunking)
-        if chunking.chunks_for(n_keys) > MAX_SUBFOLDERS:
-            raise DumpError(f"more than {MAX_SUBFOLDERS:,} chunk folders; put more of the {n_keys:,} values into each")
         chunks = sorted(keys.groupBy("chunk_id").agg(F.min("key"), F.max("key")).collect())
         return cls(column, data_type, chunking.size_for(n_keys), [(first, last) for _, first, last in chunks])
 
     @classmethod
-    def of_keys(cls, keys: KeyList, column: str, chunking: Chunking) -> ChunkPlan:
-        """As :meth:`of`, but without sorting a list whose measures show that it fits into one chunk."""
-        if chunking.chunks_for(keys.n_keys) == 1 and column in keys.extremes:
+    def of_keys(cls, key_lists: Sequence[KeyList], column: str, chunking: Chunking) -> ChunkPlan:
+        """As :meth:`of`, but without sorting a single list whose measures show that it fits into one chunk."""
+        keys, *others = key_lists
+        if not others and chunking.chunks_for(keys.n_keys) == 1 and column in keys.extremes:
             return cls(column, type_of(keys.rows.schema, column), keys.n_keys, [keys.extremes[column]])
-        return cls.of(keys.rows, column, chunking)
+        return cls.of(reduce(DataFrame.union, (each.rows.select(col(column)) for each in key_lists)), column, chunking)
 
     @property
     def folder_names(self) -> list[str]:

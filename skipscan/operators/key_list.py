@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 
 from skipscan.errors import BadColumn
 from skipscan.functions.columns import all_of, col, cols, project
-from skipscan.functions.literals import in_range
+from skipscan.functions.literals import array_literal, in_range
 from skipscan.functions.types import RANGE_TYPES
-from skipscan.operators.joins import distinct_join, shuffle_width, total_bytes
+from skipscan.operators.joins import Spread, distinct_join, lookup_join, shuffle_width, total_bytes
 from skipscan.sources.scratch import materialize
 
 LISTED = "_listed"
@@ -53,6 +53,16 @@ class KeyList:
         ).first()
         return cls(rows, n_keys, n_bytes, most_listed or 0, checksum or 0, dict(zip(ordered, map(tuple, extremes))))
 
+    @classmethod
+    def by_shape(cls, keys: DataFrame, optional: Sequence[str], is_distinct: bool = False) -> list[KeyList]:
+        """At least one list: one for each set of the ``optional`` columns that some keys fill, with just those."""
+        if not optional:
+            return [cls.of(keys, is_distinct)]
+        lacking = F.array_compact(F.array(*(F.when(col(name).isNull(), name) for name in optional)))
+        shapes = sorted(names for (names,) in keys.select(lacking).distinct().collect()) or [list(optional)]
+        parts = (keys.where(lacking == array_literal(names, T.StringType())).drop(*names) for names in shapes)
+        return [cls.of(part, is_distinct) for part in parts]
+
     @property
     def columns(self) -> list[str]:
         return self.rows.columns[:-1]
@@ -61,15 +71,26 @@ class KeyList:
         """Part of the list. The measures of the whole still bound it."""
         return replace(self, rows=self.rows.where(condition))
 
-    def matches(self, source: DataFrame, new_columns: Sequence[str]) -> DataFrame:
+    def matches(
+        self, source: DataFrame, new_columns: Sequence[str], spread: Callable[[], Spread] | None = None
+    ) -> DataFrame:
         """The distinct source tuples of the listed keys and new columns, each with its key's listing count."""
-        require_not_held(self.columns, new_columns)
-        tuples = project(source, [*self.columns, *new_columns]).where(self._within_extremes())
-        return distinct_join(tuples, self.rows, self.columns, lookup_bytes=self.n_bytes)
-
-    def widened(self, source: DataFrame, new_columns: Sequence[str]) -> DataFrame:
-        """Every match, as many times as its key was listed."""
-        rows, copies = self.matches(source, new_columns), F.col(LISTED)
+        tuples = self._candidates(source, new_columns)
+        return distinct_join(tuples, self.rows, self.columns, lookup_bytes=self.n_bytes, spread=spread)
+
+    def widened(
+        self,
+        source: DataFrame,
+        new_columns: Sequence[str],
+        every_row: bool = False,
+        spread: Callable[[], Spread] | None = None,
+    ) -> DataFrame:
+        """Every match, or with ``every_row`` every matching source row, as many times as its key was listed."""
+        if every_row:
+            rows = lookup_join(self._candidates(source, new_columns), self.rows, self.columns)
+        else:
+            rows = self.matches(source, new_columns, spread)
+        copies = F.col(LISTED)
         if self.most_listed > _COPIES_PER_PIECE:
             # The copies of a much-listed key are dealt out in pieces, so that no one task has to make them all.
             pieces = rows.withColumn(LISTED, F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_PIECE))))
@@ -79,6 +100,10 @@ class KeyList:
             rows = rows.withColumn(LISTED, F.explode(F.sequence(F.lit(1), copies)))
         return rows.drop(LISTED)
 
+    def _candidates(self, source: DataFrame, new_columns: Sequence[str]) -> DataFrame:
+        require_not_held(self.columns, new_columns)
+        return project(source, [*self.columns, *new_columns]).where(self._within_extremes())
+
     def _within_extremes(self) -> Column:
         types = {name: self.rows.schema[name].dataType for name in self.extremes}
         bounded = (name for name, data_type in types.items() if isinstance(data_type, RANGE_TYPES))

@@ -13,8 +13,6 @@ from skipscan.operators.ordering import with_weight_before
 from skipscan.plans.intervals import key_loads
 from skipscan.sources.scratch import materialize
 
-# The most ranges that a plan may aim for. What planning collects is bounded by this, not by the data.
-MAX_PARTS = 100_000
 # Chunk packing looks at keys of this much weight at a time, and hence at no more than this many keys.
 PACKING_WINDOW = 1_000_000
 
@@ -68,5 +66,5 @@ def _chunk_starts(loads: DataFrame, total: int, budget: int, window: int) -> lis
 
 
 def require_parts(parts: int) -> None:
-    if not 1 <= parts <= MAX_PARTS:
-        raise DumpError(f"the number of parts must lie between 1 and {MAX_PARTS:,}")
+    if parts < 1:
+        raise DumpError("the number of parts must be at least 1")

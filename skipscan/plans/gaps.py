@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from skipscan.functions.columns import col, with_costly_columns
 from skipscan.functions.literals import array_literal, range_number
 from skipscan.operators.joins import shuffle_width
-from skipscan.plans.balancing import MAX_PARTS
 from skipscan.plans.estimates import split_points
 
 _SLICES_PER_TASK = 4
@@ -21,8 +20,8 @@ def widest_gaps(rows: DataFrame, column: str, count: int) -> DataFrame:
     after, before = F.col("after_key"), F.col("before_key")
     widest_first = [F.desc("n_missing"), F.asc("after_key")]
     return (
-        gaps.withColumn("n_missing", F.when(before > after, before - 1 - after))
-        .where(F.col("n_missing") > 0)
+        gaps.where(F.when(before > after, before - 1 > after))
+        .withColumn("n_missing", (before.cast("decimal(20,0)") - after - 1).cast("decimal(20,0)"))
         .orderBy(widest_first)
         .limit(count)
         .select(F.row_number().over(Window.orderBy(widest_first)).alias("gap_rank"), "*")
@@ -37,7 +36,7 @@ def neighbours(rows: DataFrame, column: str) -> DataFrame:
     rows just one each is shuffled.
     """
     keys = rows.select(col(column).cast("long").alias("key")).where(F.col("key").isNotNull())
-    parts = min(MAX_PARTS, _SLICES_PER_TASK * shuffle_width(rows.sparkSession))
+    parts = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
     starts = [-(2**63), *sorted({row.split_at for row in split_points(keys, "key", parts).collect()})]
     start, next_start = (F.get(array_literal(starts, T.LongType()), F.col("slice") + ahead) for ahead in (0, 1))
 

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from skipscan.errors import NoFittingIndex
 from skipscan.functions.columns import with_costly_columns
-from skipscan.sources.small_tables import collect_at_most
-
-# Databases allow a table some dozens of indexes with some dozens of columns each.
-_MAX_POSITIONS_PER_TABLE = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +41,7 @@ def indexes_of(listing: DataFrame, table_name: str) -> list[Index]:
     """The indexes of one table, by name. Like the table's schema, they steer a job and do not grow with its rows."""
     entries = listing.where(F.col("table_name") == table_name).select("key_name", "seq_in_index", "column_name")
     positions = defaultdict(dict)
-    for name, position, column in collect_at_most(entries, _MAX_POSITIONS_PER_TABLE, "index positions in one table"):
+    for name, position, column in entries.collect():
         positions[name][position] = column
     return [Index(name, dict(sorted(positions[name].items()))) for name in sorted(positions)]
 
@@ -57,6 +53,12 @@ def require_index(indexes: Iterable[Index], held: Collection[str], new_column: s
         raise NoFittingIndex(f"no index {start} with {new_column!r}")
 
 
+def require_index_start(indexes: Iterable[Index], held: Collection[str]) -> None:
+    """Refuse a lookup by columns with which none of the indexes starts."""
+    if not any({index.positions.get(place + 1) for place in range(len(held))} == set(held) for index in indexes):
+        raise NoFittingIndex(f"no index starts with {sorted(held)}")
+
+
 def list_indexes(listing: DataFrame) -> DataFrame:
     """Every index with its comma-separated ``column_list``, in which ``?`` stands for an expression."""
     return _by_index(listing).select(

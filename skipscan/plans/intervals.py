@@ -30,17 +30,17 @@ _WIDE = f"decimal({_DIGITS + 1},0)"
 
 @dataclass(frozen=True)
 class Axis:
-    """The conversion between the values of a type and whole positions, of which none is above ``largest``."""
+    """The conversion between the values of a type and whole positions, which for integers are the same."""
 
     position: Callable[[Column], Column]
     value: Callable[[Column], Column]
-    largest: int = _LARGEST
+    is_integral: bool = False
 
     @classmethod
     def find(cls, data_type: T.DataType) -> Axis | None:
         """The axis of a type; None for text, floats and other types that cannot be cut into equal steps."""
         if isinstance(data_type, T.IntegralType):
-            return cls(lambda value: value.cast("long"), lambda position: position.cast("long"))
+            return cls(lambda value: value.cast("long"), lambda position: position.cast("long"), is_integral=True)
         if isinstance(data_type, T.DateType):
             return cls(F.unix_date, lambda position: F.date_from_unix_date(position.cast("int")))
         if isinstance(data_type, T.TimestampNTZType):
@@ -53,7 +53,6 @@ class Axis:
                 lambda value: (value * _wide(10**scale)).cast(_WIDE),
                 # A product could lose places, so the point is moved in the text.
                 lambda position: F.concat(position, F.lit(f"e-{scale}")).cast(T.DecimalType(_DIGITS + 1, scale)),
-                largest=10**_DIGITS,
             )
         return None
 
@@ -98,15 +97,15 @@ class Split:
         return int_div(position.cast(_WIDE) - _wide(self.lo), _wide(self.step))
 
     def bounds(self, interval_id: Column) -> list[Column]:
-        """An interval's ``range_start``, included ``range_last`` (at most ``hi``) and excluded ``range_end``."""
-        step = _wide(self.step)
+        """An interval's ``range_start``, included ``range_last`` (at most ``hi``) and excluded ``range_end``.
+
+        The last end may lie beyond the largest 64-bit integer, so the ends of integer intervals are decimals.
+        """
+        step, value = _wide(self.step), self.axis.value
         start = interval_id * step + _wide(self.lo)
-        positions = {
-            "range_start": start,
-            "range_last": F.least(start + step - 1, _wide(self.hi)),
-            "range_end": F.least(start + step, _wide(self.axis.largest)),
-        }
-        return [self.axis.value(position).alias(name) for name, position in positions.items()]
+        last = value(F.least(start + step - 1, _wide(self.hi)))
+        end = (start + step).cast(T.DecimalType(_DIGITS)) if self.axis.is_integral else value(start + step)
+        return [value(start).alias("range_start"), last.alias("range_last"), end.alias("range_end")]
 
     def intervals(self, spark: SparkSession) -> DataFrame:
         return spark.range(self.count).select(F.col("id").alias("interval_id"), *self.bounds(F.col("id")))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipscan.jobs import maintenance
+from skipscan.jobs.recovery import widen_whole_seconds
 from skipscan.operators import compare
 from skipscan.operators.chunks import Chunking
 from skipscan.queries.inputs import ARCHIVE_FORMAT, new_path, unpack_chunks, unpack_lines
 from skipscan.queries.shared_sql import CHUNK_DIR_SQL, MOMENT_LINE_SQL, TYPED_ARCHIVE_LINES_SQL
-from skipscan.queries.tables import MOMENT, read_line_table, read_table
-from skipscan.sources.files import folder_label
+from skipscan.queries.tables import MOMENT, read_table
+from skipscan.sources.files import Location, folder_label
 
 # The archived lines, and the tuples that the February dump ought to hold.
 _FEBRUARY_SQL = f"""
@@ -22,7 +23,7 @@ _FEBRUARY_SQL = f"""
 
 def audit_chunk_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived chunk folder with its damaged and repeated lines, overlaps and missing neighbours."""
-    return compare.audit_chunks(read_line_table(spark, data_dir, "archive_lines"), ARCHIVE_FORMAT, "device_id")
+    return compare.audit_chunks(read_table(spark, data_dir, "archive_lines"), ARCHIVE_FORMAT, "device_id")
 
 
 AUDIT_CHUNK_FOLDERS_SQL = f"""
@@ -94,9 +95,9 @@ COMPACT_DUMPS_SQL = f"""
 
 def repair_dump_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite those folders of the February dump that differ from the readings, and report on all of them."""
-    expected = _expected_in_february(spark, data_dir)
-    report = maintenance.repair_dump(_february_folders(spark, data_dir), expected, ARCHIVE_FORMAT, "device_id")
-    return report.withColumn("chunk_dir", folder_label(F.col("chunk_dir")))
+    dump_dir, expected = _february_folders(spark, data_dir), _expected_in_february(spark, data_dir)
+    report = maintenance.repair_dump(dump_dir, expected, ARCHIVE_FORMAT, "device_id")
+    return report.withColumn("chunk_dir", folder_label(F.col("chunk_dir"), Location(spark, dump_dir)))
 
 
 REPAIR_DUMP_CHUNKS_SQL = f"""{_FEBRUARY_SQL},
@@ -121,14 +122,36 @@ def load_dump_table(spark: SparkSession, data_dir: str) -> DataFrame:
     dump_dir, table_dir = _february_folders(spark, data_dir), new_path(spark, "table")
     for _ in range(2):
         table = maintenance.load_dump(spark, dump_dir, table_dir, "february", ARCHIVE_FORMAT, "measured_at")
-    return table.select(folder_label(F.col("chunk_dir")).alias("chunk_dir"), *MOMENT)
+    return table.select(folder_label(F.col("chunk_dir"), Location(spark, dump_dir)).alias("chunk_dir"), *MOMENT)
 
 
 LOAD_DUMP_TABLE_SQL = f"{_FEBRUARY_SQL} SELECT chunk_dir, device_id, channel, measured_at FROM lines WHERE is_sound"
 
 
+def widen_archived_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the measured value to the February dump, recovering the exact times that its whole seconds stand for."""
+    dump = widen_whole_seconds(
+        read_table(spark, data_dir, "readings"),
+        _february_folders(spark, data_dir),
+        MOMENT,
+        "reading_value",
+        new_path(spark, "series"),
+        quarantine_dir=new_path(spark, "quarantine"),
+        unmatched_dir=new_path(spark, "unmatched"),
+    )
+    return dump.rows()
+
+
+WIDEN_ARCHIVED_DUMP_JOB_SQL = f"""{_FEBRUARY_SQL}
+    SELECT DISTINCT r.device_id, r.channel, r.measured_at, reading_value
+    FROM readings AS r JOIN lines AS l
+      ON (r.device_id, r.channel, date_trunc('second', r.measured_at)) = (l.device_id, l.channel, l.measured_at)
+    WHERE is_sound AND l.measured_at IS NOT NULL
+"""
+
+
 def _dumped(spark: SparkSession, data_dir: str, run_name: str) -> DataFrame:
-    lines = read_line_table(spark, data_dir, "archive_lines").where(F.col("run_name") == run_name)
+    lines = read_table(spark, data_dir, "archive_lines").where(F.col("run_name") == run_name)
     return compare.sound_tuples(lines, ARCHIVE_FORMAT)
 
 

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skipscan.functions.free_form import free_form_filters
 from skipscan.jobs.extracts import count_saved_filters, run_saved_extracts
-from skipscan.operators.distinct import dump_columns
 from skipscan.plans.requests import read_filters
 from skipscan.queries.inputs import new_path
-from skipscan.queries.tables import MOMENT, PAIR, read_table
+from skipscan.queries.tables import PAIR, read_table
 from skipscan.sources.files import folder_label
 
 _LITERAL_VALUES_SQL = r"""
@@ -87,9 +85,7 @@ SAVED_FILTER_COUNTS_SQL = f"""{_PASSING_READINGS_SQL}
 
 def saved_extracts_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the keys of every saved extract whose filters are all valid to a folder of its own."""
-    saved, readings = read_table(spark, data_dir, "saved_filters"), read_table(spark, data_dir, "readings")
-    extracts = run_saved_extracts(saved, readings, PAIR, new_path(spark, "extracts"))
-    return extracts.dump.rows("subfolder").select(folder_label(F.col("subfolder")).alias("extract_name"), *PAIR)
+    return _extracted_keys(spark, data_dir, "saved_filters", free_form=False)
 
 
 SAVED_EXTRACTS_DUMP_SQL = f"""{_PASSING_READINGS_SQL}
@@ -101,13 +97,11 @@ SAVED_EXTRACTS_DUMP_SQL = f"""{_PASSING_READINGS_SQL}
 
 
 def free_form_date_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump measurement times from a day written out in words through the end of a month given without a day."""
-    readings = read_table(spark, data_dir, "readings")
-    texts = ["measured_at >= 15th of March 2024", "measured_at <= June 2024"]
-    return dump_columns(readings, MOMENT, [part for text in texts for part in free_form_filters(text, readings.schema)])
+    """Write the keys of every extract whose dates, typed as people type them, can be read without guessing."""
+    return _extracted_keys(spark, data_dir, "date_filters", free_form=True)
 
 
-FREE_FORM_DATE_FILTER_SQL = """
-    SELECT DISTINCT device_id, channel, measured_at FROM readings
-    WHERE device_id IS NOT NULL AND channel IS NOT NULL AND measured_at >= '2024-03-15' AND measured_at < '2024-07-01'
-"""
+def _extracted_keys(spark: SparkSession, data_dir: str, filter_table: str, free_form: bool) -> DataFrame:
+    saved, readings = read_table(spark, data_dir, filter_table), read_table(spark, data_dir, "readings")
+    dump = run_saved_extracts(saved, readings, PAIR, new_path(spark, "extracts"), free_form).dump
+    return dump.rows("subfolder").select(folder_label(F.col("subfolder"), dump.folder).alias("extract_name"), *PAIR)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skipscan.functions.columns import all_present, subschema
 from skipscan.functions.filters import apply_filters
+from skipscan.jobs.change_log import CountedDump
 from skipscan.jobs.incremental import merge_new_tuples, upsert_latest
 from skipscan.operators import increments
 from skipscan.operators.compare import sound_tuples
 from skipscan.queries.inputs import ARCHIVE_FORMAT, new_path
 from skipscan.queries.shared_sql import TYPED_ARCHIVE_LINES_SQL
-from skipscan.queries.tables import MOMENT, PAIR, read_line_table, read_table
+from skipscan.queries.tables import MOMENT, PAIR, read_table
 from skipscan.sources.stored import KeyedTable, StoredTable
 
 
@@ -59,9 +60,37 @@ UPSERT_LATEST_VALUES_SQL = """
 """
 
 
+def apply_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dump of the readings, and apply their log of inserts and deletes in three loads, the last one twice."""
+    readings, changes = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "reading_changes")
+    log_order = subschema(changes.schema, ["changed_at", "change_id"])
+    dump = CountedDump(new_path(spark, "moments"), readings, "reading_id", MOMENT, log_order)
+    dump.start()
+    early = ["changed_at < 2025-01-16"]
+    middle = ["changed_at >= 2025-01-16", "changed_at < 2025-01-18"]
+    late = ["changed_at >= 2025-01-18"]
+    for load in (early, middle, late, late):
+        dump.apply(apply_filters(changes, load))
+    return dump.read()
+
+
+APPLY_CHANGE_LOG_JOB_SQL = """
+    WITH writes AS (
+        SELECT reading_id, device_id, channel, measured_at, action,
+               row_number() OVER (ORDER BY changed_at, change_id) AS place
+        FROM reading_changes
+        UNION ALL SELECT reading_id, device_id, channel, measured_at, 'insert', 0 FROM readings),
+    undeleted AS (
+        FROM writes QUALIFY place > coalesce(max(place) FILTER (action = 'delete') OVER (PARTITION BY reading_id), -1)),
+    live AS (FROM undeleted WHERE action = 'insert' QUALIFY place = min(place) OVER (PARTITION BY reading_id))
+    SELECT device_id, channel, measured_at, count(*) AS n_rows FROM live
+    WHERE device_id IS NOT NULL AND channel IS NOT NULL GROUP BY ALL
+"""
+
+
 def dump_since_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the archived dumps: for each key, the times after the last one that they hold."""
-    dumped = sound_tuples(read_line_table(spark, data_dir, "archive_lines"), ARCHIVE_FORMAT)
+    dumped = sound_tuples(read_table(spark, data_dir, "archive_lines"), ARCHIVE_FORMAT)
     marks = increments.high_water_marks(dumped, PAIR, "measured_at")
     readings = read_table(spark, data_dir, "readings")
     return increments.dump_after_marks(readings, marks, PAIR, "measured_at", whole_seconds=True)

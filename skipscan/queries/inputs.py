@@ -12,9 +12,8 @@ from skipscan.functions.times import WHOLE_SECONDS
 from skipscan.jobs.source import TableSource
 from skipscan.queries.tables import read_table
 from skipscan.sources.files import NO_MARKER, folder_name
-from skipscan.sources.jsonl import FOLDER_NO, MAX_SUBFOLDERS, write_text_subfolders
+from skipscan.sources.jsonl import FOLDER_NO, write_subfolders
 from skipscan.sources.scratch import scratch_folder
-from skipscan.sources.small_tables import collect_at_most
 
 MOMENT_SCHEMA = (
     T.StructType().add("device_id", T.LongType()).add("channel", T.LongType()).add("measured_at", T.TimestampNTZType())
@@ -38,17 +37,17 @@ def key_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 
 def unpack_lines(lines: DataFrame, **levels: Column) -> str:
-    """Write each ``line``, unchanged, to a new folder that has one level of subfolders per further argument."""
+    """Write each ``line``, unchanged, to a new folder that has a level of subfolders per further argument's digest."""
     path = new_path(lines.sparkSession, "lines")
-    placed = lines.select("line", *(F.url_encode(value).alias(name) for name, value in levels.items()))
+    placed = lines.select("line", *(F.sha2(value, 224).alias(name) for name, value in levels.items()))
     placed.write.options(**NO_MARKER).partitionBy(*levels).text(path)
     return path
 
 
 def unpack_chunks(lines: DataFrame) -> str:
     """Write each ``line``, unchanged, to a new folder whose subfolders bear just the name of its ``chunk_dir``."""
-    names = sorted(name for (name,) in collect_at_most(lines.select("chunk_dir").distinct(), MAX_SUBFOLDERS, "chunks"))
+    names = sorted(name for (name,) in lines.select("chunk_dir").distinct().collect())
     root = scratch_folder(lines.sparkSession, "chunks")
     numbered = lines.withColumn(FOLDER_NO, range_number(F.col("chunk_dir"), names, T.StringType()))
-    write_text_subfolders(numbered, root, dict(enumerate(map(folder_name, names))))
+    write_subfolders(numbered, root, dict(enumerate(folder_name(name, root) for name in names)), F.col("line"))
     return root.path

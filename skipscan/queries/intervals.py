@@ -58,7 +58,7 @@ def range_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANGE_INTERVALS_SQL = f"""{_split_sql("readings", "reading_id", 1_000)}
-    SELECT interval_id, start::BIGINT AS range_start, least(start + step, 9223372036854775807)::BIGINT AS range_end
+    SELECT interval_id, start::BIGINT AS range_start, (start + step)::DECIMAL(20, 0) AS range_end
     FROM intervals
 """
 
@@ -160,7 +160,7 @@ def widest_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 WIDEST_KEY_GAPS_SQL = """
     SELECT (row_number() OVER (ORDER BY n_missing DESC, after_key))::INT AS gap_rank, *
     FROM (SELECT reading_id AS after_key, lead(reading_id) OVER (ORDER BY reading_id) AS before_key,
-                 before_key - after_key - 1 AS n_missing
+                 (before_key::HUGEINT - after_key - 1)::DECIMAL(20, 0) AS n_missing
           FROM readings)
     WHERE n_missing > 0 QUALIFY gap_rank <= 100
 """

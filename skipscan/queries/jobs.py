@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipscan.errors import NoFittingIndex
+from skipscan.functions.columns import subschema
 from skipscan.jobs.catalogue import dump_leading_columns, walk_indexes
 from skipscan.jobs.source import TableSource
 from skipscan.jobs.steps import run_add_column, run_chain, run_dump, run_first_column
 from skipscan.operators.chunks import Chunking
-from skipscan.queries.inputs import indexed_source, key_folder, new_path
-from skipscan.queries.shared_sql import CHUNK_DIR_SQL, MOMENT_LINE_SQL, TYPED_KEY_LINES_SQL, cells_sql
+from skipscan.queries.inputs import indexed_source, key_folder, new_path, unpack_lines
+from skipscan.queries.shared_sql import CHUNK_DIR_SQL, KEY_MEMBERS_SQL, MOMENT_LINE_SQL, TYPED_KEY_LINES_SQL, cells_sql
 from skipscan.queries.tables import MOMENT, PAIR, SERIES, read_table
 from skipscan.sources.files import folder_label
+from skipscan.sources.jsonl import read_jsonl
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +110,34 @@ ADD_COLUMN_TIME_KEY_JOB_SQL = f"""
 """
 
 
+def add_column_mixed_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen all key files in one run by the quality of their readings, matching each line on the keys that it has."""
+    source = TableSource("readings", read_table(spark, data_dir, "readings"))
+    dump = run_add_column(
+        source,
+        unpack_lines(read_table(spark, data_dir, "key_lines"), folder=F.col("folder"), file=F.col("file_name")),
+        "quality",
+        new_path(spark, "qualities"),
+        held=["device_id"],
+        optional_keys=["channel", "measured_at"],
+        force_index=False,
+        quarantine_dir=new_path(spark, "quarantine"),
+    )
+    return read_jsonl(spark, dump.folder.path, subschema(source.schema, [*MOMENT, "quality"]))
+
+
+ADD_COLUMN_MIXED_KEYS_JOB_SQL = f"""
+    WITH named AS (SELECT line_id, list(name) AS names FROM ({KEY_MEMBERS_SQL}) GROUP BY line_id),
+    keys AS (SELECT line_id, device_id, channel, measured_at FROM ({TYPED_KEY_LINES_SQL}) JOIN named USING (line_id)
+             WHERE (channel IS NOT NULL OR 'channel' NOT IN names)
+               AND (measured_at IS NOT NULL OR 'measured_at' NOT IN names))
+    SELECT device_id, channel::INT AS channel, measured_at, quality
+    FROM (SELECT DISTINCT keys.*, quality FROM keys JOIN readings AS r ON r.device_id = keys.device_id
+          WHERE (keys.channel IS NULL OR r.channel = keys.channel)
+            AND (keys.measured_at IS NULL OR r.measured_at = keys.measured_at))
+"""
+
+
 def chained_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the values measured after September 2024 by walking an index that has the time, since none leads with it."""
     source = indexed_source(spark, data_dir, "readings")
@@ -200,7 +230,7 @@ def walk_all_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the alarms along each of their indexes."""
     columns = ["fingerprint", "raised_at", "device_id", "alarm_code", "severity"]
     dump = walk_indexes(indexed_source(spark, data_dir, "alarms"), new_path(spark, "indexes"), columns)
-    return dump.rows("subfolder").select(folder_label(F.col("subfolder")).alias("key_name"), *columns)
+    return dump.rows("subfolder").select(folder_label(F.col("subfolder"), dump.folder).alias("key_name"), *columns)
 
 
 WALK_ALL_INDEXES_SQL = """

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skipscan.sources.files import Location
-
 _LISTING = "table_name string, key_name string, seq_in_index int, column_name string, non_unique int"
 
 SCHEMAS = {
@@ -20,7 +18,11 @@ SCHEMAS = {
     "alarms": """
         fingerprint bigint, raised_at timestamp_ntz, device_id bigint, alarm_code string, severity int,
         message string, tags array<string>, origin struct<gateway:string,slot:int>""",
-    # The index listings of these three tables, and of a fleet of other databases.
+    # The writes to the readings since the state in their table.
+    "reading_changes": """
+        change_id bigint, changed_at timestamp_ntz, action string, reading_id bigint, device_id bigint, channel int,
+        measured_at timestamp_ntz, reading_value double""",
+    # The index listings of the three tables, and of a fleet of other databases.
     "source_indexes": _LISTING,
     "fleet_indexes": f"{_LISTING}, cardinality bigint",
     # Key files, a typed key list, and the lines of earlier dumps.
@@ -33,6 +35,7 @@ SCHEMAS = {
         force_index boolean, checkpoint_every int, filters array<string>, output_dir string,
         requested_at timestamp_ntz""",
     "saved_filters": "filter_id bigint, extract_name string, filter_text string",
+    "date_filters": "filter_id bigint, extract_name string, filter_text string",
 }
 
 # The leading columns of the main index of the readings.
@@ -40,24 +43,7 @@ PAIR = ["device_id", "channel"]
 MOMENT = [*PAIR, "measured_at"]
 SERIES = [*MOMENT, "reading_value"]
 
-_LINE_BYTES_PER_CORE = 16 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<name>.parquet``, a file or a folder, in ``data_dir``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
-
-
-def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of lines that are about to be parsed.
-
-    Lines compress so well that one file split can hold minutes of parsing. A table too small to give every core a
-    split is therefore dealt out first; a larger one is not shuffled.
-    """
-    lines, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = Location(spark, _path(data_dir, name)).n_bytes() < cores * _LINE_BYTES_PER_CORE
-    return lines.repartition(cores, "line_id") if is_small else lines
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -8,6 +8,7 @@ write below a given folder.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import re
@@ -32,6 +33,9 @@ REPLACED = "_replaced"
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _EMPTY_NAME = "~"
+_LABELS, _LABEL_FILE = "_labels", "label.txt"
+# File systems allow 255 bytes, which must do for two names and the suffix of a folder that is set aside.
+_LONGEST_NAME = 100
 _THREADS = 8
 
 
@@ -204,19 +208,31 @@ def gather_by_folder(rows: DataFrame, folder_column: str, lanes: int) -> DataFra
     return laned.hint("rebalance", folder_column, "_lane").drop("_lane")
 
 
-def folder_name(label: str) -> str:
-    """A visible, single-level folder name for any text; :func:`folder_label` gives the text back."""
-    escaped = quote(label, safe="")
-    return re.sub(r"^_|[.~]", lambda found: f"%{ord(found[0]):02X}", escaped) or _EMPTY_NAME
+def folder_name(label: str, root: Location) -> str:
+    """A visible name for a subfolder of ``root`` that stands for any text; :func:`folder_label` gives the text back.
+
+    A text too long for a name is represented by its beginning and a digest, and is kept in full under ``_labels``.
+    """
+    name = re.sub(r"^_|[.~]", lambda found: f"%{ord(found[0]):02X}", quote(label, safe="")) or _EMPTY_NAME
+    if len(name) > _LONGEST_NAME:
+        name = f"{re.sub('[^A-Za-z0-9]', '', label)[:32]}~{hashlib.sha256(label.encode()).hexdigest()[:32]}"
+        if not (root / _LABELS / name).exists():
+            (root / _LABELS / name / _LABEL_FILE).write_text(label)
+    return name
 
 
-def label_text(name: str) -> str:
+def label_text(name: str, root: Location) -> str:
     """:func:`folder_label` for a single name."""
-    return "" if name == _EMPTY_NAME else unquote(name)
+    if name == _EMPTY_NAME:
+        return ""
+    is_shortened = "~" in name and (root / _LABELS / name).exists()
+    return (root / _LABELS / name / _LABEL_FILE).read_text() if is_shortened else unquote(name)
 
 
-def folder_label(name: Column) -> Column:
-    return F.when(name == _EMPTY_NAME, "").otherwise(_percent_decoded(name))
+def folder_label(name: Column, root: Location) -> Column:
+    special = [_EMPTY_NAME, *(root / _LABELS).subfolders()]
+    labels = F.from_json(F.lit(json.dumps({each: label_text(each, root) for each in special})), "map<string,string>")
+    return F.coalesce(labels[name], _percent_decoded(name))
 
 
 def containing_folder() -> Column:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,6 @@ from skipscan.sources.files import (
     set_aside,
 )
 
-# Subfolders are listed, moved and marked one by one, so a run refuses to handle more than this.
-MAX_SUBFOLDERS = 1_000_000
 READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 # The column that tells the writers below which subfolder a row goes to.
 FOLDER_NO = "_folder_no"
@@ -35,6 +33,7 @@ FOLDER_NO = "_folder_no"
 # Each task may write to this many subfolders. With more, rows are gathered first, or the files would be tiny.
 _SUBFOLDERS_PER_TASK = 16
 _LEAST_LANES = 4
+_TRAITS = ("is_distinct", "whole_seconds", "optional")
 
 
 @dataclass(frozen=True)
@@ -44,11 +43,15 @@ class Dump:
     Attributes:
         schema: the types of its members, in the order in which they were added.
         is_distinct: whether its writer knew that no line occurs twice, which spares the next step a shuffle.
+        whole_seconds: whether its times lost their fractions, and so may no longer equal those of their rows.
+        optional: members that a line leaves out where they are null.
     """
 
     folder: Location
     schema: T.StructType
     is_distinct: bool = False
+    whole_seconds: bool = False
+    optional: Sequence[str] = ()
 
     @classmethod
     def find(cls, folder: Location) -> Dump | None:
@@ -58,7 +61,8 @@ class Dump:
             raise UnfinishedDump(f"the run that writes {folder} has not finished; resume it first")
         if not note or "schema" not in note:
             return None
-        return cls(folder, T.StructType.fromJson(note["schema"]), note.get("is_distinct", False))
+        traits = {name: note[name] for name in _TRAITS if name in note}
+        return cls(folder, T.StructType.fromJson(note["schema"]), **traits)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Dump:
@@ -70,9 +74,14 @@ class Dump:
 
     def finish(self) -> Dump:
         """Mark the folder as complete, recording what :meth:`open` needs."""
-        mark_finished(self.folder, {"schema": self.schema.jsonValue(), "is_distinct": self.is_distinct})
+        traits = {name: getattr(self, name) for name in _TRAITS}
+        mark_finished(self.folder, {"schema": self.schema.jsonValue(), **traits})
         return self
 
+    def line(self) -> Column:
+        """The line that stands for a row in this dump."""
+        return json_line(self.schema, self.whole_seconds, self.optional)
+
     def rows(self, folder_column: str | None = None) -> DataFrame:
         """The typed rows, with the name of each one's subfolder if a column for it is given."""
         rows = read_jsonl(self.folder.spark, self.folder.path, self.schema)
@@ -104,7 +113,7 @@ def write_jsonl(rows: DataFrame, path: str, whole_seconds: bool = False, is_dist
     folder = Location(rows.sparkSession, path)
     require_absent(folder)
     stage_jsonl(rows, folder.path, whole_seconds)
-    return Dump(folder, rows.schema, is_distinct and not whole_seconds).finish()
+    return Dump(folder, rows.schema, is_distinct and not whole_seconds, whole_seconds).finish()
 
 
 def stage_jsonl(rows: DataFrame, path: str, whole_seconds: bool = False) -> None:
@@ -113,8 +122,7 @@ def stage_jsonl(rows: DataFrame, path: str, whole_seconds: bool = False) -> None
 
 
 def write_side_by_side(rows_by_subfolder: Mapping[str, DataFrame], root: Location) -> None:
-    """Write dumps of different shapes below a new folder, several at once, so that small ones leave no cores idle."""
-    require_absent(root)
+    """Write dumps of different shapes to new subfolders, several at once, so that small ones leave no cores idle."""
     root.make_folder()
 
     def write(name: str) -> Dump:
@@ -125,40 +133,32 @@ def write_side_by_side(rows_by_subfolder: Mapping[str, DataFrame], root: Locatio
     for_each_folder(lambda name: writers[name](name), writers)
 
 
-def write_subfolders(
-    rows: DataFrame,
-    root: Location,
-    names: Mapping[int, str],
-    *,
-    whole_seconds: bool = False,
-    note: Mapping[str, object] | None = None,
-) -> None:
-    """Write rows as JSON lines, in one Spark job, to the subfolders that ``names`` gives for their ``FOLDER_NO``."""
-    schema = rows.drop(FOLDER_NO).schema
-    if len(names) > _SUBFOLDERS_PER_TASK:
-        cores = root.spark.sparkContext.defaultParallelism
-        rows = gather_by_folder(rows, FOLDER_NO, lanes=max(_LEAST_LANES, cores // len(names)))
-    write_text_subfolders(rows.select(FOLDER_NO, json_line(schema, whole_seconds).alias("line")), root, names, note)
-
-
-def write_text_subfolders(
-    lines: DataFrame, root: Location, names: Mapping[int, str], note: Mapping[str, object] | None = None
-) -> None:
-    """Write each ``line`` as it is to the subfolder for its ``FOLDER_NO``.
-
-    A subfolder without lines is created all the same, and ``note`` goes into each one's marker. An earlier subfolder
-    of the same name is set aside, but only once its successor has been written.
+def write_subfolders(rows: DataFrame, root: Location, names: Mapping[int, str], line: Column | None = None) -> None:
+    """Write rows, in one Spark job, to the subfolders that ``names`` gives for their ``FOLDER_NO``.
+
+    Each becomes the given ``line``, or by default the JSON line of its other columns. A subfolder without lines is
+    created all the same. An earlier one of the same name is set aside, but only once its successor has been written.
     """
+    line = json_line(rows.drop(FOLDER_NO).schema) if line is None else line
     with root.temporary_child("_writing") as staging:
-        staged = {number: staging / f"{FOLDER_NO}={number}" for number in names}
-        if len(names) == 1:
-            # A partitioned write would sort the rows, although they all go to the same place.
-            lines.select("line").write.options(**NO_MARKER).text(staged[min(names)].path)
-        else:
-            lines.select(FOLDER_NO, "line").write.options(**NO_MARKER).partitionBy(FOLDER_NO).text(staging.path)
+        staged = stage_subfolders(rows, line, staging, list(names))
 
         def move_into_place(number: int) -> None:
             set_aside(root / names[number])
-            publish(staged[number], root / names[number], note)
+            publish(staged[number], root / names[number])
 
         for_each_folder(move_into_place, names)
+
+
+def stage_subfolders(rows: DataFrame, line: Column, staging: Location, numbers: Sequence[int]) -> dict[int, Location]:
+    """Write each row's line below a new folder. Returns where the lines, if any, of each ``FOLDER_NO`` are."""
+    staged = {number: staging / f"{FOLDER_NO}={number}" for number in numbers}
+    if len(numbers) > _SUBFOLDERS_PER_TASK:
+        cores = staging.spark.sparkContext.defaultParallelism
+        rows = gather_by_folder(rows, FOLDER_NO, lanes=max(_LEAST_LANES, cores // len(numbers)))
+    if len(numbers) == 1:
+        # A partitioned write would sort the rows, although they all go to the same place.
+        rows.select(line.alias("line")).write.options(**NO_MARKER).text(staged[numbers[0]].path)
+    else:
+        rows.select(FOLDER_NO, line.alias("line")).write.options(**NO_MARKER).partitionBy(FOLDER_NO).text(staging.path)
+    return staged

@@ -11,7 +11,16 @@ from pyspark.sql import types as T
 
 from skipscan.errors import UnusableLines
 from skipscan.functions.columns import project, subschema
-from skipscan.functions.json_decode import LineFormat, decode_lines, is_usable, with_member_names
+from skipscan.functions.json_decode import (
+    NULL_KEY,
+    LineFormat,
+    decode_lines,
+    is_usable,
+    reject_nulls,
+    with_member_names,
+)
+from skipscan.functions.literals import array_literal
+from skipscan.functions.types import TIME_TYPES
 from skipscan.sources.files import NO_MARKER, Location, write_once
 from skipscan.sources.jsonl import Dump, read_lines
 from skipscan.sources.scratch import materialize
@@ -27,31 +36,61 @@ class KeyFolder:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str, table_schema: T.StructType, held: Sequence[str] | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        table_schema: T.StructType,
+        held: Sequence[str] | None = None,
+        optional: Sequence[str] = (),
     ) -> KeyFolder:
-        """Keys for a table. Unless stated, their columns are those that the dump records, or its first record has."""
+        """Keys for a table: lines with all the ``held`` columns and any of the ``optional`` ones.
+
+        Unless stated, these are the columns that the dump records, or else those that all lines agree on.
+        """
         # Subfolders are read anyway, and as a pattern "/*" would also match the hidden ones.
         folder = Location(spark, path.removesuffix("/*"))
         dump = Dump.find(folder)
-        held = held or (dump.schema.names if dump else first_record_columns(spark, folder.path))
-        return cls(folder, key_format(table_schema, held), dump)
+        if not held and dump:
+            held, optional = dump.schema.names, optional or dump.optional
+        held = held or agreed_columns(spark, folder.path, table_schema, optional)
+        columns = [*(name for name in held if name not in optional), *optional]
+        line_format = replace(key_format(table_schema, columns), optional=list(optional))
+        if dump and dump.whole_seconds and any(isinstance(field.dataType, TIME_TYPES) for field in line_format.schema):
+            raise UnusableLines(f"the times in {folder} lack their fractions and would miss rows; use recover-times")
+        return cls(folder, line_format, dump)
 
     @property
     def columns(self) -> list[str]:
+        """The required columns, followed by the optional ones."""
         return self.line_format.schema.names
 
+    @property
+    def optional(self) -> list[str]:
+        return list(self.line_format.optional)
+
+    @property
+    def required(self) -> list[str]:
+        return [name for name in self.columns if name not in self.optional]
+
     @property
     def is_distinct(self) -> bool:
         """Whether it is known, without looking, that no key occurs twice."""
         return self.dump is not None and self.dump.is_distinct and set(self.columns) == set(self.dump.schema.names)
 
     def rows(self, quarantine_dir: str | None) -> DataFrame:
-        """The typed keys. Without a quarantine, lines with a null key are let through, to match nothing."""
+        """The typed keys, null where an optional column is absent.
+
+        A line with a null key matches nothing. Without a quarantine it does not fail the run either: it is let through
+        with its null if that column is required, and skipped if not.
+        """
         if quarantine_dir is None and self.dump is not None:
             return project(self.dump.rows(), self.columns)
         line_format = self.line_format if quarantine_dir else replace(self.line_format, optional=self.columns)
-        lines = read_lines(self.folder.spark, self.folder.path)
-        return usable_records(lines, line_format, quarantine_dir).select("record.*")
+        decoded = decode_lines(read_lines(self.folder.spark, self.folder.path), line_format)
+        if self.optional:
+            decoded = reject_nulls(decoded, self.optional)
+            decoded = decoded if quarantine_dir else decoded.where(F.col("status") != NULL_KEY)
+        return account_for_rejects(decoded, quarantine_dir).where(is_usable()).select("record.*")
 
 
 def key_format(table_schema: T.StructType, held: Sequence[str]) -> LineFormat:
@@ -63,13 +102,15 @@ def key_format(table_schema: T.StructType, held: Sequence[str]) -> LineFormat:
     return LineFormat(T.StructType(fields))
 
 
-def first_record_columns(spark: SparkSession, path: str) -> list[str]:
-    """The member names of the first JSON object below ``path``, taking files in name order."""
-    for file in sorted(read_lines(spark, path).inputFiles()):
-        lines = read_lines(spark, Location.from_uri(spark, file).path)
-        if record := with_member_names(lines).where(F.col("names").isNotNull()).select("names").first():
-            return record["names"]
-    raise UnusableLines(f"{path} holds no JSON object to take the held columns from; state them")
+def agreed_columns(spark: SparkSession, path: str, table_schema: T.StructType, ignored: Sequence[str]) -> list[str]:
+    """The columns of the table that the JSON objects below ``path`` have. Refuses lines that differ in them."""
+    known = array_literal([name for name in table_schema.names if name not in ignored], T.StringType())
+    column_sets = with_member_names(read_lines(spark, path)).select(F.array_intersect("names", known).alias("names"))
+    found = [names for (names,) in column_sets.distinct().orderBy(F.desc("names")).take(2) if names]
+    if len(found) != 1:
+        fault = f"some lines have {found[0]} and others {found[1]}" if found else "no line has a column of the table"
+        raise UnusableLines(f"in {path}, {fault}; state the keys with --held and --optional-keys")
+    return found[0]
 
 
 def usable_records(lines: DataFrame, line_format: LineFormat, quarantine_dir: str | None) -> DataFrame:

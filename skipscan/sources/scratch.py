@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skipscan.errors import DumpError
 from skipscan.sources.files import NO_MARKER, Location
@@ -45,6 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_parts(rows: DataFrame, part_no: Column, n_parts: int) -> list[DataFrame]:
+    """As :func:`materialize`, but laid out so that the rows of each number below ``n_parts`` can be read alone."""
+    folder = scratch_folder(rows.sparkSession, "parts")
+    rows.withColumn("_part", part_no).write.options(**NO_MARKER).partitionBy("_part").parquet(folder.path)
+    stored = rows.sparkSession.read.schema(StructType([*rows.schema]).add("_part", "long")).parquet(folder.path)
+    return [stored.where(stored["_part"] == number).drop("_part") for number in range(n_parts)]
+
+
 def application_folder(spark: SparkSession) -> Location:
     """The application's own subfolder, for what must last as long as the application does."""
     shared = _shared_folder(spark)

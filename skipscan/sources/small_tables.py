@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.errors import DumpError
-
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows of texts, numbers and flags that needs no Python worker to be read."""
@@ -19,9 +18,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(row_type))))
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a list that steers a job. Refuses, rather than shortens, one that is implausibly long."""
-    found = rows.take(limit + 1)
-    if len(found) > limit:
-        raise DumpError(f"more than {limit:,} {what}; split the work into several runs")
-    return found
+def in_batches(items: Iterable, size: int) -> Iterator[list]:
+    """The items in lists of ``size``, of which only the last may be shorter. One list is held at a time."""
+    items = iter(items)
+    while batch := list(islice(items, size)):
+        yield batch

@@ -55,14 +55,15 @@ def start_add_column(
 ) -> StreamingQuery:
     """Widen a stream of key lines, so that a step can start while the one before it is still writing.
 
-    The source is reduced to its distinct tuples once, when the stream starts, and not scanned again for each batch.
+    The source is reduced to its distinct tuples once, when the stream starts. They are stored in key order, so that a
+    batch skips the files outside its key range.
     """
     spark, line_format = source.sparkSession, key_format(source.schema, held)
     require_not_held(held, [new_column])
     filters, output = checked_filters(filters, line_format.schema), Location(spark, output_dir)
     tuples = dump_columns(source, [*held, new_column], filters)
     claim_stream(output, {"columns": tuples.columns, "filters": sorted(map(str, filters))})
-    stored = materialize(tuples)
+    stored = materialize(tuples.orderBy(cols(tuples.columns)))
 
     def widen(batch: DataFrame, batch_id: int) -> DataFrame:
         quarantine = batch_folder(Location(spark, quarantine_dir), batch_id)

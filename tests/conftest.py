@@ -28,19 +28,22 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def data_dirs(spark, data_root, tmp_path_factory):
-    """The folder of each version of the metering database."""
-    built = {name: write_tables(tmp_path_factory.mktemp(name), rows()) for name, rows in VARIANTS.items()}
-    return {"sample": str(data_root / "sf0.001"), **built}
+def data_dirs(spark, tmp_path_factory):
+    """The folder of each version of the metering database that the tests build."""
+    return {name: write_tables(tmp_path_factory.mktemp(name), rows()) for name, rows in VARIANTS.items()}
 
 
 @pytest.fixture(params=["sample", *VARIANTS])
 def data_dir(request, data_dirs):
     """Each version in turn. The odd one takes the paths of large inputs, so that both kinds of plan are covered."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("data_root") / "sf0.001")
     if request.param == "odd":
         request.getfixturevalue("as_if_large")
     return data_dirs[request.param]

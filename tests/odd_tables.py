@@ -12,6 +12,7 @@ from tests.support import write_parquet
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 HOT_DEVICE = 7
+LONG_NAME = "счётчик " * 40
 
 DEVICES = [None, LOWEST, -5, 0, 2**53, 2**53 + 1, HIGHEST, *range(10, 45), *[HOT_DEVICE] * 21]
 CHANNELS = [None, -1, 0, 1, 1, 2, 4, 5, 8, 2**31 - 1]
@@ -88,6 +89,8 @@ SAVED_FILTERS = {
     "never": ["channel > 4", "channel < 2"],
     "": ["device_id == 7"],
     "_odd/name %2F.é*": ["measured_at > 2024-07-01", "billed_on <= 2024-04-01T12:00:00"],
+    LONG_NAME: ["channel == 1"],
+    f"{LONG_NAME}2": ["channel == 2"],
     "exact": ["device_id > 9007199254740992"],
     "fraction": ["charge >= 11.495", "charge < 1e3"],
     "zero": ["reading_value == 0"],
@@ -96,6 +99,12 @@ SAVED_FILTERS = {
     "half valid": ["channel >= 1", None],
     "refused": ["quality == 1", "Channel > 1", "channel != 1", "channel\t> 1", "measured_at > 2024", "charge > x", ""],
 }
+DATE_FILTERS = {
+    "march": ["measured_at == March 2024"],
+    "from july": ["measured_at >= 2024.07", "measured_at < 1st Oct 2024 12:00 pm +02:00"],
+    "unfinished": ["measured_at >= Nov 2024", None],
+    "guesswork": ["measured_at > 1/2/77"],
+}
 SOURCE_INDEXES = {
     ("readings", "PRIMARY"): ["reading_id"],
     ("readings", "ix_series"): ["device_id", "channel", "measured_at", "reading_value"],
@@ -106,6 +115,7 @@ SOURCE_INDEXES = {
     ("devices", "ix_gone"): ["dropped"],
     ("alarms", "ix_device"): ["device_id", "alarm_code", "severity", "raised_at"],
     ("alarms", "_one/column"): ["severity"],
+    ("alarms", LONG_NAME): ["raised_at"],
     ("alarms", "ix_twice"): ["fingerprint", "severity", "fingerprint"],
     ("alarms", "ix_message"): ["raised_at", "message"],
     ("alarms", "ix_tags"): ["tags"],
@@ -129,6 +139,10 @@ def odd_rows():
     meter_ids = sorted(set(DEVICES) - {None, 10} | {100, 105})
     meters = rows(len(meter_ids), DEVICES, CHANNELS, TEXTS, TEXTS, CHANNELS, PRICES, DAYS, FLAGS)
 
+    log_times = [datetime(2025, 1, day) for day in (15, 16, 17, 18, 19)]
+    actions, ids = ["insert", "insert", "delete", "verify", "Insert"], [n**2 * 3 - 50 for n in range(900, 970)]
+    changes = rows(250, log_times, actions, ids, DEVICES, CHANNELS, TIMES, FLOATS)
+
     tables = ["db.t", "db.T", "db.ü", "db.t "]
     fleet = [
         (table, key, position, pick(NAMES), 1, None)
@@ -145,6 +159,7 @@ def odd_rows():
         "readings": numbered(readings + readings[:40], step=3),
         "devices": [(device, *meter) for device, meter in zip(meter_ids, meters)],
         "alarms": alarms + alarms[:20],
+        "reading_changes": numbered(changes),
         "source_indexes": [
             (table, key, position, name, 1)
             for (table, key), names in SOURCE_INDEXES.items()
@@ -156,6 +171,7 @@ def odd_rows():
         "archive_lines": numbered(_archive_lines(readings)),
         "dump_requests": numbered(requests),
         "saved_filters": numbered((name, text) for name, texts in SAVED_FILTERS.items() for text in texts),
+        "date_filters": numbered((name, text) for name, texts in DATE_FILTERS.items() for text in texts),
     }
 
 
@@ -167,6 +183,7 @@ def null_rows():
         "readings": [(1, *[None] * 8, moment, None, None)],
         "devices": [(5, *[None] * 8)],
         "alarms": [(None,) * 8],
+        "reading_changes": [(1, moment, "insert", 2, *[None] * 4)],
         "fleet_indexes": [("db.t", "ix", 1, None, 1, None)],
         "key_lines": [(1, "channels", "keys.jsonl", "")],
         "wanted_keys": [(None, None)],
@@ -193,7 +210,7 @@ def write_tables(folder, rows_by_table):
 
 
 def _key_lines(readings, pick):
-    files = ["keys.jsonl", "0/keys.jsonl", "1/a b/_kéys*.jsonl"]
+    files = ["keys.jsonl", "0/keys.jsonl", "1/a b/_kéys*.jsonl", f"{LONG_NAME}/{LONG_NAME}"]
     for folder in ("devices", "channels", "moments", "other"):
         for device, channel, time, *_ in readings[:250]:
             members = [f'"device_id":{device}', f'"channel":{channel}', f'"measured_at":"{time}"']
@@ -211,8 +228,8 @@ def _archive_lines(readings):
                 chunk = min(5, max(0, device // 10))
                 spelled = f'"{time.replace(microsecond=0).isoformat()}"' if time else "null"
                 line = f'{{"channel":{channel},"device_id":{device},"measured_at":{spelled}}}'
-                folders = {1: ["01", "_copy"], 2: ["02", "02"], 3: []}.get(chunk, [f"{chunk:02d}"])
+                folders = {1: ["01", "_copy"], 2: ["02", "02"], 3: [], 4: [LONG_NAME]}.get(chunk, [f"{chunk:02d}"])
                 yield from ((run_name, folder, line) for folder in folders)
         yield from ((run_name, "00", line) for line in ODD_LINES)
         yield run_name, "07", "{"
-    yield "march", "010", '{"channel":1,"device_id":7,"measured_at":"2024-03-10T02:30:00"}'
+    yield LONG_NAME, "010", '{"channel":1,"device_id":7,"measured_at":"2024-03-10T02:30:00"}'

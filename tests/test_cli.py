@@ -38,6 +38,12 @@ def test_two_steps_by_hand(run, tmp_path):
     assert chunks_in(tmp_path / "days") == {"0": JUNE[0], "1": JUNE[1]}
 
 
+def test_long_options_and_fetching_whole_rows(run, tmp_path):
+    assert run("first-column", SOURCE, "--index device --partitions 4 -o {dir}/devices") == 0
+    assert run("fetch-rows", SOURCE, "--input_directory {dir}/devices --columns day -f device==1 -o {dir}/rows") == 0
+    assert chunks_in(tmp_path / "rows") == {"0": JUNE[0] * 2}
+
+
 def test_a_refusal_is_one_line_and_an_exit_status(run, capsys):
     assert run("first-column", SOURCE, "-i day -o {dir}/days") == REFUSED
     assert capsys.readouterr().err == "skipscan: no index starts with 'day'\n"

@@ -1,23 +1,30 @@
 """Dumps from a SQL database: Derby, which ships with Spark, inside the test's own process and without a server."""
 
 import json
+import shutil
+import subprocess
 import uuid
+from collections import defaultdict
 from contextlib import closing
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from skipscan.cli import main
 from skipscan.errors import BadColumn, DumpError, NoFittingIndex
+from skipscan.jobs.chunked import Pace
 from skipscan.jobs.database_source import DatabaseSource
-from skipscan.jobs.steps import run_add_column, run_chain, run_first_column
+from skipscan.jobs.steps import run_add_column, run_chain, run_fetch_rows, run_first_column
 from skipscan.operators.chunks import Chunking
 from skipscan.plans.indexes import Index
 from skipscan.sources.credentials import Credentials
 from skipscan.sources.database import DatabaseTable
+from skipscan.sources.scratch import materialize
 from tests.support import bag, chunks_in, write_lines
 
 NOON = datetime(2024, 5, 6, 12, 0, 0, 250)
@@ -40,7 +47,8 @@ def database(spark, tmp_path):
         database = SimpleNamespace(execute=connection.createStatement().execute, credentials=str(credentials))
         database.execute("""
             CREATE TABLE "Event log" ("id" INT, "device" BIGINT, "at" TIMESTAMP, "day" DATE DEFAULT '2024-05-06',
-                                      "price" DECIMAL(6, 2) DEFAULT 1.5, "code" VARCHAR(9) DEFAULT 'ok')""")
+                                      "price" DECIMAL(6, 2) DEFAULT 1.5, "code" VARCHAR(9) DEFAULT 'ok',
+                                      "level" DOUBLE)""")
         database.execute('CREATE INDEX "ix" ON "Event log" ("device", "at")')
         for row in ROWS:
             insert(database, *row)
@@ -54,17 +62,33 @@ def source(spark, database):
 
 @pytest.fixture
 def statements(monkeypatch):
-    """The conditions of every statement that fetches data; those that only look for hot keys are left out."""
-    sent, distinct_rows = [], DatabaseTable.distinct_rows
+    """The conditions of every statement that fetches distinct tuples."""
+    sent, first_tuples = [], DatabaseTable.first_tuples
 
-    def record(table, columns, conditions, more_rows_than=0):
-        sent.extend(" AND ".join(tests) for tests in conditions if not more_rows_than)
-        return distinct_rows(table, columns, conditions, more_rows_than)
+    def record(table, columns, conditions, limit):
+        sent.extend(" AND ".join(tests) for tests in conditions)
+        return first_tuples(table, columns, conditions, limit)
 
-    monkeypatch.setattr(DatabaseTable, "distinct_rows", record)
+    monkeypatch.setattr(DatabaseTable, "first_tuples", record)
     return sent
 
 
+@pytest.fixture
+def fetched(monkeypatch):
+    """For every wave of statements, its number of tasks and the rows that each statement returned."""
+    waves = []
+
+    def record(rows):
+        stored, by_statement = materialize(rows), defaultdict(list)
+        for number, *values, _ in stored.collect():
+            by_statement[number].append(tuple(values))
+        waves.append(SimpleNamespace(n_tasks=rows.rdd.getNumPartitions(), results=list(by_statement.values())))
+        return stored
+
+    monkeypatch.setattr("skipscan.jobs.database_source.materialize", record)
+    return waves
+
+
 def test_the_index_rule_uses_the_databases_own_list(source, tmp_path):
     assert source.indexes == [Index("ix", {1: "device", 2: "at"})]
     with pytest.raises(NoFittingIndex):
@@ -86,15 +110,37 @@ def test_a_first_column_takes_one_statement_per_interval(source, statements, tmp
     ],
 )
 def test_first_columns_of_other_types(source, tmp_path, column, values):
-    limited = replace(source, max_statements=3, max_connections=2)
-    assert bag(run_first_column(limited, column, str(tmp_path / "out"), force_index=False).rows()) == bag(zip(values))
+    dump = run_first_column(source, column, str(tmp_path / "out"), force_index=False, intervals=3)
+    assert bag(dump.rows()) == bag(zip(values))
+
+
+def test_any_interval_target_is_honoured_in_waves(source, statements, fetched, tmp_path):
+    assert source.split("at", 15_000).step == -(-((NOON - datetime(1969, 12, 31)) // timedelta.resolution) // 15_000)
+    fetched.clear()
+    limited = replace(source, statements_per_wave=5, max_connections=2)
+    assert bag(run_first_column(limited, "device", str(tmp_path / "out")).rows()) == bag(zip([-7, 0, 9]))
+    assert (len(statements), [wave.n_tasks for wave in fetched[1:]]) == (17, [2, 2, 2, 2])
 
 
-def test_keys_are_fetched_by_range_and_unlisted_ones_dropped(source, statements, tmp_path):
+def test_only_the_listed_keys_are_fetched_with_one_statement_per_chunk(source, statements, fetched, tmp_path):
     keys = write_lines(tmp_path / "keys" / "a", '{"device":-7}', '{"device":9}', '{"device":9}', '{"device":50}')
     dump = run_add_column(source, keys, "at", str(tmp_path / "out"), chunking=Chunking(every=2))
     assert bag(dump.rows()) == bag([(-7, NOON), (-7, None), (9, NOON), (9, NOON)])
-    assert statements == ['"device" >= -7 AND "device" <= 9', '"device" >= 50 AND "device" <= 50']
+    assert sorted(statements) == ['"device" IN (-7, 9)', '"device" IN (50)']
+    assert [bag(rows) for wave in fetched for rows in wave.results] == [bag([(-7, NOON), (-7, None), (9, NOON)])]
+
+
+def test_dense_keys_become_a_range(source):
+    listed = source.table.key_membership(["device"], list(zip([-7, *range(1, 9), 11])))
+    assert listed == '("device" BETWEEN 1 AND 8 OR "device" IN (-7, 11))'
+
+
+def test_whole_rows_are_fetched_for_listed_pairs_alone(source, fetched, tmp_path):
+    lines = [f'{{"at":"{at}","device":{device}}}' for device, at in ((-7, NOON), (0, NOON), (9, "1969-12-31"))]
+    keys = write_lines(tmp_path / "keys" / "a", *lines)
+    dump = run_fetch_rows(source, keys, ["code"], str(tmp_path / "out"), sort_column="device")
+    assert bag(dump.rows()) == bag([(NOON, -7, "ok")] * 2)
+    assert [wave.results for wave in fetched] == [[[(-7, NOON, "ok")] * 2]]
 
 
 def test_statements_follow_the_index_even_if_chunks_do_not(source, statements, tmp_path):
@@ -106,32 +152,53 @@ def test_statements_follow_the_index_even_if_chunks_do_not(source, statements, t
     assert len(statements) == 1
 
 
-def test_the_keys_of_a_hot_meter_are_shared_out(database, source, statements, tmp_path):
+def test_the_keys_of_a_hot_meter_are_shared_out(database, source, fetched, tmp_path):
     for number in range(10, 22):
         insert(database, number, 0, datetime(2000 + number, 1, 1))
     pairs = run_chain(source, ["device", "at"], str(tmp_path / "pairs"), intervals=1).folder.path
-    statements.clear()
-    narrow = replace(source, keys_per_statement=4)
+    fetched.clear()
+    narrow = replace(source, keys_per_list=4)
     dump = run_add_column(narrow, pairs, "id", str(tmp_path / "out"), sort_column="device", force_index=False)
     assert sorted(row.id for row in dump.rows().collect()) == [1, 2, 5, 6, *range(10, 22)]
-    fetched = [source.table.distinct_rows(["device", "at"], [[sent]]).dropna().count() for sent in list(statements)]
-    assert fetched == [4, 4, 4, 3]
+    assert sorted(len({row[:2] for row in rows}) for wave in fetched for rows in wave.results) == [3, 4, 4, 4]
 
 
 @pytest.mark.parametrize(
-    ("settings", "most_per_statement"),
-    [({"hot_key_rows": 5}, 5), ({"hot_key_rows": 1, "max_statements": 4}, 5), ({"hot_key_rows": None}, 25)],
+    ("column", "values"),
+    [
+        ("at", [datetime(2000, 1, 1), *(datetime(2024, 1, day) for day in range(1, 20))]),
+        ("level", [-9999.0, 1e-7, 3.4e38, *(number / 10 for number in range(17))]),
+        ("code", ["", "a'b", "a\\", "é", *(f"c{number}" for number in range(16))]),
+        ("price", [Decimal(number**2) / 4 for number in range(20)]),
+    ],
 )
-def test_the_values_of_one_hot_key_are_shared_out(database, source, statements, tmp_path, settings, most_per_statement):
-    times = [None, *(datetime(1970, 1, day) for day in range(1, 21))]
-    for time in times:
-        insert(database, 7, 0, time)
-    keys = run_first_column(source, "device", str(tmp_path / "keys"), intervals=1).folder.path
-    statements.clear()
-    dump = run_add_column(replace(source, hot_key_slices=4, **settings), keys, "at", str(tmp_path / "out"))
-    assert bag(dump.rows()) == bag({*(row[1:] for row in ROWS if row[1] is not None), *((0, time) for time in times)})
-    fetched = [source.table.distinct_rows(["device", "at"], [[sent]]).count() for sent in list(statements)]
-    assert (sum(fetched), max(fetched)) == (25, most_per_statement)
+def test_the_values_of_a_hot_key_are_shared_out_and_fetched_once(database, source, fetched, tmp_path, column, values):
+    for value in [None, *values]:
+        spelled = source.table.comparison(column, "=", value).partition(" = ")[2]
+        database.execute(f'INSERT INTO "Event log" ("device", "{column}") VALUES (3, {spelled}), (4, {spelled})')
+    keys = write_lines(tmp_path / "keys" / "a", '{"device":3}', '{"device":4}')
+    paged = replace(source, tuples_per_statement=8, slices=4)
+    dump = run_add_column(paged, keys, column, str(tmp_path / "out"), force_index=False)
+    results, expected = [rows for wave in fetched for rows in wave.results], bag(product([3, 4], [None, *values]))
+    assert bag(dump.rows()) == bag(row for rows in results for row in rows) == expected
+    assert max(map(len, results)) == 8 and len(fetched[1].results) > 2
+
+
+def test_any_number_of_hot_keys_is_split(database, source, fetched, tmp_path):
+    pairs = list(product(range(100, 300), range(4)))
+    for number in range(4):
+        database.execute(f'INSERT INTO "Event log" ("device", "id") VALUES {str(pairs[number::4])[1:-1]}')
+    paged = replace(source, tuples_per_statement=3, max_connections=4)
+    dump = run_chain(paged, ["device", "id"], str(tmp_path / "out"), filters=["device >= 100"], force_index=False)
+    assert bag(dump.rows()) == bag(pairs)
+    assert max(len(rows) for wave in fetched for rows in wave.results) == 3
+
+
+def test_a_zero_date_is_read_as_null(database, source):
+    database.execute("""CREATE VIEW "Old" ("device", "at") AS VALUES (1, '0000-00-00 00:00:00')""")
+    table = DatabaseTable(source.spark, source.table.credentials, "Old")
+    table.schema = source.schema
+    assert bag(table.rows(["device", "at"], [[]])) == bag([(0, 1, None)])
 
 
 @pytest.mark.parametrize(
@@ -148,13 +215,17 @@ def test_filters_narrow_the_statements(source, statements, tmp_path, filters, se
     assert sent in statements[-1] if sent else not statements
 
 
-def test_a_pinned_dump_ignores_inserts_and_survives_deletes(database, source, tmp_path):
-    def traffic(step):
+def test_a_pinned_dump_ignores_inserts_and_survives_deletes_and_a_restart(database, source, tmp_path):
+    def traffic(*_):
         insert(database, 99, 9, datetime(2025, 1, 1))
-        database.execute('DELETE FROM "Event log" WHERE "device" = -7')
+        database.execute('DELETE FROM "Event log" WHERE "device" = 0')
 
-    dump = run_chain(source.pinned("id"), ["device", "at"], str(tmp_path / "out"), intervals=2, after_step=traffic)
-    assert bag(dump.rows()) == bag([(0, datetime(1969, 12, 31)), (9, NOON)])
+    def run(**pace):
+        pace = Pace(chunks_per_pass=1, before_chunk=traffic, **pace)
+        return run_chain(source, ["device", "at"], str(tmp_path / "out"), chunking=Chunking(1), pin="id", pace=pace)
+
+    run(max_chunks=1)
+    assert bag(run(resume=True).rows()) == bag([(-7, NOON), (-7, None), (9, NOON)])
 
 
 def test_text_keys_are_refused_before_anything_is_written(source, tmp_path):
@@ -179,6 +250,39 @@ def test_mysql_settings_become_a_url_in_utc(spark, tmp_path):
     assert "1234" not in repr(credentials)
 
 
+@pytest.mark.parametrize(
+    ("settings", "properties"),
+    [
+        ({"ssl_verify_cert": True, "ssl_verify_identity": False, "use_pure": True}, {"sslMode": "VERIFY_CA"}),
+        ({"ssl_verify_cert": True, "ssl_verify_identity": True}, {"sslMode": "VERIFY_IDENTITY"}),
+        ({"ssl_disabled": True, "charset": "utf8mb4"}, {"sslMode": "DISABLED"}),
+        ({"connect_timeout": 5, "tcpKeepAlive": True}, {"connectTimeout": "5000", "tcpKeepAlive": "true"}),
+    ],
+)
+def test_settings_of_the_python_client_are_translated(settings, properties):
+    assert Credentials.from_settings(settings).properties == Credentials.from_settings({}).properties | properties
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{"ssl_ca": "ca.pem"}, {"unix_socket": "db"}, {"charset": "latin1"}, {"ssl_verify_cert": 1, "ssl_disabled": 1}],
+)
+def test_settings_that_cannot_be_honoured_are_refused(settings):
+    with pytest.raises(DumpError):
+        Credentials.from_settings(settings)
+
+
+@pytest.mark.skipif(not (shutil.which("javac") and shutil.which("jar")), reason="needs a JDK")
+def test_a_connector_that_is_only_in_an_added_jar_is_reached(spark, database, tmp_path):
+    subprocess.run(["javac", "-d", tmp_path, Path(__file__).with_name("stub_connector") / "Driver.java"], check=True)
+    subprocess.run(["jar", "cf", "connector.jar", "com"], cwd=tmp_path, check=True)
+    spark.sql(f"ADD JAR '{tmp_path / 'connector.jar'}'")
+    name = Credentials.from_file(spark, database.credentials).url.rpartition(":")[2]
+    source = DatabaseSource(DatabaseTable(spark, Credentials.from_settings({"database": name}), "Event log"))
+    assert source.indexes == [Index("ix", {1: "device", 2: "at"})]
+    assert bag(run_first_column(source, "device", str(tmp_path / "out"), intervals=1).rows()) == bag(zip([-7, 0, 9]))
+
+
 def test_an_unreadable_credentials_file_is_not_quoted(spark, tmp_path):
     write_lines(tmp_path / "login.yaml", "password: 'made-up-for-the-test")
     with pytest.raises(DumpError) as refusal:

@@ -9,16 +9,17 @@ from skipscan.errors import DumpError
 from skipscan.sources.files import Location, folder_label, folder_name, write_once
 from skipscan.sources.jsonl import FOLDER_NO, Dump, stage_jsonl, write_subfolders
 from skipscan.sources.scratch import materialize, scratch_folder, scratch_scope
-from skipscan.sources.small_tables import collect_at_most
 from tests.support import bag, snapshot, write_lines
 
 
 def test_any_label_makes_a_visible_folder_and_comes_back(table, tmp_path):
     labels = ["", "~", ".", "..", "_hidden", "a/b", "a b+c", "100%", "%2F", "é*[x]{y}?", "k=v", "a:b", "007"]
+    labels += ["ж" * 300, "ж" * 301, "_a" * 300]
     rows = table(list(enumerate(labels)), f"{FOLDER_NO} int, label string")
     dump = Dump(Location(rows.sparkSession, tmp_path), rows.select("label").schema)
-    write_subfolders(rows, dump.folder, dict(enumerate(map(folder_name, labels))))
-    assert bag(dump.rows("folder").select("label", folder_label(F.col("folder")))) == bag(zip(labels, labels))
+    write_subfolders(rows, dump.folder, dict(enumerate(folder_name(label, dump.folder) for label in labels)))
+    found = dump.rows("folder").select("label", folder_label(F.col("folder"), dump.folder))
+    assert bag(found) == bag(zip(labels, labels))
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
@@ -51,9 +52,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(DumpError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "rows")
-
-
-def test_an_overlong_settings_list_is_refused_rather_than_cut(spark):
-    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(DumpError):
-        collect_at_most(spark.range(4), 3, "things")

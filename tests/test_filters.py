@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from skipscan.errors import BadFilter
 from skipscan.functions.filters import OPERATORS, apply_filters, checked_filters, filter_condition, parse_filter
 from skipscan.functions.free_form import free_form_filters
-from tests.support import bag, plan_of
+from skipscan.queries.filters import free_form_date_filter
+from tests.support import assert_matches_sql, bag, plan_of
 
 SCHEMA = T.StructType().add("n", "long").add("t", T.TimestampNTZType()).add("text", "string")
 
@@ -92,6 +93,8 @@ def test_malformed_and_unfitting_filters_are_refused(text):
         ("t <= 2024-12", ["t < 2025-01-01"]),
         ("t > 2024", ["t >= 2025-01-01"]),
         ("t < 2024", ["t < 2024-01-01"]),
+        *((f"t == {june}", ["t >= 2024-06-01", "t < 2024-07-01"]) for june in ("2024.06", "202406", "6/2024")),
+        ("t >= 201206", ["t >= 2012-06-01"]),
         ("n > .5", ["n > 0.5"]),
         ("n <= 1_000", ["n <= 1000"]),
     ],
@@ -105,7 +108,22 @@ def test_day_first_leaves_year_first_dates_alone():
     assert free_form_filters("t > 2024/03/04", SCHEMA, day_first=True) == [parse_filter("t > 2024-03-04")]
 
 
-@pytest.mark.parametrize("text", ["t > March 3", "t > 10:00", "t > soon", "t > 3 March 2024 10:00 CST", "n > nan"])
+@pytest.mark.parametrize(
+    "text",
+    ["t > March 3", "t > 10:00", "t > soon", "t > 3 March 2024 10:00 CST", "n > nan", "t > 1/2/77", "t > 2024.13"]
+    + ["t == 2024 10:30", "t == June 2024 0:00", "t == Monday June 2024", None],
+)
 def test_free_form_never_guesses(text):
     with pytest.raises(BadFilter):
         free_form_filters(text, SCHEMA)
+
+
+def test_extracts_with_free_form_dates(spark, data_dirs):
+    sql = """
+        SELECT DISTINCT extract_name, device_id, channel FROM readings
+        JOIN (VALUES ('march', '2024-03-01', '2024-04-01'), ('from july', '2024-07-01', '2024-10-01 10:00:00'))
+             AS windows(extract_name, since, until)
+          ON measured_at >= since::TIMESTAMP AND measured_at < until::TIMESTAMP
+        WHERE device_id IS NOT NULL"""
+    assert_matches_sql(free_form_date_filter(spark, data_dirs["odd"]), data_dirs["odd"], sql)
+    assert free_form_date_filter(spark, data_dirs["empty"]).isEmpty()

@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skipscan.errors import BadColumn, BadFilter, NoFittingIndex, OutputExists, UnfinishedDump, UnusableLines
+from skipscan.functions.json_encode import json_line
 from skipscan.jobs.catalogue import dump_leading_columns
 from skipscan.jobs.chunked import Pace, finished_chunks
 from skipscan.jobs.extracts import CONDITIONS_PER_SCAN, REFUSED_FILE, count_saved_filters, run_saved_extracts
+from skipscan.jobs.recovery import widen_whole_seconds
 from skipscan.jobs.source import TableSource
-from skipscan.jobs.steps import run_add_column, run_chain, run_dump, run_first_column
+from skipscan.jobs.steps import run_add_column, run_chain, run_dump, run_fetch_rows, run_first_column
 from skipscan.operators.chunks import Chunking
 from skipscan.plans.indexes import Index
 from skipscan.sources.jsonl import Dump
@@ -71,7 +73,7 @@ def test_first_column_must_lead_an_index_unless_the_rule_is_off(source, out):
         lambda source, keys, out: run_first_column(source, "device", out),
         lambda source, keys, out: run_add_column(source, keys, "channel", out),
         lambda source, keys, out: run_add_column(source, keys, "channel", out, pace=Pace(resume=True)),
-        lambda source, keys, out: run_chain(source, ["device"], out, resume=True),
+        lambda source, keys, out: run_chain(source, ["device"], out, pace=Pace(resume=True)),
         lambda source, keys, out: run_dump(source.rows, ["device"], out),
     ],
 )
@@ -203,8 +205,8 @@ def test_resuming_with_other_keys_or_options_is_refused(source, devices_dir, out
 class FailingSource(TableSource):
     """Makes the Spark job fail that looks up a meter beyond the sixth."""
 
-    def rows_for(self, keys, new_column, filters, plan):
-        reaches_beyond = not keys.rows.where("device > 6").isEmpty()
+    def rows_for(self, lookup):
+        reaches_beyond = not lookup.keys.rows.where("device > 6").isEmpty()
         return self.rows.where(F.raise_error("connection lost").isNull()) if reaches_beyond else self.rows
 
 
@@ -214,12 +216,59 @@ def test_a_chain_that_crashed_goes_on_from_its_last_pass(source, out):
         run_chain(failing, ["device", "channel"], str(out), chunking=Chunking(every=3))
     kept = snapshot(out)
 
-    dump = run_chain(source, ["device", "channel"], str(out), chunking=Chunking(every=3), resume=True)
+    dump = run_chain(source, ["device", "channel"], str(out), chunking=Chunking(every=3), pace=Pace(resume=True))
     assert bag(dump.rows()) == bag(PAIRS)
     assert finished_chunks(dump.folder) == {"0": 1, "1": 1, "2": 2, "3": 2}
     assert kept.items() <= snapshot(out).items()
 
 
+@pytest.mark.parametrize("is_chain", [False, True])
+def test_a_crash_in_a_late_chunk_keeps_the_earlier_ones_by_default(source, out, is_chain):
+    def run(every=3, **pace):
+        job, rows = (run_chain, source) if is_chain else (run_dump, source.rows)
+        return job(rows, ["device", "channel"], str(out), chunking=Chunking(every=every), pace=Pace(**pace))
+
+    def failing_line(dump):
+        return F.when(F.col("device") == 8, F.raise_error("disk full")).otherwise(json_line(dump.schema))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(Dump, "line", failing_line)
+        run()
+    with pytest.raises(OutputExists):
+        run(every=4, resume=True)
+    dump = run(resume=True)
+    assert finished_chunks(dump.folder) == {"0": 1, "1": 1, "2": 2, "3": 2}
+    assert bag(dump.rows()) == bag(PAIRS)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_lines_with_different_keys_are_refused_or_each_matched_on_its_own(source, tmp_path, out, order):
+    lines = ['{"device":2,"remark":"x"}', '{"channel":2,"device":3}', '{"channel":null,"device":1}'][::order]
+    keys = write_lines(tmp_path / "keys" / "a.jsonl", *lines)
+    with pytest.raises(UnusableLines, match="--held"):
+        run_add_column(source, keys, "at", str(out), sort_column="device", force_index=False)
+    with pytest.raises(NoFittingIndex):
+        run_add_column(source, keys, "at", str(out), optional_keys=["channel"])
+    run_add_column(source, keys, "at", str(out), optional_keys=["channel"], force_index=False)
+    assert chunks_in(out) == {"0": ['{"at":"2024-05-06T12:00:00","channel":2,"device":3}', '{"at":null,"device":2}']}
+
+
+def test_times_without_fractions_are_refused_as_keys_but_can_be_recovered(source, tmp_path, out):
+    cut = run_dump(source.rows, ["device", "at"], str(tmp_path / "cut"), filters=["device < 4"], whole_seconds=True)
+    with pytest.raises(UnusableLines, match="fractions"):
+        run_add_column(source, cut.folder.path, "channel", str(out), sort_column="device", force_index=False)
+    folders = {name: str(tmp_path / name) for name in ("quarantine_dir", "unmatched_dir")}
+    remaining = source.rows.where("device != 3")
+    dump = widen_whole_seconds(remaining, cut.folder.path, ["device", "at"], "channel", str(out), **folders)
+    assert bag(dump.rows()) == bag([(1, NOON, 1), (1, LATER, 1), (1, NOON, None)])
+    assert lines_in(folders["unmatched_dir"]) == ['{"at":"2024-05-06T12:00:00","device":3}']
+
+
+def test_fetched_rows_keep_their_repeats(source, devices_dir, out, at_any_size):
+    dump = run_fetch_rows(source, devices_dir, ["at", "channel"], str(out), filters=["device <= 2"])
+    assert bag(dump.rows()) == bag((device, at, channel) for device, channel, at in ROWS if device in (1, 2))
+
+
 def test_a_leading_columns_folder_can_be_widened(source, out):
     assert bag(dump_leading_columns([source], str(out))) == bag([("t", "device", 12, 1)])
     assert bag(run_add_column(source, str(out / "t.device"), "channel", str(out / "pairs")).rows()) == bag(PAIRS)
@@ -234,7 +283,8 @@ def test_a_refused_extract_does_not_stop_the_others(source, table, out):
     assert json.loads((out / REFUSED_FILE).read_text()) == extracts.refused
 
 
-def test_more_saved_filters_than_one_scan_takes(source, table):
+def test_more_saved_filters_than_one_scan_takes(source, table, monkeypatch):
+    monkeypatch.setattr("skipscan.jobs.extracts.SCANS_PER_JOB", 1)
     limits = range(CONDITIONS_PER_SCAN + 5)
     entries = [(limit, "all", f"device <= {limit}") for limit in limits]
     saved = table(entries, "filter_id long, extract_name string, filter_text string")
