@@ -35,9 +35,9 @@ class DomainModel:
 
         Null and unlisted labels are ignored. A domain without a labelled word is left out of the model.
         """
-        labels = materialize(labels.select("doc_id", F.col("domain").cast("string").alias("label")))
-        pools = [labels.where(F.col("label") == domain) for domain in dict.fromkeys(domains)]
-        words = sample_texts(docs, pools, max_rows).select("label", F.explode(_word_buckets()).alias("bucket"))
+        labels = labels.select("doc_id", F.col("domain").cast("string").alias("label"))
+        sample = sample_texts(docs, materialize(labels.where(F.col("label").isin(*domains))), max_rows)
+        words = sample.select("label", F.explode(_word_buckets()).alias("bucket"))
         counts = defaultdict(lambda: [0.5] * _N_BUCKETS)
         for domain, bucket, count in words.groupBy("label", "bucket").count().collect():
             counts[domain][bucket] += count

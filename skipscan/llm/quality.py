@@ -79,8 +79,7 @@ class QualityModel:
 
         labels = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label IN (0, 1)")
         n_labelled = dict(labels.groupBy("label").count().collect())
-        pools = [labels.where(F.col("label") == label) for label in (0, 1)]
-        drawn = collect_examples(docs, pools, bound, vector_if_passing)
+        drawn = collect_examples(docs, labels, bound, vector_if_passing)
         n_drawn = np.bincount([each.label for each in drawn], minlength=2)
         stands_for = np.array([n_labelled.get(label, 0) for label in (0, 1)]) / np.maximum(n_drawn, 1)
 
@@ -94,7 +93,8 @@ class QualityModel:
         """Add the columns of ``ASSESSMENT`` to every row, in one pass without a shuffle; same-named ones are replaced.
 
         A document is ``kept`` if it passes the base rules and its ``quality_score`` reaches the threshold. All figures
-        cover the whole text. A null or empty text has no words and so fails the base rules.
+        cover the whole text, however long, and read no other column, so repeated rows fare alike. A null or empty text
+        has no words and so fails the base rules. An empty table stays empty.
         """
 
         def assess_text(text: bytes) -> tuple:
@@ -173,14 +173,12 @@ def _fit_weights(examples: Sequence[Example]) -> np.ndarray:
 
 def platt_scaling(margins: np.ndarray, labels: np.ndarray, class_weights: np.ndarray) -> tuple[float, float]:
     """The slope and offset that turn margins into log odds. Smoothed targets keep both finite on separable data."""
-    if not len(labels):
-        return 0.0, 0.0
     n_of_class = np.bincount(labels, minlength=2)
+    if not n_of_class.all():
+        return 0.0, float(np.log((n_of_class[1] + 1) / (n_of_class[0] + 1)))
     doubt = 1 / (n_of_class[labels] + 2)
     as_one = class_weights[1] * np.where(labels, 1 - doubt, doubt)
     as_zero = class_weights[0] * np.where(labels, doubt, 1 - doubt)
-    if not n_of_class.all():
-        return 0.0, float(np.log((n_of_class[1] + 1) / (n_of_class[0] + 1)))
     inputs, solution = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
     # The loss curves by at most a quarter, so steps against this fixed bound always descend.
     inverse_bound = np.linalg.pinv(inputs.T * (as_one + as_zero) @ inputs / 4)

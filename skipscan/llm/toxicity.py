@@ -65,8 +65,8 @@ class ToxicityModel:
         """
         if not 0 <= prior <= 1:
             raise ValueError("the prior is a share between 0 and 1")
-        pools = [rows.select("doc_id", F.lit(label).alias("label")) for label, rows in enumerate((docs, confirmed))]
-        examples = collect_examples(docs, pools, bound, _vector)
+        labels = docs.select("doc_id", F.lit(0).alias("label")).union(confirmed.select("doc_id", F.lit(1)))
+        examples = collect_examples(docs, labels, bound, _vector)
         toxic, unlabelled = ([each for each in examples if each.label == label] for label in (1, 0))
         if not (toxic and unlabelled):
             with np.errstate(divide="ignore"):
@@ -78,12 +78,13 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, to every row, without a shuffle; a column of that name is replaced.
 
-        The score depends on the whole ``text`` and nothing else. A null or empty text gets the lowest score there is.
+        The score depends on the whole ``text``, however long, and on nothing else, so repeated rows score alike. A null
+        or empty text gets the lowest score there is. An empty table stays empty.
         """
         return with_fields(docs, "score double", lambda text: (self.probability(text),), text_bytes())
 
     def keep_clean(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows that score below the threshold, with all their columns as they are."""
+        """The rows that score below the threshold, not at it, with all their columns as they are."""
         return self.score(packed(docs, "text")).where(F.col("score") < threshold).select("row.*")
 
     def probability(self, text: bytes) -> float:

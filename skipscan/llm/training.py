@@ -6,7 +6,6 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,27 +38,28 @@ class Example(NamedTuple):
     values: np.ndarray
 
 
-def sample_texts(docs: DataFrame, pools: Iterable[DataFrame], max_rows: int) -> DataFrame:
-    """The ``label`` and whole ``text`` of at most ``max_rows`` documents from each pool of ``(doc_id, label)`` rows.
+def sample_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """The ``label`` and whole ``text`` of at most ``max_rows`` documents for each of the few values of a label.
 
-    The choice, and the order ``draw``, follow from a hash of the id. Rows with a null id or label are left out. Where
-    several documents share an id, the smallest text stands for them.
+    ``labels`` has ``doc_id`` and ``label``. The choice, and the order ``draw``, follow from a hash of the two. Rows
+    with a null are left out, repeated ones count once, and of documents that share an id the smallest text is taken.
     """
-    draw = F.xxhash64("doc_id", "label").alias("draw")
-    drawn = (pool.select("doc_id", "label", draw).dropna().distinct() for pool in pools)
-    picked = F.broadcast(reduce(DataFrame.union, (pool.orderBy("draw").limit(max_rows) for pool in drawn)))
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(picked, "doc_id")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "label"), 1)
+    drawn = labels.select("doc_id", "label", draw.alias("draw")).dropna()
+    picked = drawn.limit(0)
+    for label, n_rows in drawn.groupBy("label").agg(F.approx_count_distinct("doc_id")).collect():
+        # The scan passes on only about twice as many of the lowest draws as are wanted.
+        is_low = F.col("draw") <= 2.0**63 * (2 * max_rows + 100) / n_rows
+        picked = picked.union(drawn.where((F.col("label") == label) & is_low).distinct().sort("draw").limit(max_rows))
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(picked), "doc_id")
     return texts.groupBy("draw", "label").agg(F.min("text").alias("text"))
 
 
 def collect_examples(
-    docs: DataFrame,
-    pools: Iterable[DataFrame],
-    bound: SampleBound,
-    vectorize: Callable[[bytes], tuple[np.ndarray, np.ndarray]],
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, vectorize: Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 ) -> list[Example]:
     """A bounded sample, vectorized by the executors, in a repeatable random order. Texts are skipped, never cut."""
-    sample = materialize(sample_texts(docs, pools, bound.rows))
+    sample = materialize(sample_texts(docs, labels, bound.rows))
     used, skipped = Counter(), []
     for draw, label, size in sorted(sample.select("draw", "label", F.octet_length("text")).collect()):
         if used[label] + size <= bound.text_bytes:

@@ -17,14 +17,13 @@ def junk(seed):
 
 def test_samples_keep_within_their_bounds_and_hold_whole_texts(table, documents):
     docs = documents([*(f"{number:010}" for number in range(40)), "x" * 100, (None, "no id"), (0, "0000000000")])
-    schema = "doc_id long, label int"
-    pools = [table([(0, 0), (0, 0), (40, 0), (99, 0), (None, 0)], schema), table([(n, 1) for n in range(40)], schema)]
+    labels = table([(0, 0), (0, 0), (40, 0), (99, 0), (None, 0), *zip(range(40), [1] * 40)], "doc_id long, label int")
 
     def length(text):
         return [len(text)], [1.0]
 
     for bound, n_expected in ((SampleBound(5, 99), 5), (SampleBound(30, 35), 3)):
-        examples = collect_examples(docs, pools, bound, length)
+        examples = collect_examples(docs, labels, bound, length)
         assert bag((each.label, each.buckets[0]) for each in examples) == bag([(0, 10), *[(1, 10)] * n_expected])
 
 
