@@ -29,6 +29,13 @@ _FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that make a label describe its element's surroundings or topic instead, as in "has-sidebar" and "tag-cookies".
+_QUALIFIERS = frozenset("category has no tag with without".split())
+# First lines by which a box announces that it is not the article.
+_FURNITURE_TITLE = re.compile(
+    r"[0-9 ]*(reader )?(comments?|replies|responses)[0-9 ():]*|advertisement|sponsored|related (articles|posts)",
+    re.IGNORECASE,
+)
 # Elements that structure a text, as opposed to those that lay out a page.
 _TEXT_STRUCTURE = frozenset("blockquote dd details dl figure li ol section ul".split())
 
@@ -38,6 +45,7 @@ _DIGITS = re.compile(r"[0-9]+")
 _PUNCTUATION = ".,;:!?、。，،।"
 
 _MAX_LINK_SHARE = 0.6
+_LONGEST_BYLINE = 60
 # How much more text counts inside the element that the page marks as its article.
 _ARTICLE_WEIGHT = 16
 # The share of a score that gets out of a layout element to the paths beside it.
@@ -49,7 +57,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     feeds in page order. A null page, or one without an article, gives an empty text. Paths that tie are all kept. Each
-    row is handled by itself, without a shuffle, in time and memory linear in its size.
+    row is handled by itself, without a shuffle, in time and memory linear in its size, so repeated rows fare alike and
+    an empty table stays empty.
     """
 
     def extract(html: bytes) -> tuple[str, int]:
@@ -63,12 +72,10 @@ def main_text(html: str, threshold: float = 0.35) -> str:
     """The blocks of the paths whose smoothed score is at least ``threshold`` times the best one."""
     elements, blocks = parse_page(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     furniture = _furniture(elements, blocks)
-    article = _marked_article(elements, blocks, furniture)
-    paths = _tag_paths(elements)
-    by_path = defaultdict(list)
+    blocks = [block for block in blocks if block.element not in furniture]
+    article, paths, by_path = _marked_article(elements, blocks), _tag_paths(elements), defaultdict(list)
     for block in blocks:
-        if block.element not in furniture:
-            by_path[paths[_box(block)]].append(block)
+        by_path[paths[_box(block)]].append(block)
     prose = [group for group in by_path.values() if _box(group[0]).tag == "h1" or _link_share(group) <= _MAX_LINK_SHARE]
 
     own = Counter()
@@ -108,11 +115,15 @@ def _fused_score(blocks: Sequence[Block]) -> float:
     return (length * marks * (length / len(blocks)) * (marks / len(blocks))) ** 0.5
 
 
+def _class_of(element: Element) -> str:
+    return _DIGITS.sub("", element.attributes.get("class") or "")
+
+
 def _tag_paths(elements: Sequence[Element]) -> dict[Element, int]:
     """A number for each element's path. A step is a tag with its class; a bare layout box is told apart by place."""
     numbers, paths = {}, {None: -1}
     for place, element in enumerate(elements):
-        name = _DIGITS.sub("", element.attributes.get("class") or "") or (place if element.tag in ("div", "td") else "")
+        name = _class_of(element) or (place if element.tag in ("div", "td") else "")
         paths[element] = numbers.setdefault((paths[element.parent], element.tag, name), len(numbers))
     return paths
 
@@ -142,29 +153,54 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Elem
     lengths = _subtree_totals(elements, lengths)
     landmarks = ([each for each in elements if each.tag == tag] for tag in ("main", "article", "h1"))
     mains, articles, headlines = map(_around, landmarks)
-    furniture, in_content = set(), set()
+    furniture, in_content, announced = set(), set(), _announced(elements, blocks) - headlines
     for element in elements:
         if element.tag in ("article", "main") or element.parent in in_content:
             in_content.add(element)
         signs = (element in articles) + (element in headlines) + (2 * lengths[element] > lengths[elements[0]])
         is_wrapper = element in mains or (signs >= 2 and (element in headlines or element.tag == "form"))
-        if element.parent in furniture or (not is_wrapper and _is_labelled(element, element in in_content)):
+        is_marked = element in announced or _is_labelled(element, element in in_content)
+        if element.parent in furniture or (is_marked and not is_wrapper):
             furniture.add(element)
     return furniture
 
 
 def _is_labelled(element: Element, is_in_content: bool) -> bool:
     """Whether the tag or a label says "furniture". A header within the content does not: it has the title."""
-    labels = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = set(map(str.lower, _LABEL_WORD.findall(labels)))
+    labels = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role")).split()
+    spelled = ([word.lower() for word in _LABEL_WORD.findall(label)] for label in labels)
+    words = {word for label in spelled if _QUALIFIERS.isdisjoint(label[:-1]) for word in label}
     is_page_header = not is_in_content and (element.tag == "header" or "header" in words)
     is_page_header = is_page_header and words.isdisjoint(("article", "entry", "post", "story"))
     return element.tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
 
 
-def _marked_article(elements: Sequence[Element], blocks: Sequence[Block], furniture: set[Element]) -> set[Element]:
+def _announced(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
+    """Boxes that their first line gives away: by a title, or by a byline in each of several like boxes after prose."""
+    openings, bylined, follows_prose = {}, set(), False
+    for block in blocks:
+        is_short, element = len(block.text) <= _LONGEST_BYLINE, _box(block)
+        is_byline = follows_prose and is_short and element.tag not in HEADINGS and block.text[-1] not in ".?!"
+        while element.parent and element not in openings:
+            openings[element] = block
+            bylined.update([element] if is_byline else ())
+            element = element.parent
+        follows_prose |= not is_short
+    n_blocks, alike = _subtree_totals(elements, Counter(map(_box, blocks))), defaultdict(set)
+    for element in openings:
+        if element.tag in ("article", "div", "li"):
+            alike[element.parent, element.tag, _class_of(element)].add(element)
+    threads = (posts for posts in alike.values() if len(posts) > 1 and posts <= bylined)
+    titled = {
+        element
+        for element, opening in openings.items()
+        if _FURNITURE_TITLE.fullmatch(opening.text) and (_box(opening).tag in HEADINGS or n_blocks[element] <= 2)
+    }
+    return titled.union(*(posts for posts in threads if min(map(n_blocks.get, posts)) > 1))
+
+
+def _marked_article(elements: Sequence[Element], content: Sequence[Block]) -> set[Element]:
     """The elements in the page's article, if it marks one by a tag, or by a box with the headline and no menu."""
-    content = [block for block in blocks if block.element not in furniture]
     with_text = _around(block.element for block in content)
     headline = next((_box(block) for block in content if _box(block).tag == "h1"), None)
     above_headline = _around([headline])

@@ -32,6 +32,11 @@ LAYOUTS = {
     "bare boxes": f"<div>{LINKS}</div>{HEADLINE}<div>{BODY}</div><div><p>{SMALL_PRINT}</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{BODY}<td>{ADVERT}<tr><td>{SMALL_PRINT}</table>",
     "all in a form": f'<form><nav>{LINKS}</nav><div class="with-sidebar">{HEADLINE}{BODY}</div></form>',
+    "comments beside the text": f'<div class="c">{HEADLINE}<div>{BODY}</div><div class="e">{COMMENTS}</div></div>',
+    "titled boxes": f"""<main>{HEADLINE}<div><b>Advertisement</b><p>{ADVERT}</div>{BODY}
+        <div><h3>1 comment</h3><p>{prose(1, 60, "de")}</div></main>""",
+    "advert first": f"{HEADLINE}<div><div>Advertisement</div>{BODY}</div>",
+    "no h1": f'<nav>{LINKS}</nav><div class="post tag-cookies with-sidebar"><h2>{BLOCKS[0]}</h2>{BODY}</div>',
     "unclosed menu": f"<nav>{LINKS}<main>{HEADLINE}{BODY}</main>",
 }
 
