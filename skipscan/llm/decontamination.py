@@ -61,7 +61,8 @@ class Benchmark:
 
         ``hit_spans`` are the maximal ``[start, end)`` ranges of hit words, ``n_hit`` is their total length, and
         ``item_ids`` names the items found, sorted as text. ``remainder`` is the text with each span replaced by an
-        ellipsis, or null without a hit. A null text has no words.
+        ellipsis, or null without a hit. A null or empty text has no words, and a long one is read to its end. No other
+        column is read, so repeated rows fare alike. An empty table stays empty.
         """
         blocks = self._blocks()
         first, digest = next(blocks), F.sha2(text_bytes(), 256)

@@ -56,6 +56,7 @@ class LineTemplates:
 
         Lines end at ``\\n``. Blank lines stay, all other lines keep their spelling, and a null text stays null. A text
         that loses every line becomes empty. Other columns pass through; one named ``n_dropped_lines`` is replaced.
+        Texts and lines of any length are read whole, repeated rows fare alike, and an empty table stays empty.
         """
         lines, shapes = self._candidates(docs)
         templates = materialize(self._templates(shapes).drop("is_constant"))

@@ -69,7 +69,8 @@ class Mixture:
 
         Weights are shared out among the domains that the model knows; if it knows none with a weight, all rates equal
         the token share. Targets that no rates can meet are approached as closely as possible. Null and empty texts
-        have no tokens, so they move no total; they get the rate of a text that belongs to all domains alike.
+        have no tokens, so they move no total; they get the rate of a text that belongs to all domains alike. A text of
+        any length counts in full, columns other than ``doc_id`` and ``text`` are not read, and no rows give no rates.
         """
         keyed = docs.select(document_key().alias("doc"), "text")
         members = materialize(model.with_memberships(keyed).drop("text"))

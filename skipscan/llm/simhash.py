@@ -47,6 +47,7 @@ class SimHash:
     """Documents are linked if their fingerprints differ in at most ``max_distance`` bits.
 
     A group is all that links connect. Null and empty texts have the fingerprint zero, which links like any other.
+    Every shingle of a text counts, however long it is. An empty table gives an empty result.
     """
 
     shingle_words: int = 3

@@ -45,8 +45,8 @@ def format_conversations(events: DataFrame, tools: Mapping[str, Mapping], max_me
     - ``unknown_tool``, ``malformed_arguments`` (kept as a string), ``invalid_arguments PLACE: KEYWORD``;
     - ``missing_role``.
 
-    Null texts are empty, null turns come last, and events with a null ``conv_id`` form one conversation. Other columns
-    are ignored.
+    Null texts are empty, null turns come last, and events with a null ``conv_id`` form one conversation. Texts of any
+    length are kept whole, other columns are ignored, and no events give no rows.
     """
     if max_messages < 1:
         raise ValueError("max_messages must be at least 1")

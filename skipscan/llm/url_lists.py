@@ -37,7 +37,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, max_age: timedelta |
     ``entries`` are as :func:`validity_intervals` takes them. A pattern covers its host's subdomains and everything
     below its path. Of the patterns in force, that with the longest host decides, and then that with the longest path.
     A capture that none covers, or that has a null or hostless URL or a null time, is not blocked and has nulls in the
-    other three columns. Times without a zone mean UTC. Repeated captures stay repeated.
+    other three columns. Times without a zone mean UTC. Repeated captures stay repeated, a URL may have any length, and
+    an empty table stays empty.
     """
     intervals = materialize(_filed(validity_intervals(entries, max_age)))
     grids = materialize(intervals.select("pattern", "grid").distinct())
