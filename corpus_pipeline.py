@@ -2,13 +2,19 @@
 
 A stage takes a session, what the stage before it kept, and the folder of the corpus tables, where it finds labels and
 benchmark items. All stages but the last return the columns that they were given, and an empty table stays empty.
+Texts of any length are processed whole, and further columns may have any names and hold nulls.
+
+From the command line: ``spark-submit corpus_pipeline.py TABLES_FOLDER RECORDS_FOLDER``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skipscan.llm import queries
+from skipscan.session import build_session
 from skipscan.sources.scratch import materialize
 
 
@@ -62,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str, records_path: str | None = None) -> Da
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return materialize(export(spark, docs, sf_dir, records_path))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into token records for training.")
+    parser.add_argument("tables_folder", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("records_folder", help="a new folder for the token records")
+    args = parser.parse_args()
+    written = run(build_session(), args.tables_folder, args.records_folder)
+    n_documents, n_tokens = written.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"{n_documents:,} documents with {n_tokens:,} tokens are in {args.records_folder}")
+
+
+if __name__ == "__main__":
+    main()
