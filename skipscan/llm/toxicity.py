@@ -36,6 +36,8 @@ _HASH_BITS = 22
 # Counts are divided by (1 + words / unit) ** power, so that a stray word in a long text weighs little.
 _LENGTH_UNIT = 40
 _LENGTH_POWER = 0.75
+# Every run of this many words is also scored by itself, so that no amount of clean text can hide a toxic passage.
+_PASSAGE_WORDS = 500
 
 # A feature is fitted if a G-test ties it to the toxic examples and most texts that have it seem to be toxic.
 _MIN_G_STATISTIC = 6.0
@@ -88,22 +90,38 @@ class ToxicityModel:
         return self.score(packed(docs, "text")).where(F.col("score") < threshold).select("row.*")
 
     def probability(self, text: bytes) -> float:
-        places, values = _among(self.buckets, *_vector(text))
-        return float(sigmoid(self.bias + (self.weights[places] * values).sum()))
+        """That of the whole text or of its worst passage, whichever is higher."""
+        buckets, owners, n_words = _features(text)
+        places, owners = _among(self.buckets, buckets, owners)
+        running = np.cumsum(np.bincount(owners + 1, self.weights[places], n_words + 1))
+        worst_passage = (running[_PASSAGE_WORDS:] - running[:-_PASSAGE_WORDS]).max(initial=0)
+        evidence = max(running[-1] / _discount(n_words), worst_passage / _discount(_PASSAGE_WORDS))
+        return float(sigmoid(self.bias + evidence))
 
 
-def _vector(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending buckets of the text's words and word beginnings, and their length-discounted counts."""
+def _features(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+    """The bucket of each word and word beginning, the place of the word that it is from, and the number of words."""
     words = _WORD.findall(text.decode(errors="replace").casefold())
     spaced = " ".join([*words, ""])
     characters = code_points(spaced)
     ends = np.flatnonzero(characters == ord(" "))
     lengths = np.diff(ends, prepend=-1) - 1
-    families = [ngram_buckets(word_hashes(spaced.encode().split()), 1, 0, _HASH_BITS)]
+    buckets, owners = [ngram_buckets(word_hashes(spaced.encode().split()), 1, 0, _HASH_BITS)], [np.arange(len(words))]
     for stem in _STEM_LENGTHS:
-        families.append(ngram_buckets(characters, stem, stem, _HASH_BITS)[(ends - lengths)[lengths > stem]])
-    buckets, counts = np.unique(np.concatenate(families, dtype=np.int32), return_counts=True)
-    return buckets, (counts / (1 + len(words) / _LENGTH_UNIT) ** _LENGTH_POWER).astype(np.float32)
+        owners.append(np.flatnonzero(lengths > stem))
+        buckets.append(ngram_buckets(characters, stem, stem, _HASH_BITS)[(ends - lengths)[owners[-1]]])
+    return np.concatenate(buckets, dtype=np.int32), np.concatenate(owners), len(words)
+
+
+def _discount(n_words: int) -> float:
+    return (1 + n_words / _LENGTH_UNIT) ** _LENGTH_POWER
+
+
+def _vector(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The text's distinct buckets, and their discounted counts."""
+    buckets, _, n_words = _features(text)
+    buckets, counts = np.unique(buckets, return_counts=True)
+    return buckets, (counts / _discount(n_words)).astype(np.float32)
 
 
 def _among(known: np.ndarray, buckets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

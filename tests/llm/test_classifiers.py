@@ -43,7 +43,7 @@ def test_toxicity_is_learned_from_some_confirmed_examples_alone(table, documents
     confirmed = table([None, 9_999, 0, *range(0, 500, 10)], "doc_id long")
     model = ToxicityModel.fit(documents(texts[:500]), confirmed, prior=0.2)
     long = prose("long", 30_000)
-    unseen = [*texts[500:], insulting(long, 1), long, *ODD_TEXTS]
+    unseen = [*texts[500:], f"{long} {insulting(prose('ending', 400), 1)}", long, *ODD_TEXTS]
     scored = model.score(documents(unseen))
     scores = dict(scored.select("doc_id", "score").collect())
     assert [doc_id for doc_id in sorted(scores) if scores[doc_id] >= 0.7] == list(range(0, 101, 5))
