@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -29,6 +30,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
 }
 
+_DIGITS = re.compile(r"[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A numeric character reference of absurd length, which Python would refuse to convert.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -46,6 +48,11 @@ class Element:
     is_unread: bool = False
     is_link: bool = False
 
+    @property
+    def class_name(self) -> str:
+        """The class without its digits, which tend to number elements of one kind."""
+        return _DIGITS.sub("", self.attributes.get("class") or "")
+
 
 class Block(NamedTuple):
     """A run of text between block boundaries, the outermost element that directly holds some, and its linked share."""
@@ -54,6 +61,14 @@ class Block(NamedTuple):
     element: Element
     link_share: float
 
+    @property
+    def box(self) -> Element:
+        return self.element.box or self.element
+
+    @property
+    def plain_length(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """All elements, parents before children and beginning with a root, and the non-blank blocks in page order."""
@@ -64,6 +79,25 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return parser.elements, parser.blocks
 
 
+def around(elements: Iterable[Element | None]) -> set[Element]:
+    """The elements and all that contain them."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def subtree_totals(elements: Sequence[Element], amounts: Counter) -> Counter:
+    """For each element of a page, the sum of the amounts of itself and all within it."""
+    totals = Counter(amounts)
+    for element in reversed(elements[1:]):
+        if element in totals:
+            totals[element.parent] += totals[element]
+    return totals
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)

@@ -11,43 +11,23 @@ much text and punctuation, in total and per block; those of menus and notices ho
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skipscan.llm.html_blocks import HEADINGS, Block, Element, parse_page
+from skipscan.llm.html_blocks import HEADINGS, Block, Element, parse_page, subtree_totals
+from skipscan.llm.page_labels import furniture_of, marked_article
 from skipscan.llm.rows import text_bytes
 from skipscan.llm.workers import with_fields
 
-# Tags, and words in a class, id or role, by which pages label what is not their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# Words that make a label describe its element's surroundings or topic instead, as in "has-sidebar" and "tag-cookies".
-_QUALIFIERS = frozenset("category has no tag with without".split())
-# First lines by which a box announces that it is not the article.
-_FURNITURE_TITLE = re.compile(
-    r"[0-9 ]*(reader )?(comments?|replies|responses)[0-9 ():]*|advertisement|sponsored|related (articles|posts)",
-    re.IGNORECASE,
-)
 # Elements that structure a text, as opposed to those that lay out a page.
 _TEXT_STRUCTURE = frozenset("blockquote dd details dl figure li ol section ul".split())
 
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DIGITS = re.compile(r"[0-9]+")
 # Sentence and clause marks of Latin, Chinese, Arabic and Indic scripts.
 _PUNCTUATION = ".,;:!?、。，،।"
 
 _MAX_LINK_SHARE = 0.6
-_LONGEST_BYLINE = 60
-# How much more text counts inside the element that the page marks as its article.
-_ARTICLE_WEIGHT = 16
 # The share of a score that gets out of a layout element to the paths beside it.
 _SPILL = 0.2
 
@@ -71,166 +51,69 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
 def main_text(html: str, threshold: float = 0.35) -> str:
     """The blocks of the paths whose smoothed score is at least ``threshold`` times the best one."""
     elements, blocks = parse_page(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    furniture = _furniture(elements, blocks)
+    furniture = furniture_of(elements, blocks)
     blocks = [block for block in blocks if block.element not in furniture]
-    article, paths, by_path = _marked_article(elements, blocks), _tag_paths(elements), defaultdict(list)
+    article, article_weight = marked_article(elements, blocks)
+    paths, by_path = _tag_paths(elements), defaultdict(list)
     for block in blocks:
-        by_path[paths[_box(block)]].append(block)
-    prose = [group for group in by_path.values() if _box(group[0]).tag == "h1" or _link_share(group) <= _MAX_LINK_SHARE]
+        by_path[paths[block.box]].append(block)
+    prose = [group for group in by_path.values() if group[0].box.tag == "h1" or _link_share(group) <= _MAX_LINK_SHARE]
 
     own = Counter()
     for group in prose:
         score = _fused_score(group) / len(group)
         for block in group:
-            own[_box(block)] += score * (_ARTICLE_WEIGHT if block.element in article else 1)
+            own[block.box] += score * (article_weight if block.element in article else 1)
     smoothed = _smoothed(elements, own, article)
-    scores = [max(smoothed[_box(block)] for block in group) for group in prose]
+    scores = [max(smoothed[block.box] for block in group) for group in prose]
     bar = threshold * max(scores, default=0)
     kept = {id(block) for group, score in zip(prose, scores) if score >= bar for block in group}
 
     # A heading belongs to the text that follows it, wherever the layout puts it.
     eligible = {id(block) for group in prose for block in group}
     for block, following in reversed(list(zip(blocks, blocks[1:]))):
-        if id(following) in kept and id(block) in eligible and _box(block).tag in HEADINGS:
+        if id(following) in kept and id(block) in eligible and block.box.tag in HEADINGS:
             kept.add(id(block))
     return "\n".join(block.text for block in blocks if id(block) in kept)
 
 
-def _box(block: Block) -> Element:
-    return block.element.box or block.element
-
-
-def _plain_length(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
 def _link_share(blocks: Sequence[Block]) -> float:
-    return 1 - sum(map(_plain_length, blocks)) / sum(len(block.text) for block in blocks)
+    return 1 - sum(block.plain_length for block in blocks) / sum(len(block.text) for block in blocks)
 
 
 def _fused_score(blocks: Sequence[Block]) -> float:
     """The root of the product of a path's length, its punctuation, and both per block."""
-    length = 1 + sum(map(_plain_length, blocks))
+    length = 1 + sum(block.plain_length for block in blocks)
     marks = 1 + sum(sum(map(block.text.count, _PUNCTUATION)) * (1 - block.link_share) for block in blocks)
     return (length * marks * (length / len(blocks)) * (marks / len(blocks))) ** 0.5
 
 
-def _class_of(element: Element) -> str:
-    return _DIGITS.sub("", element.attributes.get("class") or "")
-
-
 def _tag_paths(elements: Sequence[Element]) -> dict[Element, int]:
     """A number for each element's path. A step is a tag with its class; a bare layout box is told apart by place."""
     numbers, paths = {}, {None: -1}
     for place, element in enumerate(elements):
-        name = _class_of(element) or (place if element.tag in ("div", "td") else "")
+        name = element.class_name or (place if element.tag in ("div", "td") else "")
         paths[element] = numbers.setdefault((paths[element.parent], element.tag, name), len(numbers))
     return paths
 
 
 def _smoothed(elements: Sequence[Element], own: Counter, article: set[Element]) -> Counter:
-    """For each element, the sum of all scores, each reduced once per layout element that it leaves to get there."""
-    n_blocks = _subtree_totals(elements, Counter(own.keys()))
+    """For each element, the sum of all scores, each reduced once per layout element that it leaves to get there.
+
+    Within a marked article scores spread freely, and none leaves it.
+    """
+    n_blocks = subtree_totals(elements, Counter(own.keys()))
     inside, passed_up = Counter(own), Counter()
     for element in reversed(elements[1:]):
         if element in inside:
-            wraps_one_block = n_blocks[element] == 1 and element not in article
-            is_open = element.tag in _TEXT_STRUCTURE or element.parent in article or wraps_one_block
-            passed_up[element] = inside[element] * (1 if is_open else _SPILL)
+            if element in article:
+                share = element.parent in article
+            else:
+                share = 1 if element.tag in _TEXT_STRUCTURE or n_blocks[element] == 1 else _SPILL
+            passed_up[element] = inside[element] * share
             inside[element.parent] += passed_up[element]
     smoothed = Counter()
     for element in elements:
         if element in inside:
             smoothed[element] = inside[element] + smoothed[element.parent] - passed_up[element]
     return smoothed
-
-
-def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """The elements in what the page labels as furniture. Labels on a wrapper of the article itself do not count."""
-    lengths = Counter()
-    for block in blocks:
-        lengths[block.element] += 0 if _box(block).tag in HEADINGS else _plain_length(block)
-    lengths = _subtree_totals(elements, lengths)
-    landmarks = ([each for each in elements if each.tag == tag] for tag in ("main", "article", "h1"))
-    mains, articles, headlines = map(_around, landmarks)
-    furniture, in_content, announced = set(), set(), _announced(elements, blocks) - headlines
-    for element in elements:
-        if element.tag in ("article", "main") or element.parent in in_content:
-            in_content.add(element)
-        signs = (element in articles) + (element in headlines) + (2 * lengths[element] > lengths[elements[0]])
-        is_wrapper = element in mains or (signs >= 2 and (element in headlines or element.tag == "form"))
-        is_marked = element in announced or _is_labelled(element, element in in_content)
-        if element.parent in furniture or (is_marked and not is_wrapper):
-            furniture.add(element)
-    return furniture
-
-
-def _is_labelled(element: Element, is_in_content: bool) -> bool:
-    """Whether the tag or a label says "furniture". A header within the content does not: it has the title."""
-    labels = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    spelled = ([word.lower() for word in _LABEL_WORD.findall(label)] for label in labels)
-    words = {word for label in spelled if _QUALIFIERS.isdisjoint(label[:-1]) for word in label}
-    is_page_header = not is_in_content and (element.tag == "header" or "header" in words)
-    is_page_header = is_page_header and words.isdisjoint(("article", "entry", "post", "story"))
-    return element.tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
-
-
-def _announced(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """Boxes that their first line gives away: by a title, or by a byline in each of several like boxes after prose."""
-    openings, bylined, follows_prose = {}, set(), False
-    for block in blocks:
-        is_short, element = len(block.text) <= _LONGEST_BYLINE, _box(block)
-        is_byline = follows_prose and is_short and element.tag not in HEADINGS and block.text[-1] not in ".?!"
-        while element.parent and element not in openings:
-            openings[element] = block
-            bylined.update([element] if is_byline else ())
-            element = element.parent
-        follows_prose |= not is_short
-    n_blocks, alike = _subtree_totals(elements, Counter(map(_box, blocks))), defaultdict(set)
-    for element in openings:
-        if element.tag in ("article", "div", "li"):
-            alike[element.parent, element.tag, _class_of(element)].add(element)
-    threads = (posts for posts in alike.values() if len(posts) > 1 and posts <= bylined)
-    titled = {
-        element
-        for element, opening in openings.items()
-        if _FURNITURE_TITLE.fullmatch(opening.text) and (_box(opening).tag in HEADINGS or n_blocks[element] <= 2)
-    }
-    return titled.union(*(posts for posts in threads if min(map(n_blocks.get, posts)) > 1))
-
-
-def _marked_article(elements: Sequence[Element], content: Sequence[Block]) -> set[Element]:
-    """The elements in the page's article, if it marks one by a tag, or by a box with the headline and no menu."""
-    with_text = _around(block.element for block in content)
-    headline = next((_box(block) for block in content if _box(block).tag == "h1"), None)
-    above_headline = _around([headline])
-    tagged = [each for tag in ("article", "main") for each in elements if each.tag == tag and each in with_text]
-    roots = [each for each in tagged if each in above_headline][:1]
-    if not roots and headline:
-        with_body = _around(block.element for block in content if _box(block).tag not in HEADINGS)
-        with_menu = _around(block.element for block in content if block.link_share == 1 and _box(block) is not headline)
-        boxes = [each for each in elements[1:] if each in above_headline and each in with_body]
-        roots = [box for box in boxes[-1:] if box not in with_menu]
-    inside = set(roots or (each for each in tagged if each.tag == tagged[0].tag))
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
-def _around(elements: Iterable[Element | None]) -> set[Element]:
-    """The elements and all that contain them."""
-    found = set()
-    for element in elements:
-        while element and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
-
-
-def _subtree_totals(elements: Sequence[Element], amounts: Counter) -> Counter:
-    totals = Counter(amounts)
-    for element in reversed(elements[1:]):
-        if element in totals:
-            totals[element.parent] += totals[element]
-    return totals

@@ -57,6 +57,7 @@ def test_the_whole_article_and_nothing_else(layout):
         ("<div class=a><p>Equal, one.</div><div class=b><p>Equal, two.</div>", "Equal, one.\nEqual, two."),
         (f"<nav>{LINKS}</nav><article></article><footer>{SMALL_PRINT}</footer>", ""),
         (LINKS, ""),
+        (f"<div>{NOTICE}</div><div class=story><h1>Brief</h1><p>Just this.</div>", "Brief\nJust this."),
         pytest.param("<p>&#" + "9" * 5_000 + ";<![weird]>", "�", id="absurd reference"),
         pytest.param("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep", id="very deep"),
     ],
