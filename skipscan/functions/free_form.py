@@ -24,7 +24,7 @@ except ImportError:
     date_parser = None
 
 # A text is read against two defaults that differ in date and hour; where the readings differ, it gave no value.
-_DEFAULTS = (datetime(2000, 1, 1), datetime(2004, 3, 2, 1))
+_DEFAULTS = (datetime(2000, 1, 1), datetime(2004, 3, 20, 1))
 # A month in digits, after or before its year, which a general parser would take for a fraction or a whole date.
 _YEAR_AND_MONTH = re.compile(r"([0-9]{4})(?:[-./ ]([0-9]{1,2})|([0-9]{2}))")
 _MONTH_AND_YEAR = re.compile(r"([0-9]{1,2})[-./ ]([0-9]{4})")
@@ -76,7 +76,8 @@ def _period(spelled: str, day_first: bool) -> tuple[datetime, datetime | None]:
             raise ValueError("it names no year in four digits")
         if has_month and has_day:
             return _in_utc(start), None
-        if start.hour == other.hour or len(re.findall("[0-9]+", spelled)) > 1 or start.day > 1:
+        has_weekday = [start.day, other.day] != [default.day for default in _DEFAULTS]
+        if has_weekday or start.hour == other.hour or len(re.findall("[0-9]+", spelled)) > 1:
             raise ValueError("it says more than a month or a year, but names no whole date")
         if has_month:
             return _month(start.year, start.month)
