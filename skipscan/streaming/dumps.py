@@ -33,10 +33,12 @@ def start_dump(
     filters, output = checked_filters(filters, rows.schema), Location(rows.sparkSession, output_dir)
     tuples = reachable_tuples(rows, columns, filters)
     claim_stream(output, {"columns": list(columns), "filters": sorted(map(str, filters))})
+    # A subquery runs once per batch, so this number tells batches apart whatever the clock does.
+    random_number = F.xxhash64(F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
     unseen = (
-        tuples.withColumn("_batch_time", F.current_timestamp())
+        tuples.withColumn("_batch", rows.sparkSession.range(0, 1, 1, 1).select(random_number).scalar())
         .groupBy(cols(columns))
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
         .where("_is_new")
         .drop("_is_new")
     )
