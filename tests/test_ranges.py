@@ -15,6 +15,7 @@ from skipscan.errors import BadColumn
 from skipscan.functions.literals import range_number
 from skipscan.operators.chunks import Chunking, ChunkPlan, key_chunks
 from skipscan.plans.balancing import balanced_intervals, pack_chunks
+from skipscan.plans.cuts import cuts_between
 from skipscan.plans.gaps import widest_gaps
 from skipscan.plans.halving import split_heavy_ranges
 from skipscan.plans.intervals import Split, interval_loads
@@ -72,7 +73,7 @@ def test_equal_intervals_cover_every_key_once(table, keys, target):
     for number, start in enumerate(range(lo, hi + 1, step)):
         inside = Counter(key for key in keys if start <= key < start + step)
         loads = len(inside), inside.total(), max(inside.values(), default=0)
-        expected.append((number, *loads, start, min(start + step - 1, hi), min(start + step, HIGHEST)))
+        expected.append((number, *loads, start, min(start + step - 1, hi), start + step))
     assert bag(interval_loads(table([None, *keys], "k long"), "k", target)) == bag(expected)
 
 
@@ -136,5 +137,25 @@ def test_widest_gaps(table, as_if_large, keys):
     assert bag(widest_gaps(table([None, *keys], "k long"), "k", 30)) == bag(expected)
 
 
-def test_the_widest_gap_that_can_be_counted(table):
-    assert bag(widest_gaps(table([LOWEST, LOWEST, 0], "k long"), "k", 1)) == bag([(1, LOWEST, 0, HIGHEST)])
+@pytest.mark.parametrize("last", [0, HIGHEST])
+def test_gaps_are_counted_exactly_beyond_64_bits(table, last):
+    gaps = widest_gaps(table([LOWEST, LOWEST, last], "k long"), "k", 1)
+    assert bag(gaps) == bag([(1, LOWEST, last, last - LOWEST - 1)])
+
+
+@pytest.mark.parametrize(
+    ("low", "high", "cuts"),
+    [
+        (LOWEST, HIGHEST, [-(2**62) - 1, -1, 2**62 - 1]),
+        (1, 3, [2]),
+        (Decimal("0.50"), Decimal("1.00"), [Decimal("0.62"), Decimal("0.75"), Decimal("0.87")]),
+        (-1.6e308, 1.6e308, pytest.approx([-8e307, 0, 8e307])),
+        (date(2024, 1, 1), date(2024, 1, 3), [date(2024, 1, 2)]),
+        ("key a", "key e", ["key b ", "key c ", "key d "]),
+        (b"a", b"e", [b"b ", b"c ", b"d "]),
+        (False, True, []),
+        (None, 7, []),
+    ],
+)
+def test_cuts_between_two_values(low, high, cuts):
+    assert cuts_between(low, high, 4) == cuts
