@@ -2,7 +2,8 @@
 
 import struct
 import zlib
-from itertools import accumulate
+from itertools import accumulate, islice
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from skipscan.errors import OutputExists, UnfinishedDump
-from skipscan.llm import queries, tokenizing
+from skipscan.llm import queries, token_records, tokenizing
 from skipscan.llm.token_records import CorruptRecord, TokenRecords, decode_record, encode_record
 from skipscan.llm.tokenizing import TextEncoder
 from tests.llm.corpus import ODD_TEXTS, prose
@@ -98,3 +99,15 @@ def test_damaged_taken_and_unfinished_folders_are_refused(spark, documents, toke
         TokenRecords.write(documents([]), records.path, tokenizer_file, end_id=2)
     with pytest.raises(UnfinishedDump):
         TokenRecords(spark, str(tmp_path)).read()
+
+
+def test_a_task_that_dies_leaves_no_shard_and_later_attempts_agree(tokenizer_file, tmp_path, monkeypatch):
+    def attempt(n_batches):
+        batch = pa.record_batch({"doc_id": [1], "text": ["some text"]})
+        task = token_records._write_shard(tmp_path.as_uri(), tokenizer_file.read_text(), 2, iter([batch, batch]))
+        return list(islice(task, n_batches)), [file.read_bytes() for file in tmp_path.glob("*.records")]
+
+    monkeypatch.setattr(token_records.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    (_, after_death), first, second = attempt(1), attempt(None), attempt(None)
+    assert after_death == []
+    assert first == second and len(first[1]) == 1
