@@ -116,10 +116,9 @@ def test_first_columns_of_other_types(source, tmp_path, column, values):
 
 def test_any_interval_target_is_honoured_in_waves(source, statements, fetched, tmp_path):
     assert source.split("at", 15_000).step == -(-((NOON - datetime(1969, 12, 31)) // timedelta.resolution) // 15_000)
-    fetched.clear()
     limited = replace(source, statements_per_wave=5, max_connections=2)
     assert bag(run_first_column(limited, "device", str(tmp_path / "out")).rows()) == bag(zip([-7, 0, 9]))
-    assert (len(statements), [wave.n_tasks for wave in fetched[1:]]) == (17, [2, 2, 2, 2])
+    assert (len(statements), [wave.n_tasks for wave in fetched]) == (17, [2, 2, 2, 2])
 
 
 def test_only_the_listed_keys_are_fetched_with_one_statement_per_chunk(source, statements, fetched, tmp_path):
