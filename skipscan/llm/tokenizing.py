@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_TEXT_BYTES_AT_ONCE = 16 * 2**20
-_REMEMBERED_BYTES = 16 * 2**20
+# Working arrays take about twenty times these sizes, which have no effect on the ids.
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_REMEMBERED_BYTES = 4 * 2**20
 _PIECES_PER_CALL = 512
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from skipscan.llm.rows import packed, text_bytes
 from skipscan.llm.training import (
@@ -133,8 +134,11 @@ def _among(known: np.ndarray, buckets: np.ndarray, values: np.ndarray) -> tuple[
 
 def _telling_buckets(toxic: Sequence[Example], unlabelled: Sequence[Example], prior: float) -> np.ndarray:
     """The features worth a weight. Copies of a text count once, or one flood would make all its words look toxic."""
-    sides = [list({each.buckets.tobytes(): each.buckets for each in side}.values()) for side in (toxic, unlabelled)]
-    counts = np.array([np.bincount(np.concatenate(side), minlength=1 << _HASH_BITS) for side in sides], np.int32)
+    sides = [{xxh64_intdigest(each.buckets): each.buckets for each in side} for side in (toxic, unlabelled)]
+    counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
+    for n_texts, side in zip(counts, sides):
+        for buckets in side.values():
+            n_texts[buckets] += 1
     candidates = np.flatnonzero(counts[0])
     totals, seen = counts.sum(axis=1, keepdims=True), counts[:, candidates]
     expected = seen.sum(axis=0) * totals / max(1, totals.sum())

@@ -68,10 +68,10 @@ def collect_examples(
             skipped.append(draw)
     fitting = sample.where(~F.array_contains(array_literal(skipped, T.LongType()), F.col("draw")))
     vectors = with_fields(fitting, "buckets array<int>, values array<float>", vectorize, text_bytes())
-    table = vectors.drop("text").toArrow().sort_by("draw")
+    rows = zip(*vectors.select("draw", "label", "buckets", "values").toArrow().columns)
     return [
         Example(label.as_py(), buckets.values.to_numpy(), values.values.to_numpy())
-        for label, buckets, values in zip(table["label"], table["buckets"], table["values"])
+        for _, label, buckets, values in sorted(rows, key=lambda row: row[0].as_py())
     ]
 
 

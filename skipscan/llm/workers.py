@@ -31,7 +31,7 @@ def with_fields(rows: DataFrame, schema: str, compute: Callable[..., tuple], *in
 
     @F.arrow_udf(fields)
     def compute_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(compute, *(column.to_pylist() for column in columns))), arrow_type)
+        return pa.array([compute(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
 
     replaced = {name.lower() for name in fields.names}
     kept = cols(name for name in rows.columns if name.lower() not in replaced)
@@ -41,7 +41,13 @@ def with_fields(rows: DataFrame, schema: str, compute: Callable[..., tuple], *in
 def map_batches(rows: DataFrame, schema: str | T.StructType, transform: Callable[[Batches], Batches]) -> DataFrame:
     """Pass the Arrow batches of each partition through ``transform``."""
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+
+    def transform_partition(batches: Batches) -> Batches:
+        yield from transform(batches)
+        # Workers outlive their tasks, and Arrow would go on holding all the memory that it has ever needed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(transform_partition, schema)
 
 
 def _ship_library(spark: SparkSession) -> None:
