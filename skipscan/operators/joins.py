@@ -46,7 +46,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     Either side may be evaluated twice, so materialize one that is costly to compute.
     """
-    if _is_small(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, salts_for(rows, on), how)
 
@@ -65,7 +65,7 @@ def distinct_join(
     for the join and the removal of repeats together. Other rows lose their repeats before the join. The lookup's size
     and the rows' spread are measured here unless the caller can supply them.
     """
-    if _is_small(lookup, lookup_bytes):
+    if is_small(lookup, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(on), how).distinct()
     measured = spread() if spread else measure_spreads(rows, [(on, rows.columns, F.lit(True))])[0]
     if measured.is_nearly_unique:
@@ -75,7 +75,7 @@ def distinct_join(
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is listed if that takes no shuffle; else all rows. A cheap first cut before an aggregation."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
 
 
 def total_bytes(schema: T.StructType) -> Column:
@@ -166,7 +166,8 @@ def salted_join(
     return (joined.distinct() if drop_repeats else joined).drop(salt)
 
 
-def _is_small(lookup: DataFrame, n_bytes: int | None = None) -> bool:
+def is_small(lookup: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether the lookup may be broadcast. It is measured unless its size is given."""
     if n_bytes is None:
         (n_bytes,) = lookup.agg(total_bytes(lookup.schema)).first()
     return fits_broadcast(lookup.sparkSession, n_bytes)

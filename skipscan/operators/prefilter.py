@@ -8,6 +8,7 @@ scans; beyond that, probing is an equi-join on the word's number.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skipscan.functions.columns import all_present, col, cols, int_div, unused_name
-from skipscan.operators.joins import lookup_join
+from skipscan.operators.joins import is_small, lookup_join, salted_join, salts_for
 from skipscan.sources.files import Location, require_absent
+from skipscan.sources.scratch import scratch_folder
 
 # Four keys of six bits each per word let about 0.4% of unlisted keys through.
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
+# The largest filter that every task holds, unless a caller allows another size.
+MAX_TASK_BYTES = 64 * 2**20
 
 _LAYOUT_FILE = "_layout.json"
 _WORD_BYTES = 8
@@ -63,24 +67,49 @@ class KeyFilter:
         blocks = spark.read.schema("block bigint, words array<bigint>").parquet(path)
         return cls(blocks, layout["n_words"], T.StructType.fromJson(layout["key"]))
 
-    def narrow(self, rows: DataFrame, max_task_bytes: int = 64 * 2**20) -> DataFrame:
+    def narrow(self, rows: DataFrame, max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
         """All rows whose key is listed, and the rows of a few keys that are not.
 
         A filter within ``max_task_bytes``, at two bytes per key, costs no shuffle.
         """
-        rows, key_hash = rows.where(all_present(self.key_schema.names)), _key_hash(self.key_schema)
-        word_number = _word_number(key_hash, self.n_words)
         if self.n_words * _WORD_BYTES <= max_task_bytes:
-            words = self.blocks.agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "words")))["words"]))
-            return rows.where(_holds(F.get(words.scalar(), word_number.cast("int")), key_hash))
+            return rows.where(_passes(self))
+        rows, key_hash = rows.where(all_present(self.key_schema.names)), _key_hash(self.key_schema)
         number, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
         words = self.blocks.select("block", F.posexplode("words")).select(
             (F.col("block") * _WORDS_PER_BLOCK + F.col("pos")).alias(number), F.col("col").alias(bits)
         )
-        probed = lookup_join(rows.withColumn(number, word_number), words, [number])
+        probed = lookup_join(rows.withColumn(number, _word_number(key_hash, self.n_words)), words, [number])
         return probed.where(_holds(F.col(bits), key_hash)).select(cols(rows.columns))
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, max_task_bytes: int = MAX_TASK_BYTES
+) -> DataFrame:
+    """:func:`lookup_join` for wide rows of which most have no match.
+
+    Of a lookup that is too large to broadcast, tasks hold a filter instead, and only the rows that pass it are
+    shuffled. If the filter would take more than about ``max_task_bytes``, all rows are. The rows may be evaluated three
+    times, and must be the same each time.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    if lookup.count() // KEYS_PER_WORD * _WORD_BYTES > max_task_bytes:
+        return salted_join(rows, lookup, on, salts_for(rows, on), how)
+    passes = _passes(KeyFilter.build(lookup.select(cols(on)), scratch_folder(rows.sparkSession, "filter").path))
+    likely = rows.where(passes)
+    joined = salted_join(likely, lookup, on, salts_for(likely, on), how)
+    return joined.unionByName(rows.where(~passes), allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def _passes(key_filter: KeyFilter) -> Column:
+    """Whether a row's key may be listed; never null. Every task gets all words of the filter."""
+    key_hash = _key_hash(key_filter.key_schema)
+    words = key_filter.blocks.agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "words")))["words"]))
+    word = F.get(words.scalar(), _word_number(key_hash, key_filter.n_words).cast("int"))
+    return all_present(key_filter.key_schema.names) & _holds(word, key_hash)
+
+
 def _key_hash(key_schema: T.StructType) -> Column:
     """Hash in the key list's types, because equal numbers of different widths hash differently."""
     return F.xxhash64(*(col(field.name).try_cast(field.dataType) for field in key_schema))
