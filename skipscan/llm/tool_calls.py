@@ -5,13 +5,15 @@ An event has ``conv_id``, ``turn``, ``role`` and ``text``. A call has the role `
 the ``call_id`` that it answers; it may have been logged many turns late.
 
 Calls and results are linked by hash joins on conversation and id, and ordered by peeling layers off the dependency
-graph, so no task ever holds more than a bounded part of one conversation.
+graph of their turn. No task ever holds more than a bounded part of one conversation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import partial
+from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ CALL, RESULT = "tool_call", "tool"
 
 _CONTENT = ["role", "text", "call_id", "tool", "arguments", "depends_on"]
 _ID = ["conversation", "call_id"]
+_TURN = ["conversation", "call_turn"]
+
+# A turn with more dependencies than this is not gathered in one task. The order is the same either way.
+_NEEDS_IN_MEMORY = 20_000
+# The layer of calls in or behind a cycle, which is beyond that of any chain.
+_STUCK = 2**60
 
 
 def format_conversations(events: DataFrame, tools: Mapping[str, Mapping], max_messages: int = 1_000) -> DataFrame:
@@ -104,7 +112,7 @@ def _links(tool_events: DataFrame) -> DataFrame:
         F.bool_or(F.col("needed_turn").isNull()).alias("needs_unknown"),
         F.bool_or(F.col("needed_turn") > F.col("call_turn")).alias("needs_later"),
     )
-    layers = _layers(needs.where("needed_turn = call_turn").select(*_ID, "needed"))
+    layers = _layers(needs.where("needed_turn = call_turn").select(*_TURN, "call_id", "needed"))
 
     links = made
     for facts, how in ((answered, "full"), (unmet, "left"), (layers, "left")):
@@ -116,25 +124,52 @@ def _links(tool_events: DataFrame) -> DataFrame:
         "orphan_result": F.col("n_calls").isNull(),
         "unknown_dependency": F.col("needs_unknown"),
         "forward_dependency": F.col("needs_later"),
-        "cyclic_dependency": F.col("is_stuck"),
+        "cyclic_dependency": F.col("layer") == _STUCK,
     }
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     return links.select(*_ID, "call_turn", "called_tool", "layer", found.alias("link_problems"))
 
 
 def _layers(needs: DataFrame) -> DataFrame:
-    """For each call that waits for another: its ``layer``, the longest chain before it, and whether it ``is_stuck``.
+    """For each call that waits for another in its turn: its ``layer``, the longest chain before it, or ``_STUCK``.
 
-    Each pass frees the calls whose needs no longer wait themselves (Kahn, 1962), in all conversations at once.
+    Each layer is the calls whose needs no longer wait themselves (Kahn, 1962). One task finds all layers of a turn, so
+    long chains cost no further Spark jobs, unless the turn is too large for that.
     """
-    layers = needs.select(*_ID, F.lit(1).alias("layer"), F.lit(False).alias("is_stuck"))
+    crowded = materialize(needs.groupBy(_TURN).count().where(F.col("count") > _NEEDS_IN_MEMORY).drop("count"))
+    edges = F.collect_list(F.array("call_id", "needed")).alias("edges")
+    turns = lookup_join(needs, crowded, _TURN, "left_anti").groupBy(_TURN).agg(edges)
+    layered = with_fields(turns, "layers array<struct<call_id string, layer long>>", _layers_of_turn, F.col("edges"))
+    layers = layered.select("conversation", F.inline("layers"))
+    if crowded.isEmpty():
+        return layers
+    return layers.unionByName(_layers_by_passes(lookup_join(needs, crowded, _TURN, "left_semi").drop("call_turn")))
+
+
+def _layers_of_turn(edges: list[list[str]]) -> tuple[list[tuple[str, int]]]:
+    sorter, layers = TopologicalSorter(), {}
+    for call_id, needed in edges:
+        sorter.add(call_id, needed)
+        layers[call_id] = _STUCK
+    # After reporting a cycle, the sorter still hands out every call that does not wait for one.
+    with suppress(CycleError):
+        sorter.prepare()
+    for layer, ready in enumerate(iter(sorter.get_ready, ())):
+        layers.update((call_id, layer) for call_id in ready if layer)
+        sorter.done(*ready)
+    return (list(layers.items()),)
+
+
+def _layers_by_passes(needs: DataFrame) -> DataFrame:
+    """:func:`_layers` for turns of any size, at one distributed pass per layer."""
+    layers = needs.select(*_ID, F.lit(1).cast("long").alias("layer"))
     n_before, n_needs, layer = 0, needs.count(), 1
     while n_needs not in (0, n_before):
         waiting = needs.select(_ID).distinct().toDF("conversation", "needed")
         needs = materialize(lookup_join(needs, waiting, ["conversation", "needed"], "left_semi"))
         n_before, n_needs, layer = n_needs, needs.count(), layer + 1
-        layers = layers.union(needs.select(*_ID, F.lit(layer), F.lit(n_needs == n_before)))
-    return layers.groupBy(_ID).agg(F.max("layer").alias("layer"), F.bool_or("is_stuck").alias("is_stuck"))
+        layers = layers.union(needs.select(*_ID, F.lit(_STUCK if n_needs == n_before else layer)))
+    return layers.groupBy(_ID).agg(F.max("layer").alias("layer"))
 
 
 def _place() -> Column:

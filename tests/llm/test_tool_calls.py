@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from skipscan.llm import tool_calls
 from skipscan.llm.json_values import canonical_json, read_json, require_supported, violations
 from skipscan.llm.tool_calls import CALL, RESULT, format_conversations
 
@@ -113,5 +114,24 @@ def test_a_huge_turn_is_ordered_by_its_dependencies_and_cut_into_parts(table, as
     assert found == [each + "?!"[is_result] for _, is_result, each in expected]
 
 
+def test_a_long_chain_of_calls_takes_no_spark_job_per_link(spark, table):
+    ids = [f"{number:04d}" for number in reversed(range(2_000))]
+    events = [call(1, 0, call_id, *ids[max(0, place - 1) : place]) for place, call_id in enumerate(ids)]
+    tracker = spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup(), default=0)
+    rows = format_conversations(table(events, EVENTS), TOOLS, max_messages=len(ids)).collect()
+    assert outline(rows) == [f"{call_id}?" for call_id in ids]
+    assert 0 < max(tracker.getJobIdsForGroup()) - last_job < 100
+
+
+def test_a_turn_too_large_for_one_task_is_ordered_like_a_small_one(table, monkeypatch):
+    graph = {"z": "", "y": "z", "x": "yz", "a": "b", "b": "ay", "c": "a", "d": "d"}
+    events = [call(conv_id, 0, call_id, *needs) for conv_id in (1, 2) for call_id, needs in graph.items()]
+    monkeypatch.setattr(tool_calls, "_NEEDS_IN_MEMORY", sum(map(len, graph.values())))
+    small, large = sorted(format_conversations(table([*events, call(2, 0, "w", "x")], EVENTS), TOOLS).collect())
+    assert ["".join(outline([row])) for row in (small, large)] == ["z?y?x?a?b?c?d?", "z?y?x?w?a?b?c?d?"]
+    assert small.problems == large.problems == ["cyclic_dependency", "missing_result"]
+
+
 def test_no_events_give_no_transcripts(table):
     assert format_conversations(table([], EVENTS), TOOLS).collect() == []
