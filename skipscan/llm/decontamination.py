@@ -19,7 +19,7 @@ from skipscan.functions.columns import unused_name
 from skipscan.llm.rows import packed, text_bytes
 from skipscan.llm.suffix_automaton import Pattern, SuffixAutomaton
 from skipscan.llm.workers import with_fields
-from skipscan.operators.joins import lookup_join
+from skipscan.operators.prefilter import sparse_join
 from skipscan.sources.scratch import materialize
 
 FINDINGS = "n_words long, n_hit long, item_ids array<string>, hit_spans array<array<long>>, remainder binary"
@@ -79,8 +79,8 @@ class Benchmark:
             return _scan(docs, first)
         key, ids, spans = (unused_name(docs, name) for name in ("_digest", "_item_ids", "_hit_spans"))
         gathered = (F.flatten(F.collect_list(name)) for name in ("item_ids", "hit_spans"))
-        so_far = reduce(DataFrame.union, found).groupBy("digest").agg(*gathered).toDF(key, ids, spans)
-        informed = lookup_join(docs.withColumn(key, digest), so_far, [key], "left")
+        so_far = materialize(reduce(DataFrame.union, found).groupBy("digest").agg(*gathered).toDF(key, ids, spans))
+        informed = sparse_join(docs.withColumn(key, digest), so_far, [key], "left")
         return _scan(informed, first, F.col(ids), F.col(spans)).drop(key, ids, spans)
 
     def remove_from(self, docs: DataFrame, max_hit_share: float = 0.5, length_column: str | None = None) -> DataFrame:

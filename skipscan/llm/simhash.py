@@ -20,6 +20,7 @@ from skipscan.llm.hamming import close_fingerprints
 from skipscan.llm.rows import document_key, text_bytes
 from skipscan.llm.workers import with_fields
 from skipscan.operators.joins import lookup_join
+from skipscan.operators.prefilter import sparse_join
 from skipscan.sources.scratch import materialize
 
 HASH_SEED = 42
@@ -81,9 +82,9 @@ class SimHash:
             .where("NOT leads OR count > 1")
         )
         keyed, repeated_leaders = docs.withColumn(key, document_key()), surplus.where("leads").select(key)
-        kept = lookup_join(keyed, surplus.select(key), [key], "left_anti")
+        kept = sparse_join(keyed, surplus.select(key), [key], "left_anti")
         if not repeated_leaders.isEmpty():
-            kept = kept.unionByName(lookup_join(keyed, repeated_leaders, [key], "left_semi").dropDuplicates([key]))
+            kept = kept.unionByName(sparse_join(keyed, repeated_leaders, [key], "left_semi").dropDuplicates([key]))
         return kept.select(cols(docs.columns))
 
     def _members(self, docs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from skipscan.functions.columns import cols, unused_name, with_costly_columns
 from skipscan.functions.times import from_micros, to_micros
 from skipscan.operators.joins import lookup_join
+from skipscan.operators.prefilter import sparse_join
 from skipscan.sources.scratch import materialize
 
 # What an entry can do to its pattern, from the most lenient to the strictest.
@@ -61,7 +62,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, max_age: timedelta |
         from_micros(F.col("entry.valid_from")).alias("valid_from"),
         from_micros(F.nullif("entry.valid_to", F.lit(_FOREVER))).alias("valid_to"),
     )
-    judged = lookup_join(keyed.drop(*VERDICT), materialize(verdicts), [key], "left")
+    judged = sparse_join(keyed.drop(*VERDICT), materialize(verdicts), [key], "left")
     return judged.select(*cols(captures.drop(*VERDICT).columns), *VERDICT).fillna({"blocked": False})
 
 
