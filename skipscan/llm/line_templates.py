@@ -5,7 +5,9 @@ tokens picks a branch, the leading tokens pick a leaf, and lines of one leaf tha
 Drain grows a leaf's templates line by line, in one process and depending on the order of the lines. Here they follow
 from counts of each token at each place of a leaf, which Spark sums in any order and however large the leaf is.
 
-Only lines of leaves that are large enough to hold a recurring template are ever shuffled.
+A long line does not recur word for word by chance, so two documents are enough to make it a repeat.
+
+Only lines of leaves that are large enough to hold a recurring template are ever shuffled; long lines travel as hashes.
 """
 
 from __future__ import annotations
@@ -31,15 +33,21 @@ class LineTemplates:
     Tokens with a digit are variable from the start, unless a line has no others. Of the tokens after the
     ``leading_tokens``, the most widespread share ``similarity`` is constant, and so is every token that is over half
     as widespread in the leaf as the least of those. The rest are variable.
+
+    A line of ``long_tokens`` tokens or more is a repeat if a document with a lesser id has a line of the same tokens.
+    Null ids come last, and a hash of the text decides between equal ones.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.5
+    long_tokens: int = 10
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 1 or not 0 <= self.similarity <= 1:
             raise ValueError("min_documents must be at least 2, leading_tokens at least 1, and similarity from 0 to 1")
+        if self.long_tokens < 1:
+            raise ValueError("long_tokens must be at least 1")
 
     def recurring(self, docs: DataFrame) -> DataFrame:
         """Each recurring ``template``, with ``WILDCARD`` for its variable fields, and its ``n_documents``."""
@@ -52,8 +60,9 @@ class LineTemplates:
         return examples.select(F.array_join(spelled, " ", WILDCARD).alias("template"), "n_documents")
 
     def drop_from(self, docs: DataFrame) -> DataFrame:
-        """Every row, with all lines of recurring templates taken out of ``text``, and their number ``n_dropped_lines``.
+        """Every row, with templated and repeated lines taken out of ``text``, and their number ``n_dropped_lines``.
 
+        Lines of a recurring template go from all documents. Any other long line stays in the first one that has it.
         Lines end at ``\\n``. Blank lines stay, all other lines keep their spelling, and a null text stays null. A text
         that loses every line becomes empty. Other columns pass through; one named ``n_dropped_lines`` is replaced.
         Texts and lines of any length are read whole, repeated rows fare alike, and an empty table stays empty.
@@ -62,6 +71,7 @@ class LineTemplates:
         templates = materialize(self._templates(shapes).drop("is_constant"))
         lines = materialize(lookup_join(lines, templates, ["shape"]).drop("shape"))
         dropped = lookup_join(lines, materialize(self._counts(lines).select("template")), ["template"], "left_semi")
+        dropped = dropped.select("doc", "line_no").union(self._repeats(docs))
 
         key, numbers = unused_name(docs, "_doc"), unused_name(docs, "_dropped")
         by_document = materialize(dropped.groupBy("doc").agg(F.collect_set("line_no")).toDF(key, numbers))
@@ -72,14 +82,18 @@ class LineTemplates:
         }
         return marked.select(*cols(docs.columns), numbers).withColumns(changes).drop(numbers)
 
+    def _repeats(self, docs: DataFrame) -> DataFrame:
+        """The ``doc`` and ``line_no`` of each long line that an earlier document has too."""
+        lines = _tokenized_lines(docs).where(F.size("tokens") >= self.long_tokens)
+        lines = materialize(lines.select("doc", "line_no", F.xxhash64("tokens").alias("wording")))
+        owners = lines.groupBy("wording").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+        shared = materialize(owners.where(F.col("first") != F.col("last")).drop("last"))
+        return lookup_join(lines, shared, ["wording"]).where(F.col("doc") != F.col("first")).select("doc", "line_no")
+
     def _candidates(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The lines of large leaves, each with the hash of its masked text, ``shape``; and those distinct shapes."""
-        lines = docs.select(document_key().alias("doc"), "text")
-        lines = lines.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        tokens = F.regexp_extract_all("line", F.lit(r"\S+"), 0)
-        lines = with_costly_columns(lines, {"tokens": tokens}).where(F.size("tokens") > 0)
         leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, self.leading_tokens)))
-        lines = with_costly_columns(lines, {"leaf": leaf})
+        lines = with_costly_columns(_tokenized_lines(docs), {"leaf": leaf})
 
         large = materialize(lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents).select("leaf"))
         # The few small leaves that the filter lets through cannot hold a recurring template, so they do no harm.
@@ -110,6 +124,14 @@ class LineTemplates:
         return counts.where(F.col("n_documents") >= self.min_documents)
 
 
+def _tokenized_lines(docs: DataFrame) -> DataFrame:
+    """The ``doc``, ``line_no`` and ``tokens`` of each line that is not blank."""
+    lines = docs.select(document_key().alias("doc"), "text")
+    lines = lines.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    tokens = F.regexp_extract_all("line", F.lit(r"\S+"), 0)
+    return with_costly_columns(lines, {"tokens": tokens}).where(F.size("tokens") > 0)
+
+
 def _has_digit(token: Column) -> Column:
     return token.rlike("[0-9]")
 

@@ -116,7 +116,7 @@ QUALITY_BASE_FIGURES_SQL = r"""
 
 
 def texts_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines whose template five or more documents share."""
+    """Each document without the lines whose template five or more share, and the long ones of an earlier one."""
     return LineTemplates().drop_from(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

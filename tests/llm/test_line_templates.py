@@ -14,8 +14,11 @@ NAMES = ["Ada", "Bo", "Cy", "Di", "Ed"]
 def without_templates(texts):
     """What the default settings leave of each text, and how many lines they drop."""
 
+    def wording(line):
+        return tuple(re.findall(r"[^\x20\x09-\x0D]+", line))
+
     def shape(line):
-        tokens = re.findall(r"[^\x20\x09-\x0D]+", line)
+        tokens = wording(line)
         masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
         return tuple(tokens if set(masked) == {"<*>"} else masked)
 
@@ -30,8 +33,10 @@ def without_templates(texts):
     spread, owners = Counter(field for _, tokens in shapes for field in fields(tokens)), defaultdict(set)
     for doc_id, tokens in shapes:
         owners[template(tokens)].add(doc_id)
+    first = {wording(line): doc_id for doc_id, text in sorted(texts, reverse=True) for line in text.split("\n")}
     for doc_id, text in texts:
         kept = [line for line in text.split("\n") if not shape(line) or len(owners[template(shape(line))]) < 5]
+        kept = [line for line in kept if len(wording(line)) < 10 or first[wording(line)] == doc_id]
         yield doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)
 
 
@@ -59,3 +64,19 @@ def test_only_lines_that_recur_across_documents_go(documents, as_if_large):
     expected = [(number, f"{prose(number, 12)}\n\n{number} 7", 2) for number in range(5)]
     expected += [*((*row, 0) for row in untouched), (None, "", 1), (15, very_long, 1)]
     assert bag(LineTemplates().drop_from(docs)) == bag((*row[:2], *CLASHING_VALUES, row[2]) for row in expected)
+
+
+def test_a_long_line_of_few_documents_stays_only_in_the_first(documents, as_if_large):
+    in_two, in_three, in_five, alone = prose("two", 60), prose("three", 30), prose("five", 40), prose("one", 70)
+    cases = [
+        (7, f"before\n{in_two}\nafter", "before\nafter", 1),
+        (3, f"{in_two}\nshort and shared", f"{in_two}\nshort and shared", 0),
+        (None, in_three, "", 1),
+        (9, f" {in_three}\r\nshort and shared\n{in_three}", "short and shared", 2),
+        *[(8, in_three, in_three, 0)] * 2,
+        (10, f"{alone} 1\n{alone} 1", f"{alone} 1\n{alone} 1", 0),
+        (11, f"{alone} 2", f"{alone} 2", 0),
+        *((doc_id, in_five, "", 1) for doc_id in range(20, 25)),
+    ]
+    result = LineTemplates().drop_from(documents([case[:2] for case in cases]))
+    assert bag(result.select("doc_id", "text", "n_dropped_lines")) == bag((case[0], *case[2:]) for case in cases)
