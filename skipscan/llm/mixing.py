@@ -29,12 +29,15 @@ log = logging.getLogger(__name__)
 
 # Rates are stored after this many steps; in between they are recomputed from the steps.
 _STEPS_PER_TABLE = 16
+# A domain that misses its target by more than this share of the budget is warned of.
+_NOTABLE_MISS = 0.005
 
 
 @dataclass(frozen=True)
 class MixTargets:
     """Each domain is to get its share, by ``weights``, of ``token_share`` times the corpus's tokens.
 
+    That budget is lowered to what the scarcest domain can fill its share of at ``max_rate``, so that the shares hold.
     With a ``max_rate`` of one no document is repeated. Descent stops when no domain's expected total moves by more
     than ``tolerance`` times the budget, or after ``max_steps``.
     """
@@ -71,6 +74,9 @@ class Mixture:
         the token share. Targets that no rates can meet are approached as closely as possible. Null and empty texts
         have no tokens, so they move no total; they get the rate of a text that belongs to all domains alike. A text of
         any length counts in full, columns other than ``doc_id`` and ``text`` are not read, and no rows give no rates.
+
+        A domain that is no text's main one does not lower the budget, or its absence would empty the mix. A lowered
+        budget and a missed target are both logged as warnings.
         """
         keyed = docs.select(document_key().alias("doc"), "text")
         members = materialize(model.with_memberships(keyed).drop("text"))
@@ -78,7 +84,7 @@ class Mixture:
         supply = _expected_tokens(members.withColumn("rate", F.lit(1.0)), n_domains)
         weights = [targets.weights.get(domain, 0) for domain in model.domains]
         weights = weights if sum(weights) else supply
-        budget = targets.token_share * sum(supply)
+        budget = _budget(targets, weights, supply, _main_domains(members))
         target = [budget * weight / (sum(weights) or 1) for weight in weights]
 
         rows, steps, n_stored = members.withColumn("rate", F.lit(_first_rate(targets))), [], 0
@@ -91,7 +97,9 @@ class Mixture:
                 break
             if len(steps) - n_stored == _STEPS_PER_TABLE:
                 rows, n_stored = materialize(stepped), len(steps)
-        log.info("after %d steps, %s expect %s tokens and were to get %s", len(steps), model.domains, expected, target)
+        is_missed = any(abs(want - have) > _NOTABLE_MISS * budget for want, have in zip(target, expected))
+        report = log.warning if is_missed else log.info
+        report("after %d steps, %s expect %s tokens and were to get %s", len(steps), model.domains, expected, target)
         return cls(model, targets, members, steps, dict(zip(model.domains, target)), dict(zip(model.domains, expected)))
 
     def rates(self, seed: int = 0) -> DataFrame:
@@ -113,6 +121,22 @@ class Mixture:
         return rated.withColumn("copies", F.floor(F.col("rate") + uniform).cast("int"))
 
 
+def _budget(targets: MixTargets, weights: Sequence[float], supply: Sequence[float], present: Sequence[int]) -> float:
+    """The most tokens, up to the token share, of which each domain that is present can supply its part."""
+    wanted = targets.token_share * sum(supply)
+    limits = (targets.max_rate * supply[place] * sum(weights) / weights[place] for place in present if weights[place])
+    budget = min([wanted, *limits])
+    if budget < (1 - targets.tolerance) * wanted:
+        log.warning("the scarcest domain allows a mix of only %.0f of the %.0f tokens wanted", budget, wanted)
+    return budget
+
+
+def _main_domains(members: DataFrame) -> list[int]:
+    """The places of the domains in which some text with tokens has its highest membership."""
+    place = F.array_position("memberships", F.array_max("memberships")) - 1
+    return members.where(F.col("n_tokens") > 0).agg(F.collect_set(place)).first()[0]
+
+
 def _first_rate(targets: MixTargets) -> float:
     return float(min(targets.token_share, targets.max_rate))
 

@@ -70,3 +70,21 @@ def test_the_sample_corpus_gets_the_target_shares_of_its_true_languages(spark, d
     for language, weight in queries.LANGUAGE_MIX.weights.items():
         tokens = sum(row.rate * row.n_tokens for row in rows if languages[row.doc_id] == language)
         assert tokens / budget == pytest.approx(weight, abs=0.02)
+
+
+@pytest.mark.parametrize(("n_spanish", "budget"), [(18, 18 * 80 / 0.12), (0, 30 * 80 / 0.19)])
+def test_the_language_mix_holds_when_copies_are_a_third_of_the_tokens(table, documents, caplog, n_spanish, budget):
+    weights = queries.LANGUAGE_MIX.weights
+    known = list(enumerate([*weights] * 20))
+    examples = documents([prose(seed, lang=lang) for seed, lang in known])
+    model = DomainModel.fit(examples, table(known, "doc_id long, domain string"), list(weights))
+    languages = ["en"] * (140 - n_spanish) + ["de", "fr"] * 30 + ["es"] * n_spanish
+    texts = [prose(seed, lang=lang) for seed, lang in enumerate(languages)] + [prose("copied")] * 100
+    languages += ["en"] * 100
+    rows = Mixture.fit(documents(texts), model, queries.LANGUAGE_MIX).rates().collect()
+    for language in set(languages):
+        tokens = sum(row.rate * row.n_tokens for row in rows if languages[row.doc_id] == language)
+        assert tokens == pytest.approx(budget * weights[language], rel=1e-3)
+    assert max(row.copies for row in rows) == 1
+    assert "scarcest domain" in caplog.text
+    assert ("were to get" in caplog.text) == (n_spanish == 0)

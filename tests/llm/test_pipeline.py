@@ -37,7 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
     (cut,) = set(kept[2]) - set(kept[1])
     assert (cut.text, cut.n_chars) == (f"{prose(603)} …?", len(prose(603)) + 3)
     assert set(kept[3]) < set(kept[2]) and len(set(mixed)) == len(mixed)
-    assert {LANGUAGES[n % 9] for n in clean.keys() - set(mixed)} == {"en"}
+    # German and French are scarcest and stay whole. Spanish has as many tokens but a smaller share, so it is thinned.
+    assert {LANGUAGES[n % 9] for n in clean.keys() - set(mixed)} == {"en", "es"}
+    assert sum(LANGUAGES[n % 9] == "es" for n in clean.keys() & set(mixed)) == pytest.approx(50 * 12 / 19, abs=7)
     assert written == mixed
 
 
