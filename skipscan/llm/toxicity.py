@@ -37,8 +37,10 @@ _HASH_BITS = 22
 # Counts are divided by (1 + words / unit) ** power, so that a stray word in a long text weighs little.
 _LENGTH_UNIT = 40
 _LENGTH_POWER = 0.75
-# Every run of this many words is also scored by itself, so that no amount of clean text can hide a toxic passage.
+# Every run of this many words is also scored by itself, so that more clean text around it cannot lower its score.
 _PASSAGE_WORDS = 500
+# So is every short run, but without its weightiest word: among the many runs of a long text, one stray word is no proof.
+_SHORT_PASSAGE_WORDS = 50
 
 # A feature is fitted if a G-test ties it to the toxic examples and most texts that have it seem to be toxic.
 _MIN_G_STATISTIC = 6.0
@@ -94,9 +96,13 @@ class ToxicityModel:
         """That of the whole text or of its worst passage, whichever is higher."""
         buckets, owners, n_words = _features(text)
         places, owners = _among(self.buckets, buckets, owners)
-        running = np.cumsum(np.bincount(owners + 1, self.weights[places], n_words + 1))
+        by_word = np.bincount(owners + 1, self.weights[places], n_words + 1)
+        running = np.cumsum(by_word)
         worst_passage = (running[_PASSAGE_WORDS:] - running[:-_PASSAGE_WORDS]).max(initial=0)
         evidence = max(running[-1] / _discount(n_words), worst_passage / _discount(_PASSAGE_WORDS))
+        if n_words > _SHORT_PASSAGE_WORDS:
+            runs = np.lib.stride_tricks.sliding_window_view(by_word[1:], _SHORT_PASSAGE_WORDS)
+            evidence = max(evidence, (runs.sum(axis=1) - runs.max(axis=1)).max() / _discount(_SHORT_PASSAGE_WORDS))
         return float(sigmoid(self.bias + evidence))
 
 

@@ -7,7 +7,7 @@ from skipscan.llm import queries
 from skipscan.llm.quality import QualityModel, platt_scaling
 from skipscan.llm.toxicity import ToxicityModel, risk_slopes
 from skipscan.llm.training import SampleBound, collect_examples, sigmoid
-from tests.llm.corpus import ODD_TEXTS, insulting, prose, write_corpus
+from tests.llm.corpus import INSULTS, ODD_TEXTS, insulting, prose, write_corpus
 from tests.support import assert_matches_sql, bag, plan_of, run_sql
 
 
@@ -51,6 +51,15 @@ def test_toxicity_is_learned_from_some_confirmed_examples_alone(table, documents
     assert "Exchange" not in plan_of(scored)
 
 
+def test_clean_padding_does_not_hide_a_short_toxic_sentence(table, documents):
+    texts = [prose(seed) if seed % 5 else insulting(prose(seed), seed) for seed in range(500)]
+    model = ToxicityModel.fit(documents(texts), table(range(0, 500, 10), "doc_id long"), prior=0.2)
+    sentence, padding = " ".join(f"{prose(insult, 5)} {insult}" for insult in INSULTS), prose("padding", 3_000)
+    for text in (sentence, f"{sentence} {padding}", f"{padding} {sentence} {padding}", f"{padding} {sentence}"):
+        assert model.probability(text.encode()) >= queries.TOXICITY_THRESHOLD
+    assert model.probability(padding.encode()) < queries.TOXICITY_THRESHOLD
+
+
 @pytest.mark.parametrize(("texts", "confirmed", "prior"), [([], [], 0.0), (["a"], [], 0.25), ([None], [7], 1.0)])
 def test_without_toxic_examples_every_text_scores_the_prior(table, documents, texts, confirmed, prior):
     model = ToxicityModel.fit(documents(texts), table(confirmed, "doc_id long"), prior)
