@@ -10,13 +10,15 @@ The model is linear in hashed words and word beginnings. Weights are non-negativ
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from skipscan.llm.rows import packed, text_bytes
 from skipscan.llm.training import (
@@ -28,7 +30,7 @@ from skipscan.llm.training import (
     sigmoid,
     word_hashes,
 )
-from skipscan.llm.workers import with_fields
+from skipscan.llm.workers import Batches, map_batches, with_fields
 
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 5, 6)
@@ -65,7 +67,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the ``docs`` whose ``doc_id`` is ``confirmed`` as toxic, and from all ``docs`` as unlabelled.
 
-        ``prior`` is the share of toxic documents among ``docs``. Both sets are sampled down to ``bound``. Null and
+        ``prior`` is the share of toxic documents among ``docs``. Features are chosen by their frequencies in all
+        ``docs``; the risk that sets their weights is taken over both sets sampled down to ``bound``. Null and
         unknown ids are ignored, and repeated ones count once. Without a toxic example, every text scores the prior.
         """
         if not 0 <= prior <= 1:
@@ -76,7 +79,7 @@ class ToxicityModel:
         if not (toxic and unlabelled):
             with np.errstate(divide="ignore"):
                 return cls(np.empty(0, np.int32), np.empty(0), float(np.log(prior) - np.log1p(-prior)))
-        buckets = _telling_buckets(toxic, unlabelled, prior)
+        buckets = _telling_buckets(toxic, docs, prior)
         *weights, bias = _minimise_risk(toxic, unlabelled, prior, buckets)
         return cls(buckets, np.array(weights), float(bias))
 
@@ -138,21 +141,47 @@ def _among(known: np.ndarray, buckets: np.ndarray, values: np.ndarray) -> tuple[
     return places[is_known], values[is_known]
 
 
-def _telling_buckets(toxic: Sequence[Example], unlabelled: Sequence[Example], prior: float) -> np.ndarray:
+def _telling_buckets(toxic: Sequence[Example], docs: DataFrame, prior: float) -> np.ndarray:
     """The features worth a weight. Copies of a text count once, or one flood would make all its words look toxic."""
-    sides = [{xxh64_intdigest(each.buckets): each.buckets for each in side} for side in (toxic, unlabelled)]
-    counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
-    for n_texts, side in zip(counts, sides):
-        for buckets in side.values():
-            n_texts[buckets] += 1
-    candidates = np.flatnonzero(counts[0])
-    totals, seen = counts.sum(axis=1, keepdims=True), counts[:, candidates]
+    distinct = list({xxh64_intdigest(each.buckets): each.buckets for each in toxic}.values())
+    candidates, in_toxic = np.unique(np.concatenate(distinct), return_counts=True)
+    in_corpus, n_texts, n_features = document_frequencies(docs, candidates)
+    totals, seen = np.array([[in_toxic.sum()], [n_features]], float), np.array([in_toxic, in_corpus])
     expected = seen.sum(axis=0) * totals / max(1, totals.sum())
     g_statistic = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    toxic_share = prior * (seen[0] / len(sides[0])) / (np.maximum(seen[1], 0.5) / len(sides[1]))
+    toxic_share = prior * (in_toxic / len(distinct)) / (np.maximum(in_corpus, 0.5) / n_texts)
     return candidates[(g_statistic > _MIN_G_STATISTIC) & (toxic_share > _MIN_TOXIC_SHARE)].astype(np.int32)
 
 
+def document_frequencies(docs: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """How many texts have each of the ascending buckets, the number of texts, and their distinct buckets added up.
+
+    All rows are read. Texts with the same buckets count once, so each one's candidates are shuffled, as packed gaps.
+    """
+    n_counts = len(candidates) + 2
+
+    def describe(text: bytes) -> tuple[bytes, int, bytes]:
+        buckets, values = _vector(text)
+        gaps = np.diff(_among(candidates, buckets, values)[0], prepend=0).astype("<i4")
+        return xxh64_digest(buckets), len(buckets), zlib.compress(gaps.tobytes(), 1)
+
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(n_counts, np.int64)
+        for batch in batches:
+            for gaps in batch["gaps"]:
+                counts[np.frombuffer(zlib.decompress(gaps.as_py()), "<i4").cumsum()] += 1
+            counts[-2:] += len(batch), batch["n_buckets"].to_numpy().sum()
+        places = np.flatnonzero(counts)
+        yield pa.record_batch({"place": places, "n": counts[places]})
+
+    texts = with_fields(docs.select("text"), "digest binary, n_buckets long, gaps binary", describe, text_bytes())
+    partial = map_batches(texts.drop("text").distinct(), "place long, n long", count)
+    summed = partial.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(n_counts, np.int64)
+    totals[summed["place"].to_numpy()] = summed["n"].to_numpy()
+    return totals[:-2], int(totals[-2]), int(totals[-1])
+
+
 def _minimise_risk(
     toxic: Sequence[Example], unlabelled: Sequence[Example], prior: float, buckets: np.ndarray
 ) -> np.ndarray:

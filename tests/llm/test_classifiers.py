@@ -66,6 +66,15 @@ def test_without_toxic_examples_every_text_scores_the_prior(table, documents, te
     assert model.probability(b"anything") == pytest.approx(prior)
 
 
+def test_features_are_chosen_by_all_documents_whatever_the_sample_bound(table, documents):
+    texts = [prose(seed) if seed % 5 else insulting(prose(seed), seed) for seed in range(500)]
+    confirmed = table(range(0, 100, 5), "doc_id long")
+    whole = ToxicityModel.fit(documents([*texts, None]), confirmed, 0.2)
+    flooded = documents([*texts, None, "", *[texts[0].upper()] * 2_000])
+    bounded = ToxicityModel.fit(flooded, confirmed, 0.2, SampleBound(rows=20))
+    assert bounded.buckets.tolist() == whole.buckets.tolist() != []
+
+
 def test_toxicity_of_held_out_sample_documents(spark, data_root):
     labels = dict(run_sql(data_root / "sf0.1", "SELECT doc_id, toxic FROM labels"))
     rows = queries.toxicity_scores(spark, str(data_root / "sf0.1")).collect()
