@@ -51,7 +51,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, max_age: timedelta |
     at = F.col(f"{key}.at")
     parts = dict(zip(("labels", "segments"), _labels_and_segments(F.col(f"{key}.url"))))
     parsed = with_costly_columns(keyed.select(key).where(at.isNotNull()), parts).where(F.size("labels") > 0)
-    listed = lookup_join(parsed.select(key, F.inline(_covering(n_labels or 1, n_segments or 0))), grids, ["pattern"])
+    # A join to a large list reads its rows twice, first to find the hot keys, so the rows of both joins are stored.
+    candidates = materialize(parsed.select(key, F.inline(_covering(n_labels or 1, n_segments or 0))))
+    listed = materialize(lookup_join(candidates, grids, ["pattern"]))
     nearby = lookup_join(listed.withColumn("cell", _cell(at)), intervals, ["pattern", "grid", "cell"])
     in_force = nearby.where((F.col("valid_from") <= at) & (at < F.col("valid_to")))
     entry = F.max(F.struct("n_labels", "n_segments", "pattern", "action", "valid_from", "valid_to"))

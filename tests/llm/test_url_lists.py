@@ -3,6 +3,9 @@
 import random
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
+from skipscan.llm import url_lists
 from skipscan.llm.url_lists import ACTIONS, judge_captures
 from tests.support import bag, plan_of
 
@@ -56,6 +59,23 @@ def test_spellings_nulls_lapses_and_clashing_columns(table):
     assert bag(judged) == bag((url, flag, flag, 1) for url, _, flag in rows)
 
 
+def test_a_url_is_expanded_once_however_large_the_list(spark, table, at_any_size, monkeypatch):
+    expansions, covering = spark.sparkContext.accumulator(0), url_lists._covering
+
+    @F.udf("boolean")
+    def counted(labels):
+        expansions.add(1)
+        return True
+
+    counter = counted.asNondeterministic()
+    monkeypatch.setattr(url_lists, "_covering", lambda *depths: F.when(counter("labels"), covering(*depths)))
+    urls = [f"http://www.a.example/x/{number}" for number in range(50)]
+    captures = table([(url, MARCH) for url in urls], CAPTURES)
+    judged = judge_captures(captures, table([("a.example/x", "block", MARCH)], ENTRIES))
+    assert bag(judged) == bag((url, MARCH, True, "a.example/x", MARCH, None) for url in urls)
+    assert expansions.value == len(urls)
+
+
 def test_an_empty_list_blocks_nothing(table):
     judged = judge_captures(table([("http://a.example", MARCH)], CAPTURES), table([], ENTRIES))
     assert bag(judged) == bag([("http://a.example", MARCH, False, None, None, None)])
