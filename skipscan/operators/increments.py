@@ -28,7 +28,7 @@ def dump_after_marks(
     """
     tuples = project(source, [*keys, time_column]).where(all_present([*keys, time_column]))
     time = cut_to_second(col(time_column)) if whole_seconds else col(time_column)
-    marked = distinct_join(tuples, materialize(project(marks, [*keys, "mark_at"])), keys, "left")
+    marked = distinct_join(tuples, materialize(project(marks, [*keys, "mark_at"]).distinct()), keys, "left")
     return marked.where(F.col("mark_at").isNull() | (time > F.col("mark_at")))
 
 

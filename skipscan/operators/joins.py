@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skipscan.functions.columns import col, cols, most_frequent, unused_name
+from skipscan.functions.columns import col, cols, most_frequent, subschema, unused_name
 from skipscan.functions.literals import array_literal
 
 # At most this many keys are salted. What skew remains is mild, and is left to adaptive execution.
@@ -26,6 +26,8 @@ _SAMPLE_FRACTION = 0.05
 _WORD_BYTES = 8
 # Rows count as nearly unique if at least this share of them is distinct.
 _UNIQUE_SHARE = 0.7
+# A task that joins rows and removes their repeats gets about this much, and holds it several times over.
+_BYTES_PER_TASK = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -35,10 +37,12 @@ class Spread:
     Attributes:
         salts: for the hash of each hot key, the number of pieces that its share of the rows calls for.
         is_nearly_unique: whether few rows repeat, and none so often that it would need splitting.
+        n_bytes: how much memory all the rows take.
     """
 
     salts: Mapping[int, int]
     is_nearly_unique: bool
+    n_bytes: int
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,12 +68,19 @@ def distinct_join(
     A broadcast join goes first, so that the rows it drops are never shuffled. Nearly unique rows are shuffled once,
     for the join and the removal of repeats together. Other rows lose their repeats before the join. The lookup's size
     and the rows' spread are measured here unless the caller can supply them.
+
+    The single shuffle gets as many tasks as the measured sizes call for. Adaptive execution would go by compressed
+    sizes, and give one task millions of narrow rows to sort and hash.
     """
+    lookup_bytes = _bytes_of(lookup) if lookup_bytes is None else lookup_bytes
     if is_small(lookup, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(on), how).distinct()
     measured = spread() if spread else measure_spreads(rows, [(on, rows.columns, F.lit(True))])[0]
     if measured.is_nearly_unique:
-        return salted_join(rows, lookup, on, measured.salts, how, drop_repeats=True)
+        n_tasks = _tasks_for(rows.sparkSession, measured.n_bytes + lookup_bytes)
+        salted, copied, keys = _salted(rows, _in_widths_of(rows, lookup, on), on, measured.salts, F.lit(0))
+        tuples = salted.repartition(n_tasks, *cols(keys)).distinct()
+        return tuples.join(copied.hint("merge"), keys, how).drop(*keys[len(on) :])
     return salted_join(rows.distinct(), lookup, on, measured.salts, how)
 
 
@@ -80,13 +91,21 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def total_bytes(schema: T.StructType) -> Column:
     """An aggregate that measures how much memory the rows take: a word per row and field, plus all longer values."""
+    return F.zeroifnull(F.sum(_row_bytes(schema)))
+
+
+def _row_bytes(schema: T.StructType) -> Column:
     row_bytes = F.lit(_WORD_BYTES * (1 + len(schema))).cast("long")
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             row_bytes += F.zeroifnull(F.octet_length(col(field.name)) + _WORD_BYTES)
         elif not isinstance(field.dataType, T.AtomicType):
             row_bytes += 4 * F.zeroifnull(F.octet_length(col(field.name).cast("string")))
-    return F.zeroifnull(F.sum(row_bytes))
+    return row_bytes
+
+
+def _bytes_of(rows: DataFrame) -> int:
+    return rows.agg(total_bytes(rows.schema)).first()[0]
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
@@ -100,6 +119,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """Enough tasks to bound the share of each, and to keep the cores busy."""
+    return max(-(-n_bytes // _BYTES_PER_TASK), min(spark.sparkContext.defaultParallelism, shuffle_width(spark)))
+
+
 def salts_for(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """For the hash of each hot key, the number of pieces that its share of the rows calls for.
 
@@ -107,7 +131,7 @@ def salts_for(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """
     hashes = rows.select(F.xxhash64(*cols(on)).alias("hash")).sample(_SAMPLE_FRACTION, seed=1)
     frequent, n_rows = hashes.agg(most_frequent(F.col("hash"), MAX_SALTED_KEYS), F.count("*")).first()
-    return _pieces(rows.sparkSession, frequent, n_rows)
+    return _pieces(shuffle_width(rows.sparkSession), frequent, n_rows)
 
 
 def measure_spreads(rows: DataFrame, joins: Sequence[tuple[Sequence[str], Sequence[str], Column]]) -> list[Spread]:
@@ -121,53 +145,64 @@ def measure_spreads(rows: DataFrame, joins: Sequence[tuple[Sequence[str], Sequen
             "tuples": most_frequent(drawn_whole, 2),
             "n_drawn": F.count(drawn_key),
             "is_varied": F.approx_count_distinct(whole) >= _UNIQUE_SHARE * F.count(whole),
+            "n_bytes": F.zeroifnull(F.sum(F.when(takes_part, _row_bytes(subschema(rows.schema, columns))))),
         }
         measures.append(F.struct(*(value.alias(name) for name, value in parts.items())))
     spark, drawn = rows.sparkSession, rows.withColumn("_is_drawn", F.rand(seed=1) < _SAMPLE_FRACTION)
-    return [
-        Spread(_pieces(spark, keys, n_drawn), is_varied and not _pieces(spark, tuples, n_drawn))
-        for keys, tuples, n_drawn, is_varied in drawn.agg(*measures).first()
-    ]
+    width, spreads = shuffle_width(spark), []
+    for keys, tuples, n_drawn, is_varied, n_bytes in drawn.agg(*measures).first():
+        salts = _pieces(max(width, _tasks_for(spark, n_bytes)), keys, n_drawn)
+        spreads.append(Spread(salts, is_varied and not _pieces(width, tuples, n_drawn), n_bytes))
+    return spreads
 
 
-def _pieces(spark: SparkSession, frequent: Sequence[tuple[int | None, int]], n_rows: int) -> dict[int, int]:
-    n_pieces = _PIECES_PER_TASK * shuffle_width(spark)
+def _pieces(n_tasks: int, frequent: Sequence[tuple[int | None, int]], n_rows: int) -> dict[int, int]:
+    n_pieces = _PIECES_PER_TASK * n_tasks
     pieces = {value: -(-count * n_pieces // n_rows) for value, count in frequent if value is not None}
     return {value: number for value, number in pieces.items() if number > 1}
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    salts: Mapping[int, int],
-    how: str = "inner",
-    drop_repeats: bool = False,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Mapping[int, int], how: str = "inner"
 ) -> DataFrame:
     """Spread the rows of hot keys over many tasks, and give each of these tasks a copy of the keys' lookup rows.
 
-    With ``drop_repeats``, equal rows get the same salt, so they meet in one task and collapse without another shuffle.
-    The hints keep Spark from broadcasting the lookup after all because it looks small when compressed.
+    The hint keeps Spark from broadcasting the lookup after all because it looks small when compressed.
     """
+    # With the partition in the hash, even rows that are copies of one another part ways.
+    salted, copied, keys = _salted(rows, lookup, on, salts, F.spark_partition_id())
+    return salted.join(copied.hint("merge"), keys, how).drop(*keys[len(on) :])
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Mapping[int, int], origin: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their join columns, which end with the salt if any. Equal rows of one ``origin`` share a salt."""
     if not salts:
-        joined = rows.join(lookup.hint("merge"), list(on), how)
-        return joined.distinct() if drop_repeats else joined
+        return rows, lookup, list(on)
     # Both sides are hashed in the same types, because equal numbers of different widths hash differently.
     key_hash = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
     hashes, counts = (array_literal(list(values), T.LongType()) for values in (salts.keys(), salts.values()))
     n_salts = F.coalesce(F.map_from_arrays(hashes, counts)[key_hash], F.lit(1))
     hashable = [field.name for field in rows.schema if not re.search(r"map<|variant", field.dataType.simpleString())]
-    # With the partition in the hash, even rows that are copies of one another part ways.
-    origin = F.lit(0) if drop_repeats else F.spark_partition_id()
     salt = unused_name(rows, "_salt")
     salted = rows.withColumn(salt, F.pmod(F.hash(origin, *cols(hashable)), n_salts))
     copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    joined = salted.join(copied.hint("merge"), [*on, salt], how)
-    return (joined.distinct() if drop_repeats else joined).drop(salt)
+    return salted, copied, [*on, salt]
+
+
+def _in_widths_of(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The lookup with its integer keys as wide as those of the rows, which a join would else shuffle anew.
+
+    A key that does not fit becomes null; it matches no row either way.
+    """
+    for name in on:
+        wanted, given = rows.schema[name].dataType, lookup.schema[name].dataType
+        if isinstance(wanted, T.IntegralType) and isinstance(given, T.IntegralType) and wanted != given:
+            lookup = lookup.withColumn(name, col(name).try_cast(wanted))
+    return lookup
 
 
 def is_small(lookup: DataFrame, n_bytes: int | None = None) -> bool:
     """Whether the lookup may be broadcast. It is measured unless its size is given."""
-    if n_bytes is None:
-        (n_bytes,) = lookup.agg(total_bytes(lookup.schema)).first()
-    return fits_broadcast(lookup.sparkSession, n_bytes)
+    return fits_broadcast(lookup.sparkSession, _bytes_of(lookup) if n_bytes is None else n_bytes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skipscan.errors import BadColumn, BadFilter
 from skipscan.operators.distinct import add_column, add_columns_in_turn, dump_columns, first_column, trial_dump
+from skipscan.operators.increments import dump_after_marks
 from skipscan.operators.joins import distinct_join, fits_broadcast, lookup_join, salts_for
 from skipscan.operators.key_list import KeyList
 from skipscan.operators.lookups import fetch_rows, unmatched_keys
@@ -103,6 +104,21 @@ def test_nearly_unique_rows_are_shuffled_once_and_repeats_collapse_first(spark,
     assert max(Counter(row[2] for row in placed).values()) < 0.55 * len(placed)
 
 
+@pytest.mark.parametrize("key", ["id", "if(id % 2 = 0, 0, id)", "int(id)"])
+def test_a_task_holds_a_bounded_share_however_well_the_rows_compress(spark, key):
+    rows = spark.range(100_000).selectExpr(f"{key} AS k", "lpad(string(id), 2000, '0') AS v")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"}):
+        joined = distinct_join(rows.union(rows.where("k = 1")), spark.range(100_000).toDF("k"), ["k"])
+        per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.sum(F.length("v"))).collect()]
+    assert sum(per_task) == 100_000 * 2_000
+    assert max(per_task) < 64 * 2**20
+
+
+def test_a_repeated_mark_repeats_no_tuple(spark, table, at_any_size):
+    source, marks = spark.range(9_000).selectExpr("id AS k", "id AS at"), table([(5, 0)] * 2, "k long, mark_at long")
+    assert bag(dump_after_marks(source, marks, ["k"], "at").select("k", "at")) == bag(source)
+
+
 def test_salts_follow_a_keys_share_and_the_clusters_width(spark):
     number = F.col("id")
     key = F.when(number % 3 == 0, -1).when(number % 30 == 1, -2).otherwise(number)
